@@ -41,6 +41,15 @@ class Dashboard:
             "category": charts.line_counts(self.cells, "product_category", self.by),
         }
 
+    def sorted_charts(self) -> dict[str, DataFrame]:
+        """The charts in drawing order: pies from the largest slice, the others by their labels."""
+        ordered = {}
+        for name, chart in self.charts().items():
+            *labels, value = chart.columns[len(self.by) :]
+            largest_first = [F.desc(value)] if value == "line_count" else []
+            ordered[name] = chart.orderBy(*self.by, *largest_first, *labels)
+        return ordered
+
     def as_rows(self) -> DataFrame:
         """All charts in one table of ``panel``, ``label`` and ``value``."""
         panels = []

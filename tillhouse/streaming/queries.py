@@ -6,80 +6,57 @@ Each function starts from an empty scratch store and returns the table that its
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.plans.ingest import LOAD_LOG
-from tillhouse.schemas import (
-    CSV_LINES,
-    ORDER,
-    ORDER_DIM,
-    ORDER_ITEM,
-    ORDER_UPDATES,
-    PRODUCT_DIM,
-    PRODUCT_UPDATES,
-    SALES_FACT,
-    Shop,
-    Table,
-)
-from tillhouse.sources.snapshots import read_shop, watch_snapshot
+from tillhouse.schemas import ORDER_DIM, PRODUCT_DIM, SALES_FACT, Table
 from tillhouse.sources.store import TableStore
-from tillhouse.streaming import catalogue, drops, sales, statuses
+from tillhouse.streaming.jobs import StreamJobs
+from tillhouse.streaming.sales import DASHBOARD_TOTALS
 from tillhouse.streaming.sink import drain
+from tillhouse.streaming.statuses import STATUS_COUNTS, UNSHIPPED_ALERTS
 
 
 def _drained(
-    spark: SparkSession, writer: Callable[[TableStore], DataStreamWriter], table: Table
+    spark: SparkSession, folder: str, job: Callable[[StreamJobs], DataStreamWriter], table: Table
 ) -> DataFrame:
     store = TableStore.scratch(spark)
-    drain(writer(store))
+    drain(job(StreamJobs(folder, store)))
     return store.read(table)
 
 
-def _shop_with_arriving_items(spark: SparkSession, folder: str) -> Shop:
-    return replace(read_shop(spark, folder), items=watch_snapshot(spark, folder, ORDER_ITEM))
-
-
 def stream_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Append sales to the stored fact as order items arrive."""
-    shop = _shop_with_arriving_items(spark, folder)
-    return _drained(spark, partial(sales.sales_fact_writer, shop), SALES_FACT)
+    return _drained(spark, folder, StreamJobs.sales_fact, SALES_FACT)
 
 
 def stream_dashboard_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the totals per day, category and brand current as order items arrive."""
-    shop = _shop_with_arriving_items(spark, folder)
-    return _drained(spark, partial(sales.dashboard_totals_writer, shop), sales.DASHBOARD_TOTALS)
+    return _drained(spark, folder, StreamJobs.dashboard_totals, DASHBOARD_TOTALS)
 
 
 def stream_order_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Match orders and items while both are arriving, and append the lines to the dimension."""
-    orders, items = (watch_snapshot(spark, folder, table) for table in (ORDER, ORDER_ITEM))
-    return _drained(spark, partial(sales.order_dim_writer, orders, items), ORDER_DIM)
+    return _drained(spark, folder, StreamJobs.order_dim, ORDER_DIM)
 
 
 def stream_product_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Insert, update and remove products as catalogue changes arrive."""
-    updates = watch_snapshot(spark, folder, PRODUCT_UPDATES)
-    return _drained(spark, partial(catalogue.product_dim_writer, updates), PRODUCT_DIM)
+    return _drained(spark, folder, StreamJobs.product_dim, PRODUCT_DIM)
 
 
 def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count status changes per hour, each once, and how many of them came late."""
-    updates = watch_snapshot(spark, folder, ORDER_UPDATES)
-    return _drained(spark, partial(statuses.status_counts_writer, updates), statuses.STATUS_COUNTS)
+    return _drained(spark, folder, StreamJobs.status_counts, STATUS_COUNTS)
 
 
 def stream_unshipped_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Raise alerts for the orders that are not shipped within three days."""
-    writer = partial(statuses.unshipped_alerts_writer, watch_snapshot(spark, folder, ORDER_UPDATES))
-    return _drained(spark, writer, statuses.UNSHIPPED_ALERTS)
+    return _drained(spark, folder, StreamJobs.unshipped_alerts, UNSHIPPED_ALERTS)
 
 
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load each arriving CSV file exactly once, and return the load log."""
-    lines = watch_snapshot(spark, folder, CSV_LINES)
-    return _drained(spark, partial(drops.csv_lines_writer, lines), LOAD_LOG)
+    return _drained(spark, folder, StreamJobs.csv_lines, LOAD_LOG)
