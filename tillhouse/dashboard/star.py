@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.dashboard.filters import EVERYTHING, SalesFilter
 from tillhouse.functions.money import as_money
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.repeats import count_repeats, expand_repeats
 from tillhouse.plans.dimensions import Calendar, customer_dim, product_dim
 from tillhouse.plans.sales import join_counted, weigh
@@ -36,14 +37,12 @@ class StoredStar:
 
     def lines(self, *attributes: str, where: SalesFilter = EVERYTHING) -> DataFrame:
         tables = self.warehouse
-        products = _counted(tables.product_dim.where(where.on_products()), "product", attributes)
-        customers = _counted(
-            tables.customer_dim.where(where.on_customers()), "customer", attributes
-        )
+        products = _counted(tables.product_dim, "product", where.on_products(), attributes)
+        customers = _counted(tables.customer_dim, "customer", where.on_customers(), attributes)
         lines = (
             tables.sales_fact.where(where.on_dates())
-            .join(products, "product_id")
-            .join(customers, "customer_id")
+            .join(splittable(products, "product_id"), "product_id")
+            .join(splittable(customers, "customer_id"), "customer_id")
             .join(tables.date_dim.select("date", "quarter"), "date")
         )
         return weigh(lines, F.col("total_amount"))
@@ -60,10 +59,8 @@ class LiveStar:
         products, customers = product_dim(self.shop.products), customer_dim(self.shop.customers)
         lines = join_counted(
             self.shop,
-            _counted_twice(products, products.where(where.on_products()), "product", attributes),
-            _counted_twice(
-                customers, customers.where(where.on_customers()), "customer", attributes
-            ),
+            _counted_twice(products, "product", where.on_products(), attributes),
+            _counted_twice(customers, "customer", where.on_customers(), attributes),
         )
         date = F.col("date")
         return lines.where(where.on_dates()).withColumn(
@@ -79,20 +76,23 @@ def star_rows(star: Star, where: SalesFilter = EVERYTHING) -> DataFrame:
     return expand_repeats(lines, "line_count")
 
 
-def _counted(rows: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
+def _counted(rows: DataFrame, entity: str, chosen: Column, attributes: Sequence[str]) -> DataFrame:
     own = [name for name in attributes if name in rows.columns]
-    return count_repeats(rows.select(f"{entity}_id", *own), f"{entity}_rows")
+    return count_repeats(rows.where(chosen).select(f"{entity}_id", *own), f"{entity}_rows")
 
 
 def _counted_twice(
-    dimension: DataFrame, chosen: DataFrame, entity: str, attributes: Sequence[str]
+    rows: DataFrame, entity: str, chosen: Column, attributes: Sequence[str]
 ) -> DataFrame:
     """Fold two joins into one: all rows of an id multiply the fact, its chosen rows the star."""
     key, count = f"{entity}_id", f"{entity}_rows"
-    in_fact = count_repeats(dimension.select(key), "in_fact")
+    if set(attributes).isdisjoint(rows.columns):
+        both = (F.count("*") * F.count_if(chosen)).alias(count)
+        return rows.groupBy(key).agg(both).where(F.col(count) > 0)
+    in_fact = count_repeats(rows.select(key), "in_fact")
     return (
-        _counted(chosen, entity, attributes)
-        .join(in_fact, key)
+        _counted(rows, entity, chosen, attributes)
+        .join(splittable(in_fact, key), key)
         .withColumn(count, F.col(count) * F.col("in_fact"))
         .drop("in_fact")
     )

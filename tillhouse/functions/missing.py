@@ -29,11 +29,12 @@ MISSING_MARKERS = (
     "null",
 )
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+_LONGEST_MARKER = max(map(len, MISSING_MARKERS))
 
 
 def is_marker(text: Column) -> Column:
     """Whether the text is empty or a missing-value marker; null for null."""
-    return text.isin(*MISSING_MARKERS)
+    return F.array_contains(F.expr(f"array({_MARKER_LIST})"), text)
 
 
 def marker_to_null(text: Column) -> Column:
@@ -44,11 +45,14 @@ def marker_to_null(text: Column) -> Column:
 def is_complete(schema: T.StructType) -> Column:
     """Whether no column of ``schema`` is missing. Never null.
 
-    Nearly every job starts with this test, so it is sent to Spark as one SQL expression instead
-    of several hundred separate literals.
+    Nearly every job starts with this test. So it is sent to Spark as one SQL expression instead
+    of several hundred literals, and long texts pass on their length without being hashed.
     """
     tests = [f"`{name}` IS NOT NULL" for name in schema.names]
-    tests += [f"`{name}` NOT IN ({_MARKER_LIST})" for name in text_columns(schema)]
+    tests += [
+        f"(octet_length(`{name}`) > {_LONGEST_MARKER} OR `{name}` NOT IN ({_MARKER_LIST}))"
+        for name in text_columns(schema)
+    ]
     return F.expr(" AND ".join(tests))
 
 

@@ -7,11 +7,12 @@ recorded category, at the price of one training pass. The counts stay in tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.missing import marker_to_null
+from tillhouse.functions.missing import markers_to_null
 from tillhouse.functions.text import words
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.repeats import count_repeats
 from tillhouse.session import materialize
 
@@ -19,68 +20,87 @@ from tillhouse.session import materialize
 _ANY_TEXT = ""
 # Smoothing: imagined products per category whose words are spread as in the whole catalogue.
 _PRIOR_PRODUCTS = 20.0
-# Log-probabilities are summed as whole multiples of this, so that row order cannot flip a tie.
+# Log-probabilities are added as whole multiples of this, so that subtracting one is exact.
 _RESOLUTION = 1e-9
 
+_TEXT = ["product_id", "text_id"]
+
 
 def predict_categories(products: DataFrame) -> DataFrame:
     """``known_category`` and ``predicted_category`` for each row that has a ``product_id``."""
-    text = F.concat_ws(
-        " ", marker_to_null(F.col("product_name")), marker_to_null(F.col("product_description"))
-    )
-    rows = products.dropna(subset=["product_id"]).select(
+    text = F.concat_ws(" ", "product_name", "product_description")
+    rows = markers_to_null(products).select(
         "product_id",
-        marker_to_null(F.col("product_category")).alias("known_category"),
         F.xxhash64(text).alias("text_id"),
+        F.col("product_category").alias("category"),
         words(text).alias("words"),
     )
     each_word = {"length": F.size("words"), "word": F.explode(F.array_append("words", _ANY_TEXT))}
-    tokens = materialize(rows.withColumns(each_word).drop("words"))
-    best = (
-        _category_scores(tokens)
-        .groupBy("product_id", "text_id")
-        .agg(F.max_by("category", F.struct("score", "category")).alias("predicted_category"))
+    scores = _category_scores(materialize(rows.withColumns(each_word).drop("words")))
+    best = scores.groupBy(*_TEXT).agg(
+        F.max_by("category", F.struct("score", "category")).alias("predicted_category")
     )
-    return rows.join(best, ["product_id", "text_id"], "left").select(
-        "product_id", "known_category", "predicted_category"
+    return (
+        rows.dropna(subset=["product_id"])
+        .join(splittable(best, *_TEXT), _TEXT, "left")
+        .select("product_id", F.col("category").alias("known_category"), "predicted_category")
     )
 
 
 def _category_scores(tokens: DataFrame) -> DataFrame:
     """Each text's log-probability, up to a constant, in every category that other products have.
 
-    A product counts once per word and category, however many rows it has. A word that a category
-    lacks adds nothing in this form, so only the counts that exist are joined.
+    A word that a category lacks adds nothing in this form, so only counts that exist are joined.
     """
-    labelled = (
-        tokens.select("product_id", "word", F.col("known_category").alias("category"))
-        .dropna()
-        .distinct()
+    texts = tokens.drop("category").distinct()
+    labelled = tokens.select("product_id", "word", "category").dropna(subset="category").distinct()
+    model = materialize(_word_weights(texts, labelled))
+    # Each word fans out to its categories. A fixed number of tasks keeps Spark from merging them.
+    tasks = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    from_all = (
+        texts.repartition(tasks, *_TEXT)
+        .join(model, "word")
+        .select(*_TEXT, "length", "category", "all_products.*")
     )
-    texts = tokens.select("product_id", "text_id", "length", "word").distinct()
-    text_count = texts.where(F.col("word") == _ANY_TEXT).count()
-    counts = count_repeats(labelled.drop("product_id"), "products").join(
-        count_repeats(texts.select("word"), "texts"), "word"
+    less_own = (
+        texts.join(labelled, ["product_id", "word"])
+        .join(model, ["word", "category"])
+        .select(*_TEXT, "length", "category", "one_fewer.*")
     )
-    others = F.col("products") - F.coalesce("own", F.lit(0))
-    imagined = F.col("texts") * (_PRIOR_PRODUCTS / max(text_count, 1))
-    is_word = F.col("word") != _ANY_TEXT
-    evidence = (F.log1p(others / imagined) / _RESOLUTION).cast("long")
     size = F.col("size")
+    likelihood = F.col("evidence") * _RESOLUTION - F.col("length") * F.log(size + _PRIOR_PRODUCTS)
     return (
-        texts.join(counts, "word")
-        .join(labelled.withColumn("own", F.lit(1)), ["product_id", "word", "category"], "left")
-        .where(others > 0)
-        .groupBy("product_id", "text_id", "category")
-        .agg(
-            F.max(F.when(~is_word, others)).alias("size"),
-            F.max("length").alias("length"),
-            F.sum(F.when(is_word, evidence).otherwise(0)).alias("evidence"),
-        )
-        .withColumn(
-            "score",
-            F.log(size)
-            + F.col("evidence") * _RESOLUTION
-            - F.col("length") * F.log(size + _PRIOR_PRODUCTS),
+        from_all.unionByName(less_own)
+        .groupBy(*_TEXT, "length", "category")
+        .agg(F.sum("size").alias("size"), F.sum("evidence").alias("evidence"))
+        .where(size > 0)
+        .withColumn("score", F.log(size) + likelihood)
+    )
+
+
+def _word_weights(texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """What a word adds to a category with ``all_products``, and the change with ``one_fewer``.
+
+    A product counts once per word and category, however many rows it has.
+    """
+    is_word = F.col("word") != _ANY_TEXT
+    imagined = F.col("texts") * (_PRIOR_PRODUCTS / max(texts.where(~is_word).count(), 1))
+
+    def evidence(products: Column) -> Column:
+        return (F.log1p(products / imagined) / _RESOLUTION).cast("long")
+
+    def change(before: Column, after: Column) -> Column:
+        return F.struct(
+            F.when(is_word, 0).otherwise(after - before).alias("size"),
+            F.when(is_word, evidence(after) - evidence(before)).otherwise(0).alias("evidence"),
         )
+
+    spread = count_repeats(texts.select("word"), "texts")
+    counts = count_repeats(labelled.drop("product_id"), "products")
+    products = F.col("products")
+    return counts.join(splittable(spread, "word"), "word").select(
+        "word",
+        "category",
+        change(F.lit(0), products).alias("all_products"),
+        change(products, products - 1).alias("one_fewer"),
     )

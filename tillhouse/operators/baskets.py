@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.repeats import count_repeats
 from tillhouse.operators.unions import union_all
 from tillhouse.session import materialize
@@ -27,8 +28,8 @@ class Baskets:
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
         """Index two id columns of ``rows``; repeats do not matter."""
-        distinct = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
-        widths = count_repeats(distinct.select("basket"), "width")
+        distinct = splittable(rows.select(basket, item).toDF("basket", "item"), "basket").distinct()
+        widths = splittable(count_repeats(distinct.select("basket"), "width"), "basket")
         members = materialize(distinct.join(widths, "basket"))
         items = members.groupBy("item").agg(
             F.count("*").alias("baskets"),
@@ -108,7 +109,8 @@ class Baskets:
         other. So neither a wide basket nor a prefix with many candidates multiplies the work.
         """
         members = self.members.drop("width")
-        places = materialize(prefixes.join(count_repeats(candidates.select("prefix"), "options"), "prefix"))
+        options = count_repeats(candidates.select("prefix"), "options")
+        places = materialize(prefixes.join(splittable(options, "prefix"), "prefix"))
         narrow = F.col("width") <= F.col("options")
         through_basket = places.where(narrow).join(members, "basket")
         through_candidates = places.where(~narrow).join(candidates, "prefix")
@@ -119,7 +121,7 @@ class Baskets:
         )
 
 
-def _whole_set(name: str):
+def _whole_set(name: str) -> Column:
     return F.concat("prefix", F.array("item")).alias(name)
 
 

@@ -1,10 +1,10 @@
 """Weighted PageRank of the items that share baskets, without building the item-to-item graph.
 
-Two items are tied once for every basket that holds both. Let ``weight`` be an item's total ties,
-``baskets`` its number of shared baskets, and ``flow = score / weight``. What an item receives is
-the flow of all its baskets' members less its own, so with damping ``d`` over ``n`` items::
+Two items are tied once for every basket that holds both. Let ``weight`` be an item's total ties and
+``flow = score / weight`` what it sends along each. An item receives the flows of all its baskets'
+members, less its own once per basket. So with damping ``d`` over ``n`` items::
 
-    (weight + d * baskets) * flow - d * (sum of its baskets' flows) = (1 - d) / n
+    weight * flow - d * (sum of its baskets' flows - baskets * flow) = (1 - d) / n
 
 Evaluating the left side takes two sums over the memberships, however wide a basket is. The system
 is symmetric and positive definite, so conjugate gradients solve it in a fraction of the passes that
@@ -13,75 +13,91 @@ power iteration needs. The form used has one reduction per pass (Chronopoulos an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import splittable
 from tillhouse.session import materialize
 
 _MOST_PASSES = 200
 
 
-def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """The ``score`` of each ``item`` that shares a basket, within a relative error of ``tolerance``.
+def basket_pagerank(
+    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
+) -> DataFrame:
+    """The ``score`` of each ``item`` that shares a basket.
 
-    ``members`` has distinct rows of ``basket`` and ``item``, and the basket's ``width``.
+    ``members`` has distinct rows of ``basket`` and ``item``, and the basket's ``width``. The right
+    side is scaled to 1 while solving. The largest residual then bounds the relative error of every
+    score, and the passes stop once it is within ``tolerance``.
     """
     members = members.where(F.col("width") > 1)
-    weight = F.sum(F.col("width") - 1)
-    # The right side is scaled to 1, which makes the largest residual a bound on the relative error.
-    state = materialize(
+    items = materialize(
         members.groupBy("item").agg(
-            weight.alias("weight"),
-            (weight + damping * F.count("*")).alias("diagonal"),
-            F.lit(1.0).alias("residual"),
-            *(F.lit(0.0).alias(name) for name in ("flow", "direction", "effect")),
+            F.sum(F.col("width") - 1).cast("double").alias("weight"), F.count("*").alias("baskets")
         )
     )
-    item_count = state.count()
-    members = members.select("basket", "item")
-    last_energy = step = None
-    for _ in range(_MOST_PASSES if item_count else 0):
-        state, sums = _probe(state, members, damping)
-        if sums["worst"] <= tolerance:
-            break
-        energy = sums["energy"]
-        keep = energy / last_energy if step else 0.0
-        step = energy / (sums["curvature"] - (keep * energy / step if step else 0.0))
+    item_count, mean_weight = items.agg(F.count("*"), F.avg("weight")).first()
+    if item_count == 0:
+        return items.select("item", F.lit(0.0).alias("score"))
+    # Equal flows whose scores add up to 1 already settle the slowest part of the solution.
+    start = {
+        "flow": F.lit(1 / ((1 - damping) * mean_weight)),
+        "residual": 1 - F.col("weight") / mean_weight,
+        "direction": F.lit(0.0),
+        "effect": F.lit(0.0),
+    }
+    solved = _solve(items.withColumns(start), members.drop("width"), damping, tolerance)
+    score = F.col("flow") * F.col("weight") * ((1 - damping) / item_count)
+    return solved.select("item", score.alias("score"))
+
+
+def _solve(state: DataFrame, members: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    probe = F.col("probe")
+    reductions = [
+        F.sum(F.col("residual") * probe),
+        F.sum(F.col("response") * probe),
+        F.max(F.abs("residual")),
+    ]
+    last_energy, step = float("inf"), 1.0
+    for _ in range(_MOST_PASSES):
+        state = materialize(_respond(state, members, damping))
+        energy, curvature, worst_residual = state.agg(*reductions).first()
+        if worst_residual <= tolerance:
+            return state
+        keep = energy / last_energy
+        step = energy / (curvature - keep * energy / step)
         state, last_energy = _advance(state, keep, step), energy
-    else:
-        if item_count:
-            raise RuntimeError(f"PageRank did not reach {tolerance} in {_MOST_PASSES} passes.")
-    score = F.col("flow") * F.col("weight") * ((1 - damping) / max(item_count, 1))
-    return state.select("item", score.alias("score"))
+    raise RuntimeError(f"PageRank did not reach {tolerance} in {_MOST_PASSES} passes.")
 
 
-def _probe(state: DataFrame, members: DataFrame, damping: float) -> tuple[DataFrame, Row]:
-    """Apply the system to the scaled residual, and take the sums that choose the next step."""
-    state = state.withColumn("probe", F.col("residual") / F.col("diagonal"))
-    in_basket = (
+def _respond(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
+    """Add ``probe``, the residual scaled by the diagonal, and the system's ``response`` to it."""
+    state = state.withColumn("probe", F.col("residual") / F.col("weight"))
+    per_basket = (
         members.join(state.select("item", "probe"), "item")
         .groupBy("basket")
         .agg(F.sum("probe").alias("pooled"))
     )
-    received = members.join(in_basket, "basket").groupBy("item").agg(F.sum("pooled").alias("pooled"))
-    response = F.col("residual") - damping * F.col("pooled")
-    probed = materialize(state.join(received, "item").withColumn("response", response))
-    return probed, probed.agg(
-        F.sum(F.col("residual") * F.col("probe")).alias("energy"),
-        F.sum(F.col("response") * F.col("probe")).alias("curvature"),
-        F.max(F.abs("residual")).alias("worst"),
-    ).first()
+    per_item = (
+        members.join(splittable(per_basket, "basket"), "basket")
+        .groupBy("item")
+        .agg(F.sum("pooled").alias("pooled"))
+    )
+    received = F.col("pooled") - F.col("baskets") * F.col("probe")
+    response = F.col("residual") - damping * received
+    return state.join(per_item, "item").withColumn("response", response)
 
 
-def _advance(probed: DataFrame, keep: float, step: float) -> DataFrame:
+def _advance(state: DataFrame, keep: float, step: float) -> DataFrame:
     direction = F.col("probe") + keep * F.col("direction")
     effect = F.col("response") + keep * F.col("effect")
-    return probed.select(
+    return state.select(
         "item",
         "weight",
-        "diagonal",
-        (F.col("residual") - step * effect).alias("residual"),
+        "baskets",
         (F.col("flow") + step * direction).alias("flow"),
+        (F.col("residual") - step * effect).alias("residual"),
         direction.alias("direction"),
         effect.alias("effect"),
     )

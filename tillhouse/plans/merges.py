@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.missing import complete_rows, is_marker
 from tillhouse.functions.money import total
 from tillhouse.operators.changes import latest_changes, versions
+from tillhouse.operators.joins import splittable
 from tillhouse.plans import dimensions
 from tillhouse.schemas import (
     COUNT,
@@ -56,7 +57,7 @@ def _merge_customers(load: Load, updates: DataFrame) -> None:
 
 
 def _updated_customers(updates: DataFrame) -> DataFrame:
-    return updates.select("customer_id").distinct()
+    return splittable(updates.select("customer_id").distinct(), "customer_id")
 
 
 def restate_sales(store: TableStore, updates: DataFrame) -> DataFrame:
@@ -70,10 +71,9 @@ def restate_sales(store: TableStore, updates: DataFrame) -> DataFrame:
         _merge_customers(load, updates)
         warehouse = load.warehouse()
         before = warehouse.sales_fact.join(updated, "customer_id", "left_semi")
-        after = dimensions.sales_fact(
-            warehouse.order_dim.join(updated, "customer_id", "left_semi"),
-            warehouse.product_dim,
-            warehouse.customer_dim,
+        lines = warehouse.order_dim.join(updated, "customer_id", "left_semi")
+        after = materialize(
+            dimensions.sales_fact(lines, warehouse.product_dim, warehouse.customer_dim)
         )
         report = materialize(_changed_customers(before, after))
         changed = report.select("customer_id")
@@ -100,7 +100,7 @@ def _changed_customers(before: DataFrame, after: DataFrame) -> DataFrame:
 def merge_statuses(store: TableStore, updates: DataFrame) -> None:
     """Give every line in ``order_dim`` its order's latest logged status, exactly as written."""
     usable = updates.where(~is_marker(F.col("order_status"))).drop("received_at")
-    latest = latest_changes(usable, "order_id").select(
+    latest = splittable(latest_changes(usable, "order_id"), "order_id").select(
         "order_id", F.col("order_status").alias("latest_status")
     )
     with store.load() as load:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import complete_rows
 from tillhouse.functions.money import line_amount
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.repeats import count_repeats
 from tillhouse.schemas import MONEY_TOTAL, Shop
 
@@ -45,8 +46,8 @@ def join_counted(shop: Shop, products: DataFrame, customers: DataFrame) -> DataF
         "order_id", "customer_id", F.col("order_date").alias("date")
     )
     items = complete_rows(shop.items).select("order_id", "product_id", "product_price", "quantity")
-    lines = items.join(products, "product_id").join(
-        orders.join(customers, "customer_id"), "order_id"
+    lines = items.join(splittable(products, "product_id"), "product_id").join(
+        orders.join(splittable(customers, "customer_id"), "customer_id"), "order_id"
     )
     return weigh(lines, line_amount())
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.joins import splittable
 from tillhouse.session import materialize
 
 
@@ -18,7 +19,8 @@ def account_groups(customer_dim: DataFrame) -> DataFrame:
     groups = components.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = components.join(groups, "component").withColumnRenamed("node", "customer_id")
+    members = components.withColumnRenamed("node", "customer_id")
+    linked = members.join(splittable(groups, "component"), "component")
     accounts = customer_dim.select("customer_id").distinct()
     return accounts.join(linked, "customer_id", "left").select(
         "customer_id",
@@ -40,7 +42,7 @@ def _links(customer_dim: DataFrame) -> DataFrame:
         .where(F.col("first_holder") < F.col("last_holder"))
     )
     return (
-        contacts.join(shared, "contact")
+        contacts.join(splittable(shared, "contact"), "contact")
         .where(F.col("customer_id") != F.col("first_holder"))
         .select("customer_id", "first_holder")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import is_complete, is_marker, text_columns
 from tillhouse.functions.money import line_amount, total
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.repeats import count_repeats, count_where
 from tillhouse.operators.unions import union_all
 from tillhouse.schemas import Shop
@@ -63,7 +64,7 @@ def repeated_ids(shop: Shop) -> DataFrame:
 def _repeated_ids(rows: DataFrame, key: str) -> DataFrame:
     """Ids alone are counted first, so that only the rows of repeated ones are compared in full."""
     repeated = count_repeats(rows.select(key), "rows").where(F.col("rows") > 1)
-    variants = count_repeats(rows.join(repeated, key, "left_semi"), "copies")
+    variants = count_repeats(rows.join(splittable(repeated, key), key, "left_semi"), "copies")
     complete_copies = F.when(is_complete(rows.schema), F.col("copies")).otherwise(0)
     return variants.groupBy(F.col(key).alias("id")).agg(
         F.sum("copies").alias("row_count"),
@@ -78,7 +79,7 @@ def itemless_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.count("*").alias("item_rows"), F.bool_or(is_complete(items.schema)).alias("usable")
     )
     return (
-        orders.join(per_order, "order_id", "left")
+        orders.join(splittable(per_order, "order_id"), "order_id", "left")
         .where(~F.col("usable").eqNullSafe(True))
         .select("order_id", "customer_id", "order_date", "order_status", "item_rows")
         .fillna(0, ["item_rows"])
@@ -91,7 +92,7 @@ def item_outcomes(shop: Shop) -> DataFrame:
     def usable_ids(rows: DataFrame, entity: str) -> DataFrame:
         """After a left join the flag is null for an unknown id and false for an incomplete one."""
         usable = F.bool_or(is_complete(rows.schema)).alias(f"{entity}_usable")
-        return rows.groupBy(f"{entity}_id").agg(usable)
+        return splittable(rows.groupBy(f"{entity}_id").agg(usable), f"{entity}_id")
 
     complete = F.col("complete")
     orders = (
@@ -111,7 +112,7 @@ def item_outcomes(shop: Shop) -> DataFrame:
     return (
         shop.items.withColumn("complete", is_complete(shop.items.schema))
         .join(usable_ids(shop.products, "product"), "product_id", "left")
-        .join(orders, "order_id", "left")
+        .join(splittable(orders, "order_id"), "order_id", "left")
         .select(*shop.items.columns, outcome.otherwise("kept").alias("outcome"))
     )
 

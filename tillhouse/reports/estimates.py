@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tillhouse.dashboard.summaries import or_all
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.money import as_money
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.repeats import expand_repeats
 from tillhouse.plans.sales import month_end
 from tillhouse.schemas import TEXT, Table, schema
@@ -76,7 +77,7 @@ def best_sellers(lines: DataFrame, least_share: Fraction = Fraction(1, 200)) ->
         )
     )
     years = counts.groupBy("year").agg(F.sum("estimated_lines").alias("year_lines"))
-    return counts.join(years, "year").where(
+    return counts.join(splittable(years, "year"), "year").where(
         F.col("estimated_lines") * least_share.denominator
         >= F.col("year_lines") * least_share.numerator
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import seconds_between
 from tillhouse.functions.money import ratio
 from tillhouse.functions.text import status_key
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.repeats import count_repeats
 from tillhouse.operators.windows import group_sum, running_sum, split_window
 from tillhouse.plans.sales import amounts, month_end
@@ -54,7 +55,8 @@ def fulfilment_times(order_updates: DataFrame) -> DataFrame:
     for before, stage in (("pending", "shipped"), ("shipped", "delivered")):
         reached = F.min(F.when(F.col("changed_at") >= F.col(before), F.col("changed_at")))
         orders = (
-            orders.join(times_of(stage), "order_id", "left")
+            splittable(orders, "order_id")
+            .join(times_of(stage), "order_id", "left")
             .groupBy(*orders.columns)
             .agg(reached.alias(stage))
         )

@@ -27,13 +27,13 @@ def schema(**columns: T.DataType) -> T.StructType:
 class Table:
     """A named table and how its files are laid out.
 
-    Rows are stored in ranges of ``sort_by``, so that filters skip files and merges touch few of
-    them. A ``monthly`` table is also partitioned by the month of its first sort column.
+    With ``dated_by``, rows are stored month by month in the order of that column, so that filters
+    skip data and recent changes touch few files. A ``monthly`` table has a folder per month too.
     """
 
     name: str
     schema: T.StructType
-    sort_by: tuple[str, ...] = ()
+    dated_by: str | None = None
     monthly: bool = False
 
     @property
@@ -171,7 +171,7 @@ ORDER_DIM = Table(
         product_price=MONEY,
         quantity=INT,
     ),
-    sort_by=("order_date", "order_id"),
+    dated_by="order_date",
 )
 DATE_DIM = Table(
     "date_dim",
@@ -190,7 +190,7 @@ DATE_DIM = Table(
 SALES_FACT = Table(
     "sales_fact",
     schema(date=DATE, order_id=ID, product_id=ID, customer_id=ID, total_amount=MONEY),
-    sort_by=("date", "order_id"),
+    dated_by="date",
     monthly=True,
 )
 WAREHOUSE_TABLES = (CUSTOMER_DIM, PRODUCT_DIM, ORDER_DIM, DATE_DIM, SALES_FACT)

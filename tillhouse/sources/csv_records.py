@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import INTEGER_PATTERN, NUMBER_PATTERN, split_fields, typed_value
 from tillhouse.functions.missing import is_marker
+from tillhouse.operators.joins import splittable
 from tillhouse.schemas import TEXT, ShopTable
 
 FILE = ["folder_id", "file_name"]
@@ -51,7 +52,7 @@ def typed_records(lines: DataFrame, files: DataFrame, table: ShopTable) -> DataF
     own = lines.where(F.col("file_name") == table.csv_name).join(files, FILE)
     texts = (
         own.where(_is_record())
-        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("fields", _fields())
         .select(*(_field(name).alias(name) for name in table.columns))
     )
     return texts.withColumns({f.name: typed_value(F.col(f.name), f.dataType) for f in table.schema})
@@ -71,7 +72,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.join(_headers(lines), FILE)
-        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("fields", _fields())
         .withColumn("fields", F.when(usable, fields))
         .select(*FILE, fields, F.posexplode(header).alias("index", "column_name"))
         .withColumn("value", F.get(fields, F.col("index")))
@@ -88,7 +89,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line as ``header``; null if it is empty or badly quoted."""
     first = lines.groupBy(*FILE).agg(F.min(F.struct("line_no", "line_text")).alias("first"))
     text = F.col("first.line_text")
-    return first.select(
+    return splittable(first, *FILE).select(
         *FILE,
         F.col("first.line_no").alias("header_no"),
         F.when(text != "", split_fields(text)).alias("header"),
@@ -109,7 +110,7 @@ def _judge_lines(lines: DataFrame, tables: Sequence[ShopTable]) -> DataFrame:
     lines = lines.where(F.col("file_name").isin([table.csv_name for table in tables]))
     return (
         lines.join(_headers(lines).withColumn("sound_header", sound), FILE)
-        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("fields", _fields())
         .withColumn("reason", reason)
     )
 
@@ -123,6 +124,11 @@ def _has_bad_value(table: ShopTable) -> Column:
     return bad
 
 
+def _fields() -> Column:
+    """The line's fields. As a generator, the split is not copied into every test that uses it."""
+    return F.explode(F.array(split_fields(F.col("line_text"))))
+
+
 def _is_record() -> Column:
     return (F.col("line_no") != F.col("header_no")) & (F.col("line_text") != "")
 

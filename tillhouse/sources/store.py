@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.dates import within
+from tillhouse.operators.joins import splittable
 from tillhouse.schemas import DATE, TEXT, Shop, Table, Warehouse
 from tillhouse.session import apply_defaults, scratch_location
 from tillhouse.sources.manifests import Manifest, ManifestFolder
@@ -76,12 +77,14 @@ class TableStore:
         """Write rows, matched by column name, to a new unpublished folder and return its name."""
         rows = table.conform(rows)
         partitions = [_MONTH] if table.monthly else []
-        if table.sort_by:
-            # The hash of the whole row lets a range end in the middle of a hot key.
-            rows = rows.repartitionByRange(*table.sort_by, F.hash(*table.columns))
-            if table.monthly:
-                rows = rows.withColumn(_MONTH, F.trunc(table.sort_by[0], "month"))
-            rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
+        if table.dated_by:
+            # Rebalancing cuts a large month into evenly sized files, and needs no sampling pass.
+            rows = (
+                rows.withColumn(_MONTH, F.trunc(table.dated_by, "month"))
+                .hint("rebalance", _MONTH)
+                .sortWithinPartitions(*partitions, table.dated_by)
+                .select(*table.columns, *partitions)
+            )
         folder = f"{_LOAD}={uuid.uuid4().hex}"
         self._writer(rows).partitionBy(*partitions).save(f"{self.root}/{table.name}/{folder}")
         return folder
@@ -157,7 +160,7 @@ class View:
         rows = self._store.scan(table, self.paths(table))
         if table.monthly and (start or end):
             months = within(F.col(_MONTH), start and start.replace(day=1), end)
-            rows = rows.where(months & within(F.col(table.sort_by[0]), start, end))
+            rows = rows.where(months & within(F.col(table.dated_by), start, end))
         return rows
 
 
@@ -186,6 +189,7 @@ class Load(View):
 
     def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match a row of ``keys`` in all its columns; add ``rows``."""
+        keys = splittable(keys, *keys.columns)
         self.rewrite(
             table,
             find=lambda stored: stored.join(keys, keys.columns, "left_semi"),
@@ -199,7 +203,7 @@ class Load(View):
         before = self.paths(table)
         touched = self._take_files(table, lambda stored: stored, start, end)
         if self.paths(table) != before:
-            self.append(table, touched.where(~within(F.col(table.sort_by[0]), start, end)))
+            self.append(table, touched.where(~within(F.col(table.dated_by), start, end)))
 
     def _take_files(
         self,

@@ -26,7 +26,7 @@ DASHBOARD_TOTALS = Table(
         total_amount=MONEY_TOTAL,
         line_count=COUNT,
     ),
-    sort_by=("date",),
+    dated_by="date",
 )
 ARRIVED_ORDERS = Table(
     "arrived_orders", schema(order_id=ID, order_date=DATE, customer_id=ID, order_status=TEXT)

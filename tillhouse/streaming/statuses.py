@@ -17,12 +17,12 @@ from tillhouse.streaming.sink import add_to_totals, into_store, near
 STATUS_COUNTS = Table(
     "status_counts",
     schema(hour_start=INSTANT, status=TEXT, update_count=COUNT, late_count=COUNT),
-    sort_by=("hour_start",),
+    dated_by="hour_start",
 )
 COUNTED_UPDATES = Table("counted_updates", schema(update_id=ID))
 
 _PROGRESS = schema(order_id=ID, pending_at=INSTANT, moved_at=INSTANT)
-UNSHIPPED_ALERTS = Table("unshipped_alerts", _PROGRESS, sort_by=("order_id",))
+UNSHIPPED_ALERTS = Table("unshipped_alerts", _PROGRESS, dated_by="pending_at")
 AWAITED_ORDERS = Table("awaited_orders", _PROGRESS)
 
 
