@@ -32,4 +32,5 @@ def pagerank(ties: dict[tuple[int, int], int], damping: float = 0.85) -> dict[in
     for (source, target), weight in ties.items():
         weights[place[target], place[source]] = weight
     system = np.eye(len(place)) - damping * weights / weights.sum(axis=0)
-    return dict(zip(place, np.linalg.solve(system, np.full(len(place), (1 - damping) / len(place)))))
+    restarts = np.full(len(place), (1 - damping) / len(place))
+    return dict(zip(place, np.linalg.solve(system, restarts)))

@@ -62,7 +62,8 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     def exact_part(row: tuple) -> str:
         return str([str(value) for value, kind in zip(row, types) if kind != "double"])
 
-    actual, wanted = (sorted(rows, key=exact_part) for rows in (rows_of(frame), expected.fetchall()))
+    actual = sorted(rows_of(frame), key=exact_part)
+    wanted = sorted(expected.fetchall(), key=exact_part)
     assert len(actual) == len(wanted)
     for left, right in zip(actual, wanted):
         assert all(map(_same_value, left, right)), (left, right)

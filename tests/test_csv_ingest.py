@@ -55,7 +55,8 @@ def test_a_bad_or_absent_file_does_not_stop_the_others(spark, drop, store):
 
 
 def test_each_faulty_line_gets_its_first_reason(spark, drop, store):
-    drop("1/orders.csv", 'order_id,order_date\n1\n"x,1,2\nx,1,2\n\n1,2021-02-30\norder_id\n"n/a",\n')
+    records = '1\n"x,1,2\nx,1,2\n\n1,2021-02-30\norder_id\n"n/a",\n'
+    drop("1/orders.csv", f"order_id,order_date\n{records}")
     for folder, header in enumerate(["", "order_id,order_id", "Order_id", '"order_id'], start=2):
         location = drop(f"{folder}/orders.csv", f"{header}\nnot checked\n")
     rejected = quarantine(store, read_lines(spark, location))
@@ -79,7 +80,8 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, drop, set
 
 def test_types_are_inferred_from_the_lines_that_fit(spark, drop):
     location = drop("1/any.txt", "a,b,a,d\n007,1,2021-01-01\n-1,2.50,3,NA\nx,x,x,x,x\n")
-    assert [row[2:] for row in sorted(rows_of(infer_column_types(read_lines(spark, location))))] == [
+    columns = sorted(rows_of(infer_column_types(read_lines(spark, location))))
+    assert [row[2:] for row in columns] == [
         (1, "a", "integer", 2),
         (2, "b", "number", 2),
         (3, "a", "text", 2),

@@ -138,7 +138,7 @@ def test_sql_literals(spark):
 
 def test_draws_are_uniform_and_independent(spark):
     draws = Draws(7, "id")
-    rows = spark.range(50_000).select(draws.fraction("a").alias("a"), draws.fraction("b").alias("b"))
+    rows = spark.range(50_000).withColumns({label: draws.fraction(label) for label in "ab"})
     mean, correlation = rows.agg(F.avg("a"), F.corr("a", "b")).first()
     assert mean == pytest.approx(0.5, abs=0.01)
     assert correlation == pytest.approx(0, abs=0.02)

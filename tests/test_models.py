@@ -60,7 +60,8 @@ def test_segments_are_compact(spark, size):
     folder = data_folder(size)
     result = rows_of(queries.customer_segments(spark, folder))
     measures = "SELECT customer_id, max(last_date) OVER () - last_date, order_count, total_amount"
-    assert {row[:4] for row in result} == set(sql_rows(folder, f"{measures} FROM purchase_summaries"))
+    expected = sql_rows(folder, f"{measures} FROM purchase_summaries")
+    assert {row[:4] for row in result} == set(expected)
 
     _, recency, orders, spend, segment = np.array(result, dtype=float).T
     points = np.column_stack([recency, np.log(orders), np.log1p(spend.clip(0))])
@@ -88,7 +89,8 @@ def test_repeat_probabilities_rank_and_are_calibrated(spark):
 def test_recommendations_beat_the_most_popular_products(spark):
     folder = data_folder("sf0.1")
     owned, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
-    for buyer, bought, date in sql_rows(folder, "SELECT customer_id, product_id, date FROM sales_lines"):
+    purchases = sql_rows(folder, "SELECT customer_id, product_id, date FROM sales_lines")
+    for buyer, bought, date in purchases:
         (owned if date < CUTOFF else later)[buyer].add(bought)
     for buyer, *suggestion in sorted(rows_of(queries.product_recommendations(spark, folder))):
         suggested[buyer].append(suggestion)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import Counter
 from itertools import combinations, permutations
@@ -11,10 +12,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.brute_force import components, pagerank
-from tests.support import bag, day, rows_of
+from tests.support import bag, day, instant, rows_of
 from tillhouse.operators import gaps, windows
-from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.baskets import BLOCK_ROWS, Baskets
 from tillhouse.operators.centrality import basket_pagerank
+from tillhouse.operators.changes import with_value_at_day_start
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.repeats import expand_repeats
 
@@ -71,6 +73,25 @@ def test_month_gaps_end_on_each_months_last_day(spark):
     ]
 
 
+def test_the_as_of_join_equals_a_search_of_the_log(spark, any_layout):
+    rng, start = random.Random(5), instant("2020-01-10")
+    keys = [1] * 200 + [2] * 9 + [3, None]
+    log = [
+        (key, start + dt.timedelta(hours=12 * rng.randrange(240)), number, rng.randrange(100))
+        for number, key in enumerate(keys)
+    ]
+    midnights = [start + dt.timedelta(days=offset) for offset in range(-3, 160)]
+    expected = Counter()
+    for key in (1, 2, 3, 4, None):
+        for midnight in midnights:
+            earlier = [row[1:] for row in log if key and row[0] == key and row[1] <= midnight]
+            expected[key, midnight.date(), max(earlier)[-1] if earlier else None] += 1
+
+    rows = spark.createDataFrame([row[:2] for row in expected], "key long, date date")
+    changes = spark.createDataFrame(log, "key long, changed_at timestamp_ntz, update_id int, v int")
+    assert bag(with_value_at_day_start(rows, changes, "key", "v")) == expected
+
+
 def test_expand_repeats_beyond_one_array(spark):
     counts = {1: 1, 2: 3, 3: 100_000, 4: 250_001}
     rows = spark.createDataFrame(list(counts.items()), "id int, copies long")
@@ -98,13 +119,21 @@ def sample_baskets() -> list[set[int]]:
     return small + [set(range(30)), set(range(10, 36)), set(range(10, 36)), {90, 91}, {99}]
 
 
-def index(spark, baskets: list[set[int]]) -> Baskets:
-    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
-    return Baskets.of(spark.createDataFrame(rows + rows[:50], "o long, p long"), "o", "p")
+@pytest.fixture(params=[BLOCK_ROWS, 5], ids=["all ordinary", "many wide"])
+def index(spark, request):
+    """A function that indexes baskets, with some of their rows repeated."""
+
+    def build(baskets: list[set[int]]) -> Baskets:
+        rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+        members = spark.createDataFrame(rows + rows[:50] + rows[-1:] * 9, "o long, p long")
+        return Baskets.of(members, "o", "p", block_rows=request.param)
+
+    return build
 
 
-def test_pairs_and_partners_are_exact(spark, spread_out, sample_baskets):
-    baskets = index(spark, sample_baskets)
+def test_pairs_and_partners_are_exact(index, spread_out, sample_baskets):
+    baskets = index(sample_baskets)
+    assert baskets.count() == len(sample_baskets)
     ties = Counter(pair for items in sample_baskets for pair in permutations(items, 2))
     for least in (2, 4):
         expected = sorted((*pair, count) for pair, count in ties.items() if count >= least)
@@ -112,22 +141,23 @@ def test_pairs_and_partners_are_exact(spark, spread_out, sample_baskets):
     assert dict(rows_of(baskets.partner_counts())) == Counter(item for item, _ in ties)
 
 
-def test_frequent_sets_are_exact(spark, any_layout, sample_baskets):
+def test_frequent_sets_are_exact(index, any_layout, sample_baskets):
     counts = Counter(
         subset
         for items in sample_baskets
         for size in (2, 3, 4)
         for subset in combinations(sorted(items), size)
     )
-    found = rows_of(index(spark, sample_baskets).frequent_sets(at_least=4, largest=4))
+    found = rows_of(index(sample_baskets).frequent_sets(at_least=4, largest=4))
     assert sorted(found) == sorted((list(s), count) for s, count in counts.items() if count >= 4)
     assert {len(items) for items, _ in found} == {2, 3, 4}
 
 
-def test_pagerank_equals_the_direct_solution(spark, sample_baskets):
+def test_pagerank_equals_the_direct_solution(index, sample_baskets):
     baskets = sample_baskets + [{200 + n, 201 + n} for n in range(6)]
     ties = Counter(pair for items in baskets for pair in permutations(items, 2))
-    scores = dict(rows_of(basket_pagerank(index(spark, baskets).members)))
+    indexed = index(baskets)
+    scores = dict(rows_of(basket_pagerank(indexed.ordinary_ties(), indexed.wide)))
     assert scores == pytest.approx(pagerank(ties), rel=1e-6)
 
 
@@ -144,4 +174,5 @@ def test_a_huge_basket_is_never_paired_with_itself(spark):
         width: 3,
         3: 1,
     }
-    assert basket_pagerank(baskets.members).agg(F.sum("score")).first()[0] == pytest.approx(1)
+    scores = basket_pagerank(baskets.ordinary_ties(), baskets.wide)
+    assert scores.agg(F.sum("score")).first()[0] == pytest.approx(1)

@@ -53,7 +53,8 @@ def test_estimated_percentiles_are_real_amounts_of_nearly_the_right_rank(spark):
     estimates = rows_of(queries.approx_line_amount_quantiles(spark, folder))
     assert len(estimates) == 5 * len(amounts)
     for category, percentile, line_count, estimate in estimates:
-        below, up_to = bisect_left(amounts[category], estimate), bisect_right(amounts[category], estimate)
+        below = bisect_left(amounts[category], estimate)
+        up_to = bisect_right(amounts[category], estimate)
         assert line_count == len(amounts[category]) and below < up_to
         assert below / line_count - 0.005 <= percentile / 100 <= up_to / line_count + 0.005
 
@@ -69,7 +70,8 @@ def test_product_centrality_equals_the_direct_solution(spark):
 
 def test_linked_accounts_equal_a_graph_search(spark):
     folder, edges, groups = data_folder("sf0.1"), [], defaultdict(list)
-    for account, email, phone in sql_rows(folder, "SELECT customer_id, email, phone_number FROM customer_dim"):
+    contacts = sql_rows(folder, "SELECT customer_id, email, phone_number FROM customer_dim")
+    for account, email, phone in contacts:
         edges.append((account, email if "@" in email else account))
         edges.append((account, re.sub("[^0-9]", "", phone) or account))
     for node, label in components(edges).items():
@@ -133,7 +135,12 @@ def test_a_list_price_counts_from_the_first_midnight_at_or_after_its_change(spar
     ]
     lines = sales_lines(shop, "product_category")
     report = sorted(rows_of(products.discounts(lines, frame(spark, PRODUCT_UPDATES, log))))
-    assert [row[3:] for row in report] == [(1, 0, 0, 0), (0, 0, 10, 10), (0, 0, 10, 10), (0, 1, 10, 12)]
+    assert [row[3:] for row in report] == [
+        (1, 0, 0, 0),
+        (0, 0, 10, 10),
+        (0, 0, 10, 10),
+        (0, 1, 10, 12),
+    ]
 
 
 def test_a_stage_counts_only_after_the_stage_before_it(spark):

@@ -26,7 +26,7 @@ def test_a_generated_shop_is_complete_consistent_and_uniform(spark):
         assert entry.product_name.isalpha() and entry.product_name.istitle()
         assert 100 <= entry.product_price == round(entry.product_price, 2) <= 2000
         assert 1 <= entry.product_quantity <= 100
-    assert len({(entry.product_category, entry.product_brand) for entry in catalogue.values()}) == 16
+    assert len({(row.product_category, row.product_brand) for row in catalogue.values()}) == 16
 
     lines = shop.orders.join(shop.items, "order_id").collect()
     for line in lines:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,14 +86,34 @@ def test_days_are_read_and_removed_within_their_months(spark, store):
     store.append(SALES_FACT, sales(spark, "2021-01-31", "2021-02-01", "2021-02-02", "2021-03-01"))
     narrowed = store.view().read(SALES_FACT, day("2021-02-02"), day("2021-03-01"))
     assert bag(narrowed) == bag(sales(spark, "2021-02-02", "2021-03-01"))
+    assert not any("=2021-01" in file for file in narrowed.inputFiles())
 
     other_months = {file for file in store.read(SALES_FACT).inputFiles() if "=2021-02" not in file}
     with store.load() as load:
-        load.remove_days(SALES_FACT, day("2021-02-02"), day("2021-02-02"))
-    assert bag(store.read(SALES_FACT)) == bag(sales(spark, "2021-01-31", "2021-02-01", "2021-03-01"))
+        load.replace_days(SALES_FACT, day("2021-02-02"), day("2021-02-02"), sales(spark))
+    remaining = sales(spark, "2021-01-31", "2021-02-01", "2021-03-01")
+    assert bag(store.read(SALES_FACT)) == bag(remaining)
     assert other_months < set(store.read(SALES_FACT).inputFiles())
 
 
+def test_files_can_be_taken_from_one_folder_again_and_again(spark, store):
+    store.append(NOTES, spark.range(4, numPartitions=4).withColumn("text", F.lit("old")))
+    for number in (0, 2, 0):
+        with store.load() as load:
+            load.upsert(NOTES, notes(spark, number).select("id"), notes(spark, number, text="new"))
+    assert sorted(rows_of(store.read(NOTES))) == [(0, "new"), (1, "old"), (2, "new"), (3, "old")]
+
+
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store):
+    for number in range(3):
+        store.append(NOTES, notes(spark, number))
+    assert store.unused_folders(NOTES) == []
+    store.compact(NOTES)
+    assert bag(store.read(NOTES)) == bag(notes(spark, 0, 1, 2))
+    assert len(store.read(NOTES).inputFiles()) == 1
+    assert [Path(folder).is_dir() for folder in store.unused_folders(NOTES)] == [True] * 3
+
+
 def test_staging_returns_every_value_exactly(spark, tmp_path):
     # Deliberately awkward texts, made up for the test.
     texts = [" padded\t", "a,b", '"', '""', '"x"', 'x"', "\\", '\\"', "a\\", "\r", "a\r\nb", "\n"]
@@ -106,7 +127,8 @@ def test_staging_returns_every_value_exactly(spark, tmp_path):
     staging = StagingArea(spark, str(tmp_path))
     marked = product(1, product_name="", product_brand="NA")
     staging.replace(PRODUCT, frame(spark, PRODUCT, [*exact, marked]))
-    expected = bag(frame(spark, PRODUCT, [*exact, product(1, product_name=None, product_brand=None)]))
+    unmarked = product(1, product_name=None, product_brand=None)
+    expected = bag(frame(spark, PRODUCT, [*exact, unmarked]))
     assert bag(staging.read(PRODUCT)) == expected
 
     staging.replace(PRODUCT, staging.read(PRODUCT))

@@ -24,7 +24,6 @@ from tillhouse.plans.refresh import refresh, run_report
 from tillhouse.quality.keys import key_report
 from tillhouse.schemas import Shop
 from tillhouse.session import build_session
-from tillhouse.sources.csv_drop import read_lines
 from tillhouse.sources.database import Database
 from tillhouse.sources.sample_shop import generate_shop
 from tillhouse.sources.snapshots import read_shop, read_snapshot, write_shop
@@ -58,8 +57,8 @@ def _ingest(spark: SparkSession, args: Args) -> Results:
     store = TableStore(spark, args.target)
     if args.table:
         return {"files": ingest.ingest_table(store, args.table, args.source)}
-    lines = read_lines(spark, args.source)
-    return {"files": ingest.ingest(store, lines), "rejected": ingest.quarantine(store, lines)}
+    files, rejected = ingest.ingest_drop(store, args.source)
+    return {"files": files, "rejected": rejected}
 
 
 def _extract(spark: SparkSession, args: Args) -> Results:

@@ -12,7 +12,7 @@ from tillhouse.functions.dates import within
 
 ALL = "All"
 
-# Each text control and the column of the star that it filters.
+# Each text control and the column of the star that it filters, from the narrowest to the widest.
 FILTERED_COLUMNS = {
     "product_name": "product_name",
     "customer_name": "full_name",
@@ -36,22 +36,18 @@ class SalesFilter:
     start_date: dt.date | None = None
     end_date: dt.date | None = None
 
-    def on_products(self) -> Column:
-        return self._chosen("product_name", "category", "brand")
+    @property
+    def choices(self) -> dict[str, str]:
+        """The value that each filtered column of the star must have."""
+        values = {column: getattr(self, control) for control, column in FILTERED_COLUMNS.items()}
+        return {column: value for column, value in values.items() if value not in (ALL, None)}
 
-    def on_customers(self) -> Column:
-        return self._chosen("customer_name")
+    @property
+    def names_customer(self) -> bool:
+        return FILTERED_COLUMNS["customer_name"] in self.choices
 
     def on_dates(self) -> Column:
         return within(F.col("date"), self.start_date, self.end_date)
 
-    def _chosen(self, *controls: str) -> Column:
-        matches = F.lit(True)
-        for control in controls:
-            choice = getattr(self, control)
-            if choice not in (ALL, None):
-                matches &= F.col(FILTERED_COLUMNS[control]) == F.lit(choice)
-        return matches
-
 
 EVERYTHING = SalesFilter()

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.dashboard import charts
 from tillhouse.dashboard.filters import ALL, EVERYTHING, FILTERED_COLUMNS, SalesFilter
 from tillhouse.dashboard.star import ATTRIBUTES, Star, StoredStar
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.sales import totals
+from tillhouse.plans.sales import summed_measures, totals
 from tillhouse.schemas import MONEY_TOTAL
 from tillhouse.session import materialize
 from tillhouse.sources.store import TableStore
@@ -22,23 +23,29 @@ _CHARTED = ("quarter", "product_category", "product_brand")
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The five charts, drawn from totals that took a single pass over the fact."""
+    """The five charts, drawn from two small tables of totals that take one pass over the fact."""
 
-    cells: DataFrame
+    days: DataFrame
+    """Totals per date."""
+    ranges: DataFrame
+    """Totals per quarter number, category and brand."""
     by: Sequence[str] = ()
 
     @classmethod
     def of(cls, lines: DataFrame, by: Sequence[str] = ()) -> Dashboard:
-        return cls(materialize(totals(lines, *by, "date", *_CHARTED)), by)
+        """Total weighted lines; ``by`` names the columns that keep several dashboards apart."""
+        grouped = lines.groupingSets([[*by, "date"], [*by, *_CHARTED]], *by, "date", *_CHARTED)
+        both = materialize(grouped.agg(*summed_measures()))
+        return cls(both.where("date IS NOT NULL"), both.where("date IS NULL"), by)
 
     def charts(self) -> dict[str, DataFrame]:
         """Each chart by name: its label columns, then its value."""
         return {
-            "monthly": charts.monthly_trend(self.cells, self.by),
-            "daily": charts.daily_totals(self.cells, self.by),
-            "category_quarter": charts.quarter_totals(self.cells, self.by),
-            "brand": charts.line_counts(self.cells, "product_brand", self.by),
-            "category": charts.line_counts(self.cells, "product_category", self.by),
+            "monthly": charts.monthly_trend(self.days, self.by),
+            "daily": charts.daily_totals(self.days, self.by),
+            "category_quarter": charts.quarter_totals(self.ranges, self.by),
+            "brand": charts.line_counts(self.ranges, "product_brand", self.by),
+            "category": charts.line_counts(self.ranges, "product_category", self.by),
         }
 
     def sorted_charts(self) -> dict[str, DataFrame]:
@@ -80,25 +87,41 @@ def stored_dashboard(store: TableStore, where: SalesFilter = EVERYTHING) -> Dash
 def saved_dashboards(star: Star, views: DataFrame) -> Dashboard:
     """The dashboard of every saved view, told apart by ``filter_id``, in one pass over the fact.
 
-    Each view is filed under its first real choice. A line looks up its own four values and the
-    unfiltered views, so it meets only views that can match, however many are saved.
+    Each view is filed under its first real choice. A row of totals looks up its own four values
+    and the unfiltered views, so it meets only views that can match, however many are saved.
     """
-    first_choice = F.coalesce(
-        *(F.when(F.col(control) != ALL, _file_key(control, control)) for control in FILTERED_COLUMNS),
-        F.lit(0),
+    choices = (F.when(F.col(name) != ALL, _file_key(name, name)) for name in FILTERED_COLUMNS)
+    filed = views.select(
+        F.coalesce(*choices, F.lit(0)).alias("file_key"), F.struct("*").alias("view")
     )
-    filed = views.select(first_choice.alias("file_key"), F.struct("*").alias("view"))
     lookups = F.array(F.lit(0), *(_file_key(*pair) for pair in FILTERED_COLUMNS.items()))
-    lines = star.lines(*ATTRIBUTES).withColumn("file_key", F.explode(lookups))
+    cells = _totals_that_views_tell_apart(star, views).withColumn("file_key", F.explode(lookups))
 
     date = F.col("date")
     matches = date.between(F.coalesce("view.start_date", date), F.coalesce("view.end_date", date))
     for control, column in FILTERED_COLUMNS.items():
         matches &= F.col(f"view.{control}").isin(ALL, F.col(column))
-    matched = lines.join(filed, "file_key").where(matches)
+    matched = cells.join(filed, "file_key").where(matches)
     return Dashboard.of(matched.withColumn("filter_id", F.col("view.filter_id")), ["filter_id"])
 
 
+def _totals_that_views_tell_apart(star: Star, views: DataFrame) -> DataFrame:
+    """Totals in which all products, and all customers, that no view names are merged as null.
+
+    So it is these totals that get repeated for each view, and never the lines.
+    """
+    lines = star.lines(*ATTRIBUTES)
+    for control in ("product_name", "customer_name"):
+        column = FILTERED_COLUMNS[control]
+        named = views.select(F.col(control).alias("named")).distinct()
+        lines = (
+            lines.join(splittable(named, "named"), F.col(column) == F.col("named"), "left")
+            .drop(column)
+            .withColumnRenamed("named", column)
+        )
+    return totals(lines, "date", *ATTRIBUTES)
+
+
 def _file_key(control: str, value_column: str) -> Column:
     """A hash is enough, since every view that is found is then compared in full.
 

@@ -1,7 +1,8 @@
 """The sales fact joined to its product, customer and date dimensions.
 
 A star answers with weighted lines (see ``tillhouse.plans.sales``). Each dimension is filtered and
-cut down to the requested attributes before it meets the fact.
+cut down to the requested attributes before it meets the fact. A filtered dimension is measured and
+joined first, so that a narrow filter drops the other sales before they are shuffled.
 """
 
 from __future__ import annotations
@@ -10,14 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.dashboard.filters import EVERYTHING, SalesFilter
 from tillhouse.functions.money import as_money
-from tillhouse.operators.joins import splittable
+from tillhouse.operators.joins import measured, splittable
 from tillhouse.operators.repeats import count_repeats, expand_repeats
-from tillhouse.plans.dimensions import Calendar, customer_dim, product_dim
+from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar, customer_dim, product_dim
 from tillhouse.plans.sales import join_counted, weigh
 from tillhouse.schemas import Shop, Warehouse
 
@@ -25,6 +26,8 @@ ATTRIBUTES = ("product_name", "product_category", "product_brand", "full_name",
 
 
 class Star(Protocol):
+    """A source of sales lines for the dashboard."""
+
     def lines(self, *attributes: str, where: SalesFilter = EVERYTHING) -> DataFrame:
         """The weighted lines that pass the filter, with ``date`` and the named ``ATTRIBUTES``."""
 
@@ -37,15 +40,17 @@ class StoredStar:
 
     def lines(self, *attributes: str, where: SalesFilter = EVERYTHING) -> DataFrame:
         tables = self.warehouse
-        products = _counted(tables.product_dim, "product", where.on_products(), attributes)
-        customers = _counted(tables.customer_dim, "customer", where.on_customers(), attributes)
-        lines = (
-            tables.sales_fact.where(where.on_dates())
-            .join(splittable(products, "product_id"), "product_id")
-            .join(splittable(customers, "customer_id"), "customer_id")
-            .join(tables.date_dim.select("date", "quarter"), "date")
-        )
-        return weigh(lines, F.col("total_amount"))
+        dimensions = [("product", tables.product_dim), ("customer", tables.customer_dim)]
+        if where.names_customer:
+            dimensions.reverse()
+        lines = tables.sales_fact.where(where.on_dates())
+        for entity, rows in dimensions:
+            counted = _counted(rows, entity, attributes, where)
+            if _is_filtered(rows, where):
+                counted = measured(counted)
+            lines = lines.join(splittable(counted, f"{entity}_id"), f"{entity}_id")
+        dated = lines.join(tables.date_dim.select("date", "quarter"), "date")
+        return weigh(dated.withColumnRenamed("total_amount", "amount"))
 
 
 @dataclass(frozen=True)
@@ -53,19 +58,19 @@ class LiveStar:
     """The star that a refresh of this shop would give, without storing the warehouse first."""
 
     shop: Shop
-    calendar: Calendar = Calendar()
+    calendar: Calendar = DEFAULT_CALENDAR
 
     def lines(self, *attributes: str, where: SalesFilter = EVERYTHING) -> DataFrame:
-        products, customers = product_dim(self.shop.products), customer_dim(self.shop.customers)
         lines = join_counted(
             self.shop,
-            _counted_twice(products, "product", where.on_products(), attributes),
-            _counted_twice(customers, "customer", where.on_customers(), attributes),
-        )
-        date = F.col("date")
-        return lines.where(where.on_dates()).withColumn(
-            "quarter", F.when(self.calendar.holds(date), F.quarter(date))
+            _counted_twice(product_dim(self.shop.products), "product", attributes, where),
+            _counted_twice(customer_dim(self.shop.customers), "customer", attributes, where),
+            few_customers=where.names_customer,
         )
+        if "quarter" in attributes:
+            date = F.col("date")
+            lines = lines.withColumn("quarter", F.when(self.calendar.holds(date), F.quarter(date)))
+        return lines.where(where.on_dates())
 
 
 def star_rows(star: Star, where: SalesFilter = EVERYTHING) -> DataFrame:
@@ -76,23 +81,29 @@ def star_rows(star: Star, where: SalesFilter = EVERYTHING) -> DataFrame:
     return expand_repeats(lines, "line_count")
 
 
-def _counted(rows: DataFrame, entity: str, chosen: Column, attributes: Sequence[str]) -> DataFrame:
+def _is_filtered(rows: DataFrame, where: SalesFilter) -> bool:
+    return any(column in rows.columns for column in where.choices)
+
+
+def _counted(
+    rows: DataFrame, entity: str, attributes: Sequence[str], where: SalesFilter
+) -> DataFrame:
+    """How many of a dimension's rows pass the filter, per id and values of the attributes."""
+    for column, value in where.choices.items():
+        if column in rows.columns:
+            rows = rows.where(F.col(column) == F.lit(value))
     own = [name for name in attributes if name in rows.columns]
-    return count_repeats(rows.where(chosen).select(f"{entity}_id", *own), f"{entity}_rows")
+    return count_repeats(rows.select(f"{entity}_id", *own), f"{entity}_rows")
 
 
 def _counted_twice(
-    rows: DataFrame, entity: str, chosen: Column, attributes: Sequence[str]
+    rows: DataFrame, entity: str, attributes: Sequence[str], where: SalesFilter
 ) -> DataFrame:
     """Fold two joins into one: all rows of an id multiply the fact, its chosen rows the star."""
     key, count = f"{entity}_id", f"{entity}_rows"
-    if set(attributes).isdisjoint(rows.columns):
-        both = (F.count("*") * F.count_if(chosen)).alias(count)
-        return rows.groupBy(key).agg(both).where(F.col(count) > 0)
-    in_fact = count_repeats(rows.select(key), "in_fact")
-    return (
-        _counted(rows, entity, chosen, attributes)
-        .join(splittable(in_fact, key), key)
-        .withColumn(count, F.col(count) * F.col("in_fact"))
-        .drop("in_fact")
-    )
+    in_star = _counted(rows, entity, attributes, where)
+    if not _is_filtered(rows, where) and set(attributes).isdisjoint(rows.columns):
+        return in_star.withColumn(count, F.expr(f"{count} * {count}"))
+    in_fact = splittable(count_repeats(rows.select(key), "in_fact"), key)
+    both = in_star.join(in_fact, key).withColumn(count, F.expr(f"{count} * in_fact"))
+    return (measured(both) if _is_filtered(rows, where) else both).drop("in_fact")

@@ -13,6 +13,7 @@ from tillhouse.functions.money import as_money
 from tillhouse.operators.windows import top_per_group
 from tillhouse.plans.sales import month_end, totals
 from tillhouse.schemas import COUNT, INT, MONEY_TOTAL, TEXT, Table, schema
+from tillhouse.session import materialize
 
 SALES_CUBE = Table(
     "sales_cube",
@@ -61,17 +62,23 @@ def monthly_sample(star: Star, size: int = 200, seed: int = 0) -> DataFrame:
     the next is exponential with rate ``k``.
     """
     identity = ["date", "product_name", "amount"]
-    kinds = star.lines("product_name").groupBy(*identity).agg(F.sum("line_count").alias("copies"))
-    month_sizes = kinds.groupBy(month_end()).agg(F.sum("copies").alias("month_lines"))
+    kinds = materialize(
+        star.lines("product_name").groupBy(*identity).agg(F.sum("line_count").alias("copies"))
+    ).select(month_end(), "*")
+    month_sizes = kinds.groupBy("month_end").agg(F.sum("copies").alias("month_lines"))
 
     turn, copies = F.col("turn"), F.col("copies")
     gap = -F.log(Draws(seed, *identity, turn).fraction("gap")) / (copies - turn + 1)
     so_far = Window.partitionBy(*identity).orderBy(turn).rowsBetween(Window.unboundedPreceding, 0)
-    candidates = kinds.withColumn(
-        "turn", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size))))
-    ).select(month_end(), *identity, F.sum(gap).over(so_far).alias("wait"))
 
-    drawn = top_per_group(candidates, ["month_end"], ["wait", *identity], size, "sample_no")
+    def earliest(candidates: DataFrame, turns: Column, wait: Column) -> DataFrame:
+        timed = candidates.withColumn("turn", turns).withColumn("wait", wait)
+        return top_per_group(timed, ["month_end"], ["wait", *identity], size, "sample_no")
+
+    # A kind of line can only be drawn if its first copy is, so only those kinds are expanded.
+    leaders = earliest(kinds, F.lit(1), gap)
+    all_turns = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int")))
+    drawn = earliest(leaders, all_turns, F.sum(gap).over(so_far))
     return drawn.join(month_sizes, "month_end").select(
         "month_end",
         "sample_no",

@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.missing import marker_to_null
-from tillhouse.schemas import DATE, ID, INT, MONEY, TEXT
+from tillhouse.functions.missing import is_marker
+from tillhouse.schemas import DATE, ID, INT, MONEY
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -40,11 +40,19 @@ def split_fields(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def typed_value(field: Column, kind: T.DataType) -> Column:
-    """The field as a value of ``kind``; null if it is missing, ill-formed or out of range."""
-    if kind == TEXT:
-        return marker_to_null(field)
+    """The field as an id, quantity, price or date; null if it is ill-formed or out of range."""
     return F.when(field.rlike(_VALUE_PATTERNS[kind]), field.try_cast(kind))
+
+
+def is_ill_formed(field: Column, type_name: Column) -> Column:
+    """Whether the field is neither missing nor a value of the named type; never true for text."""
+    unreadable = F.lit(False)
+    for kind in _VALUE_PATTERNS:
+        is_kind = type_name == kind.simpleString()
+        unreadable = F.when(is_kind, typed_value(field, kind).isNull()).otherwise(unreadable)
+    return unreadable & ~is_marker(field)

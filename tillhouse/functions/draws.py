@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.constants import text_array
+
 _FRACTION_BITS = 52
 
 
@@ -18,20 +20,23 @@ class Draws:
     """Uniform draws for the row named by ``identity``; different labels are independent."""
 
     def __init__(self, seed: int, *identity: Column | str):
-        self._seed = F.lit(seed).cast("long")
-        self._identity = identity
-
-    def _bits(self, label: str) -> Column:
-        return F.xxhash64(self._seed, F.lit(label), *self._identity)
+        self._row = F.xxhash64(F.lit(seed).cast("long"), *identity)
 
     def integer(self, label: str, low: int, high: int) -> Column:
         """A whole number from ``low`` to ``high``, both included."""
-        return F.pmod(self._bits(label), F.lit(high - low + 1)) + low
+        return self._below(label, high - low + 1) + low
 
     def choice(self, label: str, options: Sequence[str]) -> Column:
-        return F.get(F.lit(list(options)), self.integer(label, 0, len(options) - 1).cast("int"))
+        """One of the options."""
+        return F.get(text_array(options), self._below(label, len(options)).cast("int"))
 
     def fraction(self, label: str) -> Column:
         """A double strictly between 0 and 1."""
         top_bits = F.shiftrightunsigned(self._bits(label), 64 - _FRACTION_BITS)
         return (top_bits + 0.5) / float(1 << _FRACTION_BITS)
+
+    def _below(self, label: str, bound: int) -> Column:
+        return F.pmod(self._bits(label), F.lit(bound))
+
+    def _bits(self, label: str) -> Column:
+        return F.xxhash64(self._row, F.lit(label))

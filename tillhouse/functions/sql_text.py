@@ -15,8 +15,8 @@ _ESCAPES = {"\\": "\\\\", "'": "''", "\n": "\\n", "\r": "\\r"}
 def sql_literal(value: Column, kind: T.DataType) -> Column:
     """The value as SQL text. Decimals lose trailing zeros but keep one digit after the point."""
     text = value.cast("string")
-    if isinstance(kind, T.DecimalType):
-        text = F.regexp_replace(text, r"(?<=[0-9])(?<=\.[0-9]{1,38})0+\z", "")
+    if isinstance(kind, T.DecimalType) and kind.scale > 0:
+        text = F.regexp_extract(text, r"(.*\.[0-9]+?)0*\z", 1)
     if isinstance(kind, T.StringType):
         for plain, escaped in _ESCAPES.items():
             text = F.replace(text, F.lit(plain), F.lit(escaped))

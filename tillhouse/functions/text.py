@@ -38,7 +38,13 @@ def capitalize(text: Column) -> Column:
 
 def full_name(first_name: Column, last_name: Column) -> Column:
     """Both names, stripped and title-cased, with one space between them."""
-    return F.concat(title_case(strip(first_name)), F.lit(" "), title_case(strip(last_name)))
+    return F.concat(_clean_name(first_name), F.lit(" "), _clean_name(last_name))
+
+
+def _clean_name(name: Column) -> Column:
+    """Most names are one word of ASCII letters, and skip the far slower Unicode rules."""
+    plain = F.concat(F.upper(F.substring(name, 1, 1)), F.lower(F.substr(name, F.lit(2))))
+    return F.when(name.rlike(r"\A[A-Za-z]++\z"), plain).otherwise(title_case(strip(name)))
 
 
 def clean_email(email: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import markers_to_null
 from tillhouse.functions.text import words
-from tillhouse.operators.joins import splittable
+from tillhouse.operators.joins import measured, splittable, spread
 from tillhouse.operators.repeats import count_repeats
 from tillhouse.session import materialize
 
@@ -33,10 +33,11 @@ def predict_categories(products: DataFrame) -> DataFrame:
         "product_id",
         F.xxhash64(text).alias("text_id"),
         F.col("product_category").alias("category"),
-        words(text).alias("words"),
+        text.alias("text"),
     )
+    split = spread(rows.distinct(), *_TEXT).withColumn("words", words(F.col("text")))
     each_word = {"length": F.size("words"), "word": F.explode(F.array_append("words", _ANY_TEXT))}
-    scores = _category_scores(materialize(rows.withColumns(each_word).drop("words")))
+    scores = _category_scores(materialize(split.withColumns(each_word).drop("text", "words")))
     best = scores.groupBy(*_TEXT).agg(
         F.max_by("category", F.struct("score", "category")).alias("predicted_category")
     )
@@ -54,11 +55,9 @@ def _category_scores(tokens: DataFrame) -> DataFrame:
     """
     texts = tokens.drop("category").distinct()
     labelled = tokens.select("product_id", "word", "category").dropna(subset="category").distinct()
-    model = materialize(_word_weights(texts, labelled))
-    # Each word fans out to its categories. A fixed number of tasks keeps Spark from merging them.
-    tasks = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model = measured(_word_weights(texts, labelled))
     from_all = (
-        texts.repartition(tasks, *_TEXT)
+        spread(texts, *_TEXT)
         .join(model, "word")
         .select(*_TEXT, "length", "category", "all_products.*")
     )

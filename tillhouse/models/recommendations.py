@@ -47,7 +47,8 @@ def _purchase_histories(lines: DataFrame) -> DataFrame:
     """Each customer's distinct products, numbered by ``turn`` in the order first bought."""
     firsts = lines.groupBy("customer_id", "product_id").agg(F.min("date").alias("date"))
     order = ["date", F.xxhash64("customer_id", "product_id")]
-    return materialize(split_window(firsts, ["customer_id"], order, turn=row_position()).drop("date"))
+    numbered = split_window(firsts, ["customer_id"], order, turn=row_position())
+    return materialize(numbered.drop("date"))
 
 
 def _strongest_links(owned: DataFrame, buyers: DataFrame, limit: int) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Exact co-occurrence counts over baskets of any width.
+"""Exact co-occurrence counts over baskets of any width. No basket is left out or cut short.
 
-The input is *members*: distinct rows of ``basket`` and ``item``. No basket is gathered into one row
-or task, and none is left out or cut short. What keeps a huge basket from being paired with itself
-is that a pair which recurs can always be found in some other basket, and merely looked up in it.
+An ordinary basket has a bounded number of items, and is paired up as one array. A *wide* basket is
+never gathered into a row or a task, and no item is paired within its widest one: a pair that recurs
+is always found in some other basket, and only has to be looked up in that one.
 """
 
 from __future__ import annotations
@@ -12,125 +12,156 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import splittable
+from tillhouse.operators.joins import measured, splittable, spread
 from tillhouse.operators.repeats import count_repeats
 from tillhouse.operators.unions import union_all
 from tillhouse.session import materialize
 
+# The most rows of one basket that are ever held, or paired, together.
+BLOCK_ROWS = 512
+
 
 @dataclass(frozen=True)
 class Baskets:
-    members: DataFrame
-    """``basket``, ``item`` and the basket's ``width``."""
-    items: DataFrame
-    """``item``, its number of ``baskets``, and its ``widest`` basket with that one's ``width``."""
+    """An index of which items lie in which baskets."""
+
+    ordinary: DataFrame
+    """``basket`` and the array of its distinct ``items``."""
+    wide: DataFrame
+    """One row per ``basket`` and distinct ``item``, with the basket's ``width``."""
+    block_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
-        """Index two id columns of ``rows``; repeats do not matter."""
-        distinct = splittable(rows.select(basket, item).toDF("basket", "item"), "basket").distinct()
-        widths = splittable(count_repeats(distinct.select("basket"), "width"), "basket")
-        members = materialize(distinct.join(widths, "basket"))
-        items = members.groupBy("item").agg(
-            F.count("*").alias("baskets"),
-            F.max_by("basket", "width").alias("widest"),
-            F.max("width").alias("width"),
+    def of(cls, rows: DataFrame, basket: str, item: str, block_rows: int = BLOCK_ROWS) -> Baskets:
+        """Index two id columns of ``rows``. A basket on more than ``block_rows`` rows is wide."""
+        rows = materialize(rows.select(basket, item).toDF("basket", "item"))
+        sizes = count_repeats(rows.select("basket"), "rows")
+        crowded = measured(sizes.where(F.col("rows") > block_rows))
+        ordinary = rows.join(crowded, "basket", "left_anti").groupBy("basket")
+        members = rows.join(crowded, "basket", "left_semi").distinct()
+        widths = splittable(count_repeats(members.select("basket"), "width"), "basket")
+        wide = members.join(widths, "basket")
+        return cls(
+            materialize(ordinary.agg(F.collect_set("item").alias("items"))),
+            # A limit of 0 lets the optimizer drop every step for wide baskets when there are none.
+            wide.limit(0) if crowded.isEmpty() else measured(wide),
+            block_rows,
         )
-        return cls(members, materialize(items))
 
     def count(self) -> int:
-        return self.members.select("basket").distinct().count()
+        """The number of baskets."""
+        return self.ordinary.select("basket").union(self.wide.select("basket").distinct()).count()
+
+    def item_counts(self) -> DataFrame:
+        """Each ``item`` and its number of ``baskets``."""
+        members = self.ordinary.select(F.explode("items").alias("item"))
+        return count_repeats(members.union(self.wide.select("item")), "baskets")
+
+    def ordinary_ties(self) -> DataFrame:
+        """``item``, ``other`` and their ``shared`` ordinary baskets, in both directions."""
+        pairs = self.ordinary.select("items", F.explode("items").alias("item")).select(
+            "item", F.explode("items").alias("other")
+        )
+        return count_repeats(pairs.where("item != other"), "shared")
 
     def recurring_pairs(self, at_least: int = 2) -> DataFrame:
         """``item``, ``other`` and their number of ``shared`` baskets, in both directions."""
         if at_least < 2:
-            raise ValueError("Pairs that occur only once are counted by partner_counts, not listed.")
-        common = self.items.where(F.col("baskets") >= at_least)
-        ties = self._ties_beyond_widest(common, at_least - 1)
-        shared = F.col("elsewhere") + F.col("in_widest").cast("int")
-        return ties.select("item", "other", shared.alias("shared")).where(F.col("shared") >= at_least)
-
-    def partner_counts(self) -> DataFrame:
-        """How many different ``partners`` share a basket with each ``item`` that has any."""
-        beyond = self._ties_beyond_widest(self.items, 1).where(~F.col("in_widest"))
+            raise ValueError("Pairs that occur only once can be counted, but not listed.")
+        ties = self._ties_beyond_widest(self.ordinary_ties(), at_least - 1)
+        counted = ties.selectExpr("item", "other", "elsewhere + INT(in_widest) AS shared")
+        return counted.where(F.col("shared") >= at_least)
+
+    def partner_counts(self, ordinary_ties: DataFrame | None = None) -> DataFrame:
+        """How many different ``partners`` share a basket with each ``item`` that has any.
+
+        Pass ``ordinary_ties`` if they have been computed already.
+        """
+        ties = self.ordinary_ties() if ordinary_ties is None else ordinary_ties
+        beyond = self._ties_beyond_widest(ties, 1).where("NOT in_widest")
         return (
-            self.items.select("item", (F.col("width") - 1).alias("partners"))
-            .unionByName(beyond.select("item", F.lit(1).alias("partners")))
+            self._widest()
+            .selectExpr("item", "width - 1 AS partners")
+            .unionByName(beyond.selectExpr("item", "1 AS partners"))
             .groupBy("item")
             .agg(F.sum("partners").alias("partners"))
-            .where(F.col("partners") > 0)
+            .where("partners > 0")
         )
 
     def frequent_sets(self, at_least: int, largest: int) -> DataFrame:
         """Sorted arrays of 2 to ``largest`` ``items`` that lie in ``at_least`` ``shared`` baskets.
 
-        Sets grow one item at a time, from the places where their frequent prefixes occur.
+        A set is a ``prefix`` and one more ``item``, the rarest item first so that no prefix has
+        many continuations. Two frequent sets with one prefix in one basket make a larger set there.
         """
-        pairs = self.recurring_pairs(at_least).where(F.col("item") < F.col("other"))
-        level = materialize(
-            pairs.select(F.array("item").alias("prefix"), F.col("other").alias("item"), "shared")
+        counts = measured(self.item_counts().where(F.col("baskets") >= at_least))
+        pairs = measured(
+            self.recurring_pairs(at_least)
+            .join(counts, "item")
+            .join(counts.toDF("other", "other_baskets"), "other")
+            .where("baskets < other_baskets OR (baskets = other_baskets AND item < other)")
+            .selectExpr("array(item) AS prefix", "other AS item", "shared")
+        )
+        levels, places = [pairs], self._places_of_pairs(pairs)
+        for _ in range(largest - 2):
+            frequent = places.join(levels[-1], ["prefix", "item"], "left_semi")
+            places = materialize(_join_siblings(frequent))
+            counted = count_repeats(places.select("prefix", "item"), "shared")
+            levels.append(measured(counted.where(F.col("shared") >= at_least)))
+        return union_all(levels).select(F.sort_array(_whole_set()).alias("items"), "shared")
+
+    def _places_of_pairs(self, pairs: DataFrame) -> DataFrame:
+        """``basket``, ``prefix`` and ``item`` wherever one of ``pairs`` occurs, and some others."""
+        ordinary = self.ordinary.select("*", F.explode("items").alias("first")).select(
+            "basket", F.array("first").alias("prefix"), F.explode("items").alias("item")
         )
-        levels = [level]
-        singles = self.members.select("basket", "width", F.array("item").alias("prefix"))
-        places = self._extend(singles.where(F.col("width") > 2), level.drop("shared"))
-        for size in range(3, largest + 1):
-            prefixes = places.where(F.col("width") >= size).select("basket", "width", _whole_set("prefix"))
-            found = materialize(self._extend(prefixes, materialize(_candidates(level, levels[0]))))
-            counted = count_repeats(found.select("prefix", "item"), "shared")
-            level = materialize(counted.where(F.col("shared") >= at_least))
-            levels.append(level)
-            places = found.join(level, ["prefix", "item"], "left_semi")
-        return union_all(level.select(_whole_set("items"), "shared") for level in levels)
-
-    def _ties_beyond_widest(self, items: DataFrame, at_least: int) -> DataFrame:
-        """Pairs of ``items`` that meet ``at_least`` times outside the first one's widest basket.
+        wide = (
+            self.wide.select("basket", F.array("item").alias("prefix"))
+            .join(pairs.drop("shared"), "prefix")
+            .join(self.wide, ["basket", "item"], "left_semi")
+        )
+        return ordinary.unionByName(wide)
+
+    def _widest(self) -> DataFrame:
+        """For each ``item`` in a wide basket, the ``widest`` of them and its ``width``."""
+        widest = F.max(F.struct("width", F.col("basket").alias("widest")))
+        return self.wide.groupBy("item").agg(widest.alias("top")).select("item", "top.*")
+
+    def _ties_beyond_widest(self, ordinary_ties: DataFrame, at_least: int) -> DataFrame:
+        """The pairs that meet ``at_least`` times outside the first item's widest basket.
 
         ``elsewhere`` counts those meetings; ``in_widest`` says whether they meet there as well.
         """
-        members = self.members.drop("width").join(items.select("item", "widest"), "item")
-        others = members.select("basket", F.col("item").alias("other"))
-        met = (
-            members.where(F.col("basket") != F.col("widest"))
-            .join(others, "basket")
-            .where(F.col("item") != F.col("other"))
-        )
-        in_widest = others.select(F.col("basket").alias("widest"), "other", F.lit(True).alias("in_widest"))
+        widest = splittable(self._widest().drop("width"), "item")
+        lesser = self.wide.join(widest, "item").where("basket != widest")
+        lookup = self.wide.selectExpr("basket AS widest", "item AS other", "true AS in_widest")
         return (
-            count_repeats(met.select("item", "widest", "other"), "elsewhere")
+            ordinary_ties.unionByName(self._meetings_in_blocks(lesser))
+            .groupBy("item", "other")
+            .agg(F.sum("shared").alias("elsewhere"))
             .where(F.col("elsewhere") >= at_least)
-            .join(in_widest, ["widest", "other"], "left")
+            .join(widest, "item", "left")
+            .join(lookup, ["widest", "other"], "left")
             .fillna(False, ["in_widest"])
         )
 
-    def _extend(self, prefixes: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Where the basket of a ``prefix`` also holds the ``item`` of one of its ``candidates``.
-
-        Each place walks the shorter of two lists, its basket's or its prefix's, and looks up the
-        other. So neither a wide basket nor a prefix with many candidates multiplies the work.
-        """
-        members = self.members.drop("width")
-        options = count_repeats(candidates.select("prefix"), "options")
-        places = materialize(prefixes.join(splittable(options, "prefix"), "prefix"))
-        narrow = F.col("width") <= F.col("options")
-        through_basket = places.where(narrow).join(members, "basket")
-        through_candidates = places.where(~narrow).join(candidates, "prefix")
-        return (
-            through_basket.join(candidates, ["prefix", "item"], "left_semi")
-            .unionByName(through_candidates.join(members, ["basket", "item"], "left_semi"))
-            .drop("options")
+    def _meetings_in_blocks(self, members: DataFrame) -> DataFrame:
+        """Pair ``members`` of wide baskets with their fellows, a block of fellows per join key."""
+        blocks = f"CEIL(width / {self.block_rows:d})"
+        visits = members.selectExpr("basket", "item", f"explode(sequence(1, {blocks})) AS block")
+        fellows = self.wide.selectExpr(
+            "basket", "item AS other", f"pmod(xxhash64(item), {blocks}) + 1 AS block"
         )
+        met = spread(visits, "basket", "block").join(fellows, ["basket", "block"])
+        return met.where("item != other").selectExpr("item", "other", "1 AS shared")
 
 
-def _whole_set(name: str) -> Column:
-    return F.concat("prefix", F.array("item")).alias(name)
+def _whole_set() -> Column:
+    return F.concat("prefix", F.array("item"))
 
 
-def _candidates(level: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Extend each frequent set by the later items that are frequent with its prefix and its end."""
-    followers = pairs.select(F.col("prefix")[0].alias("item"), F.col("item").alias("next"))
-    siblings = level.select("prefix", F.col("item").alias("next"))
-    return (
-        level.join(followers, "item")
-        .join(siblings, ["prefix", "next"], "left_semi")
-        .select(_whole_set("prefix"), F.col("next").alias("item"))
-    )
+def _join_siblings(places: DataFrame) -> DataFrame:
+    """The sets one item larger, from every two ``places`` with the same basket and prefix."""
+    siblings = places.withColumnRenamed("item", "sibling")
+    joined = places.join(siblings, ["basket", "prefix"]).where("item < sibling")
+    return joined.select("basket", _whole_set().alias("prefix"), F.col("sibling").alias("item"))

@@ -1,14 +1,14 @@
-"""Weighted PageRank of the items that share baskets, without building the item-to-item graph.
+"""Weighted PageRank of the items that share baskets.
 
 Two items are tied once for every basket that holds both. Let ``weight`` be an item's total ties and
-``flow = score / weight`` what it sends along each. An item receives the flows of all its baskets'
-members, less its own once per basket. So with damping ``d`` over ``n`` items::
+``flow = score / weight`` what it sends along each. With damping ``d`` over ``n`` items::
 
-    weight * flow - d * (sum of its baskets' flows - baskets * flow) = (1 - d) / n
+    weight * flow - d * (sum over its ties of the other item's flow) = (1 - d) / n
 
-Evaluating the left side takes two sums over the memberships, however wide a basket is. The system
-is symmetric and positive definite, so conjugate gradients solve it in a fraction of the passes that
-power iteration needs. The form used has one reduction per pass (Chronopoulos and Gear, 1989).
+The ties within a wide basket are not listed. The basket becomes a *hub*, one more unknown that
+equals the sum of its members' flows; each member receives that sum less its own flow. The system
+stays symmetric and positive definite, so conjugate gradients solve it in a fraction of the passes
+that power iteration needs. The form used has one reduction a pass (Chronopoulos and Gear, 1989).
 """
 
 from __future__ import annotations
@@ -16,54 +16,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import splittable
-from tillhouse.session import materialize
+from tillhouse.operators.joins import measured
+from tillhouse.operators.unions import union_all
 
 _MOST_PASSES = 200
+_NODE = ["is_hub", "id"]
+_REDUCTIONS = (
+    "sum(residual * residual / diagonal) AS energy",
+    "sum(response * residual / diagonal) AS curvature",
+    "max(IF(is_hub, 0, abs(residual))) + sum(IF(is_hub, abs(residual), 0)) AS error",
+)
 
 
 def basket_pagerank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
+    ties: DataFrame, wide: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """The ``score`` of each ``item`` that shares a basket.
 
-    ``members`` has distinct rows of ``basket`` and ``item``, and the basket's ``width``. The right
-    side is scaled to 1 while solving. The largest residual then bounds the relative error of every
-    score, and the passes stop once it is within ``tolerance``.
+    ``ties`` and ``wide`` are the ``ordinary_ties`` and ``wide`` of ``Baskets``; each pass reads
+    both, so they should be stored. The right side is scaled to 1 while solving. The residuals then
+    bound the relative error of every score, and the passes stop once that is within ``tolerance``.
     """
-    members = members.where(F.col("width") > 1)
-    items = materialize(
-        members.groupBy("item").agg(
-            F.sum(F.col("width") - 1).cast("double").alias("weight"), F.count("*").alias("baskets")
+    edges = _edges(ties, wide.where("width > 1"))
+    nodes = measured(
+        edges.groupBy(*_NODE).agg(
+            F.sum("ties").cast("double").alias("weight"), F.count_if("from_hub").alias("hubs")
         )
     )
-    item_count, mean_weight = items.agg(F.count("*"), F.avg("weight")).first()
-    if item_count == 0:
-        return items.select("item", F.lit(0.0).alias("score"))
+    items, mean_weight = nodes.where("NOT is_hub").agg(F.count("*"), F.avg("weight")).first()
+    if items == 0:
+        return nodes.selectExpr("id AS item", "0D AS score")
     # Equal flows whose scores add up to 1 already settle the slowest part of the solution.
-    start = {
-        "flow": F.lit(1 / ((1 - damping) * mean_weight)),
-        "residual": 1 - F.col("weight") / mean_weight,
-        "direction": F.lit(0.0),
-        "effect": F.lit(0.0),
-    }
-    solved = _solve(items.withColumns(start), members.drop("width"), damping, tolerance)
-    score = F.col("flow") * F.col("weight") * ((1 - damping) / item_count)
-    return solved.select("item", score.alias("score"))
-
-
-def _solve(state: DataFrame, members: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    probe = F.col("probe")
-    reductions = [
-        F.sum(F.col("residual") * probe),
-        F.sum(F.col("response") * probe),
-        F.max(F.abs("residual")),
-    ]
+    even_flow = 1 / ((1 - damping) * mean_weight)
+    start = nodes.selectExpr(
+        *_NODE,
+        "weight",
+        f"IF(is_hub, {damping}D, weight + {damping}D * hubs) AS diagonal",
+        f"IF(is_hub, weight, 1) * {even_flow}D AS flow",
+        f"IF(is_hub, 0, 1 - weight / {mean_weight}D) AS residual",
+        "0D AS direction",
+        "0D AS effect",
+    )
+    solved = _solve(start, edges, damping, tolerance).where("NOT is_hub")
+    return solved.selectExpr("id AS item", f"flow * weight * {(1 - damping) / items}D AS score")
+
+
+def _edges(ties: DataFrame, wide: DataFrame) -> DataFrame:
+    """What each node receives from which other, and how many ``ties`` that edge stands for."""
+    kinds = (
+        ties.selectExpr("false", "item", "false", "other", "shared", "shared"),
+        wide.selectExpr("false", "item", "true", "basket", "1", "width - 1"),
+        wide.selectExpr("true", "basket", "false", "item", "1", "1"),
+    )
+    return union_all(kind.toDF(*_NODE, "from_hub", "from_id", "strength", "ties") for kind in kinds)
+
+
+def _solve(state: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     last_energy, step = float("inf"), 1.0
     for _ in range(_MOST_PASSES):
-        state = materialize(_respond(state, members, damping))
-        energy, curvature, worst_residual = state.agg(*reductions).first()
-        if worst_residual <= tolerance:
+        state = measured(_respond(state, edges, damping))
+        energy, curvature, error = state.selectExpr(*_REDUCTIONS).first()
+        if error <= tolerance:
             return state
         keep = energy / last_energy
         step = energy / (curvature - keep * energy / step)
@@ -71,33 +84,29 @@ def _solve(state: DataFrame, members: DataFrame, damping: float, tolerance: floa
     raise RuntimeError(f"PageRank did not reach {tolerance} in {_MOST_PASSES} passes.")
 
 
-def _respond(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
-    """Add ``probe``, the residual scaled by the diagonal, and the system's ``response`` to it."""
-    state = state.withColumn("probe", F.col("residual") / F.col("weight"))
-    per_basket = (
-        members.join(state.select("item", "probe"), "item")
-        .groupBy("basket")
-        .agg(F.sum("probe").alias("pooled"))
-    )
-    per_item = (
-        members.join(splittable(per_basket, "basket"), "basket")
-        .groupBy("item")
-        .agg(F.sum("pooled").alias("pooled"))
+def _respond(state: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Add the system's ``response`` to the residuals, each scaled by its node's diagonal.
+
+    A node's own row is summed together with what it receives, which saves joining the two.
+    """
+    probes = state.selectExpr("is_hub AS from_hub", "id AS from_id", "residual / diagonal AS probe")
+    received = edges.join(probes, ["from_hub", "from_id"]).selectExpr(
+        *_NODE, f"-{damping}D * strength * probe AS response"
     )
-    received = F.col("pooled") - F.col("baskets") * F.col("probe")
-    response = F.col("residual") - damping * received
-    return state.join(per_item, "item").withColumn("response", response)
+    own = state.withColumn("response", F.col("residual"))
+    sums = (F.expr(f"sum({name}) AS {name}") for name in own.columns if name not in _NODE)
+    return own.unionByName(received, allowMissingColumns=True).groupBy(*_NODE).agg(*sums)
 
 
 def _advance(state: DataFrame, keep: float, step: float) -> DataFrame:
-    direction = F.col("probe") + keep * F.col("direction")
-    effect = F.col("response") + keep * F.col("effect")
-    return state.select(
-        "item",
+    direction = f"(residual / diagonal + {keep}D * direction)"
+    effect = f"(response + {keep}D * effect)"
+    return state.selectExpr(
+        *_NODE,
         "weight",
-        "baskets",
-        (F.col("flow") + step * direction).alias("flow"),
-        (F.col("residual") - step * effect).alias("residual"),
-        direction.alias("direction"),
-        effect.alias("effect"),
+        "diagonal",
+        f"flow + {step}D * {direction} AS flow",
+        f"residual - {step}D * {effect} AS residual",
+        f"{direction} AS direction",
+        f"{effect} AS effect",
     )

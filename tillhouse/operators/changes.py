@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import first_whole_day
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.windows import next_value, previous_value, row_position, split_window
 
 
@@ -31,8 +32,8 @@ def versions(log: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     Adds ``version``, from 1, and ``valid_from`` and ``valid_to``, which is exclusive and null for
     the current version.
     """
-    changes = latest_changes(log.select(key, "changed_at", "update_id", *tracked), key, "changed_at")
-    states = changes.select(
+    changes = log.select(key, "changed_at", "update_id", *tracked)
+    states = latest_changes(changes, key, "changed_at").select(
         key, F.col("changed_at").alias("valid_from"), F.struct(*tracked).alias("state")
     )
     compared = split_window(states, [key], ["valid_from"], before=previous_value(F.col("state")))
@@ -49,19 +50,36 @@ def versions(log: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
 def with_value_at_day_start(rows: DataFrame, log: DataFrame, key: str, value: str) -> DataFrame:
     """As-of join: add the log's ``value`` in force at the midnight that starts each row's ``date``.
 
-    The log is first cut down to one change per key and day. However busy a key is, the calendar
-    then bounds both its window and the periods that each of its rows is compared with.
+    A row finds its period among at most one per month, and its value by position in that period.
+    So a key that changes all the time costs little more than any other.
+    """
+    date, start, until = F.col("date"), F.col("_from"), F.col("_until")
+    in_force = (F.col(key) == F.col("_key")) & (date >= start) & (until.isNull() | (date < until))
+    day = F.least(F.datediff(date, start), F.array_size("_daily_values") - 1)
+    joined = rows.join(_monthly_periods(log, key, value), in_force, "left")
+    return joined.select(*rows.columns, F.get("_daily_values", day).alias(value))
+
+
+def _monthly_periods(log: DataFrame, key: str, value: str) -> DataFrame:
+    """One period per key and month with changes, lasting until the next such month's first one.
+
+    ``_daily_values`` has an entry for each day up to the month's last change, which then stays in
+    force. The log is first cut down to one change per day, so the calendar bounds a key's window.
     """
     dated = log.select(
-        key, value, "changed_at", "update_id", first_whole_day(F.col("changed_at")).alias("_from")
+        key, value, "changed_at", "update_id", first_whole_day(F.col("changed_at")).alias("day")
     )
-    periods = latest_changes(dated, key, "_from").select(
-        F.col(key).alias("_key"),
-        value,
-        "_from",
-        F.lead("_from").over(Window.partitionBy(key).orderBy("_from")).alias("_until"),
+    day, next_change = F.col("day"), F.col("next_change")
+    days = F.when(next_change <= F.last_day(day), F.datediff(next_change, day)).otherwise(1)
+    run = F.struct(day, F.array_repeat(F.col(value), days).alias("values"))
+    periods = (
+        latest_changes(dated, key, "day")
+        .withColumn("next_change", F.lead(day).over(Window.partitionBy(key).orderBy(day)))
+        .groupBy(F.col(key).alias("_key"), F.last_day(day).alias("_month"))
+        .agg(
+            F.min(day).alias("_from"),
+            F.max_by(next_change, day).alias("_until"),
+            F.flatten(F.sort_array(F.collect_list(run))["values"]).alias("_daily_values"),
+        )
     )
-    date, until = F.col("date"), F.col("_until")
-    in_force = (date >= F.col("_from")) & (until.isNull() | (date < until))
-    joined = rows.join(periods, (F.col(key) == F.col("_key")) & in_force, "left")
-    return joined.select(*rows.columns, value)
+    return splittable(periods, "_key")

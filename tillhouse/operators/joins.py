@@ -1,10 +1,24 @@
-"""Keeping a join's hot keys splittable."""
+"""Preparing one side of a join, so that Spark picks a plan that suits its real size and skew."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import scratch_location
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Store rows that may be few as Parquet in the shared folder, and read them back.
+
+    Spark takes the result of a filter, join or aggregate to be as large as its input, and learns
+    better only after it has shuffled the other side too. A stored table has a known size: within
+    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and beyond it shuffled as usual.
+    """
+    location = scratch_location(rows.sparkSession, "rows")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:
     """Prepare rows that were just grouped or joined by ``keys`` for a join on those keys.
@@ -14,4 +28,23 @@ def splittable(rows: DataFrame, *keys: str) -> DataFrame:
     sends all the other side's rows of a key to one task. Passing the keys through an expression
     that returns them unchanged hides the partitioning. It costs nothing if the side is broadcast.
     """
-    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by ``keys`` for a step that multiplies them.
+
+    Adaptive execution merges partitions by the size of their input, which would leave such a step
+    on a few tasks. It does not touch a number of partitions that was asked for.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def within_key_range(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``history`` from the lowest to the highest ``key`` in ``batch``.
+
+    That is every row which a join of the two can use. Ids mostly grow with time, so the filter lets
+    the scan skip most of a long history.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(F.lit(lowest), F.lit(highest)))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables, with columns matched by name."""
     return reduce(lambda stacked, table: stacked.unionByName(table), tables)
+
+
+def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the named tables, with each one's name in a first column ``label``."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())

@@ -43,8 +43,15 @@ def running_sum(value: Column) -> Calculation:
 
 
 def row_position() -> Calculation:
-    """The row's place in its group, counted from 1 as a 64-bit number."""
-    return running_sum(F.lit(1))
+    """The row's place in its group, counted from 1 as a 64-bit number.
+
+    The rows of a range are already numbered consecutively, and only have to be shifted.
+    """
+    return Calculation(
+        F.struct(F.count("*").alias("rows"), F.max(_ROW).alias("last_row")),
+        lambda own, ranges: F.sum(own["rows"]).over(ranges) - own["last_row"],
+        lambda shift, rows: F.col(_ROW) + shift,
+    )
 
 
 def group_sum(value: Column) -> Calculation:
@@ -107,7 +114,8 @@ def split_window(
             {f"_{name}": step.carry(F.col(f"_{name}"), ranges_of_group) for name, step in steps}
         )
     )
-    return ranged.join(carried, [_GROUP, _RANGE]).select(
+    # Without groups there is one summary per shuffle partition, however many rows there are.
+    return ranged.join(carried if by else F.broadcast(carried), [_GROUP, _RANGE]).select(
         *rows.columns,
         *(step.finish(F.col(f"_{name}"), rows_of_range).alias(name) for name, step in steps),
     )

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.constants import text_array
 from tillhouse.functions.dates import within
 from tillhouse.functions.money import total
+from tillhouse.operators.joins import within_key_range
 from tillhouse.plans.dimensions import shop_sales
 from tillhouse.plans.loads import register_dates
 from tillhouse.schemas import SALES_FACT, Shop
 from tillhouse.session import materialize
 from tillhouse.sources.store import TableStore
 
+logger = logging.getLogger(__name__)
+
 _RUNS = "daily_runs/done"
 _HISTORY_RUN = "daily_runs/history"
 
@@ -32,40 +37,49 @@ def run_days(
     last_day = last_day or first_day
     if last_day < first_day:
         raise ValueError(f"The runs end on {last_day}, before they start on {first_day}.")
-    since = first_day if store.view().paths(SALES_FACT) else None
+    view = store.view()
+    since = first_day if _RUNS in view.notes or view.paths(SALES_FACT) else None
     orders = shop.orders.where(within(F.col("order_date"), since, last_day))
-    sales = materialize(shop_sales(replace(shop, orders=orders)))
+    # Items carry no date, but recent orders have recent ids, which lets the scan skip old files.
+    items = shop.items if since is None else within_key_range(shop.items, orders, "order_id")
+    sales = materialize(shop_sales(replace(shop, orders=orders, items=items)))
     with store.load() as load:
         register_dates(load, sales.select("date"))
     for offset in range((last_day - first_day).days + 1):
         day = first_day + dt.timedelta(days=offset)
         start = day if offset else since
         with store.load() as load:
-            load.remove_days(SALES_FACT, start, day)
-            load.append(SALES_FACT, sales.where(within(F.col("date"), start, day)))
+            due = sales.where(within(F.col("date"), start, day))
+            load.replace_days(SALES_FACT, start, day, due)
             load.notes[_RUNS] = sorted({*load.notes.get(_RUNS, []), day.isoformat()})
             if start is None:
                 load.notes[_HISTORY_RUN] = day.isoformat()
+        logger.info("Published the daily run of %s.", day)
 
 
 def catch_up(shop: Shop, store: TableStore, through: dt.date) -> None:
-    """Do every daily run that is due since the latest one, up to and including ``through``."""
-    runs = store.view().notes.get(_RUNS)
-    first_due = dt.date.fromisoformat(runs[-1]) + dt.timedelta(days=1) if runs else through
+    """Do every daily run that is due, up to and including ``through``.
+
+    Those are the days after the latest run, or after the last stored sale if there was no run yet.
+    """
+    view = store.view()
+    if _RUNS in view.notes:
+        latest = dt.date.fromisoformat(view.notes[_RUNS][-1])
+    else:
+        latest = view.read(SALES_FACT).agg(F.max("date")).first()[0]
+    first_due = latest + dt.timedelta(days=1) if latest else through
     if first_due <= through:
         run_days(shop, store, first_due, through)
 
 
 def stored_days(store: TableStore) -> DataFrame:
     """The lines and amount stored for each date, and the daily run that stored them."""
-    view = store.view()
-    runs = view.notes.get(_RUNS, [])
-    date = F.col("date")
-    had_own_run = date.cast("string").isin(runs)
-    return view.read(SALES_FACT).groupBy(date).agg(
-        F.count("*").alias("line_count"),
-        total("total_amount").alias("total_amount"),
-        F.when(had_own_run, date)
-        .otherwise(F.lit(view.notes.get(_HISTORY_RUN)).cast("date"))
-        .alias("run_date"),
+    view, date = store.view(), F.col("date")
+    had_own_run = F.array_contains(text_array(view.notes.get(_RUNS, [])), date.cast("string"))
+    history_run = F.lit(view.notes.get(_HISTORY_RUN)).cast("date")
+    return (
+        view.read(SALES_FACT)
+        .groupBy(date)
+        .agg(F.count("*").alias("line_count"), total("total_amount").alias("total_amount"))
+        .withColumn("run_date", F.when(had_own_run, date).otherwise(history_run))
     )

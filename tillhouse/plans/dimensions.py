@@ -40,6 +40,9 @@ class Calendar:
         return describe_dates(offsets.select(date.alias("date")))
 
 
+DEFAULT_CALENDAR = Calendar()
+
+
 def describe_dates(dates: DataFrame) -> DataFrame:
     """Full rows of the date dimension for the column ``date``."""
     return dates.select("date").withColumns(calendar_attributes(F.col("date")))
@@ -53,8 +56,9 @@ def absent_dates(date_dim: DataFrame, dates: DataFrame) -> DataFrame:
 
 def date_dim(calendar: Calendar, order_dim: DataFrame) -> DataFrame:
     """The calendar, and a bare row for every order date outside it."""
-    days = calendar.rows(order_dim.sparkSession)
-    return days.unionByName(absent_dates(days, order_dim.select("order_date")))
+    dates = order_dim.select(F.col("order_date").alias("date"))
+    outside = dates.where(~calendar.holds(F.col("date"))).distinct()
+    return calendar.rows(order_dim.sparkSession).unionByName(outside, allowMissingColumns=True)
 
 
 def customer_dim(customers: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.constants import text_array, text_map
 from tillhouse.schemas import COUNT, ID, SHOP_TABLES, TEXT, ShopTable, Table, schema, shop_table
-from tillhouse.session import materialize
-from tillhouse.sources import csv_records
 from tillhouse.sources.csv_drop import read_lines
+from tillhouse.sources.csv_records import faulty_lines, judge_files, read_layouts, typed_records
 from tillhouse.sources.store import Load, TableStore
 
 logger = logging.getLogger(__name__)
@@ -23,6 +23,18 @@ QUARANTINE = Table(
 )
 
 
+def ingest_drop(store: TableStore, location: str) -> tuple[DataFrame, DataFrame]:
+    """Load all four tables from a drop location; returns the log entries and the faulty lines."""
+    lines = read_lines(store.spark, location)
+    return ingest(store, lines), quarantine(store, lines)
+
+
+def ingest_table(store: TableStore, table_name: str, location: str) -> DataFrame:
+    """Load the files for one table from a drop location, and return their log entries."""
+    table = shop_table(table_name)
+    return ingest(store, read_lines(store.spark, location, table.csv_name), [table])
+
+
 def ingest(
     store: TableStore, lines: DataFrame, tables: Sequence[ShopTable] = SHOP_TABLES
 ) -> DataFrame:
@@ -31,7 +43,7 @@ def ingest(
     ``status`` is ``loaded``, ``failed`` (the file has a faulty line) or ``missing``. A bad file
     does not stop the others. ``lines`` comes from ``read_lines`` or is a stored table of lines.
     """
-    names = F.lit([table.name for table in tables])
+    names = text_array(table.name for table in tables)
     expected = lines.select("folder_id").distinct().withColumn("table_name", F.explode(names))
     with store.load() as load:
         outcomes = append_files(load, lines, tables)
@@ -39,21 +51,15 @@ def ingest(
         return load.append(LOAD_LOG, report.fillna({"status": "missing", "row_count": 0}))
 
 
-def ingest_table(store: TableStore, table_name: str, location: str) -> DataFrame:
-    """Load the files for one table from a drop location, and return their log entries."""
-    table = shop_table(table_name)
-    return ingest(store, read_lines(store.spark, location, table.csv_name), [table])
-
-
 def append_files(load: Load, lines: DataFrame, tables: Sequence[ShopTable]) -> DataFrame:
     """Judge all files in one pass, append the sound ones, and return a log entry for each file."""
-    files = materialize(csv_records.judge_files(lines, tables))
+    files = judge_files(lines, read_layouts(lines, tables))
+    load.append_in_order({table: typed_records(lines, files, table) for table in tables})
+    table_names = text_map({table.csv_name: table.name for table in tables})
     sound = F.col("faults") == 0
-    for table in tables:
-        load.append(table, csv_records.typed_records(lines, files.where(sound), table))
     return files.select(
         "folder_id",
-        csv_records.per_table(tables, lambda table: F.lit(table.name)).alias("table_name"),
+        table_names[F.col("file_name")].alias("table_name"),
         F.when(sound, "loaded").otherwise("failed").alias("status"),
         F.when(sound, F.col("records")).otherwise(0).alias("row_count"),
     )
@@ -62,7 +68,7 @@ def append_files(load: Load, lines: DataFrame, tables: Sequence[ShopTable]) -> D
 def quarantine(store: TableStore, lines: DataFrame) -> DataFrame:
     """Store and return every line that makes its file fail, with the reason."""
     with store.load() as load:
-        return load.append(QUARANTINE, csv_records.faulty_lines(lines, SHOP_TABLES))
+        return load.append(QUARANTINE, faulty_lines(lines, read_layouts(lines, SHOP_TABLES)))
 
 
 def warn_of_unloaded_files(report: DataFrame) -> None:

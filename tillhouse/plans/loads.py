@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_attributes
 from tillhouse.plans import dimensions
-from tillhouse.plans.dimensions import Calendar
+from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar
 from tillhouse.quality.keys import verify_fact
 from tillhouse.schemas import CUSTOMER_DIM, DATE_DIM, ORDER_DIM, PRODUCT_DIM, SALES_FACT
 from tillhouse.sources.store import Load, TableStore
@@ -40,12 +40,16 @@ def append_sales(load: Load, sales: DataFrame) -> None:
 
 
 def register_dates(load: Load, dates: DataFrame) -> None:
-    """Give ``date_dim`` a bare row for each of the one-column ``dates`` that it lacks."""
+    """Give ``date_dim`` a bare row for each of the one-column ``dates`` that it lacks.
+
+    Stored rows keep their values. They are written again with the new ones, so that this small
+    table does not gain a folder with every micro-batch.
+    """
     stored = load.read(DATE_DIM)
     load.replace(DATE_DIM, stored.unionByName(dimensions.absent_dates(stored, dates)))
 
 
-def append_calendar(store: TableStore, calendar: Calendar = Calendar()) -> None:
+def append_calendar(store: TableStore, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     """Append the calendar's days to ``date_dim``, except for those that it already has."""
     with store.load() as load:
         days = calendar.rows(store.spark).toDF(*DATE_DIM.columns)

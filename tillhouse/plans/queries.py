@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import daily_runs, extracts, ingest, loads, merges
-from tillhouse.plans.dimensions import Calendar, order_dim
+from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar, order_dim
 from tillhouse.plans.refresh import control_totals, refresh
 from tillhouse.schemas import (
     CSV_LINES,
@@ -75,14 +75,16 @@ def load_order_dim(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(ORDER_DIM)
 
 
-def load_date_dim(spark: SparkSession, folder: str, calendar: Calendar = Calendar()) -> DataFrame:
+def load_date_dim(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Load the calendar, then add a bare row for each order date that it lacks."""
     return _store_with_dates(spark, folder, calendar).read(DATE_DIM)
 
 
 def date_backfill_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Load the date dimension, then fill in the attributes of its bare dates."""
-    store = _store_with_dates(spark, folder, Calendar())
+    store = _store_with_dates(spark, folder, DEFAULT_CALENDAR)
     loads.describe_bare_dates(store)
     return store.read(DATE_DIM)
 
@@ -112,7 +114,7 @@ def replace_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_refresh(
-    spark: SparkSession, folder: str, calendar: Calendar = Calendar()
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Run the daily build, and return the control totals of the five stored tables."""
     store = TableStore.scratch(spark)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import line_amount, total
 from tillhouse.operators.unions import union_all
 from tillhouse.plans import dimensions
-from tillhouse.plans.dimensions import Calendar
+from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar
 from tillhouse.quality.keys import verify_fact
 from tillhouse.schemas import (
     CUSTOMER_DIM,
@@ -45,7 +45,7 @@ class TaskFailed(RuntimeError):
 def refresh(
     shop: Shop,
     store: TableStore,
-    calendar: Calendar = Calendar(),
+    calendar: Calendar = DEFAULT_CALENDAR,
     run_id: str | None = None,
     retries: int = 3,
     retry_delay_seconds: float = 0.0,
@@ -79,31 +79,33 @@ class _Run:
     run_id: str
     retries: int
     retry_delay_seconds: float
-    folders: dict[Table, str] = field(default_factory=dict)
+    folders: dict[Table, list[str]] = field(default_factory=dict)
     built: set[Table] = field(default_factory=set)
 
     def task(self, table: Table, build: Callable[[], DataFrame]) -> DataFrame:
         """The table's unpublished rows, written now unless this run has finished them before."""
         note = self.store.view().notes.get(_note(table))
         if not note or note["run_id"] != self.run_id:
-            note = {"run_id": self.run_id, "folder": self._write(table, build)}
+            note = {"run_id": self.run_id, "folders": self._write(table, build)}
             with self.store.load() as load:
                 load.notes[_note(table)] = note
             self.built.add(table)
-        self.folders[table] = note["folder"]
-        return self.store.scan(table, [note["folder"]]).select(*table.columns)
+            logger.info("Run %s built %s.", self.run_id, table.name)
+        self.folders[table] = note["folders"]
+        return self.store.scan(table, note["folders"])
 
     def publish(self) -> None:
+        """Put all the run's tables in force at once, and forget its progress."""
         with self.store.load() as load:
-            for table, folder in self.folders.items():
-                load.adopt(table, folder)
+            for table, folders in self.folders.items():
+                load.adopt(table, folders)
                 load.notes[_note(table)] = None
 
-    def _write(self, table: Table, build: Callable[[], DataFrame]) -> str:
+    def _write(self, table: Table, build: Callable[[], DataFrame]) -> list[str]:
         failures = 0
         while True:
             try:
-                return self.store.write_folder(table, build())
+                return self.store.write(table, build())
             except Exception as error:
                 failures += 1
                 if failures > self.retries:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import complete_rows
 from tillhouse.functions.money import line_amount
-from tillhouse.operators.joins import splittable
+from tillhouse.operators.joins import measured, splittable
 from tillhouse.operators.repeats import count_repeats
 from tillhouse.schemas import MONEY_TOTAL, Shop
 
@@ -37,34 +37,46 @@ def sales_lines(shop: Shop, *product_columns: str) -> DataFrame:
     )
 
 
-def join_counted(shop: Shop, products: DataFrame, customers: DataFrame) -> DataFrame:
+def join_counted(
+    shop: Shop, products: DataFrame, customers: DataFrame, few_customers: bool = False
+) -> DataFrame:
     """Weighted lines, for dimensions that carry ``product_rows`` and ``customer_rows``.
 
-    Customers meet the orders before the items do, which spares the largest table one shuffle.
+    Customers meet the orders before the items do, which spares the largest table one shuffle. The
+    orders of ``few_customers`` pick out their items first, which may spare it all of them.
     """
-    orders = complete_rows(shop.orders).select(
-        "order_id", "customer_id", F.col("order_date").alias("date")
-    )
     items = complete_rows(shop.items).select("order_id", "product_id", "product_price", "quantity")
-    lines = items.join(splittable(products, "product_id"), "product_id").join(
-        orders.join(splittable(customers, "customer_id"), "customer_id"), "order_id"
+    products = splittable(products, "product_id")
+    orders = (
+        complete_rows(shop.orders)
+        .selectExpr("order_id", "customer_id", "order_date AS date")
+        .join(splittable(customers, "customer_id"), "customer_id")
     )
-    return weigh(lines, line_amount())
+    if few_customers:
+        lines = items.join(measured(orders), "order_id").join(products, "product_id")
+    else:
+        lines = items.join(products, "product_id").join(orders, "order_id")
+    return weigh(lines.withColumn("amount", line_amount()))
+
+
+def weigh(lines: DataFrame) -> DataFrame:
+    """Turn ``amount`` and the two dimensions' counts into the measures of weighted lines."""
+    copies = "(product_rows * customer_rows)"
+    measures = {
+        "line_count": F.expr(copies),
+        "total_amount": F.expr(f"IF({copies} = 1, amount, amount * {copies})").cast(MONEY_TOTAL),
+    }
+    return lines.withColumns(measures).drop("product_rows", "customer_rows")
 
 
-def weigh(lines: DataFrame, amount: Column) -> DataFrame:
-    """Turn the two dimensions' counts into the measures of weighted lines."""
-    copies = F.col("product_rows") * F.col("customer_rows")
-    total_amount = F.when(copies == 1, amount).otherwise(amount * copies).cast(MONEY_TOTAL)
-    measures = {"amount": amount, "line_count": copies, "total_amount": total_amount}
-    return lines.withColumns(measures).drop("product_rows", "customer_rows")
+def summed_measures() -> list[Column]:
+    """Aggregates: ``total_amount`` and ``line_count`` of weighted lines, or of finer totals."""
+    return [F.sum(name).alias(name) for name in ("total_amount", "line_count")]
 
 
 def totals(lines: DataFrame, *keys: Column | str) -> DataFrame:
-    """``total_amount`` and ``line_count`` of weighted lines, or of finer totals, per group."""
-    return lines.groupBy(*keys).agg(
-        F.sum("total_amount").alias("total_amount"), F.sum("line_count").alias("line_count")
-    )
+    """``total_amount`` and ``line_count`` per group."""
+    return lines.groupBy(*keys).agg(*summed_measures())
 
 
 def amounts(lines: DataFrame, *keys: Column | str) -> DataFrame:

@@ -9,16 +9,15 @@ from tillhouse.functions.missing import is_complete, is_marker, text_columns
 from tillhouse.functions.money import line_amount, total
 from tillhouse.operators.joins import splittable
 from tillhouse.operators.repeats import count_repeats, count_where
-from tillhouse.operators.unions import union_all
+from tillhouse.operators.unions import union_labelled
 from tillhouse.schemas import Shop
 
 
 def missing_values(shop: Shop) -> DataFrame:
     """Per column: its nulls, its markers, and the rows that are dropped because of it alone."""
-    return union_all(
-        _missing_values(rows).select(F.lit(table.snapshot_name).alias("table_name"), "*")
-        for table, rows in shop.tables().items()
-    )
+    tables = shop.tables().items()
+    reports = {table.snapshot_name: _missing_values(rows) for table, rows in tables}
+    return union_labelled("table_name", reports)
 
 
 def _missing_values(rows: DataFrame) -> DataFrame:
@@ -28,15 +27,11 @@ def _missing_values(rows: DataFrame) -> DataFrame:
     def mask(tests: dict[str, Column]) -> Column:
         return sum(F.when(test, bits[name]).otherwise(0) for name, test in tests.items())
 
-    patterns = count_repeats(
-        rows.select(
-            mask({name: F.isnull(name) for name in rows.columns}).alias("nulls"),
-            mask({name: is_marker(F.col(name)) for name in text_columns(rows.schema)}).alias(
-                "markers"
-            ),
-        ),
-        "rows",
+    masks = rows.select(
+        mask({name: F.isnull(name) for name in rows.columns}).alias("nulls"),
+        mask({name: is_marker(F.col(name)) for name in text_columns(rows.schema)}).alias("markers"),
     )
+    patterns = count_repeats(masks, "rows")
     # A pattern without rows keeps the columns of an empty table in the report.
     patterns = patterns.union(rows.sparkSession.sql("SELECT 0, 0, 0L"))
     columns = F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())))
@@ -55,10 +50,9 @@ def _missing_values(rows: DataFrame) -> DataFrame:
 
 def repeated_ids(shop: Shop) -> DataFrame:
     """The ids on more than one row: how many rows, how many different ones, how many complete."""
-    return union_all(
-        _repeated_ids(rows, table.key).select(F.lit(table.snapshot_name).alias("table_name"), "*")
-        for table, rows in shop.tables().items()
-    )
+    tables = shop.tables().items()
+    reports = {table.snapshot_name: _repeated_ids(rows, table.key) for table, rows in tables}
+    return union_labelled("table_name", reports)
 
 
 def _repeated_ids(rows: DataFrame, key: str) -> DataFrame:
@@ -96,7 +90,7 @@ def item_outcomes(shop: Shop) -> DataFrame:
 
     complete = F.col("complete")
     orders = (
-        shop.orders.select("order_id", "customer_id", is_complete(shop.orders.schema).alias("complete"))
+        shop.orders.withColumn("complete", is_complete(shop.orders.schema))
         .join(usable_ids(shop.customers, "customer"), "customer_id", "left")
         .groupBy("order_id")
         .agg(

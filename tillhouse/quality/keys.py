@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.repeats import count_repeats, count_where
-from tillhouse.operators.unions import union_all
-from tillhouse.plans.dimensions import Calendar
+from tillhouse.operators.unions import union_all, union_labelled
+from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar
 from tillhouse.schemas import Warehouse
 from tillhouse.session import materialize
 
-KEYS = ("date", "customer_id", "product_id")
+# The fact's three keys, each as a 64-bit number so that one aggregate can count them all.
+_KEY_NUMBERS = {
+    "date": "BIGINT(unix_date(date))",
+    "customer_id": "customer_id",
+    "product_id": "product_id",
+}
 
 
 class OrphanedSales(RuntimeError):
@@ -19,27 +24,25 @@ class OrphanedSales(RuntimeError):
 
 
 def orphan_counts(rows: DataFrame, warehouse: Warehouse, dates: DataFrame) -> DataFrame:
-    """For each of ``KEYS``, the rows and the distinct non-null values without a dimension row.
+    """For each key, the rows and the distinct non-null values without a dimension row.
 
     All three keys are counted in one scan, and reduced to distinct values before the lookup.
     """
-
-    def reference(key: str) -> Column:
-        value = F.unix_date(key) if key == "date" else F.col(key)
-        return F.struct(F.lit(KEYS.index(key)).alias("key"), value.cast("long").alias("value"))
-
-    dimensions = zip(KEYS, (dates, warehouse.customer_dim, warehouse.product_dim))
-    known = union_all(table.select(F.inline(F.array(reference(key)))) for key, table in dimensions)
-    used = count_repeats(rows.select(F.inline(F.array(*map(reference, KEYS)))).dropna(), "rows")
-    orphans = used.join(known, ["key", "value"], "left_anti")
-    per_key = [
+    dimensions = zip(_KEY_NUMBERS.values(), (dates, warehouse.customer_dim, warehouse.product_dim))
+    known = union_all(
+        dimension.selectExpr(f"{index} AS key", f"{number} AS value")
+        for index, (number, dimension) in enumerate(dimensions)
+    )
+    used = rows.selectExpr(f"posexplode(array({', '.join(_KEY_NUMBERS.values())})) AS (key, value)")
+    orphans = count_repeats(used.dropna(), "rows").join(known, ["key", "value"], "left_anti")
+    per_key = (
         F.struct(
             F.lit(key).alias("key_name"),
             count_where(F.col("key") == index, "rows").alias("orphan_count"),
             F.count_if(F.col("key") == index).alias("orphan_values"),
         )
-        for index, key in enumerate(KEYS)
-    ]
+        for index, key in enumerate(_KEY_NUMBERS)
+    )
     return orphans.agg(F.array(*per_key).alias("keys")).select(F.inline("keys"))
 
 
@@ -48,7 +51,7 @@ def verify_fact(warehouse: Warehouse) -> None:
     _raise_on_orphans(orphan_counts(warehouse.sales_fact, warehouse, warehouse.date_dim))
 
 
-def key_report(warehouse: Warehouse, calendar: Calendar = Calendar()) -> DataFrame:
+def key_report(warehouse: Warehouse, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The orphans of the order dimension and of the fact; raises if the fact has any.
 
     Orphans of the order dimension are normal: they are the dates that had to be added to the
@@ -59,9 +62,7 @@ def key_report(warehouse: Warehouse, calendar: Calendar = Calendar()) -> DataFra
         "order_dim": orphan_counts(lines, warehouse, calendar.rows(lines.sparkSession)),
         "sales_fact": orphan_counts(warehouse.sales_fact, warehouse, warehouse.date_dim),
     }
-    report = materialize(
-        union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in checked.items())
-    )
+    report = materialize(union_labelled("table_name", checked))
     _raise_on_orphans(report.where(F.col("table_name") == "sales_fact"))
     return report
 

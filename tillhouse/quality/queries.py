@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.dimensions import Calendar, customer_dim, order_dim
+from tillhouse.plans.dimensions import DEFAULT_CALENDAR, customer_dim, order_dim
 from tillhouse.plans.refresh import refresh
 from tillhouse.quality import accounts, audits, keys
 from tillhouse.schemas import CUSTOMER
@@ -22,7 +22,7 @@ def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
 def date_match_count(spark: SparkSession, folder: str) -> DataFrame:
     """Check each order date against the calendar, before the missing dates are added."""
     shop = read_shop(spark, folder)
-    return keys.calendar_coverage(order_dim(shop.orders, shop.items), Calendar().rows(spark))
+    return keys.calendar_coverage(order_dim(shop.orders, shop.items), DEFAULT_CALENDAR.rows(spark))
 
 
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.centrality import basket_pagerank
+from tillhouse.operators.joins import measured
 from tillhouse.operators.windows import top_per_group
+from tillhouse.session import materialize
 
 
 def order_baskets(lines: DataFrame) -> Baskets:
+    """The baskets of the given sales lines."""
     return Baskets.of(lines, basket="order_id", item="product_id")
 
 
@@ -23,7 +26,7 @@ def closest_partners(baskets: Baskets, limit: int = 5) -> DataFrame:
     ``lift`` is how many times more often they meet than they would by chance.
     """
     best = top_per_group(baskets.recurring_pairs(), ["item"], [F.desc("shared"), "other"], limit)
-    counts = baskets.items.select("item", F.col("baskets").cast("double"))
+    counts = measured(baskets.item_counts().select("item", F.col("baskets").cast("double")))
     by_chance = F.col("baskets") * F.col("other_baskets") / baskets.count()
     return (
         best.join(counts, "item")
@@ -54,5 +57,6 @@ def bundles(
 
 def centrality(baskets: Baskets) -> DataFrame:
     """Each product's number of partners and its PageRank among products bought together."""
-    ranked = baskets.partner_counts().join(basket_pagerank(baskets.members), "item")
+    ties = materialize(baskets.ordinary_ties())
+    ranked = baskets.partner_counts(ties).join(basket_pagerank(ties, baskets.wide), "item")
     return ranked.withColumnRenamed("item", "product_id")

@@ -31,7 +31,7 @@ def buyer_sketches(lines: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the customer ids for each month and category."""
     sketch = F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch")
     sketches = lines.groupBy(month_end(), "product_category").agg(sketch)
-    return sketches.select(month_label(F.col("month_end")).alias("month"), "product_category", "sketch")
+    return BUYER_SKETCHES.conform(sketches.withColumn("month", month_label(F.col("month_end"))))
 
 
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ def amount_percentiles(
 ) -> DataFrame:
     """Per category, the amount of a line that lies close to each percentile."""
     fractions = [percent / 100 for percent in percentiles]
-    single_lines = expand_repeats(lines.select("product_category", "amount", "line_count"), "line_count")
     return (
-        single_lines.groupBy("product_category")
+        expand_repeats(lines.select("product_category", "amount", "line_count"), "line_count")
+        .groupBy("product_category")
         .agg(
             F.count("*").alias("line_count"),
             F.percentile_approx("amount", fractions, _RANK_ACCURACY).alias("estimates"),

@@ -21,7 +21,8 @@ def order_values(lines: DataFrame) -> DataFrame:
     counts over the sorted distinct values, which are spread across tasks.
     """
     value, orders = F.col("value"), F.col("orders")
-    values = amounts(lines, "order_id", "date").select(month_end(), F.col("total_amount").alias("value"))
+    per_order = amounts(lines, "order_id", "date")
+    values = per_order.select(month_end(), F.col("total_amount").alias("value"))
     ranked = split_window(
         count_repeats(values, "orders"),
         ["month_end"],

@@ -87,7 +87,8 @@ def days_of_cover(
 
     A product on several catalogue rows counts with its smallest stock.
     """
-    stock = complete_rows(products).groupBy("product_id").agg(F.min("product_quantity").alias("stock"))
+    least_stock = F.min("product_quantity").alias("stock")
+    stock = complete_rows(products).groupBy("product_id").agg(least_stock)
     recent = within(F.col("order_date"), as_of - dt.timedelta(days=days - 1), as_of)
     sold = order_dim.where(recent).groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
     available = F.greatest("stock", F.lit(0)).cast("long")

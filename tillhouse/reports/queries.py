@@ -94,7 +94,8 @@ def product_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of the buyers per month and category, and answer every level from those."""
     store = TableStore.scratch(spark)
-    store.replace(estimates.BUYER_SKETCHES, estimates.buyer_sketches(_category_lines(spark, folder)))
+    sketches = estimates.buyer_sketches(_category_lines(spark, folder))
+    store.replace(estimates.BUYER_SKETCHES, sketches)
     return estimates.distinct_buyers(store.read(estimates.BUYER_SKETCHES))
 
 

@@ -27,8 +27,8 @@ def schema(**columns: T.DataType) -> T.StructType:
 class Table:
     """A named table and how its files are laid out.
 
-    With ``dated_by``, rows are stored month by month in the order of that column, so that filters
-    skip data and recent changes touch few files. A ``monthly`` table has a folder per month too.
+    With ``dated_by``, rows that are rewritten are clustered by that column, so that later changes
+    to recent rows touch few files. A ``monthly`` table always is, and has a folder per month too.
     """
 
     name: str

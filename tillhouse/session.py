@@ -17,8 +17,12 @@ Result = TypeVar("Result")
 
 # Settings that the jobs are designed around. A value that the session already has always wins.
 DEFAULT_SETTINGS = {
-    # Split a hot join key even when a later step groups by that same key.
+    # Split a hot join key as soon as it fills two tasks, even if a later step groups by that key.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once every partition of one side is known to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Stream state grows with the shop, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +35,7 @@ def build_session(app_name: str = "tillhouse") -> SparkSession:
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )

@@ -1,7 +1,8 @@
 """From the lines of many CSV files to validated, typed records.
 
 The input has one row per line: ``folder_id``, ``file_name``, ``line_no`` and ``line_text``. Each
-file has its own header, which is joined to its lines, so no file is ever gathered in one task.
+file's header is read once into a table of layouts, which is joined to the lines. So no file is ever
+gathered in one task, and the lines are not shuffled at all while that table can be broadcast.
 """
 
 from __future__ import annotations
@@ -11,51 +12,72 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import INTEGER_PATTERN, NUMBER_PATTERN, split_fields, typed_value
-from tillhouse.functions.missing import is_marker
-from tillhouse.operators.joins import splittable
-from tillhouse.schemas import TEXT, ShopTable
+from tillhouse.functions.constants import text_array, text_map
+from tillhouse.functions.csv_text import (
+    INTEGER_PATTERN,
+    NUMBER_PATTERN,
+    is_ill_formed,
+    split_fields,
+)
+from tillhouse.functions.missing import is_marker, markers_to_null
+from tillhouse.operators.joins import measured
+from tillhouse.schemas import ShopTable
 
 FILE = ["folder_id", "file_name"]
 
+_IS_RECORD = "line_no != header_no AND line_text != ''"
 # From the narrowest type to the widest; a column gets the widest that any of its values needs.
 _INFERRED_TYPES = ["integer", "number", "text"]
 
 
-def per_table(tables: Sequence[ShopTable], value: Callable[[ShopTable], Column]) -> Column:
-    """``value`` of the table that the row's ``file_name`` belongs to."""
-    name = F.col("file_name")
-    return F.coalesce(*(F.when(name == table.csv_name, value(table)) for table in tables))
+def read_layouts(lines: DataFrame, tables: Sequence[ShopTable]) -> DataFrame:
+    """One row per file of ``tables``: its ``header``, and the declared type of each header field.
+
+    ``types`` is null for a header that is empty, badly quoted, or has a repeated or unknown name.
+    """
 
+    def declared_types(table: ShopTable) -> Column:
+        return text_map({field.name: field.dataType.simpleString() for field in table.schema})
 
-def faulty_lines(lines: DataFrame, tables: Sequence[ShopTable]) -> DataFrame:
+    header, declared = F.col("header"), _per_table(tables, declared_types)
+    sound = F.array_size(F.array_intersect(header, F.map_keys(declared))) == F.array_size(header)
+    types = F.when(sound, F.transform(header, lambda name: declared[name]))
+    own_lines = lines.where(F.col("file_name").isin([table.csv_name for table in tables]))
+    return measured(_headers(own_lines).withColumn("types", types))
+
+
+def faulty_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The lines that make their file fail, with the first ``reason`` that applies.
 
     It is ``header`` (after which the file is not checked further), ``quoting``, ``extra_fields``
     or ``bad_value``. Short lines, absent columns and missing values are not faults.
     """
-    faulty = _judge_lines(lines, tables).where(F.col("reason").isNotNull())
+    faulty = _judge_lines(lines, layouts).where("reason IS NOT NULL")
     return faulty.select(*FILE, "line_no", "reason", "line_text")
 
 
-def judge_files(lines: DataFrame, tables: Sequence[ShopTable]) -> DataFrame:
-    """One row per file of ``tables``, with its header and its numbers of records and faults."""
-    return (
-        _judge_lines(lines, tables)
-        .groupBy(*FILE, "header_no", "header")
-        .agg(F.count_if(_is_record()).alias("records"), F.count("reason").alias("faults"))
+def judge_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The layouts with each file's numbers of ``records`` and ``faults``."""
+    counts = (
+        _judge_lines(lines, layouts)
+        .groupBy(*FILE)
+        .agg(F.count_if(F.expr(_IS_RECORD)).alias("records"), F.count("reason").alias("faults"))
     )
+    return measured(counts.join(layouts, FILE))
 
 
 def typed_records(lines: DataFrame, files: DataFrame, table: ShopTable) -> DataFrame:
-    """The rows of ``table`` in those of the judged ``files`` that belong to it."""
-    own = lines.where(F.col("file_name") == table.csv_name).join(files, FILE)
+    """The rows of ``table`` in those of its judged ``files`` that have no fault."""
+    places = (f"INT(array_position(header, '{name}')) - 1 AS {name}" for name in table.columns)
+    sound = files.where("faults = 0").selectExpr(*FILE, "header_no", *places)
     texts = (
-        own.where(_is_record())
+        lines.where(F.col("file_name") == table.csv_name)
+        .join(sound, FILE)
+        .where(_IS_RECORD)
         .withColumn("fields", _fields())
-        .select(*(_field(name).alias(name) for name in table.columns))
+        .selectExpr(*(f"get(fields, {name}) AS {name}" for name in table.columns))
     )
-    return texts.withColumns({f.name: typed_value(F.col(f.name), f.dataType) for f in table.schema})
+    return table.conform(markers_to_null(texts))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -64,14 +86,14 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Lines that do not fit their header are skipped. A column without values has no type.
     """
     header, fields, value = F.col("header"), F.col("fields"), F.col("value")
-    usable = _is_record() & (F.size(fields) <= F.size(header))
+    usable = F.expr(_IS_RECORD) & (F.array_size(fields) <= F.array_size(header))
     width = (
         F.when(value.rlike(INTEGER_PATTERN), 0)
         .when(value.rlike(NUMBER_PATTERN), 1)
         .when(~is_marker(value), 2)
     )
     return (
-        lines.join(_headers(lines), FILE)
+        lines.join(measured(_headers(lines)), FILE)
         .withColumn("fields", _fields())
         .withColumn("fields", F.when(usable, fields))
         .select(*FILE, fields, F.posexplode(header).alias("index", "column_name"))
@@ -79,7 +101,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .withColumn("width", width)
         .groupBy(*FILE, (F.col("index") + 1).alias("column_no"), "column_name")
         .agg(
-            F.get(F.lit(_INFERRED_TYPES), F.max("width")).alias("inferred_type"),
+            F.get(text_array(_INFERRED_TYPES), F.max("width")).alias("inferred_type"),
             F.count("width").alias("value_count"),
         )
     )
@@ -87,52 +109,36 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line as ``header``; null if it is empty or badly quoted."""
-    first = lines.groupBy(*FILE).agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    text = F.col("first.line_text")
-    return splittable(first, *FILE).select(
-        *FILE,
-        F.col("first.line_no").alias("header_no"),
-        F.when(text != "", split_fields(text)).alias("header"),
+    first = lines.groupBy(*FILE).agg(
+        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("text")
     )
+    text = F.col("text")
+    return first.select(*FILE, "header_no", F.when(text != "", split_fields(text)).alias("header"))
+
+
+def _judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    fields, types = F.col("fields"), F.col("types")
 
+    def is_bad(pair: Column) -> Column:
+        return is_ill_formed(pair["fields"], pair["types"])
 
-def _judge_lines(lines: DataFrame, tables: Sequence[ShopTable]) -> DataFrame:
-    header, fields = F.col("header"), F.col("fields")
-    known_columns = per_table(tables, lambda table: F.lit(table.columns))
-    sound = header.isNotNull() & (F.size(F.array_intersect(header, known_columns)) == F.size(header))
-    reason = (
-        F.when(~F.col("sound_header"), F.when(F.col("line_no") == F.col("header_no"), "header"))
-        .when(~_is_record(), None)
-        .when(fields.isNull(), "quoting")
-        .when(F.size(fields) > F.size(header), "extra_fields")
-        .when(per_table(tables, _has_bad_value), "bad_value")
+    record_fault = (
+        F.when(fields.isNull(), "quoting")
+        .when(F.array_size(fields) > F.array_size(types), "extra_fields")
+        .when(F.exists(F.arrays_zip(fields, types), is_bad), "bad_value")
     )
-    lines = lines.where(F.col("file_name").isin([table.csv_name for table in tables]))
-    return (
-        lines.join(_headers(lines).withColumn("sound_header", sound), FILE)
-        .withColumn("fields", _fields())
-        .withColumn("reason", reason)
+    reason = F.when(types.isNull(), F.when(F.expr("line_no = header_no"), "header")).when(
+        F.expr(_IS_RECORD), record_fault
     )
+    return lines.join(layouts, FILE).withColumn("fields", _fields()).withColumn("reason", reason)
 
 
-def _has_bad_value(table: ShopTable) -> Column:
-    bad = F.lit(False)
-    for column in table.schema:
-        if column.dataType != TEXT:
-            text = _field(column.name)
-            bad |= ~is_marker(text) & typed_value(text, column.dataType).isNull()
-    return bad
+def _per_table(tables: Sequence[ShopTable], value: Callable[[ShopTable], Column]) -> Column:
+    """``value`` of the table that the row's ``file_name`` belongs to."""
+    name = F.col("file_name")
+    return F.coalesce(*(F.when(name == table.csv_name, value(table)) for table in tables))
 
 
 def _fields() -> Column:
     """The line's fields. As a generator, the split is not copied into every test that uses it."""
     return F.explode(F.array(split_fields(F.col("line_text"))))
-
-
-def _is_record() -> Column:
-    return (F.col("line_no") != F.col("header_no")) & (F.col("line_text") != "")
-
-
-def _field(column: str) -> Column:
-    """The line's field under that header name; null if the header or the line lacks it."""
-    return F.get("fields", (F.array_position("header", column) - 1).cast("int"))

@@ -7,7 +7,7 @@ import uuid
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import SparkSession
+from tillhouse.sources.folders import Folder
 
 
 @dataclass
@@ -23,47 +23,32 @@ class Manifest:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-class ManifestFolder:
-    """The manifests of one store. The one with the highest number is in force."""
+def latest_manifest(folder: Folder) -> Manifest:
+    """The manifest in force, which is the one with the highest number; empty if there is none."""
+    number = _highest_number(folder)
+    return Manifest(**json.loads(folder.read(_file_name(number)))) if number else Manifest()
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(location)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def latest(self) -> Manifest:
-        number = self._highest_number()
-        if number == 0:
-            return Manifest()
-        stream = self._files.open(self._numbered(number))
-        try:
-            return Manifest(**json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
+def add_manifest(folder: Folder, manifest: Manifest) -> bool:
+    """Put the manifest in force with one rename; false if its number is already taken."""
+    draft = f"draft-{uuid.uuid4().hex}"
+    folder.create(draft, json.dumps(asdict(manifest), indent=1))
+    return folder.rename(draft, _file_name(manifest.number))
 
-    def add(self, manifest: Manifest) -> bool:
-        """Put the manifest in force with one rename; false if its number is already taken."""
-        draft = self._path(self._folder, f"draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(asdict(manifest), indent=1).encode())
-        finally:
-            stream.close()
-        target = self._numbered(manifest.number)
-        return not self._files.exists(target) and self._files.rename(draft, target)
 
-    def _numbered(self, number: int):
-        return self._path(self._folder, f"{number:012d}.json")
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
 
-    def _highest_number(self) -> int:
-        """Numbers have no gaps, so bisection finds the last one without listing the folder."""
-        present, absent = 0, 1
-        while self._files.exists(self._numbered(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._files.exists(self._numbered(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
+
+def _highest_number(folder: Folder) -> int:
+    """Numbers have no gaps, so bisection finds the last one without listing the folder."""
+    present, absent = 0, 1
+    while folder.has(_file_name(absent)):
+        present, absent = absent, absent * 2
+    while absent - present > 1:
+        middle = (present + absent) // 2
+        if folder.has(_file_name(middle)):
+            present = middle
+        else:
+            absent = middle
+    return present

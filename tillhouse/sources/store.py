@@ -1,8 +1,8 @@
 """Parquet tables whose loads take effect whole or not at all.
 
 Spark's own append and overwrite expose half-finished work when a job dies, and cannot span two
-tables. So every write here goes to a new folder, ``<root>/<table>/load=<id>``, and only counts once
-a manifest lists it. Nothing is overwritten or deleted, which also keeps running readers safe.
+tables. So Spark writes each load to a new folder, ``<root>/<table>/load=<id>``, which only counts
+once a manifest lists it. Nothing is overwritten or deleted, which also keeps running readers safe.
 """
 
 from __future__ import annotations
@@ -11,18 +11,21 @@ import copy
 import datetime as dt
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
+from posixpath import dirname
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse.functions.dates import within
 from tillhouse.operators.joins import splittable
-from tillhouse.schemas import DATE, TEXT, Shop, Table, Warehouse
-from tillhouse.session import apply_defaults, scratch_location
-from tillhouse.sources.manifests import Manifest, ManifestFolder
+from tillhouse.schemas import Shop, Table, Warehouse
+from tillhouse.session import apply_defaults, scratch_location, side_by_side
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.manifests import Manifest, add_manifest, latest_manifest
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -42,64 +45,78 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = apply_defaults(spark)
         self.root = root.rstrip("/")
-        self._manifests = ManifestFolder(spark, f"{self.root}/manifests")
+        self._folder = Folder(spark, self.root)
+        self._manifests = Folder(spark, f"{self.root}/manifests")
+        # Written folders never change, so a table's files are listed once per version.
+        self._last_scans: dict[Table, tuple[list[str], DataFrame]] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession):
+    def scratch(cls, spark: SparkSession) -> Self:
         """An empty store in the session's shared folder."""
         return cls(spark, scratch_location(spark, "tables"))
 
     def view(self) -> View:
         """All tables as they are published now, unaffected by later loads."""
-        return View(self, self._manifests.latest())
+        return View(self, latest_manifest(self._manifests))
 
     def read(self, table: Table) -> DataFrame:
+        """The table's published rows; none if it was never loaded."""
         return self.view().read(table)
 
     @contextmanager
     def load(self) -> Iterator[Load]:
         """Collect changes to any tables, and publish them together unless the block raises."""
-        start = self._manifests.latest()
+        start = latest_manifest(self._manifests)
         changed = copy.deepcopy(start)
         yield Load(self, changed)
         if changed != start:
             self._publish(start, changed)
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to one table, in a load of their own."""
         with self.load() as load:
             load.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of one table, in a load of their own."""
         with self.load() as load:
             load.replace(table, rows)
 
-    def write_folder(self, table: Table, rows: DataFrame) -> str:
-        """Write rows, matched by column name, to a new unpublished folder and return its name."""
-        rows = table.conform(rows)
-        partitions = [_MONTH] if table.monthly else []
-        if table.dated_by:
-            # Rebalancing cuts a large month into evenly sized files, and needs no sampling pass.
-            rows = (
-                rows.withColumn(_MONTH, F.trunc(table.dated_by, "month"))
-                .hint("rebalance", _MONTH)
-                .sortWithinPartitions(*partitions, table.dated_by)
-                .select(*table.columns, *partitions)
-            )
-        folder = f"{_LOAD}={uuid.uuid4().hex}"
-        self._writer(rows).partitionBy(*partitions).save(f"{self.root}/{table.name}/{folder}")
-        return folder
+    def compact(self, table: Table) -> None:
+        """Write a table again in full-sized files, after many small appends."""
+        with self.load() as load:
+            rows = _clustered(table, load.read(table))
+            load.replace(table, rows if table.dated_by else rows.hint("rebalance"))
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's replaced and failed loads, which can be deleted while no job is running."""
+        written = self._folder.names(f"{table.name}/{_LOAD}=*")
+        used = {path.split("/")[0] for path in self.view().paths(table)}
+        return [f"{self.root}/{table.name}/{name}" for name in written if name not in used]
+
+    def write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows, matched by column name, and return their new, unpublished folders."""
+        rows, folder = table.conform(rows), f"{_LOAD}={uuid.uuid4().hex}"
+        location = f"{self.root}/{table.name}/{folder}"
+        if not table.monthly:
+            self._writer(rows).save(location)
+            return [folder]
+        self._writer(_by_month(table, rows)).partitionBy(_MONTH).save(location)
+        months = self._folder.names(f"{table.name}/{folder}/{_MONTH}=*")
+        return [f"{folder}/{month}" for month in months]
 
     def scan(self, table: Table, paths: list[str]) -> DataFrame:
-        """The given folders and files of a table, with their partition columns."""
-        columns = T.StructType(list(table.schema)).add(_LOAD, TEXT)
-        if table.monthly:
-            columns.add(_MONTH, DATE)
+        """The rows in the given folders and files of a table."""
         if not paths:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns)
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        home = f"{self.root}/{table.name}"
-        reader = self._reader().schema(columns).option("basePath", home)
-        return reader.load([f"{home}/{path}" for path in paths])
+            nulls = self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in table.columns))
+            return table.conform(nulls).limit(0)
+        scanned, rows = self._last_scans.get(table, ([], None))
+        if scanned != paths:
+            # Folder names are not read as columns, since months are chosen by path beforehand.
+            reader = self._reader().schema(table.schema).option("recursiveFileLookup", True)
+            rows = reader.load([f"{self.root}/{table.name}/{path}" for path in paths])
+            self._last_scans[table] = (list(paths), rows)
+        return rows
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
@@ -110,24 +127,15 @@ class TableStore:
     def _publish(self, start: Manifest, changed: Manifest) -> None:
         with _publishing:
             for _ in range(_PUBLISH_ATTEMPTS):
-                manifest = self._manifests.latest()
+                manifest = latest_manifest(self._manifests)
                 manifest.number += 1
                 _carry_over(start.tables, changed.tables, manifest.tables)
                 _carry_over(start.notes, changed.notes, manifest.notes)
-                if self._manifests.add(manifest):
+                if add_manifest(self._manifests, manifest):
                     return
         raise ConflictingLoad(f"Could not publish a manifest under {self.root}.")
 
 
-def _carry_over(start: dict, changed: dict, latest: dict) -> None:
-    """Apply a load's changes to ``latest``, keeping what other jobs did to other entries."""
-    for name, value in changed.items():
-        if value != start.get(name):
-            if latest.get(name) != start.get(name):
-                raise ConflictingLoad(f"Another job changed {name}; run this one again.")
-            latest[name] = value
-
-
 class View:
     """The tables and notes of one manifest."""
 
@@ -136,93 +144,129 @@ class View:
         self._tables = manifest.tables
         self.notes = manifest.notes
 
-    def paths(self, table: Table) -> list[str]:
-        """The table's folders and files, relative to ``<root>/<table>``."""
-        return self._tables.get(table.name, [])
+    def paths(
+        self, table: Table, start: dt.date | None = None, end: dt.date | None = None
+    ) -> list[str]:
+        """The table's folders and files that can hold those days, relative to its own folder."""
+        paths = self._tables.get(table.name, [])
+        if table.monthly and (start or end):
+            return [path for path in paths if _month_overlaps(path, start, end)]
+        return paths
 
     def read(
         self, table: Table, start: dt.date | None = None, end: dt.date | None = None
     ) -> DataFrame:
         """The table's rows; none if it was never loaded.
 
-        ``start`` and ``end`` narrow a monthly table to those days, opening only their months.
+        ``start`` and ``end`` narrow a monthly table to those days, listing only their months.
         """
-        return self._scan(table, start, end).select(*table.columns)
+        rows = self._store.scan(table, self.paths(table, start, end))
+        if table.monthly and (start or end):
+            return rows.where(within(F.col(table.dated_by), start, end))
+        return rows
 
     def shop(self) -> Shop:
+        """The four operational tables."""
         return Shop.open(self.read)
 
     def warehouse(self, start: dt.date | None = None, end: dt.date | None = None) -> Warehouse:
         """The five warehouse tables, with the fact narrowed to the given days."""
         return Warehouse.open(lambda table: self.read(table, start, end))
 
-    def _scan(self, table: Table, start: dt.date | None, end: dt.date | None) -> DataFrame:
-        rows = self._store.scan(table, self.paths(table))
-        if table.monthly and (start or end):
-            months = within(F.col(_MONTH), start and start.replace(day=1), end)
-            rows = rows.where(months & within(F.col(table.dated_by), start, end))
-        return rows
-
 
 class Load(View):
     """Changes that are not published yet. Reads through the load already see them."""
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read back from their new files."""
-        folder = self._store.write_folder(table, rows)
-        self._tables[table.name] = [*self.paths(table), folder]
-        return self._store.scan(table, [folder]).select(*table.columns)
+        folders = self._store.write(table, rows)
+        self.adopt(table, self.paths(table) + folders)
+        return self._store.scan(table, folders)
+
+    def append_in_order(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Add rows to several tables in the order given, once the files of all are written."""
+        writes = (partial(self._store.write, table, rows) for table, rows in tables.items())
+        for table, folders in zip(tables, side_by_side(self._store.spark, writes)):
+            self.adopt(table, self.paths(table) + folders)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.adopt(table, self._store.write_folder(table, rows))
+        """Make ``rows`` the whole of the table."""
+        self.adopt(table, self._store.write(table, rows))
 
-    def adopt(self, table: Table, folder: str) -> None:
-        """Make a folder from ``TableStore.write_folder`` the whole of the table."""
-        self._tables[table.name] = [folder]
+    def adopt(self, table: Table, paths: list[str]) -> None:
+        """Make folders from ``TableStore.write``, or files in them, the whole of the table."""
+        self._tables[table.name] = paths
 
     def rewrite(self, table: Table, find: Transform, revise: Transform) -> None:
         """Replace the files in which ``find`` selects a row with ``revise`` of all their rows.
 
         Other files stay as they are, so the cost of writing follows the size of the change.
         """
-        self.append(table, revise(self._take_files(table, find)))
+        taken = self._store.scan(table, self._take_files(table, self.paths(table), find))
+        self._add(table, revise(taken))
 
     def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match a row of ``keys`` in all its columns; add ``rows``."""
-        keys = splittable(keys, *keys.columns)
+        keys, rows = splittable(keys, *keys.columns), table.conform(rows)
         self.rewrite(
             table,
             find=lambda stored: stored.join(keys, keys.columns, "left_semi"),
-            revise=lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(
-                table.conform(rows)
-            ),
+            revise=lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows),
         )
 
-    def remove_days(self, table: Table, start: dt.date | None, end: dt.date | None) -> None:
-        """Remove the rows of a monthly table that lie between two days, both included."""
-        before = self.paths(table)
-        touched = self._take_files(table, lambda stored: stored, start, end)
-        if self.paths(table) != before:
-            self.append(table, touched.where(~within(F.col(table.dated_by), start, end)))
-
-    def _take_files(
-        self,
-        table: Table,
-        find: Transform,
-        start: dt.date | None = None,
-        end: dt.date | None = None,
-    ) -> DataFrame:
-        """Unlist the files in which ``find`` selects a row, and return all rows of those files."""
-        taken: set[str] = set()
-        stored = self._scan(table, start, end)
-        listed = {_relative(file) for file in stored.inputFiles()}
-        if listed:
-            found = find(stored.withColumn("file", F.col("_metadata.file_path")))
-            taken = {_relative(row.file) for row in found.select("file").distinct().collect()}
-        if taken:
-            self._tables[table.name] = sorted(listed - taken)
-        return self._store.scan(table, sorted(taken)).select(*table.columns)
+    def replace_days(
+        self, table: Table, start: dt.date | None, end: dt.date | None, rows: DataFrame
+    ) -> None:
+        """Put ``rows`` in place of a monthly table's rows between two days, both included."""
+        due = within(F.col(table.dated_by), start, end)
+        months = self.paths(table, start, end)
+        taken = self._take_files(table, months, lambda stored: stored.where(due))
+        other_days = self._store.scan(table, taken).where(~due)
+        self._add(table, other_days.unionByName(table.conform(rows)))
+
+    def _add(self, table: Table, rows: DataFrame) -> None:
+        self.adopt(table, self.paths(table) + self._store.write(table, _clustered(table, rows)))
+
+    def _take_files(self, table: Table, paths: list[str], find: Transform) -> list[str]:
+        """Unlist and return those files under ``paths`` in which ``find`` selects a row."""
+        if not paths:
+            return []
+        stored = self._store.scan(table, paths)
+        found = find(stored.withColumn("file", F.col("_metadata.file_path")))
+        taken = {_relative(row.file) for row in found.select("file").distinct().collect()}
+        # A folder that loses files gives way to the list of those that it keeps.
+        opened = set(map(dirname, taken)).intersection(paths)
+        inside = (file for file in map(_relative, stored.inputFiles()) if dirname(file) in opened)
+        gone = opened | taken
+        self.adopt(table, [path for path in (*self.paths(table), *inside) if path not in gone])
+        return sorted(taken)
+
+
+def _by_month(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows in date order. Rebalancing cuts a large month into evenly sized files."""
+    with_month = rows.withColumn(_MONTH, F.trunc(table.dated_by, "month"))
+    return with_month.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, table.dated_by)
+
+
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Rewritten rows in their table's layout. A monthly table gets it with every write anyway."""
+    return _by_month(table, rows) if table.dated_by and not table.monthly else rows
+
+
+def _month_overlaps(path: str, start: dt.date | None, end: dt.date | None) -> bool:
+    month = path.split("/")[1].removeprefix(f"{_MONTH}=")
+    first_month = (start or dt.date.min).replace(day=1)
+    return first_month.isoformat() <= month <= (end or dt.date.max).isoformat()
 
 
 def _relative(file: str) -> str:
     return file[file.rindex(f"/{_LOAD}=") + 1 :]
+
+
+def _carry_over(start: dict, changed: dict, latest: dict) -> None:
+    """Apply a load's changes to ``latest``, keeping what other jobs did to other entries."""
+    for name, value in changed.items():
+        if value != start.get(name):
+            if latest.get(name) != start.get(name):
+                raise ConflictingLoad(f"Another job changed {name}; run this one again.")
+            latest[name] = value

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.dashboard.star import LiveStar
 from tillhouse.functions.missing import complete_rows
+from tillhouse.operators.joins import within_key_range
 from tillhouse.plans import dimensions
 from tillhouse.plans.loads import append_order_lines, append_sales
 from tillhouse.plans.sales import totals
 from tillhouse.schemas import COUNT, DATE, ID, INT, MONEY, MONEY_TOTAL, TEXT, Shop, Table, schema
 from tillhouse.sources.store import Load, TableStore
-from tillhouse.streaming.sink import add_to_totals, into_store, near
+from tillhouse.streaming.sink import add_to_totals, into_store
 
 DASHBOARD_TOTALS = Table(
     "dashboard_totals",
@@ -40,7 +41,7 @@ def sales_fact_writer(shop: Shop, store: TableStore) -> DataStreamWriter:
     """Append to ``sales_fact``. ``shop.items`` is a stream; the other three tables stand still."""
 
     def apply(load: Load, items: DataFrame) -> None:
-        append_sales(load, dimensions.shop_sales(replace(shop, items=items)))
+        append_sales(load, dimensions.shop_sales(_batch_of(shop, items)))
 
     return into_store(shop.items, store, "sales_fact", apply)
 
@@ -50,7 +51,7 @@ def dashboard_totals_writer(shop: Shop, store: TableStore) -> DataStreamWriter:
     keys = ["date", "product_category", "product_brand"]
 
     def apply(load: Load, items: DataFrame) -> None:
-        lines = LiveStar(replace(shop, items=items)).lines("product_category", "product_brand")
+        lines = LiveStar(_batch_of(shop, items)).lines("product_category", "product_brand")
         add_to_totals(load, DASHBOARD_TOTALS, keys, totals(lines, *keys))
 
     return into_store(shop.items, store, "dashboard_totals", apply)
@@ -71,11 +72,16 @@ def order_dim_writer(orders: DataFrame, items: DataFrame, store: TableStore) ->
         old_orders, old_items = load.read(ARRIVED_ORDERS), load.read(ARRIVED_ITEMS)
         new_orders = load.append(ARRIVED_ORDERS, batch.where(F.col("order_date").isNotNull()))
         new_items = load.append(ARRIVED_ITEMS, batch.where(F.col("order_date").isNull()))
-        known_orders = near(old_orders, new_items, "order_id").unionByName(new_orders)
-        early_items = near(old_items, new_orders, "order_id")
+        known_orders = within_key_range(old_orders, new_items, "order_id").unionByName(new_orders)
+        early_items = within_key_range(old_items, new_orders, "order_id")
         lines = dimensions.order_lines(known_orders, new_items).unionByName(
             dimensions.order_lines(new_orders, early_items)
         )
         append_order_lines(load, lines)
 
     return into_store(both, store, "order_dim", apply)
+
+
+def _batch_of(shop: Shop, items: DataFrame) -> Shop:
+    """The shop as one micro-batch sees it: its items, and only the orders that can match them."""
+    return replace(shop, items=items, orders=within_key_range(shop.orders, items, "order_id"))

@@ -51,12 +51,3 @@ def add_to_totals(load: Load, table: Table, keys: list[str], increments: DataFra
         find=lambda stored: stored.join(increments, keys, "left_semi"),
         revise=lambda stored: stored.unionByName(increments).groupBy(*keys).agg(*sums),
     )
-
-
-def near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows within the batch's range of ``key``.
-
-    Ids mostly grow with time, so this filter lets the scan skip nearly all of a long history.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))

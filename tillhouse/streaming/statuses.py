@@ -9,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.dates import hour_start
 from tillhouse.functions.missing import is_marker
 from tillhouse.functions.text import status_key
+from tillhouse.operators.joins import within_key_range
 from tillhouse.schemas import COUNT, ID, INSTANT, TEXT, Table, schema
 from tillhouse.session import materialize
 from tillhouse.sources.store import Load, TableStore
-from tillhouse.streaming.sink import add_to_totals, into_store, near
+from tillhouse.streaming.sink import add_to_totals, into_store
 
 STATUS_COUNTS = Table(
     "status_counts",
@@ -45,7 +46,7 @@ def status_counts_writer(
 
     def apply(load: Load, batch: DataFrame) -> None:
         batch = materialize(batch.distinct())
-        counted = near(load.read(COUNTED_UPDATES), batch, "update_id")
+        counted = within_key_range(load.read(COUNTED_UPDATES), batch, "update_id")
         new = batch.join(counted, "update_id", "left_anti")
         counts = new.groupBy(*keys).agg(
             F.count("*").alias("update_count"), F.count_if("late").alias("late_count")
@@ -84,9 +85,8 @@ def unshipped_alerts_writer(
         unchanged = load.read(AWAITED_ORDERS).join(changed, "order_id", "left_anti")
         reviewed = unchanged.unionByName(changed.drop("received_at"))
         load.replace(AWAITED_ORDERS, reviewed.where(at_risk & (deadline >= now)))
-        load.upsert(
-            UNSHIPPED_ALERTS, reviewed.select("order_id"), reviewed.where(at_risk & (deadline < now))
-        )
+        overdue = reviewed.where(at_risk & (deadline < now))
+        load.upsert(UNSHIPPED_ALERTS, reviewed.select("order_id"), overdue)
 
     return into_store(progress, store, "unshipped_alerts", apply)
 
