@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import SparkSession
 
+from tillhouse.session import apply_defaults
 from tillhouse.sources.store import TableStore
 
 
@@ -15,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
@@ -22,7 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    return apply_defaults(session)
 
 
 @pytest.fixture
@@ -30,6 +34,13 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "a store"))
 
 
+@pytest.fixture
+def database_url(spark) -> str:
+    """An empty database in the Derby engine that ships with Spark, embedded in the test's JVM."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

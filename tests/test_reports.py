@@ -29,6 +29,7 @@ from tillhouse.plans.sales import sales_lines
 from tillhouse.quality.accounts import account_groups
 from tillhouse.quality.queries import linked_customer_accounts
 from tillhouse.reports import customers, orders, products, queries
+from tillhouse.reports.estimates import buyer_sketches, distinct_buyers
 from tillhouse.schemas import CUSTOMER, ORDER_UPDATES, PRODUCT_UPDATES
 
 
@@ -46,6 +47,17 @@ def test_buyer_estimates_are_close_at_every_level(spark):
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
 
 
+def test_a_buyer_estimate_ignores_repeats_and_the_order_of_lines(spark):
+    lines = spark.range(30_000, numPartitions=1).selectExpr(
+        "id AS customer_id", "DATE '2022-01-01' AS date", "'Audio' AS product_category"
+    )
+    plain, shuffled = (
+        sorted(rows_of(distinct_buyers(buyer_sketches(rows))))
+        for rows in (lines, lines.union(lines).repartition(3))
+    )
+    assert plain == shuffled
+
+
 def test_estimated_percentiles_are_real_amounts_of_nearly_the_right_rank(spark):
     folder = data_folder("sf0.1")
     sorted_amounts = "SELECT product_category, list_sort(list(amount)) FROM sales_lines GROUP BY 1"

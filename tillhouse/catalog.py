@@ -1,4 +1,4 @@
-"""All ready-made queries by name. Each takes a session and the folder of a Parquet export."""
+"""The ready-made queries and the tables that jobs append to, by name."""
 
 from __future__ import annotations
 
@@ -10,14 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dashboard import queries as dashboard
 from tillhouse.models import queries as models
 from tillhouse.plans import queries as plans
+from tillhouse.plans.ingest import LOAD_LOG, QUARANTINE
 from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
+from tillhouse.schemas import SHOP_TABLES, WAREHOUSE_TABLES
 from tillhouse.sources import queries as sources
 from tillhouse.streaming import queries as streaming
+from tillhouse.streaming.sales import ARRIVED_ITEMS, ARRIVED_ORDERS, DASHBOARD_TOTALS
+from tillhouse.streaming.statuses import COUNTED_UPDATES, STATUS_COUNTS, UNSHIPPED_ALERTS
 
+# Every public function of a ``queries`` module. It takes a session and a Parquet export's folder.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (sources, plans, quality, dashboard, reports, models, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+TABLES = {
+    table.name: table
+    for table in (
+        *SHOP_TABLES,
+        *WAREHOUSE_TABLES,
+        LOAD_LOG,
+        QUARANTINE,
+        ARRIVED_ITEMS,
+        ARRIVED_ORDERS,
+        DASHBOARD_TOTALS,
+        COUNTED_UPDATES,
+        STATUS_COUNTS,
+        UNSHIPPED_ALERTS,
+    )
+}

@@ -3,46 +3,31 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import datetime as dt
-import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse import schemas
-from tillhouse.catalog import QUERIES
-from tillhouse.dashboard.filters import ALL, FILTERED_COLUMNS, SalesFilter
-from tillhouse.dashboard.panels import stored_dashboard
-from tillhouse.dashboard.star import StoredStar
-from tillhouse.dashboard.startup import date_limits, option_lists
-from tillhouse.plans import daily_runs, extracts, ingest, loads, merges
-from tillhouse.plans.dimensions import Calendar
-from tillhouse.plans.refresh import refresh, run_report
-from tillhouse.quality.keys import key_report
-from tillhouse.schemas import Shop
-from tillhouse.session import build_session
-from tillhouse.sources.database import Database
-from tillhouse.sources.sample_shop import generate_shop
-from tillhouse.sources.snapshots import read_shop, read_snapshot, write_shop
-from tillhouse.sources.sql_script import write_script
-from tillhouse.sources.staging import StagingArea
-from tillhouse.sources.store import TableStore
-from tillhouse.streaming.jobs import JOBS, StreamJobs
-from tillhouse.streaming.sink import drain
+from pyspark.sql import SparkSession
 
-Args = argparse.Namespace
-Results = dict[str, DataFrame] | None
+from tillhouse import commands
+from tillhouse.catalog import QUERIES, TABLES
+from tillhouse.dashboard.filters import ALL, FILTERED_COLUMNS
+from tillhouse.plans.dimensions import DEFAULT_CALENDAR
+from tillhouse.schemas import SHOP_TABLES, WAREHOUSE_TABLES
+from tillhouse.session import build_session
+from tillhouse.streaming.jobs import JOBS
 
-_SHOP_SOURCE = "a Parquet export, a table store filled by ingest, or a JDBC URL"
+_SHOP = "the shop: a Parquet export, a store filled by ingest, or a JDBC URL"
+_WAREHOUSE = "the warehouse's store"
+_date = dt.date.fromisoformat
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and print its results or write them under ``--output``."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     results = args.run(spark or build_session(f"tillhouse {args.command}"), args)
     for name, rows in (results or {}).items():
         if args.output:
@@ -52,188 +37,96 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             rows.show(args.show, truncate=False)
 
 
-def _ingest(spark: SparkSession, args: Args) -> Results:
-    """Load dropped CSV files into the operational tables and quarantine faulty lines."""
-    store = TableStore(spark, args.target)
-    if args.table:
-        return {"files": ingest.ingest_table(store, args.table, args.source)}
-    files, rejected = ingest.ingest_drop(store, args.source)
-    return {"files": files, "rejected": rejected}
-
-
-def _extract(spark: SparkSession, args: Args) -> Results:
-    """Stage a database's customers, products and order lines as CSV."""
-    database, staging = _database(spark, args.source, args), StagingArea(spark, args.target)
-    for table in (schemas.CUSTOMER, schemas.PRODUCT):
-        extracts.extract_table(database, table.name, staging)
-    extracts.extract_order_lines(database, staging)
-
-
-def _refresh(spark: SparkSession, args: Args) -> Results:
-    """Rebuild the warehouse; repeat the run id to resume a build that stopped."""
-    store = TableStore(spark, args.target)
-    actions = refresh(
-        _shop(spark, args), store, _calendar(args), args.run_id, args.retries, args.retry_delay
-    )
-    return {"tables": run_report(store.view().warehouse(), actions)}
-
-
-def _daily(spark: SparkSession, args: Args) -> Results:
-    """Extend the fact up to a date, or redo the daily runs from an earlier one."""
-    shop, store = _shop(spark, args), TableStore(spark, args.target)
-    if args.redo_from:
-        daily_runs.run_days(shop, store, args.redo_from, args.date)
-    else:
-        daily_runs.catch_up(shop, store, args.date)
-
-
-def _merge(spark: SparkSession, args: Args) -> Results:
-    """Apply a change log to the warehouse."""
-    log, merge = _MERGES[args.log]
-    report = merge(TableStore(spark, args.target), read_snapshot(spark, args.source, log))
-    return None if report is None else {"changes": report}
-
-
-_MERGES = {
-    "customers": (schemas.CUSTOMER_UPDATES, merges.restate_sales),
-    "products": (schemas.PRODUCT_UPDATES, merges.rebuild_product_history),
-    "statuses": (schemas.ORDER_UPDATES, merges.merge_statuses),
-}
-
-
-def _fill_dates(spark: SparkSession, args: Args) -> Results:
-    """Give the dates outside the calendar their attributes."""
-    loads.describe_bare_dates(TableStore(spark, args.target))
-
-
-def _check(spark: SparkSession, args: Args) -> Results:
-    """Count the warehouse's orphaned keys, and fail if the fact has any."""
-    return {"keys": key_report(TableStore(spark, args.source).view().warehouse(), _calendar(args))}
-
-
-def _options(spark: SparkSession, args: Args) -> Results:
-    """List the choices and the date limits of the dashboard's filters."""
-    star = StoredStar(TableStore(spark, args.source).view().warehouse())
-    return {"options": option_lists(star), "dates": date_limits(star)}
-
-
-def _dashboard(spark: SparkSession, args: Args) -> Results:
-    """Compute the dashboard's five charts for one filter state."""
-    where = SalesFilter(**{f.name: getattr(args, f.name) for f in dataclasses.fields(SalesFilter)})
-    return stored_dashboard(TableStore(spark, args.source), where).sorted_charts()
-
-
-def _stream(spark: SparkSession, args: Args) -> Results:
-    """Keep a table current from arriving files; a restart resumes where the job stopped."""
-    writer = JOBS[args.job](StreamJobs(args.source, TableStore(spark, args.target)))
-    if args.every is None:
-        drain(writer)
-    else:
-        writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
-
-
-def _query(spark: SparkSession, args: Args) -> Results:
-    """Run one of the ready-made queries on a Parquet export."""
-    return {args.name: QUERIES[args.name](spark, args.source)}
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="A sales warehouse on Spark.")
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
+    def add(name: str, run: Callable, **locations: str) -> argparse.ArgumentParser:
+        options = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        for location, meaning in locations.items():
+            options.add_argument(f"--{location}", required=True, help=meaning)
+        _add_general_options(options)
+        return options
 
-def _generate(spark: SparkSession, args: Args) -> Results:
-    """Write an invented shop as a Parquet export."""
-    sample = generate_shop(spark, args.customers, args.products, args.orders, args.seed)
-    write_shop(sample, args.target)
+    _add_input_commands(add)
+    _add_warehouse_commands(add)
+    _add_reading_commands(add)
+    _add_export_commands(add)
+    return parser
 
 
-def _export_sql(spark: SparkSession, args: Args) -> Results:
-    """Write the operational tables as a script of INSERT statements."""
-    write_script(_shop(spark, args), args.target)
+def _add_general_options(options: argparse.ArgumentParser) -> None:
+    group = options.add_argument_group("general options")
+    group.add_argument("--output", help="write results as Parquet under this new folder")
+    group.add_argument("--show", type=int, default=50, help="rows to print without --output")
+    group.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
+    group.add_argument("--connections", type=int, default=8, help="parallel JDBC connections")
 
 
-def _export_database(spark: SparkSession, args: Args) -> Results:
-    """Append a store's warehouse, or its operational tables, to a database."""
-    view, database = TableStore(spark, args.source).view(), _database(spark, args.target, args)
-    for table, rows in (view.shop() if args.operational else view.warehouse()).tables().items():
-        database.append(table, rows)
+def _add_calendar_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--calendar-start", type=_date, default=DEFAULT_CALENDAR.start)
+    options.add_argument("--calendar-end", type=_date, default=DEFAULT_CALENDAR.end)
 
 
-def _shop(spark: SparkSession, args: Args) -> Shop:
-    if args.source.startswith("jdbc:"):
-        return Shop.open(_database(spark, args.source, args).read)
-    view = TableStore(spark, args.source).view()
-    return view.shop() if any(map(view.paths, schemas.SHOP_TABLES)) else read_shop(spark, args.source)
+def _add_input_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    options = add("ingest", commands.ingest_csv, source="folders of CSV files", target="a store")
+    options.add_argument("--table", choices=[table.name for table in SHOP_TABLES])
 
+    add("extract", commands.extract, source="a JDBC URL", target="the staging folder")
 
-def _database(spark: SparkSession, url: str, args: Args) -> Database:
-    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return Database(spark, url, options, args.connections)
+    options = add("generate", commands.generate, target="a new folder")
+    for count in ("customers", "products", "orders"):
+        options.add_argument(f"--{count}", type=int, required=True)
+    options.add_argument("--seed", type=int, default=0)
 
 
-def _calendar(args: Args) -> Calendar:
-    return Calendar(args.calendar_start, args.calendar_end)
+def _add_warehouse_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    options = add("refresh", commands.refresh_warehouse, source=_SHOP, target=_WAREHOUSE)
+    _add_calendar_options(options)
+    options.add_argument("--run-id", help="such as the run date")
+    options.add_argument("--retries", type=int, default=3)
+    options.add_argument("--retry-delay", type=float, default=60, help="seconds")
 
+    options = add("load", commands.load_table, source=_SHOP, target=_WAREHOUSE)
+    options.add_argument("table", choices=[table.name for table in WAREHOUSE_TABLES])
+    _add_calendar_options(options)
 
-def _parser() -> argparse.ArgumentParser:
-    date = dt.date.fromisoformat
-    parser = argparse.ArgumentParser(prog="tillhouse", description="A sales warehouse on Spark.")
-    parser.add_argument("--output", help="write results as Parquet under this new folder")
-    parser.add_argument("--show", type=int, default=50, help="rows to print without --output")
-    parser.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
-    parser.add_argument("--connections", type=int, default=8, help="parallel JDBC connections")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(run: Callable[[SparkSession, Args], Results], **locations: str):
-        name = run.__name__.strip("_").replace("_", "-")
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        for location, meaning in locations.items():
-            options.add_argument(f"--{location}", required=True, help=meaning)
-        return options
+    options = add("daily", commands.daily, source=_SHOP, target=_WAREHOUSE)
+    options.add_argument("--date", type=_date, required=True, help="the last day to store")
+    options.add_argument("--redo-from", type=_date, help="the first day to store again")
 
-    def with_calendar(options):
-        options.add_argument("--calendar-start", type=date, default=Calendar.start)
-        options.add_argument("--calendar-end", type=date, default=Calendar.end)
-        return options
+    options = add("merge", commands.merge, source="a Parquet export", target=_WAREHOUSE)
+    options.add_argument("log", choices=commands.MERGES)
 
-    options = command(_ingest, source="a folder of CSV files, or of such folders", target="a store")
-    options.add_argument("--table", choices=[table.name for table in schemas.SHOP_TABLES])
+    options = add("stream", commands.stream, source="where the files arrive", target="a store")
+    options.add_argument("job", choices=JOBS)
+    options.add_argument("--every", type=int, help="keep running, with this many seconds a batch")
 
-    command(_extract, source="a JDBC URL", target="the staging folder")
+    add("fill-dates", commands.fill_dates, target=_WAREHOUSE)
 
-    options = with_calendar(command(_refresh, source=_SHOP_SOURCE, target="the warehouse"))
-    options.add_argument("--run-id")
-    options.add_argument("--retries", type=int, default=3)
-    options.add_argument("--retry-delay", type=float, default=60, help="seconds")
+    options = add("compact", commands.compact, target="a store")
+    options.add_argument("tables", nargs="+", choices=TABLES)
 
-    options = command(_daily, source=_SHOP_SOURCE, target="the warehouse")
-    options.add_argument("--date", type=date, required=True)
-    options.add_argument("--redo-from", type=date)
 
-    options = command(_merge, source="a Parquet export", target="the warehouse")
-    options.add_argument("log", choices=_MERGES)
+def _add_reading_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    _add_calendar_options(add("check", commands.check_keys, source=_WAREHOUSE))
 
-    command(_fill_dates, target="the warehouse")
-    with_calendar(command(_check, source="the warehouse"))
-    command(_options, source="the warehouse")
+    add("options", commands.list_options, source=_WAREHOUSE)
 
-    options = command(_dashboard, source="the warehouse")
+    options = add("dashboard", commands.dashboard, source=_WAREHOUSE)
     for control in FILTERED_COLUMNS:
         options.add_argument(f"--{control.removesuffix('_name')}", dest=control, default=ALL)
-    options.add_argument("--start-date", type=date)
-    options.add_argument("--end-date", type=date)
+    options.add_argument("--start-date", type=_date)
+    options.add_argument("--end-date", type=_date)
 
-    options = command(_stream, source="a growing Parquet export, or a CSV drop", target="a store")
-    options.add_argument("job", choices=JOBS)
-    options.add_argument("--every", type=int, help="keep running, with this many seconds a batch")
-
-    options = command(_query, source="a Parquet export")
+    options = add("query", commands.query, source="a Parquet export")
     options.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
 
-    options = command(_generate, target="a new folder")
-    for count in ("customers", "products", "orders"):
-        options.add_argument(f"--{count}", type=int, required=True)
-    options.add_argument("--seed", type=int, default=0)
 
-    command(_export_sql, source=_SHOP_SOURCE, target="a new folder")
+def _add_export_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    add("export-parquet", commands.export_parquet, source=_SHOP, target="a new folder")
+    add("export-sql", commands.export_sql, source=_SHOP, target="a new folder")
 
-    options = command(_export_database, source="a store", target="a JDBC URL")
-    options.add_argument("--operational", action="store_true")
-    return parser
+    options = add("export-database", commands.export_database, source="its store", target="a URL")
+    options.add_argument("tables", choices=["shop", "warehouse"])

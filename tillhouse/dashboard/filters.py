@@ -44,9 +44,11 @@ class SalesFilter:
 
     @property
     def names_customer(self) -> bool:
+        """Whether one customer is chosen, which usually leaves very few sales."""
         return FILTERED_COLUMNS["customer_name"] in self.choices
 
     def on_dates(self) -> Column:
+        """Whether the column ``date`` lies in the chosen range."""
         return within(F.col("date"), self.start_date, self.end_date)
 
 

@@ -39,6 +39,7 @@ class StoredStar:
     warehouse: Warehouse
 
     def lines(self, *attributes: str, where: SalesFilter = EVERYTHING) -> DataFrame:
+        """Join the stored fact to its dimensions, the most selective one first."""
         tables = self.warehouse
         dimensions = [("product", tables.product_dim), ("customer", tables.customer_dim)]
         if where.names_customer:
@@ -61,6 +62,7 @@ class LiveStar:
     calendar: Calendar = DEFAULT_CALENDAR
 
     def lines(self, *attributes: str, where: SalesFilter = EVERYTHING) -> DataFrame:
+        """Clean and join the operational tables, counting both joins to each dimension."""
         lines = join_counted(
             self.shop,
             _counted_twice(product_dim(self.shop.products), "product", attributes, where),

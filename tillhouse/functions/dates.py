@@ -35,6 +35,7 @@ def within(date: Column, start: dt.date | None, end: dt.date | None) -> Column:
 
 
 def date_literal(day: dt.date) -> Column:
+    """The day as a constant. ``lit`` would pass it through the time zones of Python and Java."""
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
@@ -49,6 +50,7 @@ def month_number(date: Column) -> Column:
 
 
 def midnight(date: Column) -> Column:
+    """The first instant of the date."""
     return date.cast(INSTANT)
 
 

@@ -57,6 +57,7 @@ def is_complete(schema: T.StructType) -> Column:
 
 
 def text_columns(schema: T.StructType) -> list[str]:
+    """The names of the columns that can hold a marker."""
     return [field.name for field in schema if isinstance(field.dataType, T.StringType)]
 
 

@@ -48,6 +48,7 @@ def _clean_name(name: Column) -> Column:
 
 
 def clean_email(email: Column) -> Column:
+    """The address, stripped and in lower case."""
     return F.lower(strip(email))
 
 

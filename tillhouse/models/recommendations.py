@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.repeats import count_repeats
 from tillhouse.operators.windows import row_position, split_window, top_per_group
 from tillhouse.session import materialize
@@ -30,7 +31,8 @@ def recommend(lines: DataFrame, before: dt.date, limit: int = 10) -> DataFrame:
     """
     owned = _purchase_histories(lines.where(F.col("date") < date_literal(before)))
     buyers = count_repeats(owned.select("product_id"), "buyers")
-    related = owned.join(_strongest_links(owned, buyers, limit), "product_id").select(
+    links = splittable(_strongest_links(owned, buyers, limit), "product_id")
+    related = owned.join(links, "product_id").select(
         "customer_id", F.col("related_id").alias("product_id"), "strength"
     )
     scored = (
@@ -74,9 +76,12 @@ def _strongest_links(owned: DataFrame, buyers: DataFrame, limit: int) -> DataFra
 
 
 def _popular_choices(owned: DataFrame, buyers: DataFrame, limit: int) -> DataFrame:
-    """For each customer, enough of the most popular products to include ``limit`` new ones."""
+    """For each customer, enough of the most popular products to include ``limit`` new ones.
+
+    That is ``limit`` of them, and one more for each product that the customer has.
+    """
     ranked = split_window(buyers, [], [F.desc("buyers"), "product_id"], rank=row_position())
-    wanted = count_repeats(owned.select("customer_id"), "products").select(
-        "customer_id", F.explode(F.sequence(F.lit(1), F.col("products") + limit)).alias("rank")
-    )
+    last_rank = F.col("turn") + limit
+    ranks = F.sequence(F.when(F.col("turn") == 1, 1).otherwise(last_rank), last_rank)
+    wanted = owned.select("customer_id", F.explode(ranks).alias("rank"))
     return wanted.join(ranked, "rank").select("customer_id", "product_id", "rank")

@@ -95,14 +95,15 @@ class Baskets:
         many continuations. Two frequent sets with one prefix in one basket make a larger set there.
         """
         counts = measured(self.item_counts().where(F.col("baskets") >= at_least))
+        common = self._restricted_to(counts)
         pairs = measured(
-            self.recurring_pairs(at_least)
+            common.recurring_pairs(at_least)
             .join(counts, "item")
             .join(counts.toDF("other", "other_baskets"), "other")
             .where("baskets < other_baskets OR (baskets = other_baskets AND item < other)")
             .selectExpr("array(item) AS prefix", "other AS item", "shared")
         )
-        levels, places = [pairs], self._places_of_pairs(pairs)
+        levels, places = [pairs], common._places_of_pairs(pairs)
         for _ in range(largest - 2):
             frequent = places.join(levels[-1], ["prefix", "item"], "left_semi")
             places = materialize(_join_siblings(frequent))
@@ -110,6 +111,14 @@ class Baskets:
             levels.append(measured(counted.where(F.col("shared") >= at_least)))
         return union_all(levels).select(F.sort_array(_whole_set()).alias("items"), "shared")
 
+    def _restricted_to(self, items: DataFrame) -> Baskets:
+        """The baskets without any other items. Wide ones keep their full ``width``."""
+        members = self.ordinary.select("basket", F.explode("items").alias("item"))
+        kept = members.join(items, "item", "left_semi").groupBy("basket")
+        ordinary = kept.agg(F.collect_list("item").alias("items")).where("size(items) > 1")
+        wide = self.wide.join(items, "item", "left_semi")
+        return Baskets(materialize(ordinary), wide, self.block_rows)
+
     def _places_of_pairs(self, pairs: DataFrame) -> DataFrame:
         """``basket``, ``prefix`` and ``item`` wherever one of ``pairs`` occurs, and some others."""
         ordinary = self.ordinary.select("*", F.explode("items").alias("first")).select(

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import splittable
 from tillhouse.session import materialize
 
 EDGES_PER_MERGE = 2_000_000
@@ -39,7 +40,8 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
             break
     labels = levels.pop()
     for centres in reversed(levels):
-        labels = centres.join(labels.toDF("component", "merged_into"), "component", "left").select(
+        merged = splittable(labels.toDF("component", "merged_into"), "component")
+        labels = centres.join(merged, "component", "left").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
     return labels

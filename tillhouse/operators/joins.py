@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import scratch_location
 
 
-def measured(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Store rows that may be few as Parquet in the shared folder, and read them back.
 
     Spark takes the result of a filter, join or aggregate to be as large as its input, and learns
     better only after it has shuffled the other side too. A stored table has a known size: within
     ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and beyond it shuffled as usual.
+    The rows are read by their own session unless another ``reader`` is given.
     """
     location = scratch_location(rows.sparkSession, "rows")
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(location)
 
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:

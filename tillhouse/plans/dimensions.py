@@ -31,6 +31,7 @@ class Calendar:
             raise ValueError(f"The calendar ends on {self.end}, before it starts on {self.start}.")
 
     def holds(self, date: Column) -> Column:
+        """Whether the date is one of the calendar's days."""
         return within(date, self.start, self.end)
 
     def rows(self, spark: SparkSession) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.missing import complete_rows, is_marker
 from tillhouse.functions.money import total
 from tillhouse.operators.changes import latest_changes, versions
-from tillhouse.operators.joins import splittable
+from tillhouse.operators.joins import measured, splittable
 from tillhouse.plans import dimensions
 from tillhouse.schemas import (
     COUNT,
@@ -24,7 +24,6 @@ from tillhouse.schemas import (
     Table,
     schema,
 )
-from tillhouse.session import materialize
 from tillhouse.sources.store import Load, TableStore
 
 PRODUCT_HISTORY = Table(
@@ -69,13 +68,11 @@ def restate_sales(store: TableStore, updates: DataFrame) -> DataFrame:
     updated = _updated_customers(updates)
     with store.load() as load:
         _merge_customers(load, updates)
-        warehouse = load.warehouse()
-        before = warehouse.sales_fact.join(updated, "customer_id", "left_semi")
-        lines = warehouse.order_dim.join(updated, "customer_id", "left_semi")
-        after = materialize(
-            dimensions.sales_fact(lines, warehouse.product_dim, warehouse.customer_dim)
-        )
-        report = materialize(_changed_customers(before, after))
+        stored = load.warehouse()
+        before = stored.sales_fact.join(updated, "customer_id", "left_semi")
+        lines = stored.order_dim.join(updated, "customer_id", "left_semi")
+        after = measured(dimensions.sales_fact(lines, stored.product_dim, stored.customer_dim))
+        report = measured(_changed_customers(before, after))
         changed = report.select("customer_id")
         load.upsert(SALES_FACT, changed, after.join(changed, "customer_id", "left_semi"))
     return report

@@ -26,15 +26,22 @@ class OrphanedSales(RuntimeError):
 def orphan_counts(rows: DataFrame, warehouse: Warehouse, dates: DataFrame) -> DataFrame:
     """For each key, the rows and the distinct non-null values without a dimension row.
 
-    All three keys are counted in one scan, and reduced to distinct values before the lookup.
+    The references to all three dimensions are stacked with those dimensions' own keys and counted
+    in one aggregate, so that a hot key on either side shrinks before the shuffle.
     """
     dimensions = zip(_KEY_NUMBERS.values(), (dates, warehouse.customer_dim, warehouse.product_dim))
-    known = union_all(
-        dimension.selectExpr(f"{index} AS key", f"{number} AS value")
+    known = (
+        dimension.selectExpr(f"{index} AS key", f"{number} AS value", "true AS known")
         for index, (number, dimension) in enumerate(dimensions)
     )
-    used = rows.selectExpr(f"posexplode(array({', '.join(_KEY_NUMBERS.values())})) AS (key, value)")
-    orphans = count_repeats(used.dropna(), "rows").join(known, ["key", "value"], "left_anti")
+    numbers = ", ".join(_KEY_NUMBERS.values())
+    used = rows.selectExpr(f"posexplode(array({numbers})) AS (key, value)", "false AS known")
+    orphans = (
+        union_all([used, *known])
+        .groupBy("key", "value")
+        .agg(F.count("*").alias("rows"), F.bool_or("known").alias("known"))
+        .where("value IS NOT NULL AND NOT known")
+    )
     per_key = (
         F.struct(
             F.lit(key).alias("key_name"),
@@ -68,6 +75,7 @@ def key_report(warehouse: Warehouse, calendar: Calendar = DEFAULT_CALENDAR) -> D
 
 
 def _raise_on_orphans(counts: DataFrame) -> None:
+    """``counts`` has three rows, one per key."""
     broken = [row for row in counts.collect() if row.orphan_count]
     if broken:
         details = ", ".join(f"{row.orphan_count} with an unknown {row.key_name}" for row in broken)

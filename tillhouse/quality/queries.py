@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.dimensions import DEFAULT_CALENDAR, customer_dim, order_dim
 from tillhouse.plans.refresh import refresh
-from tillhouse.quality import accounts, audits, keys
-from tillhouse.schemas import CUSTOMER
+from tillhouse.plans.sales import sales_lines
+from tillhouse.quality import accounts, audits, keys, monitors
+from tillhouse.schemas import CUSTOMER, PRODUCT, PRODUCT_UPDATES
 from tillhouse.sources.snapshots import read_shop, read_snapshot
 from tillhouse.sources.store import TableStore
 
@@ -49,3 +50,20 @@ def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
 def linked_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of accounts that share an email address or a phone number."""
     return accounts.account_groups(customer_dim(read_snapshot(spark, folder, CUSTOMER)))
+
+
+def multiplied_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's sales as sold, in the fact and in the charts, which repeated ids drive apart."""
+    return monitors.inflation(sales_lines(read_shop(spark, folder)))
+
+
+def unusual_sales_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days with over twice or under half their usual lines, as after a doubled or lost load."""
+    return monitors.unusual_days(sales_lines(read_shop(spark, folder)))
+
+
+def catalogue_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The products on which the catalogue and its change log disagree."""
+    return monitors.catalogue_differences(
+        read_snapshot(spark, folder, PRODUCT), read_snapshot(spark, folder, PRODUCT_UPDATES)
+    )

@@ -37,16 +37,20 @@ def buyer_sketches(lines: DataFrame) -> DataFrame:
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
     """Estimated buyers by month and category (level 0), month (1), category (2) and in all (3)."""
     cube = sketches.cube("month", "product_category").agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
+        F.grouping_id().cast("int").alias("level"), F.hll_union_agg("sketch").alias("sketch")
     )
-    return cube.select("level", or_all("month"), or_all("product_category"), "buyers")
+    # Until a sketch has been merged with another, its estimate depends on the order of its input.
+    buyers = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("buyers")
+    return cube.select("level", or_all("month"), or_all("product_category"), buyers)
 
 
 def amount_percentiles(
     lines: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Per category, the amount of a line that lies close to each percentile."""
+    """Per category, the amount of a line that lies close to each percentile.
+
+    The sketch holds doubles, so an amount of more than 15 digits comes back rounded.
+    """
     fractions = [percent / 100 for percent in percentiles]
     return (
         expand_repeats(lines.select("product_category", "amount", "line_count"), "line_count")

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import seconds_between
+from tillhouse.functions.missing import is_marker
 from tillhouse.functions.money import ratio
 from tillhouse.functions.text import status_key
+from tillhouse.operators.changes import latest_changes
+from tillhouse.operators.gaps import fill_days
 from tillhouse.operators.joins import splittable
 from tillhouse.operators.repeats import count_repeats
+from tillhouse.operators.unions import union_labelled
 from tillhouse.operators.windows import group_sum, running_sum, split_window
 from tillhouse.plans.sales import amounts, month_end
 
+OPEN_STATUSES = ("pending", "shipped")
+
 
 def order_values(lines: DataFrame) -> DataFrame:
     """Per month: the number of orders and their mean, exact median and exact 90th percentile.
@@ -47,32 +53,71 @@ def fulfilment_times(order_updates: DataFrame) -> DataFrame:
 
     A stage only counts from the time of the stage before it, so skipped stages end the funnel.
     """
+    starts = _changes_to("pending", order_updates).groupBy("order_id")
+    pending = starts.agg(F.min("changed_at").alias("reached")).withColumns(
+        {"date": F.col("reached").cast("date"), "since": F.col("reached")}
+    )
+    shipped = _next_stage(pending, _changes_to("shipped", order_updates))
+    delivered = _next_stage(shipped, _changes_to("delivered", order_updates))
+    stages = {"pending": pending, "shipped": shipped, "delivered": delivered}
+    waited = seconds_between(F.col("since"), F.col("reached"))
 
-    def times_of(status: str) -> DataFrame:
-        matches = (status_key(F.col("order_status")) == status) & F.col("order_id").isNotNull()
-        return order_updates.where(matches).select("order_id", "changed_at")
-
-    orders = times_of("pending").groupBy("order_id").agg(F.min("changed_at").alias("pending"))
-    for before, stage in (("pending", "shipped"), ("shipped", "delivered")):
-        reached = F.min(F.when(F.col("changed_at") >= F.col(before), F.col("changed_at")))
-        orders = (
-            splittable(orders, "order_id")
-            .join(times_of(stage), "order_id", "left")
-            .groupBy(*orders.columns)
-            .agg(reached.alias(stage))
-        )
+    def orders_at(stage: str) -> Column:
+        return F.count_if(F.col("stage") == stage)
 
-    def mean_hours(start: str, end: str) -> Column:
-        return ratio(F.sum(seconds_between(F.col(start), F.col(end))), F.count(end) * 3600)
+    def mean_hours(stage: str) -> Column:
+        return ratio(F.sum(F.when(F.col("stage") == stage, waited)), orders_at(stage) * 3600)
 
     return (
-        orders.withColumn("date", F.col("pending").cast("date"))
+        union_labelled("stage", stages)
         .groupBy(month_end())
         .agg(
-            F.count("*").alias("order_count"),
-            F.count("shipped").alias("shipped_count"),
-            F.count("delivered").alias("delivered_count"),
-            mean_hours("pending", "shipped").alias("mean_hours_to_ship"),
-            mean_hours("shipped", "delivered").alias("mean_hours_to_deliver"),
+            orders_at("pending").alias("order_count"),
+            orders_at("shipped").alias("shipped_count"),
+            orders_at("delivered").alias("delivered_count"),
+            mean_hours("shipped").alias("mean_hours_to_ship"),
+            mean_hours("delivered").alias("mean_hours_to_deliver"),
         )
     )
+
+
+def _changes_to(status: str, order_updates: DataFrame) -> DataFrame:
+    matches = (status_key(F.col("order_status")) == status) & F.col("order_id").isNotNull()
+    return order_updates.where(matches).select("order_id", "changed_at")
+
+
+def _next_stage(stage: DataFrame, changes: DataFrame) -> DataFrame:
+    """The orders that went on: when each ``reached`` the next stage, having waited ``since``.
+
+    The join is an inner one, because an outer join could not split the changes of a hot order.
+    """
+    waiting = stage.select("order_id", "date", F.col("reached").alias("since"))
+    later = changes.join(splittable(waiting, "order_id"), "order_id").where("changed_at >= since")
+    return later.groupBy(*waiting.columns).agg(F.min("changed_at").alias("reached"))
+
+
+def status_backlog(order_updates: DataFrame) -> DataFrame:
+    """For each day of the log, how many orders ended it in each of the ``OPEN_STATUSES``.
+
+    Orders are not listed for every day that they stay open. Each one counts 1 on the day it enters
+    a status and -1 on the day it leaves, and the daily sums are accumulated.
+    """
+    changes = order_updates.where(~is_marker(F.col("order_status"))).select(
+        "order_id",
+        "changed_at",
+        "update_id",
+        F.col("changed_at").cast("date").alias("date"),
+        status_key(F.col("order_status")).alias("status"),
+    )
+    days_of_order = Window.partitionBy("order_id").orderBy("date")
+    steps = latest_changes(changes, "order_id", "date").withColumn(
+        "before", F.lag("status").over(days_of_order)
+    )
+    net_entries = (
+        (F.count_if(F.col("status") == name) - F.count_if(F.col("before") == name)).alias(name)
+        for name in OPEN_STATUSES
+    )
+    so_far = Window.orderBy("date")
+    return fill_days(steps.groupBy("date").agg(*net_entries)).select(
+        "date", *(F.sum(name).over(so_far).alias(f"{name}_orders") for name in OPEN_STATUSES)
+    )

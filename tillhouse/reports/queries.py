@@ -32,6 +32,11 @@ def rolling_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     return trends.rolling_totals(_category_lines(spark, folder))
 
 
+def category_sales_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's change in sales on the year before, split into volume, price and range."""
+    return trends.year_bridge(_category_lines(spark, folder))
+
+
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the highest sales in each category and year."""
     return products.top_products(_category_lines(spark, folder))
@@ -76,6 +81,11 @@ def order_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
     return orders.fulfilment_times(read_snapshot(spark, folder, ORDER_UPDATES))
 
 
+def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders were waiting to be shipped, and how many were under way, on each day."""
+    return orders.status_backlog(read_snapshot(spark, folder, ORDER_UPDATES))
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """For each product, the five products most often bought in the same order."""
     return affinity.closest_partners(affinity.order_baskets(_lines(spark, folder)))

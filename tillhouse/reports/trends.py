@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import ratio
+from tillhouse.functions.money import ratio, total
 from tillhouse.operators.gaps import fill_days, fill_months
 from tillhouse.plans.sales import amounts, month_end
+from tillhouse.session import materialize
 
 _CATEGORY = "product_category"
 
@@ -36,3 +37,39 @@ def rolling_totals(lines: DataFrame) -> DataFrame:
             "amount_ytd": amount.over(days_of_year.rowsBetween(Window.unboundedPreceding, 0)),
         }
     )
+
+
+def year_bridge(lines: DataFrame) -> DataFrame:
+    """Why a year's sales differ from those of the year before. The three effects add up exactly.
+
+    For products that sold units in both years, ``volume_effect`` values the change in units at the
+    earlier mean price, and ``price_effect`` is the rest. All others make up ``range_effect``.
+    """
+    yearly = lines.groupBy(F.year("date").alias("sold_in"), _CATEGORY, "product_id").agg(
+        F.sum("total_amount").alias("amount"),
+        F.sum(F.col("quantity") * F.col("line_count")).alias("units"),
+    )
+    year, sold_in = F.col("year"), F.col("sold_in")
+    paired = (
+        yearly.withColumn("year", F.explode(F.array(sold_in, sold_in + 1)))
+        .groupBy(year, _CATEGORY, "product_id")
+        .agg(
+            total(F.when(sold_in < year, F.col("amount"))).alias("before"),
+            total(F.when(sold_in == year, F.col("amount"))).alias("after"),
+            F.sum(F.when(sold_in < year, F.col("units"))).alias("units_before"),
+            F.sum(F.when(sold_in == year, F.col("units"))).alias("units"),
+        )
+    )
+    continued, change = F.expr("units_before > 0 AND units > 0"), F.expr("after - before")
+    volume = F.expr("(before * 10000 * (units - units_before) DIV units_before) * 0.0001")
+    bridge = paired.groupBy(year, _CATEGORY).agg(
+        total("before").alias("previous_amount"),
+        total(F.when(continued, volume)).alias("volume_effect"),
+        total(F.when(continued, change - volume)).alias("price_effect"),
+        total(F.when(continued, 0).otherwise(change)).alias("range_effect"),
+        total("after").alias("total_amount"),
+    )
+    # The shop's first year has no year before it, and the one after its last has not happened.
+    bridge = materialize(bridge)
+    first, last = bridge.agg(F.min(year), F.max(year)).first()
+    return bridge.where((year > F.lit(first)) & (year < F.lit(last)))

@@ -38,6 +38,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return self.schema.fieldNames()
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -219,6 +220,7 @@ class Shop:
         return cls(*map(read, SHOP_TABLES))
 
     def tables(self) -> dict[ShopTable, DataFrame]:
+        """Each table with its rows, in load order."""
         return dict(zip(SHOP_TABLES, (self.products, self.customers, self.orders, self.items)))
 
 
@@ -238,4 +240,5 @@ class Warehouse:
         return cls(*map(read, WAREHOUSE_TABLES))
 
     def tables(self) -> dict[Table, DataFrame]:
+        """Each table with its rows, the dimensions first."""
         return {table: getattr(self, table.name) for table in WAREHOUSE_TABLES}

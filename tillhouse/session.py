@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,21 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting once every partition of one side is known to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Stream state grows with the shop, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# What one machine holds is small by Spark's measure, so tasks are cut finer to keep its cores busy.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4MB",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16MB",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
+_prepared: WeakSet[SparkSession] = WeakSet()
 
 
 def build_session(app_name: str = "tillhouse") -> SparkSession:
@@ -43,10 +52,13 @@ def build_session(app_name: str = "tillhouse") -> SparkSession:
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give the session those of ``DEFAULT_SETTINGS`` that its owner has left unset."""
-    for key, value in DEFAULT_SETTINGS.items():
+    """Give the session those of the settings above that its owner has left unset."""
+    if spark in _prepared:
+        return spark
+    for key, value in (DEFAULT_SETTINGS | (LOCAL_SETTINGS if _is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    _prepared.add(spark)
     return spark
 
 
@@ -59,13 +71,17 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = _temporary_folder()
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _temporary_folder() -> str:
     made = tempfile.mkdtemp(prefix="tillhouse-")
     atexit.register(shutil.rmtree, made, ignore_errors=True)

@@ -5,37 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import measured
 from tillhouse.schemas import ID
-from tillhouse.session import apply_defaults, materialize
+from tillhouse.session import apply_defaults
 
 
 def read_lines(spark: SparkSession, location: str | list[str], file_name: str = "*") -> DataFrame:
     """One row per line of the files under ``location``, numbered from 1 within each file.
 
     Large files are read in splits. A line's number is its place in its split plus the sizes of the
-    file's earlier splits, so lines are never sorted or gathered by file.
+    file's earlier splits, so lines are never sorted or gathered by file. A file of no bytes has no
+    lines, and so counts as absent.
     """
     reader = apply_defaults(spark).read.options(recursiveFileLookup=True, pathGlobFilter=file_name)
-    lines = materialize(
+    path = F.col("_metadata.file_path")
+    lines = measured(
         reader.text(location).select(
-            F.col("_metadata.file_path").alias("path"),
+            path.alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
+            _file_name(path).alias("file_name"),
             F.monotonically_increasing_id().alias("read_no"),
             F.col("value").alias("line_text"),
         )
     )
     so_far = Window.partitionBy("path").orderBy("split")
-    splits = lines.groupBy("path", "split").agg(
-        F.count("*").alias("lines"), F.max("read_no").alias("last_read_no")
+    splits = (
+        lines.groupBy("path", "split")
+        .agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
+        .withColumn("shift", F.sum("lines").over(so_far) - F.col("last_read_no"))
+        .withColumn("folder_id", _folder_id(F.col("path")))
     )
-    splits = splits.select(
-        "path",
-        "split",
-        _folder_id(F.col("path")).alias("folder_id"),
-        _file_name(F.col("path")).alias("file_name"),
-        (F.sum("lines").over(so_far) - F.col("last_read_no")).alias("shift"),
-    )
-    return lines.join(splits, ["path", "split"]).select(
+    return lines.join(measured(splits), ["path", "split"]).select(
         "folder_id", "file_name", (F.col("read_no") + F.col("shift")).alias("line_no"), "line_text"
     )
 

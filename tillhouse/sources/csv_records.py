@@ -118,14 +118,11 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     fields, types = F.col("fields"), F.col("types")
-
-    def is_bad(pair: Column) -> Column:
-        return is_ill_formed(pair["fields"], pair["types"])
-
+    bad_values = F.filter(fields, lambda field, place: is_ill_formed(field, types[place]))
     record_fault = (
         F.when(fields.isNull(), "quoting")
         .when(F.array_size(fields) > F.array_size(types), "extra_fields")
-        .when(F.exists(F.arrays_zip(fields, types), is_bad), "bad_value")
+        .when(F.array_size(bad_values) > 0, "bad_value")
     )
     reason = F.when(types.isNull(), F.when(F.expr("line_no = header_no"), "header")).when(
         F.expr(_IS_RECORD), record_fault

@@ -11,6 +11,7 @@ from tillhouse.session import apply_defaults, side_by_side
 
 
 def snapshot_file(table: Table) -> str:
+    """The table's file or folder within an export."""
     return f"{table.snapshot_name if isinstance(table, ShopTable) else table.name}.parquet"
 
 

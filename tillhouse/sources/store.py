@@ -11,7 +11,7 @@ import copy
 import datetime as dt
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from posixpath import dirname
@@ -144,6 +144,10 @@ class View:
         self._tables = manifest.tables
         self.notes = manifest.notes
 
+    def has_any(self, tables: Iterable[Table]) -> bool:
+        """Whether one of the tables has ever been loaded, even with no rows."""
+        return any(table.name in self._tables for table in tables)
+
     def paths(
         self, table: Table, start: dt.date | None = None, end: dt.date | None = None
     ) -> list[str]:

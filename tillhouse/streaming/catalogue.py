@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.operators.changes import latest_changes
 from tillhouse.plans.dimensions import product_dim
 from tillhouse.schemas import PRODUCT, PRODUCT_DIM
-from tillhouse.session import materialize
 from tillhouse.sources.store import Load, TableStore
 from tillhouse.streaming.sink import into_store
 
@@ -21,7 +20,7 @@ def product_dim_writer(updates: DataFrame, store: TableStore) -> DataStreamWrite
     """
 
     def apply(load: Load, latest: DataFrame) -> None:
-        latest = materialize(latest.select(*PRODUCT.columns))
         load.upsert(PRODUCT_DIM, latest.select("product_id"), product_dim(latest))
 
-    return into_store(latest_changes(updates, "product_id"), store, "product_dim", apply)
+    changed = latest_changes(updates, "product_id").select(*PRODUCT.columns)
+    return into_store(changed, store, "product_dim", apply, stateful=True)

@@ -22,31 +22,37 @@ class StreamJobs:
     files_per_batch: int = 10_000
 
     def sales_fact(self) -> DataStreamWriter:
+        """Append the sales of arriving items to the fact."""
         return sales.sales_fact_writer(self._shop_with_arriving_items(), self.store)
 
     def dashboard_totals(self) -> DataStreamWriter:
+        """Add arriving items to the totals per day, category and brand."""
         return sales.dashboard_totals_writer(self._shop_with_arriving_items(), self.store)
 
     def order_dim(self) -> DataStreamWriter:
+        """Match arriving orders and items, and append the lines to the order dimension."""
         orders, items = self._watch(schemas.ORDER), self._watch(schemas.ORDER_ITEM)
         return sales.order_dim_writer(orders, items, self.store)
 
     def product_dim(self) -> DataStreamWriter:
+        """Apply arriving catalogue changes to the product dimension."""
         return catalogue.product_dim_writer(self._watch(schemas.PRODUCT_UPDATES), self.store)
 
     def status_counts(self) -> DataStreamWriter:
+        """Count arriving status changes per hour."""
         return statuses.status_counts_writer(self._watch(schemas.ORDER_UPDATES), self.store)
 
     def unshipped_alerts(self) -> DataStreamWriter:
+        """Keep the alerts for orders that are not shipped in time."""
         return statuses.unshipped_alerts_writer(self._watch(schemas.ORDER_UPDATES), self.store)
 
     def csv_lines(self) -> DataStreamWriter:
-        """Batches are not bounded here, as one CSV file's lines may span several Parquet files."""
+        """Ingest arriving CSV lines, in unbounded batches so that no file is cut in two."""
         lines = watch_snapshot(self.store.spark, self.folder, schemas.CSV_LINES)
         return drops.csv_lines_writer(lines, self.store)
 
     def csv_drop(self) -> DataStreamWriter:
-        """For this job ``folder`` is a drop location of CSV files instead."""
+        """Ingest arriving CSV files. For this job ``folder`` is their drop location."""
         return drops.csv_drop_writer(self.folder, self.store, self.files_per_batch)
 
     def _watch(self, table: schemas.Table) -> DataFrame:

@@ -8,26 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.operators.joins import measured
 from tillhouse.schemas import Table
-from tillhouse.session import materialize
 from tillhouse.sources.store import Load, TableStore
 
 
 def into_store(
-    stream: DataFrame, store: TableStore, job: str, apply: Callable[[Load, DataFrame], None]
+    stream: DataFrame,
+    store: TableStore,
+    job: str,
+    apply: Callable[[Load, DataFrame], None],
+    stateful: bool = False,
 ) -> DataStreamWriter:
     """A writer that turns each micro-batch into one load. The caller picks a trigger and starts it.
 
     Spark replays the last batch after a stop. The batch's number is published with its rows, so a
     replay of one that did take effect is recognised. The checkpoint lies in the store too, which
     keeps the two from getting out of step.
+
+    Spark runs a ``stateful`` stream without adaptive execution. Its batches are therefore computed
+    once and handed to the store's own session, where joins can split hot keys.
     """
     bookmark = f"streams/{job}"
 
     def deliver(batch: DataFrame, number: int) -> None:
         with store.load() as load:
             if number > load.notes.get(bookmark, -1):
-                apply(load, batch)
+                apply(load, measured(batch, store.spark) if stateful else batch)
                 load.notes[bookmark] = number
             else:
                 # Stateful operators only save their state once the batch has been read.
@@ -44,7 +51,7 @@ def drain(writer: DataStreamWriter) -> None:
 
 def add_to_totals(load: Load, table: Table, keys: list[str], increments: DataFrame) -> None:
     """Add a batch's subtotals to a stored table, whose other columns are all sums."""
-    increments = materialize(table.conform(increments))
+    increments = measured(table.conform(increments))
     sums = [F.sum(name).alias(name) for name in table.columns if name not in keys]
     load.rewrite(
         table,

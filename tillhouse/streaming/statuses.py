@@ -80,7 +80,6 @@ def unshipped_alerts_writer(
     at_risk = F.col("order_id").isNotNull() & F.coalesce(F.col("moved_at") > deadline, F.lit(True))
 
     def apply(load: Load, changed: DataFrame) -> None:
-        changed = materialize(changed)
         now = _advance_clock(load, changed)
         unchanged = load.read(AWAITED_ORDERS).join(changed, "order_id", "left_anti")
         reviewed = unchanged.unionByName(changed.drop("received_at"))
@@ -88,7 +87,7 @@ def unshipped_alerts_writer(
         overdue = reviewed.where(at_risk & (deadline < now))
         load.upsert(UNSHIPPED_ALERTS, reviewed.select("order_id"), overdue)
 
-    return into_store(progress, store, "unshipped_alerts", apply)
+    return into_store(progress, store, "unshipped_alerts", apply, stateful=True)
 
 
 def _advance_clock(load: Load, changed: DataFrame) -> Column:
