@@ -45,10 +45,10 @@ def star(spark, request):
         items=[item(1, 1), item(1, 1), item(2, 2, "2.5", 2), item(3, 3, "4"), item(4, 1, "7", -1)],
     )
     if request.param == "live":
-        return LiveStar(shop)
+        return LiveStar.of(shop)
     store = TableStore.scratch(spark)
     refresh(shop, store)
-    return StoredStar(store.view().warehouse())
+    return StoredStar.of(store.view().warehouse())
 
 
 def drawn(star, where=SalesFilter()) -> dict[str, list]:
@@ -114,7 +114,7 @@ def test_copies_of_dimension_rows_are_counted_without_being_produced(spark):
         orders=[order(1)],
         items=[item(1)],
     )
-    assert drawn(LiveStar(shop))["brand"] == [
+    assert drawn(LiveStar.of(shop))["brand"] == [
         ("Acme", 4000 * 3000 * 5000**2),
         ("Zed", 4000 * 1000 * 5000**2),
     ]
@@ -149,8 +149,8 @@ def test_identical_lines_are_separate_candidates_however_the_work_is_divided(spa
         orders=[order(n, date=date) for n, date in enumerate(months)],
         items=[item(n, price=price) for n in range(len(months)) for price in prices],
     )
-    sample = bag(summaries.monthly_sample(LiveStar(shop), size=20, seed=1))
+    sample = bag(summaries.monthly_sample(LiveStar.of(shop), size=20, seed=1))
     assert statistics.mean(row[4] == 1 for row in sample) == pytest.approx(0.75, abs=0.05)
-    assert sample != bag(summaries.monthly_sample(LiveStar(shop), size=20, seed=2))
+    assert sample != bag(summaries.monthly_sample(LiveStar.of(shop), size=20, seed=2))
     request.getfixturevalue("spread_out")
-    assert sample == bag(summaries.monthly_sample(LiveStar(shop), size=20, seed=1))
+    assert sample == bag(summaries.monthly_sample(LiveStar.of(shop), size=20, seed=1))

@@ -58,7 +58,7 @@ def test_a_hot_product_customer_and_order_are_each_split(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
         }
     )
-    star = LiveStar(Shop(sample.products, sample.customers, orders, items))
+    star = LiveStar.of(Shop(sample.products, sample.customers, orders, items))
     plan = final_plan(charts.line_counts(star.lines("product_brand"), "product_brand"))
     split_keys = re.findall(r"Join\(skew=true\) \[(\w+)#", plan)
     assert sorted(split_keys) == ["customer_id", "order_id", "product_id"]
@@ -68,7 +68,7 @@ def test_a_narrow_filter_reaches_the_fact_before_any_shuffle(spark, settings, st
     refresh(read_shop(spark, data_folder("sf0.01")), store)
     settings({"spark.sql.autoBroadcastJoinThreshold": "3KB"})
     where = SalesFilter(customer_name="Dravenna Quolmirth", start_date=day("2023-11-15"))
-    plan = final_plan(StoredStar(store.view().warehouse(where.start_date)).lines(where=where))
+    plan = final_plan(StoredStar.of(store.view().warehouse(where.start_date)).lines(where=where))
     down_to_fact, fact_scan = re.split(r"(FileScan parquet \[date.*total_amount.*)", plan)[:2]
     assert "BroadcastHashJoin [customer_id" in down_to_fact.split("Exchange")[-1]
     assert "GreaterThanOrEqual(date,2023-11-15)" in fact_scan and "(2 paths)" in fact_scan

@@ -131,7 +131,7 @@ def check_keys(spark: SparkSession, args: Namespace) -> Results:
 
 def list_options(spark: SparkSession, args: Namespace) -> Results:
     """List the choices and the date limits of the dashboard's filters."""
-    star = StoredStar(_warehouse(spark, args.source).view().warehouse())
+    star = StoredStar.of(_warehouse(spark, args.source).view().warehouse())
     options = option_lists(star).orderBy("dimension", "position")
     return {"options": options, "dates": date_limits(star)}
 

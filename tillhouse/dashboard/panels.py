@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +81,8 @@ def dashboard(star: Star, where: SalesFilter = EVERYTHING) -> Dashboard:
 
 def stored_dashboard(store: TableStore, where: SalesFilter = EVERYTHING) -> Dashboard:
     """The dashboard of a stored warehouse, opening only the months that the filter can match."""
-    return dashboard(StoredStar(store.view().warehouse(where.start_date, where.end_date)), where)
+    warehouse = store.view().warehouse(where.start_date, where.end_date)
+    return dashboard(StoredStar.of(warehouse), where)
 
 
 def saved_dashboards(star: Star, views: DataFrame) -> Dashboard:
@@ -110,16 +111,19 @@ def _totals_that_views_tell_apart(star: Star, views: DataFrame) -> DataFrame:
 
     So it is these totals that get repeated for each view, and never the lines.
     """
-    lines = star.lines(*ATTRIBUTES)
-    for control in ("product_name", "customer_name"):
+
+    def only_named(dimension: DataFrame, control: str) -> DataFrame:
         column = FILTERED_COLUMNS[control]
-        named = views.select(F.col(control).alias("named")).distinct()
-        lines = (
-            lines.join(splittable(named, "named"), F.col(column) == F.col("named"), "left")
-            .drop(column)
-            .withColumnRenamed("named", column)
-        )
-    return totals(lines, "date", *ATTRIBUTES)
+        named = splittable(views.select(F.col(control).alias("named")).distinct(), "named")
+        joined = dimension.join(named, F.col(column) == F.col("named"), "left")
+        return joined.drop(column).withColumnRenamed("named", column)
+
+    merged = replace(
+        star,
+        products=only_named(star.products, "product_name"),
+        customers=only_named(star.customers, "customer_name"),
+    )
+    return totals(merged.lines(*ATTRIBUTES), "date", *ATTRIBUTES)
 
 
 def _file_key(control: str, value_column: str) -> Column:

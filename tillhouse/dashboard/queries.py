@@ -29,7 +29,7 @@ SEASONAL_CUSTOMER = "Ysmeril-Tavo O'Kelvran"
 
 
 def _star(spark: SparkSession, folder: str) -> LiveStar:
-    return LiveStar(read_shop(spark, folder))
+    return LiveStar.of(read_shop(spark, folder))
 
 
 def sales_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +116,7 @@ def csv_to_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore.scratch(spark)
     warn_of_unloaded_files(ingest(store, read_snapshot(spark, folder, CSV_LINES)))
     refresh(store.view().shop(), store)
-    return charts.monthly_volume(StoredStar(store.view().warehouse()).lines())
+    return charts.monthly_volume(StoredStar.of(store.view().warehouse()).lines())
 
 
 def saved_filter_dashboards(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,22 +1,22 @@
 """The sales fact joined to its product, customer and date dimensions.
 
 A star answers with weighted lines (see ``tillhouse.plans.sales``). Each dimension is filtered and
-cut down to the requested attributes before it meets the fact. A filtered dimension is measured and
-joined first, so that a narrow filter drops the other sales before they are shuffled.
+cut down to the requested attributes before it meets the fact. What a filter leaves of a large
+dimension is measured and joined first, so that other sales are dropped before they are shuffled.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.dashboard.filters import EVERYTHING, SalesFilter
 from tillhouse.functions.money import as_money
-from tillhouse.operators.joins import measured, splittable
+from tillhouse.operators.joins import fits_broadcast, measured, splittable
 from tillhouse.operators.repeats import count_repeats, expand_repeats
 from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar, customer_dim, product_dim
 from tillhouse.plans.sales import join_counted, weigh
@@ -25,48 +25,63 @@ from tillhouse.schemas import Shop, Warehouse
 ATTRIBUTES = ("product_name", "product_category", "product_brand", "full_name", "quarter")
 
 
-class Star(Protocol):
-    """A source of sales lines for the dashboard."""
+@dataclass(frozen=True)
+class Star(ABC):
+    """A source of sales lines for the dashboard, and the two dimensions that describe them."""
+
+    products: DataFrame
+    customers: DataFrame
 
+    @abstractmethod
     def lines(self, *attributes: str, where: SalesFilter = EVERYTHING) -> DataFrame:
-        """The weighted lines that pass the filter, with ``date`` and the named ``ATTRIBUTES``."""
+        """The weighted lines that pass the filter, with their keys and the named ``ATTRIBUTES``."""
 
 
 @dataclass(frozen=True)
-class StoredStar:
+class StoredStar(Star):
     """The star of a warehouse that has been built."""
 
-    warehouse: Warehouse
+    dates: DataFrame
+    fact: DataFrame
+
+    @classmethod
+    def of(cls, tables: Warehouse) -> StoredStar:
+        """The star of the given warehouse tables."""
+        return cls(tables.product_dim, tables.customer_dim, tables.date_dim, tables.sales_fact)
 
     def lines(self, *attributes: str, where: SalesFilter = EVERYTHING) -> DataFrame:
         """Join the stored fact to its dimensions, the most selective one first."""
-        tables = self.warehouse
-        dimensions = [("product", tables.product_dim), ("customer", tables.customer_dim)]
+        dimensions = [("product", self.products), ("customer", self.customers)]
         if where.names_customer:
             dimensions.reverse()
-        lines = tables.sales_fact.where(where.on_dates())
+        lines = self.fact.where(where.on_dates())
         for entity, rows in dimensions:
             counted = _counted(rows, entity, attributes, where)
-            if _is_filtered(rows, where):
+            if _is_filtered(rows, where) and not fits_broadcast(counted):
                 counted = measured(counted)
             lines = lines.join(splittable(counted, f"{entity}_id"), f"{entity}_id")
-        dated = lines.join(tables.date_dim.select("date", "quarter"), "date")
+        dated = lines.join(self.dates.select("date", "quarter"), "date")
         return weigh(dated.withColumnRenamed("total_amount", "amount"))
 
 
 @dataclass(frozen=True)
-class LiveStar:
-    """The star that a refresh of this shop would give, without storing the warehouse first."""
+class LiveStar(Star):
+    """The star that a refresh of a shop would give, without storing the warehouse first."""
 
     shop: Shop
-    calendar: Calendar = DEFAULT_CALENDAR
+    calendar: Calendar
+
+    @classmethod
+    def of(cls, shop: Shop, calendar: Calendar = DEFAULT_CALENDAR) -> LiveStar:
+        """The star of the given operational tables."""
+        return cls(product_dim(shop.products), customer_dim(shop.customers), shop, calendar)
 
     def lines(self, *attributes: str, where: SalesFilter = EVERYTHING) -> DataFrame:
         """Clean and join the operational tables, counting both joins to each dimension."""
         lines = join_counted(
             self.shop,
-            _counted_twice(product_dim(self.shop.products), "product", attributes, where),
-            _counted_twice(customer_dim(self.shop.customers), "customer", attributes, where),
+            _counted_twice(self.products, "product", attributes, where),
+            _counted_twice(self.customers, "customer", attributes, where),
             few_customers=where.names_customer,
         )
         if "quarter" in attributes:
@@ -108,4 +123,9 @@ def _counted_twice(
         return in_star.withColumn(count, F.expr(f"{count} * {count}"))
     in_fact = splittable(count_repeats(rows.select(key), "in_fact"), key)
     both = in_star.join(in_fact, key).withColumn(count, F.expr(f"{count} * in_fact"))
-    return (measured(both) if _is_filtered(rows, where) else both).drop("in_fact")
+    # The join adds no rows, but Spark cannot know that and would estimate it as huge.
+    if fits_broadcast(in_star):
+        both = F.broadcast(both)
+    elif _is_filtered(rows, where):
+        both = measured(both)
+    return both.drop("in_fact")

@@ -2,40 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.dashboard.filters import ALL, FILTERED_COLUMNS
+from tillhouse.dashboard.filters import ALL
 from tillhouse.dashboard.star import ATTRIBUTES, Star
+from tillhouse.functions.constants import text_array
 from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import as_money
+from tillhouse.operators.unions import union_labelled
 from tillhouse.operators.windows import row_position, split_window
+from tillhouse.session import materialize
 
-_NAMES = ("product_name", "product_category", "product_brand", "full_name")
+_PRODUCT_NAMES = ("product_name", "product_category", "product_brand")
+_NAMES = (*_PRODUCT_NAMES, "full_name")
 
 
 def option_lists(star: Star) -> DataFrame:
-    """The entries of the four drop-down lists: ``All``, then the values with sales, in order."""
-    dimensions = list(FILTERED_COLUMNS.values())
+    """The entries of the four drop-down lists: ``All``, then the values with sales, in order.
 
-    def entries(values: list[Column], is_real: bool) -> list[Column]:
-        pairs = (
-            F.struct(F.lit(dimension).alias("dimension"), value.alias("value"))
-            for dimension, value in zip(dimensions, values)
-        )
-        return [F.inline(F.array(*pairs)), F.lit(is_real).alias("is_real")]
+    One pass over the sales finds the ids in use. Only those are looked up in the dimensions.
+    """
+    ids = star.lines().unpivot([], ["product_id", "customer_id"], "key", "id")
+    sold = materialize(ids.distinct())
+
+    def values(dimension: DataFrame, key: str, *names: str) -> DataFrame:
+        own_ids = sold.where(F.col("key") == key).select(F.col("id").alias(key))
+        return dimension.join(own_ids, key, "left_semi").unpivot([], names, "dimension", "value")
 
-    lines = star.lines(*dimensions)
-    real = lines.select(entries([F.col(name) for name in dimensions], True))
-    heads = lines.sparkSession.range(1, numPartitions=1).select(
-        entries([F.lit(ALL)] * len(dimensions), False)
+    real = values(star.products, "product_id", *_PRODUCT_NAMES).unionByName(
+        values(star.customers, "customer_id", "full_name")
+    )
+    heads = sold.sparkSession.range(1, numPartitions=1).select(
+        F.explode(text_array(_NAMES)).alias("dimension"), F.lit(ALL).alias("value")
     )
-    return split_window(
-        heads.unionByName(real).distinct(),
-        ["dimension"],
-        ["is_real", "value"],
-        position=row_position(),
-    ).select("dimension", "position", "value")
+    entries = union_labelled("part", {"head": heads, "rest": real.distinct()})
+    numbered = split_window(entries, ["dimension"], ["part", "value"], position=row_position())
+    return numbered.select("dimension", "position", "value")
 
 
 def date_limits(star: Star) -> DataFrame:

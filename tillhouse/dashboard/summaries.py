@@ -11,7 +11,7 @@ from tillhouse.functions.dates import month_label
 from tillhouse.functions.draws import Draws
 from tillhouse.functions.money import as_money
 from tillhouse.operators.windows import top_per_group
-from tillhouse.plans.sales import month_end, totals
+from tillhouse.plans.sales import month_end, summed_measures, totals
 from tillhouse.schemas import COUNT, INT, MONEY_TOTAL, TEXT, Table, schema
 from tillhouse.session import materialize
 
@@ -27,6 +27,9 @@ SALES_CUBE = Table(
         customer_names=COUNT,
     ),
 )
+# The axes of the cube, and what each adds to a row's level when it is left at All.
+_LEVEL_BITS = {"month_end": 4, "product_category": 2, "product_brand": 1}
+_AXES = tuple(_LEVEL_BITS)
 
 
 def or_all(name: str) -> Column:
@@ -42,15 +45,39 @@ def sales_cube(star: Star) -> DataFrame:
     """
     lines = star.lines("product_category", "product_brand", "full_name")
     per_name = totals(lines, month_end(), "product_category", "product_brand", "full_name")
-    cube = per_name.cube("month_end", "product_category", "product_brand").agg(
-        F.grouping_id().alias("level"),
-        F.sum("total_amount").alias("total_amount"),
-        F.sum("line_count").alias("line_count"),
-        F.count_distinct("full_name").alias("customer_names"),
+    firsts = _first_rows_of_names()
+    cells = (
+        per_name.withColumns(firsts)
+        .groupBy(*_AXES)
+        .agg(*summed_measures(), *(F.count_if(first).alias(first) for first in firsts))
     )
-    labels = {name: or_all(name) for name in ("month", "product_category", "product_brand")}
-    labelled = cube.withColumn("month", month_label(F.col("month_end"))).withColumns(labels)
-    return SALES_CUBE.conform(labelled)
+    names = F.array(*map(F.sum, firsts)).alias("names_by_level")
+    cube = cells.cube(*_AXES).agg(F.grouping_id().alias("level"), *summed_measures(), names)
+    return SALES_CUBE.conform(
+        cube.withColumn("customer_names", F.col("names_by_level")[F.col("level")])
+        .withColumn("month", month_label(F.col("month_end")))
+        .withColumns({name: or_all(name) for name in ("month", *_AXES[1:])})
+    )
+
+
+def _first_rows_of_names() -> dict[str, Column]:
+    """For each level in turn, whether a row is its name's first in its group of that level.
+
+    Adding these flags up counts distinct names, where ``count_distinct`` would shuffle every row
+    eight times. A name has at most one row per cell of the cube. Three sort orders are enough,
+    since every set of axes leads one of their rotations.
+    """
+    flags = {}
+    for start in range(len(_AXES)):
+        order = _AXES[start:] + _AXES[:start]
+        rows_of_name = Window.partitionBy("full_name").orderBy(*order)
+        level, is_first = sum(_LEVEL_BITS.values()), F.row_number().over(rows_of_name) == 1
+        flags[level] = is_first
+        for axis in order:
+            level -= _LEVEL_BITS[axis]
+            is_first |= F.lag(axis).over(rows_of_name) != F.col(axis)
+            flags[level] = is_first
+    return {f"first_at_{level}": flags[level] for level in sorted(flags)}
 
 
 def monthly_sample(star: Star, size: int = 200, seed: int = 0) -> DataFrame:

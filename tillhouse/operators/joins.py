@@ -21,6 +21,12 @@ def measured(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(location)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by the size of their files, will broadcast the rows in a join."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:
     """Prepare rows that were just grouped or joined by ``keys`` for a join on those keys.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.missing import complete_rows, is_marker
 from tillhouse.functions.money import total
 from tillhouse.operators.changes import latest_changes, versions
-from tillhouse.operators.joins import measured, splittable
+from tillhouse.operators.joins import measured, splittable, within_key_range
 from tillhouse.plans import dimensions
 from tillhouse.schemas import (
     COUNT,
@@ -100,16 +100,17 @@ def merge_statuses(store: TableStore, updates: DataFrame) -> None:
     latest = splittable(latest_changes(usable, "order_id"), "order_id").select(
         "order_id", F.col("order_status").alias("latest_status")
     )
+
+    def stale(lines: DataFrame) -> DataFrame:
+        logged = within_key_range(lines, updates, "order_id").join(latest, "order_id")
+        return logged.where(F.col("order_status") != F.col("latest_status"))
+
+    def updated(lines: DataFrame) -> DataFrame:
+        status = F.coalesce("latest_status", "order_status")
+        return lines.join(latest, "order_id", "left").withColumn("order_status", status)
+
     with store.load() as load:
-        load.rewrite(
-            ORDER_DIM,
-            find=lambda lines: lines.join(latest, "order_id").where(
-                F.col("order_status") != F.col("latest_status")
-            ),
-            revise=lambda lines: lines.join(latest, "order_id", "left").withColumn(
-                "order_status", F.coalesce("latest_status", "order_status")
-            ),
-        )
+        load.rewrite(ORDER_DIM, find=stale, revise=updated)
 
 
 def rebuild_product_history(store: TableStore, updates: DataFrame) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import complete_rows
 from tillhouse.functions.money import line_amount
-from tillhouse.operators.joins import measured, splittable
+from tillhouse.operators.joins import fits_broadcast, measured, splittable
 from tillhouse.operators.repeats import count_repeats
 from tillhouse.schemas import MONEY_TOTAL, Shop
 
@@ -42,20 +42,19 @@ def join_counted(
 ) -> DataFrame:
     """Weighted lines, for dimensions that carry ``product_rows`` and ``customer_rows``.
 
-    Customers meet the orders before the items do, which spares the largest table one shuffle. The
-    orders of ``few_customers`` pick out their items first, which may spare it all of them.
+    The order of the joins is chosen to shuffle the items, the largest table, as seldom as possible.
     """
     items = complete_rows(shop.items).select("order_id", "product_id", "product_price", "quantity")
-    products = splittable(products, "product_id")
-    orders = (
-        complete_rows(shop.orders)
-        .selectExpr("order_id", "customer_id", "order_date AS date")
-        .join(splittable(customers, "customer_id"), "customer_id")
-    )
-    if few_customers:
-        lines = items.join(measured(orders), "order_id").join(products, "product_id")
+    orders = complete_rows(shop.orders).selectExpr("order_id", "customer_id", "order_date AS date")
+    products, customers = splittable(products, "product_id"), splittable(customers, "customer_id")
+    listed = items.join(products, "product_id")
+    if fits_broadcast(orders):
+        lines = listed.join(orders, "order_id").join(customers, "customer_id")
+    elif few_customers:
+        their_orders = measured(orders.join(customers, "customer_id"))
+        lines = items.join(their_orders, "order_id").join(products, "product_id")
     else:
-        lines = items.join(products, "product_id").join(orders, "order_id")
+        lines = listed.join(orders.join(customers, "customer_id"), "order_id")
     return weigh(lines.withColumn("amount", line_amount()))
 
 

@@ -12,7 +12,6 @@ from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.centrality import basket_pagerank
 from tillhouse.operators.joins import measured
 from tillhouse.operators.windows import top_per_group
-from tillhouse.session import materialize
 
 
 def order_baskets(lines: DataFrame) -> Baskets:
@@ -57,6 +56,6 @@ def bundles(
 
 def centrality(baskets: Baskets) -> DataFrame:
     """Each product's number of partners and its PageRank among products bought together."""
-    ties = materialize(baskets.ordinary_ties())
+    ties = measured(baskets.ordinary_ties())
     ranked = baskets.partner_counts(ties).join(basket_pagerank(ties, baskets.wide), "item")
     return ranked.withColumnRenamed("item", "product_id")

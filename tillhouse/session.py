@@ -27,12 +27,14 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
-# What one machine holds is small by Spark's measure, so tasks are cut finer to keep its cores busy.
+# What one machine holds is small by Spark's measure, and its disk is close at hand.
 LOCAL_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "512KB",
+    # Cut tasks finer, so that a hot key is still shared among the cores.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4MB",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4MB",
+    # Join by hashing instead of sorting once every partition of one side is known to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16MB",
+    # List the fact's month folders directly instead of starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import copy
 import datetime as dt
+import json
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -90,8 +92,10 @@ class TableStore:
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's replaced and failed loads, which can be deleted while no job is running."""
+        view = self.view()
+        # A build that stopped has the folders from which it can resume in its notes.
+        used = set(re.findall(rf"{_LOAD}=\w+", json.dumps([view.paths(table), view.notes])))
         written = self._folder.names(f"{table.name}/{_LOAD}=*")
-        used = {path.split("/")[0] for path in self.view().paths(table)}
         return [f"{self.root}/{table.name}/{name}" for name in written if name not in used]
 
     def write(self, table: Table, rows: DataFrame) -> list[str]:
@@ -237,6 +241,7 @@ class Load(View):
             return []
         stored = self._store.scan(table, paths)
         found = find(stored.withColumn("file", F.col("_metadata.file_path")))
+        # Only file names are collected, and never more than Spark has listed for the scan.
         taken = {_relative(row.file) for row in found.select("file").distinct().collect()}
         # A folder that loses files gives way to the list of those that it keeps.
         opened = set(map(dirname, taken)).intersection(paths)

@@ -51,7 +51,7 @@ def dashboard_totals_writer(shop: Shop, store: TableStore) -> DataStreamWriter:
     keys = ["date", "product_category", "product_brand"]
 
     def apply(load: Load, items: DataFrame) -> None:
-        lines = LiveStar(_batch_of(shop, items)).lines("product_category", "product_brand")
+        lines = LiveStar.of(_batch_of(shop, items)).lines("product_category", "product_brand")
         add_to_totals(load, DASHBOARD_TOTALS, keys, totals(lines, *keys))
 
     return into_store(shop.items, store, "dashboard_totals", apply)
