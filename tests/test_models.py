@@ -109,6 +109,17 @@ def test_recommendations_beat_the_most_popular_products(spark):
     assert hits > 1.2 * popular_hits
 
 
+def test_purchases_are_linked_all_along_a_long_history(spark):
+    """Customer 0 buys 600 products in turn, and each other customer just one of them."""
+    history = spark.range(1, 601).selectExpr(
+        "0L AS customer_id", "id AS product_id", "DATE '2020-01-01' + INT(id) AS date"
+    )
+    lines = history.union(history.withColumn("customer_id", F.col("product_id")))
+    linked = recommend(lines, CUTOFF).where("score > 0").drop("position")
+    nearby = [(n, m) for n in range(1, 601) for m in range(1, 601) if 0 < abs(n - m) <= 4]
+    assert sorted(rows_of(linked)) == [(*pair, 1 / 7) for pair in nearby]
+
+
 def test_most_categories_are_predicted_right(spark):
     folder = data_folder("sf0.1")
     result = rows_of(queries.product_category_prediction(spark, folder))

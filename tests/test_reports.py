@@ -94,6 +94,7 @@ def test_linked_accounts_equal_a_graph_search(spark):
 
 
 def test_only_real_contacts_of_complete_accounts_link(spark):
+    # Contact details made up for the test.
     accounts = [
         customer(1, email=" Shared@shop.example"),
         customer(2, email="shared@SHOP.example"),

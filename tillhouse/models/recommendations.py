@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
@@ -19,6 +19,8 @@ from tillhouse.session import materialize
 
 # How many purchases apart two products can be and still count as bought near each other.
 _REACH = 4
+# The most purchases of one customer that are sorted in one task.
+_BLOCK_TURNS = 256
 # Imagined buyers who bought nothing else, so that a product's few buyers prove little.
 _PRIOR_BUYERS = 5
 
@@ -55,26 +57,38 @@ def _purchase_histories(lines: DataFrame) -> DataFrame:
 
 def _strongest_links(owned: DataFrame, buyers: DataFrame, limit: int) -> DataFrame:
     """The model: for each product, those that the largest share of its buyers bought nearby."""
-    turn = F.col("turn")
-    earlier = owned.select(
-        "customer_id",
-        F.col("product_id").alias("related_id"),
-        F.explode(F.sequence(turn + 1, turn + _REACH)).alias("turn"),
-    )
     both_ways = F.array(
-        F.struct("product_id", "related_id"),
-        F.struct(F.col("related_id").alias("product_id"), F.col("product_id").alias("related_id")),
-    )
-    nearby = owned.join(earlier, ["customer_id", "turn"]).select(F.inline(both_ways))
-    strongest = top_per_group(
-        count_repeats(nearby, "shared"), ["product_id"], [F.desc("shared"), "related_id"], limit
+        F.struct(F.col("lower").alias("product_id"), F.col("higher").alias("related_id")),
+        F.struct(F.col("higher").alias("product_id"), F.col("lower").alias("related_id")),
     )
+    links = count_repeats(_nearby_pairs(owned), "shared").select(F.inline(both_ways), "shared")
+    strongest = top_per_group(links, ["product_id"], [F.desc("shared"), "related_id"], limit)
     strength = F.col("shared") / (F.col("buyers") + _PRIOR_BUYERS)
     return strongest.join(buyers, "product_id").select(
         "product_id", "related_id", strength.alias("strength")
     )
 
 
+def _nearby_pairs(owned: DataFrame) -> DataFrame:
+    """The ``lower`` and ``higher`` id of each purchase and of the few that follow it.
+
+    A long history is cut into blocks, each of which also gets the first rows of the next one.
+    """
+    turn = F.col("turn")
+    own_block = F.floor(turn / _BLOCK_TURNS)
+    blocks = F.sequence(F.floor(F.greatest(turn - _REACH, F.lit(0)) / _BLOCK_TURNS), own_block)
+    in_block = Window.partitionBy("customer_id", "block").orderBy(turn)
+    following = (F.lead("product_id", step).over(in_block) for step in range(1, _REACH + 1))
+    return (
+        owned.withColumn("block", F.explode(blocks))
+        .withColumn("following", F.array(*following))
+        .where(F.col("block") == own_block)
+        .select("product_id", F.explode("following").alias("next"))
+        .dropna()
+        .selectExpr("least(product_id, next) AS lower", "greatest(product_id, next) AS higher")
+    )
+
+
 def _popular_choices(owned: DataFrame, buyers: DataFrame, limit: int) -> DataFrame:
     """For each customer, enough of the most popular products to include ``limit`` new ones.
 

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.constants import text_array
 from tillhouse.functions.dates import within
 from tillhouse.functions.money import total
-from tillhouse.operators.joins import within_key_range
+from tillhouse.operators.joins import measured, within_key_range
 from tillhouse.plans.dimensions import shop_sales
 from tillhouse.plans.loads import register_dates
 from tillhouse.schemas import SALES_FACT, Shop
-from tillhouse.session import materialize
 from tillhouse.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -31,8 +30,8 @@ def run_days(
     """Do the daily run of ``first_day``, or those of every day up to ``last_day``.
 
     A run replaces the stored sales of its own day, so it can be repeated. The very first run into
-    a store takes all earlier days too. The sources are read once for the whole range, and each run
-    is published by itself, so an interrupted range loses only its unfinished days.
+    a store takes all earlier days too. The sources are read once for the whole range. Each run is
+    published by itself, together with its dates, so a stopped range keeps its finished days.
     """
     last_day = last_day or first_day
     if last_day < first_day:
@@ -42,15 +41,15 @@ def run_days(
     orders = shop.orders.where(within(F.col("order_date"), since, last_day))
     # Items carry no date, but recent orders have recent ids, which lets the scan skip old files.
     items = shop.items if since is None else within_key_range(shop.items, orders, "order_id")
-    sales = materialize(shop_sales(replace(shop, orders=orders, items=items)))
-    with store.load() as load:
-        register_dates(load, sales.select("date"))
+    sales = shop_sales(replace(shop, orders=orders, items=items))
+    if last_day > first_day:
+        sales = measured(sales.sortWithinPartitions("date"))
     for offset in range((last_day - first_day).days + 1):
         day = first_day + dt.timedelta(days=offset)
         start = day if offset else since
         with store.load() as load:
             due = sales.where(within(F.col("date"), start, day))
-            load.replace_days(SALES_FACT, start, day, due)
+            register_dates(load, load.replace_days(SALES_FACT, start, day, due).select("date"))
             load.notes[_RUNS] = sorted({*load.notes.get(_RUNS, []), day.isoformat()})
             if start is None:
                 load.notes[_HISTORY_RUN] = day.isoformat()

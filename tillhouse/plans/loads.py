@@ -40,13 +40,8 @@ def append_sales(load: Load, sales: DataFrame) -> None:
 
 
 def register_dates(load: Load, dates: DataFrame) -> None:
-    """Give ``date_dim`` a bare row for each of the one-column ``dates`` that it lacks.
-
-    Stored rows keep their values. They are written again with the new ones, so that this small
-    table does not gain a folder with every micro-batch.
-    """
-    stored = load.read(DATE_DIM)
-    load.replace(DATE_DIM, stored.unionByName(dimensions.absent_dates(stored, dates)))
+    """Give ``date_dim`` a bare row for each of the one-column ``dates`` that it lacks."""
+    load.append_if_any(DATE_DIM, dimensions.absent_dates(load.read(DATE_DIM), dates))
 
 
 def append_calendar(store: TableStore, calendar: Calendar = DEFAULT_CALENDAR) -> None:

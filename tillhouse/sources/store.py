@@ -191,6 +191,12 @@ class Load(View):
         self.adopt(table, self.paths(table) + folders)
         return self._store.scan(table, folders)
 
+    def append_if_any(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. With none, the table is not changed and so cannot conflict with another job."""
+        folders = self._store.write(table, rows)
+        if not self._store.scan(table, folders).isEmpty():
+            self.adopt(table, self.paths(table) + folders)
+
     def append_in_order(self, tables: Mapping[Table, DataFrame]) -> None:
         """Add rows to several tables in the order given, once the files of all are written."""
         writes = (partial(self._store.write, table, rows) for table, rows in tables.items())
@@ -211,7 +217,7 @@ class Load(View):
         Other files stay as they are, so the cost of writing follows the size of the change.
         """
         taken = self._store.scan(table, self._take_files(table, self.paths(table), find))
-        self._add(table, revise(taken))
+        self.append(table, _clustered(table, revise(taken)))
 
     def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match a row of ``keys`` in all its columns; add ``rows``."""
@@ -224,16 +230,16 @@ class Load(View):
 
     def replace_days(
         self, table: Table, start: dt.date | None, end: dt.date | None, rows: DataFrame
-    ) -> None:
-        """Put ``rows`` in place of a monthly table's rows between two days, both included."""
+    ) -> DataFrame:
+        """Put ``rows`` in place of a monthly table's rows between two days, both included.
+
+        Returns what was written, which includes any other days that shared a file with those.
+        """
         due = within(F.col(table.dated_by), start, end)
         months = self.paths(table, start, end)
         taken = self._take_files(table, months, lambda stored: stored.where(due))
         other_days = self._store.scan(table, taken).where(~due)
-        self._add(table, other_days.unionByName(table.conform(rows)))
-
-    def _add(self, table: Table, rows: DataFrame) -> None:
-        self.adopt(table, self.paths(table) + self._store.write(table, _clustered(table, rows)))
+        return self.append(table, other_days.unionByName(table.conform(rows)))
 
     def _take_files(self, table: Table, paths: list[str], find: Transform) -> list[str]:
         """Unlist and return those files under ``paths`` in which ``find`` selects a row."""
