@@ -27,7 +27,7 @@ class Dashboard:
 
     days: DataFrame
     """Totals per date."""
-    ranges: DataFrame
+    assortment: DataFrame
     """Totals per quarter number, category and brand."""
     by: Sequence[str] = ()
 
@@ -43,9 +43,9 @@ class Dashboard:
         return {
             "monthly": charts.monthly_trend(self.days, self.by),
             "daily": charts.daily_totals(self.days, self.by),
-            "category_quarter": charts.quarter_totals(self.ranges, self.by),
-            "brand": charts.line_counts(self.ranges, "product_brand", self.by),
-            "category": charts.line_counts(self.ranges, "product_category", self.by),
+            "category_quarter": charts.quarter_totals(self.assortment, self.by),
+            "brand": charts.line_counts(self.assortment, "product_brand", self.by),
+            "category": charts.line_counts(self.assortment, "product_category", self.by),
         }
 
     def sorted_charts(self) -> dict[str, DataFrame]:

@@ -1,7 +1,8 @@
 """Product suggestions by item-to-item collaborative filtering.
 
 Two products are related when customers buy one within a few purchases of the other. Looking at
-nearby purchases, rather than at all pairs in a history, keeps the work linear for any account.
+nearby purchases, rather than at all pairs in a history, keeps the work linear for any account. The
+model is each product's nearest neighbours by that measure; every other product ranks by popularity.
 """
 
 from __future__ import annotations

@@ -30,7 +30,11 @@ def append_orders(store: TableStore, orders: DataFrame, items: DataFrame) -> Non
 
 
 def append_order_lines(load: Load, lines: DataFrame) -> None:
-    """The dates come from the files just written, so the lines are computed only once."""
+    """Append cleaned lines to ``order_dim``, and their unseen dates to ``date_dim``.
+
+    The load publishes both in one step, so a line never appears before its date. That allows the
+    dates to be read from the lines' new files, instead of computing the lines twice.
+    """
     register_dates(load, load.append(ORDER_DIM, lines).select("order_date"))
 
 

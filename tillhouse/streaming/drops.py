@@ -22,7 +22,11 @@ def csv_lines_writer(lines: DataFrame, store: TableStore) -> DataStreamWriter:
 def csv_drop_writer(
     location: str, store: TableStore, files_per_batch: int = 10_000
 ) -> DataStreamWriter:
-    """Watch a drop location. Files must be moved into it whole, not written there."""
+    """Watch a drop location. Files must be moved into it whole, not written there.
+
+    The stream carries only the paths, at most ``files_per_batch`` at a time. The files are then
+    read as a batch, which unlike a stream can number their lines.
+    """
 
     def apply(load: Load, arrivals: DataFrame) -> None:
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in arrivals.collect()]
