@@ -34,6 +34,12 @@ def test_strip_and_title_case_follow_unicode(spark, values):
     assert evaluate(spark, text.clean_email, values) == [value.strip().lower() for value in values]
 
 
+def test_plain_and_awkward_names_are_cleaned_by_the_same_rule(spark):
+    names = ["ana", "McLEOD", "x", "ana\n", " ana", "ana lee", "éva", "o'hara", ""]
+    result = evaluate(spark, lambda name: text.full_name(name, F.lit("vALE")), names)
+    assert result == [f"{name.strip().title()} Vale" for name in names]
+
+
 def test_title_case_starts_a_word_after_any_non_letter(spark):
     names = ["o'KEL-vry", "r2d2", "e\u0301va", "ΟΔΥΣΣΕΥΣ", "ΑΣ'Α", None]
     expected = ["O'Kel-Vry", "R2D2", "E\u0301Va", "Οδυσσευς", "Ασ'Α", None]

@@ -28,7 +28,7 @@ from tillhouse.plans.dimensions import customer_dim
 from tillhouse.plans.sales import sales_lines
 from tillhouse.quality.accounts import account_groups
 from tillhouse.quality.queries import linked_customer_accounts
-from tillhouse.reports import customers, orders, products, queries
+from tillhouse.reports import customers, orders, products, queries, trends
 from tillhouse.reports.estimates import buyer_sketches, distinct_buyers
 from tillhouse.schemas import CUSTOMER, ORDER_UPDATES, PRODUCT_UPDATES
 
@@ -168,3 +168,31 @@ def test_a_stage_counts_only_after_the_stage_before_it(spark):
     ]
     report = orders.fulfilment_times(frame(spark, ORDER_UPDATES, log * 2))
     assert rows_of(report) == [(day("2023-03-31"), 2, 1, 0, 48.5, None)]
+
+
+def test_the_backlog_counts_each_order_by_its_last_status_of_the_day(spark):
+    log = [
+        status_update(1, 1, "Pending", "2023-03-01 08:00"),
+        status_update(2, 1, "SHIPPED ", "2023-03-01 20:00"),
+        status_update(3, 1, "Delivered", "2023-03-04"),
+        status_update(4, 2, "Pending", "2023-03-02"),
+        status_update(5, 2, "NULL", "2023-03-03"),
+    ]
+    backlog = sorted(rows_of(orders.status_backlog(frame(spark, ORDER_UPDATES, log * 2))))
+    assert [(date.day, *counts) for date, *counts in backlog] == [
+        (1, 0, 1),
+        (2, 1, 1),
+        (3, 1, 1),
+        (4, 1, 0),
+    ]
+
+
+def test_the_bridge_splits_a_years_change_into_volume_price_and_range(spark):
+    shop = small_shop(
+        spark,
+        products=[product(n) for n in (1, 2, 3)],
+        orders=[order(1, date="2021-06-01"), order(2, date="2022-06-01")],
+        items=[item(1, 1, "10", 2), item(2, 1, "9", 5), item(1, 2, "4"), item(2, 3, "7")],
+    )
+    bridge = trends.year_bridge(sales_lines(shop, "product_category"))
+    assert rows_of(bridge) == [(2022, "Audio", 24, 30, -5, 3, 52)]

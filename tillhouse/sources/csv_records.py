@@ -118,7 +118,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     fields, types = F.col("fields"), F.col("types")
-    bad_values = F.filter(fields, lambda field, place: is_ill_formed(field, types[place]))
+    bad_values = F.filter(fields, lambda field, place: is_ill_formed(field, F.get(types, place)))
     record_fault = (
         F.when(fields.isNull(), "quoting")
         .when(F.array_size(fields) > F.array_size(types), "extra_fields")
