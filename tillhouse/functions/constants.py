@@ -1,4 +1,4 @@
-"""Constant arrays and maps of text.
+"""Constant arrays and maps.
 
 ``lit`` sends a list to Spark one element at a time, which adds up to seconds in a large plan. These
 travel as one JSON text, which Spark turns into a literal while it plans the query.
@@ -13,11 +13,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested Python value as a literal of the given array, map or struct type."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def text_array(values: Iterable[str]) -> Column:
     """An ``array<string>`` of the values."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    return constant(list(values), "array<string>")
 
 
 def text_map(entries: Mapping[str, str]) -> Column:
     """A ``map<string,string>`` of the entries."""
-    return F.from_json(F.lit(json.dumps(dict(entries))), "map<string,string>")
+    return constant(dict(entries), "map<string,string>")

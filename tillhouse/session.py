@@ -81,7 +81,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether the executors are threads of this process, which ``local-cluster``'s are not."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _temporary_folder() -> str:

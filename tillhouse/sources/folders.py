@@ -18,6 +18,11 @@ class Folder:
         self._root = self._path(location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._path(self._root, name))
@@ -41,3 +46,7 @@ class Folder:
         """Rename a file; false if the new name is taken."""
         source, target = (self._path(self._root, each) for each in (name, new_name))
         return not self._files.exists(target) and self._files.rename(source, target)
+
+    def remove(self, name: str) -> None:
+        """Delete a file or folder with all that it holds."""
+        self._files.delete(self._path(self._root, name), True)
