@@ -95,9 +95,13 @@ def _ngram_buckets(text: Column | str, buckets: int) -> Column:
     def bucket(*tokens: Column) -> Column:
         return F.pmod(F.hash(*tokens), F.lit(buckets))
 
+    def pair_bucket(first: Column, second: Column) -> Column:
+        """All pairs of equal tokens count as one n-gram, so that stuttering shows in any word."""
+        return F.when(first == second, 0).otherwise(bucket(first, second))
+
     return let(
         F.transform(matches(text, _TOKEN), lambda token: F.xxhash64(token)),
-        lambda tokens: F.concat(sliding(tokens, 1, bucket), sliding(tokens, 2, bucket)),
+        lambda tokens: F.concat(sliding(tokens, 1, bucket), sliding(tokens, 2, pair_bucket)),
     )
 
 
