@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.definitions import self_contained
+from tillhouse.plans import dimensions
 from tillhouse.schemas import CUSTOMER, ORDER, ORDER_ITEM, PRODUCT, Shop, Table
+from tillhouse.sources.store import TableStore
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -48,6 +50,22 @@ def bag(frame: DataFrame) -> Counter:
     return Counter(rows_of(frame))
 
 
+def contents(store: TableStore) -> dict[str, Counter]:
+    return {table.name: bag(rows) for table, rows in store.view().warehouse().tables().items()}
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as adaptive execution ended up running it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned_files(frame: DataFrame) -> int:
+    """How many files the plan's first scan keeps after pruning partitions."""
+    scan = frame._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    return scan.selectedPartitions().totalNumberOfFiles()
+
+
 def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     """Same column names, types and rows. Only doubles may differ, by rounding."""
     expected = _duckdb(folder).sql(statement)
@@ -131,3 +149,12 @@ def small_shop(spark: SparkSession, *, products=None, customers=None, orders=(),
         orders=frame(spark, ORDER, orders),
         items=frame(spark, ORDER_ITEM, items),
     )
+
+
+def shop_sales(shop: Shop) -> DataFrame:
+    """The rows of the sales fact, straight from the operational tables."""
+    return dimensions.sales_fact(
+        dimensions.order_dim(shop.orders, shop.items),
+        dimensions.product_dim(shop.products),
+        dimensions.customer_dim(shop.customers),
+    )

@@ -9,9 +9,9 @@ import pytest
 
 from tests.support import assert_matches_sql, data_folder, rows_of, sql_rows
 from tillhouse.definitions import definition
-from tillhouse.plans.ingest import LOAD_LOG, ingest, ingest_table, quarantine
+from tillhouse.plans.ingest import LOAD_LOG, ingest, ingest_drop, ingest_table, quarantine
 from tillhouse.schemas import CUSTOMER, ORDER_ITEM, PRODUCT
-from tillhouse.sources.csv_drop import read_lines
+from tillhouse.sources.csv_drop import list_folders, read_lines
 from tillhouse.sources.csv_records import infer_column_types
 from tillhouse.streaming.drops import csv_drop_writer
 from tillhouse.streaming.sink import drain
@@ -112,3 +112,36 @@ def test_a_watched_drop_loads_each_file_once(drop, store):
         (3, "product", "loaded", 2),
     ]
     assert sorted(rows_of(store.read(PRODUCT).select("product_id"))) == [(1,), (3,), (3,)]
+
+
+@pytest.mark.parametrize("watched", [False, True], ids=["batch", "stream"])
+def test_files_are_told_apart_by_their_whole_path(spark, drop, store, watched):
+    for folder in ("a/7", "7"):
+        drop(f"{folder}/customers.csv", "first_name,last_name\nAnn,Lee\n")
+    for folder in ("b é+/7", "007"):
+        drop(f"{folder}/customers.csv", "last_name,first_name\nLee,Ann\nLee,Ann\n")
+    location = drop("8/customers.csv", "")
+    if watched:
+        drain(csv_drop_writer(location, store, files_per_batch=2))
+    else:
+        _, rejected = ingest_drop(store, location)
+        assert rows_of(rejected) == [(8, "customers.csv", 1, "header", "")]
+    assert rows_of(store.read(CUSTOMER).select("first_name", "last_name")) == [("Ann", "Lee")] * 6
+
+    folders = rows_of(list_folders(spark, location))
+    ids = {path.removeprefix(f"{location}/"): folder_id for folder_id, path in folders}
+    log = {row[0]: row[2:] for row in rows_of(store.read(LOAD_LOG)) if row[1] == "customer"}
+    assert log == {
+        **dict.fromkeys([ids["a/7"], 7], ("loaded", 1)),
+        **dict.fromkeys([ids["b é+/7"], ids["007"]], ("loaded", 2)),
+        8: ("failed", 0),
+    }
+    assert len(log) == 5
+
+
+def test_a_watched_drop_survives_the_compaction_of_its_log(settings, drop, store):
+    settings({"spark.sql.streaming.fileSource.log.compactInterval": "2"})
+    for number, text in enumerate(["product_id\n1\n", "", "product_id\n3\n"]):
+        drain(csv_drop_writer(drop(f"{number}/products.csv", text), store))
+    statuses = sorted(rows_of(store.read(LOAD_LOG).select("folder_id", "status")))
+    assert statuses == [(0, "loaded"), (1, "failed"), (2, "loaded")]

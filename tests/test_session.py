@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag
+from tillhouse.operators.joins import measured
 from tillhouse.operators.windows import row_position, split_window
 from tillhouse.session import apply_defaults, scratch_location, shared_folder, side_by_side
+from tillhouse.sources.folders import Folder
+from tillhouse.workspace import Workspace
 
 
 def test_a_setting_of_the_sessions_owner_wins(spark):
@@ -26,12 +29,25 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert first != second
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    shared, outside = Folder(spark, shared_folder(spark)), measured(spark.range(3))
+    before = shared.names("*")
+    with pytest.raises(ZeroDivisionError), Workspace(spark) as work:
+        first = work.store(outside.distinct())
+        second = work.store(first)
+        work.discard(first)
+        assert len(Folder(spark, work.location("")).names("*")) == 1
+        assert second.count() / 0
+    assert shared.names("*") == before and outside.count() == 3
+
+
 def test_a_failing_job_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, day, frame, product, rows_of
-from tillhouse.schemas import ID, PRODUCT, SALES_FACT, TEXT, Table, schema
-from tillhouse.sources.staging import StagingArea
+from tests.support import bag, day, frame, rows_of, scanned_files
+from tillhouse.plans.compaction import compact, compact_fact
+from tillhouse.schemas import ID, SALES_FACT, TEXT, Table, schema
 from tillhouse.sources.store import ConflictingLoad, TableStore
 
 NOTES = Table("notes", schema(id=ID, text=TEXT))
@@ -84,9 +84,9 @@ def test_upsert_rewrites_only_the_files_that_it_touches(spark, store):
 
 def test_days_are_read_and_removed_within_their_months(spark, store):
     store.append(SALES_FACT, sales(spark, "2021-01-31", "2021-02-01", "2021-02-02", "2021-03-01"))
-    narrowed = store.view().read(SALES_FACT, day("2021-02-02"), day("2021-03-01"))
+    narrowed = store.view().read_days(SALES_FACT, day("2021-02-02"), day("2021-03-01"))
     assert bag(narrowed) == bag(sales(spark, "2021-02-02", "2021-03-01"))
-    assert not any("=2021-01" in file for file in narrowed.inputFiles())
+    assert scanned_files(narrowed) == 2
 
     other_months = {file for file in store.read(SALES_FACT).inputFiles() if "=2021-02" not in file}
     with store.load() as load:
@@ -108,30 +108,41 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store):
     for number in range(3):
         store.append(NOTES, notes(spark, number))
     assert store.unused_folders(NOTES) == []
-    store.compact(NOTES)
+    compact(store, NOTES)
     assert bag(store.read(NOTES)) == bag(notes(spark, 0, 1, 2))
     assert len(store.read(NOTES).inputFiles()) == 1
     assert [Path(folder).is_dir() for folder in store.unused_folders(NOTES)] == [True] * 3
 
 
-def test_staging_returns_every_value_exactly(spark, tmp_path):
-    # Deliberately awkward texts, made up for the test.
-    texts = [" padded\t", "a,b", '"', '""', '"x"', 'x"', "\\", '\\"', "a\\", "\r", "a\r\nb", "\n"]
-    texts += ["a\rb", "x\n", "#x", "\0", "a\0b", "\ufeffx", "😀\u2028\x85", "NA ", "long " * 50_000]
-    price = Decimal("999999999999999.9999")
-    exact = [
-        product(2**63 - 1, product_name=text, product_brand=text, product_price=price)
-        for text in texts
+def test_compaction_merges_only_the_months_that_need_it(spark, store):
+    for dates in (["2021-01-05", "2021-02-01"], ["2021-02-01"], ["2021-02-28"]):
+        store.append(SALES_FACT, sales(spark, *dates))
+    stored = bag(store.read(SALES_FACT))
+    january = {file for file in store.read(SALES_FACT).inputFiles() if "=2021-01" in file}
+    assert sorted(rows_of(compact_fact(store))) == [
+        (day("2021-01-31"), 1, 1, 1, 1, 1),
+        (day("2021-02-28"), 3, 1, 3, 3, 1),
     ]
-    exact += [dict.fromkeys(PRODUCT.columns)] * 2
-    staging = StagingArea(spark, str(tmp_path))
-    marked = product(1, product_name="", product_brand="NA")
-    staging.replace(PRODUCT, frame(spark, PRODUCT, [*exact, marked]))
-    unmarked = product(1, product_name=None, product_brand=None)
-    expected = bag(frame(spark, PRODUCT, [*exact, unmarked]))
-    assert bag(staging.read(PRODUCT)) == expected
-
-    staging.replace(PRODUCT, staging.read(PRODUCT))
-    assert bag(staging.read(PRODUCT)) == expected
-    headers = {file.read_text().split("\n")[0] for file in tmp_path.rglob("*.csv")}
-    assert headers == {",".join(PRODUCT.columns)}
+    compacted = set(store.read(SALES_FACT).inputFiles())
+    assert bag(store.read(SALES_FACT)) == stored and january < compacted
+    compact_fact(store)
+    assert set(store.read(SALES_FACT).inputFiles()) == compacted
+
+
+def test_compaction_aims_at_the_target_size_and_is_whole_or_nothing(spark, store, monkeypatch):
+    def sizes() -> dict[str, int]:
+        files = store.read(NOTES).select("_metadata.file_name", "_metadata.file_size")
+        return dict(rows_of(files.distinct()))
+
+    for ids in (spark.range(4000, numPartitions=1), spark.range(4000, numPartitions=40)):
+        store.append(NOTES, ids.withColumn("text", F.sha1(F.col("id").cast("string"))))
+    stored, before, target = bag(store.read(NOTES)), sizes(), 50_000
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(store, "_publish", lambda *_: 1 / 0)
+        compact(store, NOTES, target)
+    assert sizes() == before
+
+    compact(store, NOTES, target)
+    merged = sorted(size for name, size in sizes().items() if name != max(before, key=before.get))
+    assert len(merged) == len(sizes()) - 1 and target / 2 <= merged[1] <= merged[-1] <= target
+    assert bag(store.read(NOTES)) == stored

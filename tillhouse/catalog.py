@@ -11,6 +11,7 @@ from tillhouse.dashboard import queries as dashboard
 from tillhouse.models import queries as models
 from tillhouse.plans import queries as plans
 from tillhouse.plans.ingest import LOAD_LOG, QUARANTINE
+from tillhouse.plans.merges import MERGED_CUSTOMERS, MERGED_STATUSES
 from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
 from tillhouse.schemas import SHOP_TABLES, WAREHOUSE_TABLES
@@ -34,6 +35,8 @@ TABLES = {
         *WAREHOUSE_TABLES,
         LOAD_LOG,
         QUARANTINE,
+        MERGED_CUSTOMERS,
+        MERGED_STATUSES,
         ARRIVED_ITEMS,
         ARRIVED_ORDERS,
         DASHBOARD_TOTALS,

@@ -80,15 +80,24 @@ class LiveStar(Star):
         """Clean and join the operational tables, counting both joins to each dimension."""
         lines = join_counted(
             self.shop,
-            _counted_twice(self.products, "product", attributes, where),
-            _counted_twice(self.customers, "customer", attributes, where),
+            *self.counted_dimensions(*attributes, where=where),
             few_customers=where.names_customer,
+            few_products="product_name" in where.choices,
         )
         if "quarter" in attributes:
             date = F.col("date")
             lines = lines.withColumn("quarter", F.when(self.calendar.holds(date), F.quarter(date)))
         return lines.where(where.on_dates())
 
+    def counted_dimensions(
+        self, *attributes: str, where: SalesFilter = EVERYTHING
+    ) -> tuple[DataFrame, DataFrame]:
+        """The products and the customers, with how often each multiplies a line of the star."""
+        return (
+            _counted_twice(self.products, "product", attributes, where),
+            _counted_twice(self.customers, "customer", attributes, where),
+        )
+
 
 def star_rows(star: Star, where: SalesFilter = EVERYTHING) -> DataFrame:
     """One row per sales line that passes the filter; identical lines all stay."""

@@ -1,84 +1,138 @@
-"""Extending the stored sales fact one day at a time, without rebuilding its history."""
+"""Keeping the whole stored star current day by day, without rebuilding its history."""
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.constants import text_array
+from tillhouse.functions.constants import constant
 from tillhouse.functions.dates import within
 from tillhouse.functions.money import total
 from tillhouse.operators.joins import measured, within_key_range
-from tillhouse.plans.dimensions import shop_sales
-from tillhouse.plans.loads import register_dates
-from tillhouse.schemas import SALES_FACT, Shop
-from tillhouse.sources.store import TableStore
+from tillhouse.plans import dimensions
+from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar
+from tillhouse.plans.loads import DAILY_RUNS, register_calendar, register_dates
+from tillhouse.quality.keys import verify_fact
+from tillhouse.schemas import CUSTOMER_DIM, ORDER_DIM, PRODUCT_DIM, SALES_FACT, Shop, Table
+from tillhouse.sources.store import Load, TableStore
+from tillhouse.workspace import short_lived_scratch
 
 logger = logging.getLogger(__name__)
 
-_RUNS = "daily_runs/done"
-_HISTORY_RUN = "daily_runs/history"
+_DAY = dt.timedelta(days=1)
 
 
 def run_days(
-    shop: Shop, store: TableStore, first_day: dt.date, last_day: dt.date | None = None
+    shop: Shop,
+    store: TableStore,
+    first_day: dt.date,
+    last_day: dt.date | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> None:
-    """Do the daily run of ``first_day``, or those of every day up to ``last_day``.
+    """Do the daily run of ``first_day``, or those of every day up to ``last_day``, in one load.
 
-    A run replaces the stored sales of its own day, so it can be repeated. The very first run into
-    a store takes all earlier days too. The sources are read once for the whole range. Each run is
-    published by itself, together with its dates, so a stopped range keeps its finished days.
+    The customers and products are brought level with the shop's. The order lines and sales of
+    those days are replaced, so a run can be repeated; that also takes in orders entered late. The
+    very first run into a store takes all earlier days too. Other days change only where a customer
+    or product of theirs has come or gone. A sale with an orphaned key fails the run.
     """
     last_day = last_day or first_day
     if last_day < first_day:
         raise ValueError(f"The runs end on {last_day}, before they start on {first_day}.")
-    view = store.view()
-    since = first_day if _RUNS in view.notes or view.paths(SALES_FACT) else None
-    orders = shop.orders.where(within(F.col("order_date"), since, last_day))
-    # Items carry no date, but recent orders have recent ids, which lets the scan skip old files.
-    items = shop.items if since is None else within_key_range(shop.items, orders, "order_id")
-    sales = shop_sales(replace(shop, orders=orders, items=items))
-    if last_day > first_day:
-        sales = measured(sales.sortWithinPartitions("date"))
-    for offset in range((last_day - first_day).days + 1):
-        day = first_day + dt.timedelta(days=offset)
-        start = day if offset else since
-        with store.load() as load:
-            due = sales.where(within(F.col("date"), start, day))
-            register_dates(load, load.replace_days(SALES_FACT, start, day, due).select("date"))
-            load.notes[_RUNS] = sorted({*load.notes.get(_RUNS, []), day.isoformat()})
-            if start is None:
-                load.notes[_HISTORY_RUN] = day.isoformat()
-        logger.info("Published the daily run of %s.", day)
-
-
-def catch_up(shop: Shop, store: TableStore, through: dt.date) -> None:
+    with short_lived_scratch(store.spark), store.load() as load:
+        since = first_day if load.has_any([SALES_FACT]) else None
+        customers = _level(load, CUSTOMER_DIM, dimensions.customer_dim(shop.customers))
+        products = _level(load, PRODUCT_DIM, dimensions.product_dim(shop.products))
+        other_days = load.read(ORDER_DIM).where(~within(F.col("order_date"), since, last_day))
+        _restate(load, other_days, customers, products)
+
+        lines = load.replace_days(ORDER_DIM, since, last_day, _order_lines(shop, since, last_day))
+        register_calendar(load, calendar)
+        register_dates(load, lines.select("order_date"))
+        load.replace_days(SALES_FACT, since, last_day, _sales(load, lines))
+        verify_fact(load.warehouse(since, last_day))
+        load.notes[DAILY_RUNS] = _with_span(load.notes.get(DAILY_RUNS), first_day, last_day, since)
+    logger.info("Published the daily runs from %s to %s.", first_day, last_day)
+
+
+def catch_up(
+    shop: Shop, store: TableStore, through: dt.date, calendar: Calendar = DEFAULT_CALENDAR
+) -> None:
     """Do every daily run that is due, up to and including ``through``.
 
-    Those are the days after the latest run, or after the last stored sale if there was no run yet.
+    Those are the days after the latest run. After a refresh they start with its last order date,
+    which it may have seen only in part.
     """
     view = store.view()
-    if _RUNS in view.notes:
-        latest = dt.date.fromisoformat(view.notes[_RUNS][-1])
+    if runs := view.notes.get(DAILY_RUNS):
+        first_due = dt.date.fromisoformat(runs["spans"][-1][1]) + _DAY
     else:
-        latest = view.read(SALES_FACT).agg(F.max("date")).first()[0]
-    first_due = latest + dt.timedelta(days=1) if latest else through
+        stored = view.read_days(ORDER_DIM, None, through)
+        first_due = stored.agg(F.max("order_date")).first()[0] or through
     if first_due <= through:
-        run_days(shop, store, first_due, through)
+        run_days(shop, store, first_due, through, calendar)
 
 
 def stored_days(store: TableStore) -> DataFrame:
     """The lines and amount stored for each date, and the daily run that stored them."""
     view, date = store.view(), F.col("date")
-    had_own_run = F.array_contains(text_array(view.notes.get(_RUNS, [])), date.cast("string"))
-    history_run = F.lit(view.notes.get(_HISTORY_RUN)).cast("date")
+    runs = view.notes.get(DAILY_RUNS) or {}
+    spans = constant(runs.get("spans", []), "array<array<date>>")
+    had_own_run = F.exists(spans, lambda span: date.between(span[0], span[1]))
+    history_run = F.lit(runs.get("history")).cast("date")
     return (
         view.read(SALES_FACT)
         .groupBy(date)
         .agg(F.count("*").alias("line_count"), total("total_amount").alias("total_amount"))
         .withColumn("run_date", F.when(had_own_run, date).otherwise(history_run))
     )
+
+
+def _level(load: Load, dimension: Table, rows: DataFrame) -> DataFrame:
+    """Make a dimension equal ``rows``, and return the ids that now have more or fewer rows."""
+    key, change = dimension.columns[0], F.sum("change").alias("change")
+    stored = load.read(dimension).withColumn("change", F.lit(-1))
+    signed = rows.withColumn("change", F.lit(1)).unionByName(stored)
+    changes = measured(signed.groupBy(*dimension.columns).agg(change).where("change != 0"))
+    if not changes.isEmpty():
+        load.upsert(dimension, changes.select(key), rows.join(changes, key, "left_semi"))
+    return changes.groupBy(key).agg(change).where("change != 0").select(key)
+
+
+def _restate(load: Load, lines: DataFrame, customers: DataFrame, products: DataFrame) -> None:
+    """Rebuild the sales of those ``lines`` that name one of the customers or products."""
+    of_customers = lines.join(customers, "customer_id", "left_semi")
+    of_products = lines.join(products, "product_id", "left_semi")
+    of_products_only = of_products.join(customers, "customer_id", "left_anti")
+    lines = measured(of_customers.unionByName(of_products_only))
+    if not lines.isEmpty():
+        keys = lines.selectExpr("order_date AS date", "order_id", "product_id", "customer_id")
+        load.upsert(SALES_FACT, keys, _sales(load, lines))
+
+
+def _order_lines(shop: Shop, since: dt.date | None, last_day: dt.date) -> DataFrame:
+    orders = shop.orders.where(within(F.col("order_date"), since, last_day))
+    if since is None:
+        return dimensions.order_dim(orders, shop.items)
+    # Items carry no date, but recent orders have recent ids, which lets the scan skip old files.
+    orders = measured(orders)
+    return dimensions.order_dim(orders, within_key_range(shop.items, orders, "order_id"))
+
+
+def _sales(load: Load, lines: DataFrame) -> DataFrame:
+    return dimensions.sales_fact(lines, load.read(PRODUCT_DIM), load.read(CUSTOMER_DIM))
+
+
+def _with_span(runs: dict | None, first: dt.date, last: dt.date, since: dt.date | None) -> dict:
+    """The record of runs: the merged ``spans`` of their days, and the run that took the history."""
+    runs = runs or {"spans": [], "history": None if since else first.isoformat()}
+    spans = []
+    for start, end in sorted([*runs["spans"], [first.isoformat(), last.isoformat()]]):
+        if spans and (dt.date.fromisoformat(start) - _DAY).isoformat() <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], end)
+        else:
+            spans.append([start, end])
+    return runs | {"spans": spans}

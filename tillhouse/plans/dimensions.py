@@ -16,7 +16,7 @@ from tillhouse.functions.dates import calendar_attributes, date_literal, within
 from tillhouse.functions.missing import complete_rows
 from tillhouse.functions.money import as_money, line_amount
 from tillhouse.functions.text import clean_email, full_name
-from tillhouse.schemas import ORDER_DIM, PRODUCT_DIM, Shop
+from tillhouse.schemas import ORDER_DIM, PRODUCT_DIM
 
 
 @dataclass(frozen=True)
@@ -101,10 +101,3 @@ def sales_fact(order_dim: DataFrame, product_dim: DataFrame, customer_dim: DataF
             as_money(line_amount()).alias("total_amount"),
         )
     )
-
-
-def shop_sales(shop: Shop) -> DataFrame:
-    """The rows of the sales fact, straight from the operational tables."""
-    return sales_fact(
-        order_dim(shop.orders, shop.items), product_dim(shop.products), customer_dim(shop.customers)
-    )

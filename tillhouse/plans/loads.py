@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ from tillhouse.quality.keys import verify_fact
 from tillhouse.schemas import CUSTOMER_DIM, DATE_DIM, ORDER_DIM, PRODUCT_DIM, SALES_FACT
 from tillhouse.sources.store import Load, TableStore
 
+logger = logging.getLogger(__name__)
+
+# Notes in a store on how its star has grown since the last refresh.
+DAILY_RUNS = "star/daily_runs"
+STREAMED_SALES = "star/has_sales_without_order_lines"
+
 
 def append_customers(store: TableStore, customers: DataFrame) -> None:
     """Clean operational customers and append them to ``customer_dim``."""
@@ -39,7 +47,8 @@ def append_order_lines(load: Load, lines: DataFrame) -> None:
 
 
 def append_sales(load: Load, sales: DataFrame) -> None:
-    """Append rows to the fact, together with the dates that they need."""
+    """Append rows to the fact with the dates that they need, but without their order lines."""
+    load.notes[STREAMED_SALES] = True
     register_dates(load, load.append(SALES_FACT, sales).select("date"))
 
 
@@ -51,8 +60,21 @@ def register_dates(load: Load, dates: DataFrame) -> None:
 def append_calendar(store: TableStore, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     """Append the calendar's days to ``date_dim``, except for those that it already has."""
     with store.load() as load:
-        days = calendar.rows(store.spark).toDF(*DATE_DIM.columns)
-        load.append(DATE_DIM, days.join(load.read(DATE_DIM), "date", "left_anti"))
+        stored = load.read(DATE_DIM)
+        if bare := load.paths(DATE_DIM) and _count_bare_days(stored, calendar):
+            logger.warning("%d calendar days stay without attributes; run fill-dates.", bare)
+        register_calendar(load, calendar)
+
+
+def register_calendar(load: Load, calendar: Calendar) -> None:
+    """Give ``date_dim`` a full row for each day of the calendar that it lacks."""
+    stored = load.read(DATE_DIM)
+    days = calendar.rows(stored.sparkSession).toDF(*DATE_DIM.columns)
+    load.append_if_any(DATE_DIM, days.join(stored, "date", "left_anti"))
+
+
+def _count_bare_days(date_dim: DataFrame, calendar: Calendar) -> int:
+    return date_dim.where(calendar.holds(F.col("date")) & F.col("quarter").isNull()).count()
 
 
 def describe_bare_dates(store: TableStore) -> None:
@@ -68,4 +90,5 @@ def rebuild_fact(store: TableStore) -> None:
     with store.load() as load:
         sources = map(load.read, (ORDER_DIM, PRODUCT_DIM, CUSTOMER_DIM))
         load.replace(SALES_FACT, dimensions.sales_fact(*sources))
+        load.notes[STREAMED_SALES] = None
         verify_fact(load.warehouse())

@@ -1,4 +1,8 @@
-"""Applying the shop's change logs to the stored warehouse. Every merge can safely be repeated."""
+"""Applying the shop's change logs to the stored warehouse.
+
+The store remembers each key's latest merged change. So a log may be delivered in parts, in any
+order, and every merge can safely be repeated.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.missing import complete_rows, is_marker
 from tillhouse.functions.money import total
 from tillhouse.operators.changes import latest_changes, versions
-from tillhouse.operators.joins import measured, splittable, within_key_range
+from tillhouse.operators.joins import measured, within_key_range
 from tillhouse.plans import dimensions
+from tillhouse.plans.loads import STREAMED_SALES
 from tillhouse.schemas import (
     COUNT,
     CUSTOMER,
@@ -39,6 +44,16 @@ PRODUCT_HISTORY = Table(
         valid_to=INSTANT,
     ),
 )
+_VERSION = dict(changed_at=INSTANT, update_id=ID)
+MERGED_CUSTOMERS = Table("merged_customer_updates", schema(customer_id=ID, **_VERSION))
+MERGED_STATUSES = Table("merged_order_updates", schema(order_id=ID, **_VERSION))
+
+
+class UncoveredSales(RuntimeError):
+    """The fact has sales that the stored dimensions do not give, so restating would lose them."""
+
+    def __init__(self) -> None:
+        super().__init__("sales_fact is ahead of its dimensions; refresh the warehouse first.")
 
 
 def merge_customers(store: TableStore, updates: DataFrame) -> None:
@@ -50,28 +65,41 @@ def merge_customers(store: TableStore, updates: DataFrame) -> None:
         _merge_customers(load, updates)
 
 
-def _merge_customers(load: Load, updates: DataFrame) -> None:
-    latest = latest_changes(updates, "customer_id").select(*CUSTOMER.columns)
-    load.upsert(CUSTOMER_DIM, _updated_customers(updates), dimensions.customer_dim(latest))
+def _merge_customers(load: Load, updates: DataFrame) -> DataFrame:
+    """Returns the ids of the accounts that were merged."""
+    latest = _current_changes(load, MERGED_CUSTOMERS, updates).select(*CUSTOMER.columns)
+    load.upsert(CUSTOMER_DIM, latest.select("customer_id"), dimensions.customer_dim(latest))
+    return latest.select("customer_id")
 
 
-def _updated_customers(updates: DataFrame) -> DataFrame:
-    return splittable(updates.select("customer_id").distinct(), "customer_id")
+def _current_changes(load: Load, merged: Table, log: DataFrame) -> DataFrame:
+    """Each key's latest change, unless a later one was merged before. Notes them as merged."""
+    key, version = merged.columns[0], F.struct(*_VERSION)
+    earlier = load.read(merged).select(key, version.alias("merged"))
+    compared = latest_changes(log, key).join(earlier, key, "left")
+    current = measured(compared.where(version >= F.coalesce("merged", version)).drop("merged"))
+    load.upsert(merged, current.select(key), current)
+    return current
 
 
 def restate_sales(store: TableStore, updates: DataFrame) -> DataFrame:
     """Merge customer updates and correct ``sales_fact`` to match, both in one load.
 
     Only the updated customers' sales are rebuilt. Returns the lines and amounts, before and after,
-    of the customers whose sales changed.
+    of the customers whose sales changed. Raises ``UncoveredSales``, and changes nothing, if
+    ``order_dim`` lacks lines of the fact, as it does after the fact has been streamed into.
     """
-    updated = _updated_customers(updates)
     with store.load() as load:
-        _merge_customers(load, updates)
+        if load.notes.get(STREAMED_SALES):
+            raise UncoveredSales
         stored = load.warehouse()
-        before = stored.sales_fact.join(updated, "customer_id", "left_semi")
-        lines = stored.order_dim.join(updated, "customer_id", "left_semi")
-        after = measured(dimensions.sales_fact(lines, stored.product_dim, stored.customer_dim))
+        updated = _merge_customers(load, updates)
+        before = measured(stored.sales_fact.join(updated, "customer_id", "left_semi"))
+        lines = measured(stored.order_dim.join(updated, "customer_id", "left_semi"))
+        covered = dimensions.sales_fact(lines, stored.product_dim, stored.customer_dim)
+        if not SALES_FACT.conform(before).exceptAll(covered).isEmpty():
+            raise UncoveredSales
+        after = measured(dimensions.sales_fact(lines, stored.product_dim, load.read(CUSTOMER_DIM)))
         report = measured(_changed_customers(before, after))
         changed = report.select("customer_id")
         load.upsert(SALES_FACT, changed, after.join(changed, "customer_id", "left_semi"))
@@ -97,20 +125,22 @@ def _changed_customers(before: DataFrame, after: DataFrame) -> DataFrame:
 def merge_statuses(store: TableStore, updates: DataFrame) -> None:
     """Give every line in ``order_dim`` its order's latest logged status, exactly as written."""
     usable = updates.where(~is_marker(F.col("order_status"))).drop("received_at")
-    latest = splittable(latest_changes(usable, "order_id"), "order_id").select(
-        "order_id", F.col("order_status").alias("latest_status")
-    )
+    with store.load() as load:
+        _set_statuses(load, _current_changes(load, MERGED_STATUSES, usable))
+
+
+def _set_statuses(load: Load, changes: DataFrame) -> None:
+    latest = changes.select("order_id", F.col("order_status").alias("latest_status"))
 
     def stale(lines: DataFrame) -> DataFrame:
-        logged = within_key_range(lines, updates, "order_id").join(latest, "order_id")
+        logged = within_key_range(lines, latest, "order_id").join(latest, "order_id")
         return logged.where(F.col("order_status") != F.col("latest_status"))
 
     def updated(lines: DataFrame) -> DataFrame:
         status = F.coalesce("latest_status", "order_status")
         return lines.join(latest, "order_id", "left").withColumn("order_status", status)
 
-    with store.load() as load:
-        load.rewrite(ORDER_DIM, find=stale, revise=updated)
+    load.rewrite(ORDER_DIM, find=stale, revise=updated)
 
 
 def rebuild_product_history(store: TableStore, updates: DataFrame) -> None:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import daily_runs, extracts, ingest, loads, merges
 from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar, order_dim
-from tillhouse.plans.refresh import control_totals, refresh
+from tillhouse.plans.refresh import control_totals, refresh, stacked_rows
+from tillhouse.plans.repairs import repair_keys
 from tillhouse.schemas import (
     CSV_LINES,
     CUSTOMER,
@@ -122,6 +123,29 @@ def warehouse_refresh(
     return control_totals(store.view().warehouse())
 
 
+def warehouse_from_staging(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Stage the three extracts as CSV, build the warehouse from them, and return all its rows."""
+    staging, store = StagingArea.scratch(spark), TableStore.scratch(spark)
+    extracts.Extracts.of(read_shop(spark, folder)).stage(staging)
+    refresh(extracts.Extracts.staged(staging), store, calendar)
+    return stacked_rows(store.view().warehouse())
+
+
+def repeated_key_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one row per id, rebuild the warehouse, and return its sales with their names."""
+    store = TableStore.scratch(spark)
+    repair_keys(read_shop(spark, folder), store)
+    stored = store.view().warehouse()
+    names = ["product_name", "product_category", "product_brand", "full_name"]
+    return (
+        stored.sales_fact.join(stored.product_dim, "product_id")
+        .join(stored.customer_dim, "customer_id")
+        .select(*SALES_FACT.columns, *names)
+    )
+
+
 def customer_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Load the customer dimension, then merge the changed and new accounts into it."""
     store = TableStore.scratch(spark)
@@ -161,7 +185,6 @@ def sales_fact_catch_up(
 ) -> DataFrame:
     """Store the history, catch up the daily runs after it, repeat one, and report each date."""
     shop, store = read_shop(spark, folder), TableStore.scratch(spark)
-    loads.append_calendar(store)
     daily_runs.run_days(shop, store, first_run)
     daily_runs.catch_up(shop, store, through)
     daily_runs.run_days(shop, store, repeated_run)

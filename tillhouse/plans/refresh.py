@@ -7,14 +7,18 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.missing import complete_rows
 from tillhouse.functions.money import line_amount, total
 from tillhouse.operators.unions import union_all
 from tillhouse.plans import dimensions
 from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar
+from tillhouse.plans.extracts import Extracts
+from tillhouse.plans.loads import DAILY_RUNS, STREAMED_SALES
 from tillhouse.quality.keys import verify_fact
 from tillhouse.schemas import (
     CUSTOMER_DIM,
@@ -43,7 +47,7 @@ class TaskFailed(RuntimeError):
 
 
 def refresh(
-    shop: Shop,
+    source: Shop | Extracts,
     store: TableStore,
     calendar: Calendar = DEFAULT_CALENDAR,
     run_id: str | None = None,
@@ -55,13 +59,14 @@ def refresh(
     Until then readers see the previous warehouse. Calling again with the ``run_id`` of a run that
     stopped keeps the tables which that run finished. Returns ``kept`` or ``built`` for each table.
     """
+    extracts = source if isinstance(source, Extracts) else Extracts.of(source)
     run = _Run(store, run_id or uuid.uuid4().hex, retries, retry_delay_seconds)
     customers, products, lines = side_by_side(
         store.spark,
         [
-            lambda: run.task(CUSTOMER_DIM, lambda: dimensions.customer_dim(shop.customers)),
-            lambda: run.task(PRODUCT_DIM, lambda: dimensions.product_dim(shop.products)),
-            lambda: run.task(ORDER_DIM, lambda: dimensions.order_dim(shop.orders, shop.items)),
+            lambda: run.task(CUSTOMER_DIM, lambda: dimensions.customer_dim(extracts.customers)),
+            lambda: run.task(PRODUCT_DIM, lambda: dimensions.product_dim(extracts.products)),
+            lambda: run.task(ORDER_DIM, lambda: complete_rows(extracts.order_lines)),
         ],
     )
     dates = run.task(DATE_DIM, lambda: dimensions.date_dim(calendar, lines))
@@ -95,8 +100,9 @@ class _Run:
         return self.store.scan(table, note["folders"])
 
     def publish(self) -> None:
-        """Put all the run's tables in force at once, and forget its progress."""
+        """Put all the run's tables in force at once, and forget how the earlier ones came about."""
         with self.store.load() as load:
+            load.notes.update({DAILY_RUNS: None, STREAMED_SALES: None})
             for table, folders in self.folders.items():
                 load.adopt(table, folders)
                 load.notes[_note(table)] = None
@@ -137,3 +143,10 @@ def run_report(warehouse: Warehouse, actions: dict[str, str]) -> DataFrame:
     return control_totals(warehouse).select(
         "table_name", action_of[F.col("table_name")].alias("action"), "row_count", "total_amount"
     )
+
+
+def stacked_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of all five tables in one, with their ``table_name`` and null in others' columns."""
+    tables = warehouse.tables().items()
+    named = (rows.select(F.lit(table.name).alias("table_name"), "*") for table, rows in tables)
+    return reduce(lambda so_far, rows: so_far.unionByName(rows, allowMissingColumns=True), named)

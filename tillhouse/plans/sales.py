@@ -27,24 +27,31 @@ from tillhouse.schemas import MONEY_TOTAL, Shop
 def sales_lines(shop: Shop, *product_columns: str) -> DataFrame:
     """The lines of the sales fact, weighted, with the named columns of the catalogue.
 
-    Also has ``date``, ``order_id``, ``customer_id``, ``product_id``, ``quantity`` and the
-    ``product_price`` paid.
+    Also has ``date``, ``order_id``, ``order_item_id``, ``customer_id``, ``product_id``,
+    ``quantity`` and the ``product_price`` paid.
     """
+    return join_counted(shop, *counted_dimensions(shop, *product_columns))
+
+
+def counted_dimensions(shop: Shop, *product_columns: str) -> tuple[DataFrame, DataFrame]:
+    """The complete products with their ``product_rows``, and customers with ``customer_rows``."""
     products = complete_rows(shop.products).select("product_id", *product_columns)
     customers = complete_rows(shop.customers).select("customer_id")
-    return join_counted(
-        shop, count_repeats(products, "product_rows"), count_repeats(customers, "customer_rows")
-    )
+    return count_repeats(products, "product_rows"), count_repeats(customers, "customer_rows")
 
 
 def join_counted(
-    shop: Shop, products: DataFrame, customers: DataFrame, few_customers: bool = False
+    shop: Shop,
+    products: DataFrame,
+    customers: DataFrame,
+    few_customers: bool = False,
+    few_products: bool = False,
 ) -> DataFrame:
     """Weighted lines, for dimensions that carry ``product_rows`` and ``customer_rows``.
 
     The order of the joins is chosen to shuffle the items, the largest table, as seldom as possible.
     """
-    items = complete_rows(shop.items).select("order_id", "product_id", "product_price", "quantity")
+    items = complete_rows(shop.items).drop("product_name")
     orders = complete_rows(shop.orders).selectExpr("order_id", "customer_id", "order_date AS date")
     products, customers = splittable(products, "product_id"), splittable(customers, "customer_id")
     listed = items.join(products, "product_id")
@@ -53,6 +60,9 @@ def join_counted(
     elif few_customers:
         their_orders = measured(orders.join(customers, "customer_id"))
         lines = items.join(their_orders, "order_id").join(products, "product_id")
+    elif few_products:
+        their_lines = measured(measured(listed).join(orders, "order_id"))
+        lines = their_lines.join(customers, "customer_id")
     else:
         lines = listed.join(orders.join(customers, "customer_id"), "order_id")
     return weigh(lines.withColumn("amount", line_amount()))

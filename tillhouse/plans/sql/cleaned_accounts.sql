@@ -23,5 +23,6 @@ SELECT
     phone_number,
     lower(replace(parts[3], 'İ', 'i' || chr(775))) AS email,
     address,
-    is_update
+    is_update,
+    (first_name, last_name) AS raw_name
 FROM stripped

@@ -23,18 +23,32 @@ def schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A folder for each value of a SQL expression, which Spark reads as the named column."""
+
+    column: str
+    kind: T.DataType
+    expression: str
+
+
+BY_MONTH = Partitioning("month_start", DATE, "trunc(date, 'month')")
+# Neighbouring ids share a bucket, since orders that arrive together mostly have such ids.
+BY_ORDER_BUCKET = Partitioning("order_bucket", ID, "pmod(shiftright(order_id, 16), 4096)")
+
+
 @dataclass(frozen=True)
 class Table:
     """A named table and how its files are laid out.
 
     With ``dated_by``, rows that are rewritten are clustered by that column, so that later changes
-    to recent rows touch few files. A ``monthly`` table always is, and has a folder per month too.
+    to recent rows touch few files. With a ``partitioning``, files are sorted by the first column.
     """
 
     name: str
     schema: T.StructType
     dated_by: str | None = None
-    monthly: bool = False
+    partitioning: Partitioning | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -192,7 +206,7 @@ SALES_FACT = Table(
     "sales_fact",
     schema(date=DATE, order_id=ID, product_id=ID, customer_id=ID, total_amount=MONEY),
     dated_by="date",
-    monthly=True,
+    partitioning=BY_MONTH,
 )
 WAREHOUSE_TABLES = (CUSTOMER_DIM, PRODUCT_DIM, ORDER_DIM, DATE_DIM, SALES_FACT)
 

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import TypeVar
 from weakref import WeakSet
 
@@ -38,6 +39,9 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
+# While this is set, the thread's scratch tables go there. See ``workspace.short_lived_scratch``.
+scratch_root: ContextVar[str | None] = ContextVar("scratch_root", default=None)
+
 _prepared: WeakSet[SparkSession] = WeakSet()
 
 
@@ -93,7 +97,7 @@ def _temporary_folder() -> str:
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{scratch_root.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

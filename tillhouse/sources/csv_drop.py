@@ -1,26 +1,36 @@
-"""A drop location: numbered folders, each holding the CSV files of one delivery."""
+"""A drop location: folders at any depth, each holding the CSV files of one delivery.
+
+A folder directly under the location whose name is a plain number has that number as its id. Any
+other folder, such as ``2024-01/7`` or ``007``, has a hash of its full path.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import measured
-from tillhouse.schemas import ID
+from tillhouse.schemas import CSV_LINES, ID
 from tillhouse.session import apply_defaults
+from tillhouse.sources.folders import Folder
 
 
-def read_lines(spark: SparkSession, location: str | list[str], file_name: str = "*") -> DataFrame:
-    """One row per line of the files under ``location``, numbered from 1 within each file.
+def read_lines(
+    spark: SparkSession, location: str, file_name: str = "*", paths: Sequence[str] = ()
+) -> DataFrame:
+    """One row per line of the files under ``location``, or of those at ``paths``, numbered from 1.
 
     Large files are read in splits. A line's number is its place in its split plus the sizes of the
-    file's earlier splits, so lines are never sorted or gathered by file. A file of no bytes has no
-    lines, and so counts as absent.
+    file's earlier splits, so lines are never sorted or gathered by file. A file of no bytes gets
+    one empty line, so it is present and fails for lack of a header.
     """
-    reader = apply_defaults(spark).read.options(recursiveFileLookup=True, pathGlobFilter=file_name)
-    path = F.col("_metadata.file_path")
+    texts, path = _texts(spark, location, file_name, paths), F.col("_metadata.file_path")
     lines = measured(
-        reader.text(location).select(
+        texts.select(
             path.alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             _file_name(path).alias("file_name"),
@@ -29,31 +39,81 @@ def read_lines(spark: SparkSession, location: str | list[str], file_name: str =
         )
     )
     so_far = Window.partitionBy("path").orderBy("split")
-    splits = (
-        lines.groupBy("path", "split")
+    splits = measured(
+        lines.groupBy("path", "file_name", "split")
         .agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
         .withColumn("shift", F.sum("lines").over(so_far) - F.col("last_read_no"))
-        .withColumn("folder_id", _folder_id(F.col("path")))
+        .withColumn("folder_id", _folder_id(spark, location))
     )
-    return lines.join(measured(splits), ["path", "split"]).select(
-        "folder_id", "file_name", (F.col("read_no") + F.col("shift")).alias("line_no"), "line_text"
+    numbered = lines.join(splits, ["path", "file_name", "split"]).withColumn(
+        "line_no", F.col("read_no") + F.col("shift")
     )
+    empty_files = _listing(texts, location).join(splits, ["folder_id", "file_name"], "left_anti")
+    blanks = measured(empty_files).withColumns({"line_no": F.lit(1), "line_text": F.lit("")})
+    return CSV_LINES.conform(numbered).union(CSV_LINES.conform(blanks))
+
+
+def list_folders(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``folder_id`` under a location, with the path of its ``folder``."""
+    return _listing(_texts(spark, location), location).select("folder_id", "folder").distinct()
 
 
 def watch_paths(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
-    """A stream of the ``path`` of each file that arrives; the files themselves are not read."""
+    """A stream that has a batch whenever files arrive; the files themselves are not read."""
     listing = "path string, modificationTime timestamp, length long, content binary"
     reader = apply_defaults(spark).readStream.format("binaryFile").schema(listing)
     reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return reader.load(location).select("path")
 
 
-def _folder_id(path: Column) -> Column:
-    """The folder's number; a folder that is named otherwise gets a hash of its path."""
-    folder = F.regexp_replace(path, "/[^/]*$", "")
-    return F.coalesce(F.substring_index(folder, "/", -1).try_cast(ID), F.xxhash64(folder))
+def arrived_paths(spark: SparkSession, checkpoint: str, batch: int) -> list[str]:
+    """The files of one batch of ``watch_paths``.
+
+    They are taken from the stream's own log, since the batch has no row for a file of no bytes.
+    """
+    log = f"{checkpoint}/sources/0/{{{batch},{batch}.compact}}"
+    entries = spark.read.schema("path string, batchId long").json(log)
+    arrived = entries.where(F.col("batchId") == batch).select(_decoded(F.col("path")))
+    return [path for (path,) in arrived.collect()]
+
+
+def _texts(
+    spark: SparkSession, location: str, file_name: str = "*", paths: Sequence[str] = ()
+) -> DataFrame:
+    reader = apply_defaults(spark).read.options(recursiveFileLookup=True, pathGlobFilter=file_name)
+    return reader.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths] or location)
+
+
+def _listing(texts: DataFrame, location: str) -> DataFrame:
+    spark, path = texts.sparkSession, F.col("path")
+    files = spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())}))
+    return files.select(
+        _folder_id(spark, location).alias("folder_id"),
+        _parent(_plain_path(path)).alias("folder"),
+        _file_name(path).alias("file_name"),
+    )
+
+
+def _folder_id(spark: SparkSession, location: str) -> Column:
+    folder = _parent(_plain_path(F.col("path")))
+    number = F.substring_index(folder, "/", -1).try_cast(ID)
+    root = _plain_path(F.lit(Folder(spark, location).uri.rstrip("/")))
+    is_numbered = folder == F.concat(root, F.lit("/"), number.cast("string"))
+    return F.when(is_numbered, number).otherwise(F.xxhash64(folder))
+
+
+def _file_name(uri: Column) -> Column:
+    return _decoded(F.substring_index(uri, "/", -1))
+
+
+def _parent(path: Column) -> Column:
+    return F.regexp_replace(path, "/[^/]*$", "")
+
+
+def _plain_path(uri: Column) -> Column:
+    """Without scheme and host, which Spark spells in several ways."""
+    return _decoded(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""))
 
 
-def _file_name(path: Column) -> Column:
-    escaped = F.substring_index(path, "/", -1)
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -15,16 +15,18 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 from posixpath import dirname
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.functions.dates import within
 from tillhouse.operators.joins import splittable
-from tillhouse.schemas import Shop, Table, Warehouse
+from tillhouse.schemas import BY_MONTH, SALES_FACT, TEXT, Shop, Table, Warehouse
 from tillhouse.session import apply_defaults, scratch_location, side_by_side
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.manifests import Manifest, add_manifest, latest_manifest
@@ -32,7 +34,6 @@ from tillhouse.sources.manifests import Manifest, add_manifest, latest_manifest
 Transform = Callable[[DataFrame], DataFrame]
 
 _LOAD = "load"
-_MONTH = "month_start"
 _PUBLISH_ATTEMPTS = 10
 _publishing = threading.Lock()
 
@@ -84,12 +85,6 @@ class TableStore:
         with self.load() as load:
             load.replace(table, rows)
 
-    def compact(self, table: Table) -> None:
-        """Write a table again in full-sized files, after many small appends."""
-        with self.load() as load:
-            rows = _clustered(table, load.read(table))
-            load.replace(table, rows if table.dated_by else rows.hint("rebalance"))
-
     def unused_folders(self, table: Table) -> list[str]:
         """The table's replaced and failed loads, which can be deleted while no job is running."""
         view = self.view()
@@ -100,30 +95,46 @@ class TableStore:
 
     def write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows, matched by column name, and return their new, unpublished folders."""
+        if table.partitioning:
+            rows = _rebalanced(table.conform(rows), F.expr(table.partitioning.expression))
+        return self.write_as_divided(table, rows)
+
+    def write_as_divided(self, table: Table, rows: DataFrame) -> list[str]:
+        """Like ``write``, for rows that are already divided among tasks as the files should be."""
         rows, folder = table.conform(rows), f"{_LOAD}={uuid.uuid4().hex}"
         location = f"{self.root}/{table.name}/{folder}"
-        if not table.monthly:
+        if not table.partitioning:
             self._writer(rows).save(location)
             return [folder]
-        self._writer(_by_month(table, rows)).partitionBy(_MONTH).save(location)
-        months = self._folder.names(f"{table.name}/{folder}/{_MONTH}=*")
-        return [f"{folder}/{month}" for month in months]
+        column = table.partitioning.column
+        rows = rows.withColumn(column, F.expr(table.partitioning.expression))
+        ordered = rows.sortWithinPartitions(column, table.columns[0])
+        self._writer(ordered).partitionBy(column).save(location)
+        partitions = self._folder.names(f"{table.name}/{folder}/{column}=*")
+        return [f"{folder}/{partition}" for partition in partitions]
 
-    def scan(self, table: Table, paths: list[str]) -> DataFrame:
-        """The rows in the given folders and files of a table."""
+    def scan(self, table: Table, paths: list[str], partitions: Column | None = None) -> DataFrame:
+        """The rows in the given folders and files of a table.
+
+        ``partitions`` is a condition on its partition column, by which Spark skips folders.
+        """
         if not paths:
             nulls = self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in table.columns))
             return table.conform(nulls).limit(0)
         scanned, rows = self._last_scans.get(table, ([], None))
         if scanned != paths:
-            # Folder names are not read as columns, since months are chosen by path beforehand.
-            reader = self._reader().schema(table.schema).option("recursiveFileLookup", True)
-            rows = reader.load([f"{self.root}/{table.name}/{path}" for path in paths])
+            rows = self._read_files(table, [f"{self.root}/{table.name}/{path}" for path in paths])
             self._last_scans[table] = (list(paths), rows)
-        return rows
+        if partitions is not None:
+            rows = rows.where(partitions)
+        return rows.select(*table.columns) if table.partitioning else rows
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
+    def _read_files(self, table: Table, locations: list[str]) -> DataFrame:
+        columns, options = T.StructType(list(table.schema)), {"recursiveFileLookup": True}
+        if table.partitioning:
+            columns.add(_LOAD, TEXT).add(table.partitioning.column, table.partitioning.kind)
+            options = {"basePath": f"{self.root}/{table.name}"}
+        return self.spark.read.schema(columns).options(**options).parquet(*locations)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
@@ -152,26 +163,20 @@ class View:
         """Whether one of the tables has ever been loaded, even with no rows."""
         return any(table.name in self._tables for table in tables)
 
-    def paths(
-        self, table: Table, start: dt.date | None = None, end: dt.date | None = None
-    ) -> list[str]:
-        """The table's folders and files that can hold those days, relative to its own folder."""
-        paths = self._tables.get(table.name, [])
-        if table.monthly and (start or end):
-            return [path for path in paths if _month_overlaps(path, start, end)]
-        return paths
-
-    def read(
-        self, table: Table, start: dt.date | None = None, end: dt.date | None = None
-    ) -> DataFrame:
-        """The table's rows; none if it was never loaded.
+    def paths(self, table: Table) -> list[str]:
+        """The table's folders and files, relative to its own folder."""
+        return self._tables.get(table.name, [])
 
-        ``start`` and ``end`` narrow a monthly table to those days, listing only their months.
-        """
-        rows = self._store.scan(table, self.paths(table, start, end))
-        if table.monthly and (start or end):
-            return rows.where(within(F.col(table.dated_by), start, end))
-        return rows
+    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
+        """The table's rows, or those of some of its ``partitions``; none if it was never loaded."""
+        return self._store.scan(table, self.paths(table), partitions)
+
+    def read_days(self, table: Table, start: dt.date | None, end: dt.date | None) -> DataFrame:
+        """A dated table's rows between two days, both included; ``None`` leaves a side open."""
+        months = None
+        if table.partitioning == BY_MONTH:
+            months = within(F.col(BY_MONTH.column), start and start.replace(day=1), end)
+        return self.read(table, months).where(within(F.col(table.dated_by), start, end))
 
     def shop(self) -> Shop:
         """The four operational tables."""
@@ -179,7 +184,7 @@ class View:
 
     def warehouse(self, start: dt.date | None = None, end: dt.date | None = None) -> Warehouse:
         """The five warehouse tables, with the fact narrowed to the given days."""
-        return Warehouse.open(lambda table: self.read(table, start, end))
+        return replace(Warehouse.open(self.read), sales_fact=self.read_days(SALES_FACT, start, end))
 
 
 class Load(View):
@@ -216,7 +221,7 @@ class Load(View):
 
         Other files stay as they are, so the cost of writing follows the size of the change.
         """
-        taken = self._store.scan(table, self._take_files(table, self.paths(table), find))
+        taken = self.take(table, self._files_with(table, self.read(table), find))
         self.append(table, _clustered(table, revise(taken)))
 
     def upsert(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
@@ -231,47 +236,42 @@ class Load(View):
     def replace_days(
         self, table: Table, start: dt.date | None, end: dt.date | None, rows: DataFrame
     ) -> DataFrame:
-        """Put ``rows`` in place of a monthly table's rows between two days, both included.
-
-        Returns what was written, which includes any other days that shared a file with those.
-        """
+        """Put ``rows`` in place of a dated table's rows between two days, and read them back."""
         due = within(F.col(table.dated_by), start, end)
-        months = self.paths(table, start, end)
-        taken = self._take_files(table, months, lambda stored: stored.where(due))
-        other_days = self._store.scan(table, taken).where(~due)
-        return self.append(table, other_days.unionByName(table.conform(rows)))
+        files = self._files_with(table, self.read_days(table, start, end), lambda found: found)
+        other_days = self.take(table, files).where(~due)
+        return self.append(table, other_days.unionByName(table.conform(rows))).where(due)
 
-    def _take_files(self, table: Table, paths: list[str], find: Transform) -> list[str]:
-        """Unlist and return those files under ``paths`` in which ``find`` selects a row."""
-        if not paths:
-            return []
-        stored = self._store.scan(table, paths)
-        found = find(stored.withColumn("file", F.col("_metadata.file_path")))
-        # Only file names are collected, and never more than Spark has listed for the scan.
-        taken = {_relative(row.file) for row in found.select("file").distinct().collect()}
+    def take(self, table: Table, files: Iterable[str]) -> DataFrame:
+        """Drop files, given by their full addresses, from the table, and return their rows."""
+        taken = set(map(_relative, files))
         # A folder that loses files gives way to the list of those that it keeps.
-        opened = set(map(dirname, taken)).intersection(paths)
-        inside = (file for file in map(_relative, stored.inputFiles()) if dirname(file) in opened)
+        opened = set(map(dirname, taken)).intersection(self.paths(table))
+        listed = map(_relative, self.read(table).inputFiles() if opened else [])
+        inside = (file for file in listed if dirname(file) in opened)
         gone = opened | taken
         self.adopt(table, [path for path in (*self.paths(table), *inside) if path not in gone])
-        return sorted(taken)
+        return self._store.scan(table, sorted(taken))
 
-
-def _by_month(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows in date order. Rebalancing cuts a large month into evenly sized files."""
-    with_month = rows.withColumn(_MONTH, F.trunc(table.dated_by, "month"))
-    return with_month.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, table.dated_by)
+    def _files_with(self, table: Table, stored: DataFrame, find: Transform) -> list[str]:
+        """The files in which ``find`` selects one of the ``stored`` rows."""
+        if not self.paths(table):
+            return []
+        found = find(stored.withColumn("file", F.col("_metadata.file_path")))
+        # Only file names are collected, and never more than Spark has listed for the scan.
+        return [row.file for row in found.select("file").distinct().collect()]
 
 
 def _clustered(table: Table, rows: DataFrame) -> DataFrame:
-    """Rewritten rows in their table's layout. A monthly table gets it with every write anyway."""
-    return _by_month(table, rows) if table.dated_by and not table.monthly else rows
+    """Rewritten rows in date order. A partitioned table gets its layout with every write anyway."""
+    if not table.dated_by or table.partitioning:
+        return rows
+    return _rebalanced(rows, F.trunc(table.dated_by, "month")).sortWithinPartitions(table.dated_by)
 
 
-def _month_overlaps(path: str, start: dt.date | None, end: dt.date | None) -> bool:
-    month = path.split("/")[1].removeprefix(f"{_MONTH}=")
-    first_month = (start or dt.date.min).replace(day=1)
-    return first_month.isoformat() <= month <= (end or dt.date.max).isoformat()
+def _rebalanced(rows: DataFrame, key: Column) -> DataFrame:
+    """Rows of one key together, and cut into evenly sized tasks if they are many."""
+    return rows.withColumn("_key", key).hint("rebalance", "_key")
 
 
 def _relative(file: str) -> str:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.plans.ingest import LOAD_LOG, append_files
 from tillhouse.schemas import SHOP_TABLES
-from tillhouse.sources.csv_drop import read_lines, watch_paths
+from tillhouse.sources.csv_drop import arrived_paths, read_lines, watch_paths
 from tillhouse.sources.store import Load, TableStore
-from tillhouse.streaming.sink import into_store
+from tillhouse.streaming.sink import bookmark, into_store
 
 
 def csv_lines_writer(lines: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -27,11 +25,11 @@ def csv_drop_writer(
     The stream carries only the paths, at most ``files_per_batch`` at a time. The files are then
     read as a batch, which unlike a stream can number their lines.
     """
+    note = bookmark("csv_drop")
 
-    def apply(load: Load, arrivals: DataFrame) -> None:
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in arrivals.collect()]
-        if paths:
-            _load_and_log(load, read_lines(store.spark, paths))
+    def apply(load: Load, _: DataFrame) -> None:
+        if paths := arrived_paths(store.spark, f"{store.root}/{note}", load.notes[note]):
+            _load_and_log(load, read_lines(store.spark, location, paths=paths))
 
     return into_store(watch_paths(store.spark, location, files_per_batch), store, "csv_drop", apply)
 

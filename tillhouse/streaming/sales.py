@@ -1,8 +1,12 @@
-"""Keeping the order lines, the fact and the dashboard's totals current as order items arrive."""
+"""Keeping the order lines, the fact and the dashboard's totals current as order items arrive.
+
+An item may belong to an order of any age. So whatever a batch is matched against is stored in
+buckets of order ids, and a batch reads only the buckets of its own ids.
+"""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +14,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.dashboard.star import LiveStar
 from tillhouse.functions.missing import complete_rows
-from tillhouse.operators.joins import within_key_range
+from tillhouse.functions.money import as_money, line_amount
+from tillhouse.operators.joins import measured, splittable
+from tillhouse.operators.repeats import expand_repeats
 from tillhouse.plans import dimensions
 from tillhouse.plans.loads import append_order_lines, append_sales
-from tillhouse.plans.sales import totals
-from tillhouse.schemas import COUNT, DATE, ID, INT, MONEY, MONEY_TOTAL, TEXT, Shop, Table, schema
-from tillhouse.sources.store import Load, TableStore
+from tillhouse.plans.sales import counted_dimensions, totals, weigh
+from tillhouse.schemas import (
+    BY_ORDER_BUCKET,
+    COUNT,
+    DATE,
+    ID,
+    INT,
+    MONEY,
+    MONEY_TOTAL,
+    TEXT,
+    Shop,
+    Table,
+    schema,
+)
+from tillhouse.sources.store import Load, TableStore, View
 from tillhouse.streaming.sink import add_to_totals, into_store
 
 DASHBOARD_TOTALS = Table(
@@ -30,31 +48,42 @@ DASHBOARD_TOTALS = Table(
     dated_by="date",
 )
 ARRIVED_ORDERS = Table(
-    "arrived_orders", schema(order_id=ID, order_date=DATE, customer_id=ID, order_status=TEXT)
+    "arrived_orders",
+    schema(order_id=ID, order_date=DATE, customer_id=ID, order_status=TEXT),
+    partitioning=BY_ORDER_BUCKET,
 )
 ARRIVED_ITEMS = Table(
-    "arrived_items", schema(order_id=ID, product_id=ID, product_price=MONEY, quantity=INT)
+    "arrived_items",
+    schema(order_id=ID, product_id=ID, product_price=MONEY, quantity=INT),
+    partitioning=BY_ORDER_BUCKET,
+)
+_STANDING_ORDERS = Table(
+    "standing_orders",
+    schema(order_id=ID, date=DATE, customer_id=ID, customer_rows=COUNT),
+    partitioning=BY_ORDER_BUCKET,
 )
 
 
 def sales_fact_writer(shop: Shop, store: TableStore) -> DataStreamWriter:
     """Append to ``sales_fact``. ``shop.items`` is a stream; the other three tables stand still."""
+    lines_of = _prepare(shop.orders, *counted_dimensions(shop))
 
     def apply(load: Load, items: DataFrame) -> None:
-        append_sales(load, dimensions.shop_sales(_batch_of(shop, items)))
+        sales = lines_of(items).withColumn("total_amount", as_money(F.col("amount")))
+        append_sales(load, expand_repeats(sales, "line_count"))
 
-    return into_store(shop.items, store, "sales_fact", apply)
+    return into_store(complete_rows(shop.items), store, "sales_fact", apply)
 
 
 def dashboard_totals_writer(shop: Shop, store: TableStore) -> DataStreamWriter:
     """Add each item of the stream ``shop.items`` to the totals of its order's day, however old."""
     keys = ["date", "product_category", "product_brand"]
+    lines_of = _prepare(shop.orders, *LiveStar.of(shop).counted_dimensions(*keys))
 
     def apply(load: Load, items: DataFrame) -> None:
-        lines = LiveStar.of(_batch_of(shop, items)).lines("product_category", "product_brand")
-        add_to_totals(load, DASHBOARD_TOTALS, keys, totals(lines, *keys))
+        add_to_totals(load, DASHBOARD_TOTALS, keys, totals(lines_of(items), *keys))
 
-    return into_store(shop.items, store, "dashboard_totals", apply)
+    return into_store(complete_rows(shop.items), store, "dashboard_totals", apply)
 
 
 def order_dim_writer(orders: DataFrame, items: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -69,19 +98,44 @@ def order_dim_writer(orders: DataFrame, items: DataFrame, store: TableStore) ->
     )
 
     def apply(load: Load, batch: DataFrame) -> None:
-        old_orders, old_items = load.read(ARRIVED_ORDERS), load.read(ARRIVED_ITEMS)
         new_orders = load.append(ARRIVED_ORDERS, batch.where(F.col("order_date").isNotNull()))
+        early_items = matching_rows(load, ARRIVED_ITEMS, new_orders)
         new_items = load.append(ARRIVED_ITEMS, batch.where(F.col("order_date").isNull()))
-        known_orders = within_key_range(old_orders, new_items, "order_id").unionByName(new_orders)
-        early_items = within_key_range(old_items, new_orders, "order_id")
+        known_orders = matching_rows(load, ARRIVED_ORDERS, new_items)
         lines = dimensions.order_lines(known_orders, new_items).unionByName(
             dimensions.order_lines(new_orders, early_items)
         )
         append_order_lines(load, lines)
 
-    return into_store(both, store, "order_dim", apply)
+    return into_store(both, store, "order_dim", apply, own_tables=[ARRIVED_ORDERS, ARRIVED_ITEMS])
 
 
-def _batch_of(shop: Shop, items: DataFrame) -> Shop:
-    """The shop as one micro-batch sees it: its items, and only the orders that can match them."""
-    return replace(shop, items=items, orders=within_key_range(shop.orders, items, "order_id"))
+def matching_rows(view: View, table: Table, batch: DataFrame) -> DataFrame:
+    """The rows of a table in order buckets whose ``order_id`` is in the batch.
+
+    The ids are measured, so those of a small batch filter the scan before anything is shuffled.
+    """
+    if not view.paths(table):
+        return view.read(table)
+    ids = measured(batch.select("order_id").distinct())
+    buckets = ids.agg(F.collect_set(F.expr(BY_ORDER_BUCKET.expression))).first()[0]
+    in_buckets = view.read(table, F.col(BY_ORDER_BUCKET.column).isin(buckets))
+    return in_buckets.join(ids, "order_id", "left_semi")
+
+
+def _prepare(
+    orders: DataFrame, products: DataFrame, customers: DataFrame
+) -> Callable[[DataFrame], DataFrame]:
+    """Clean and join the standing tables once. Returns what makes weighted lines of some items."""
+    standing = TableStore.scratch(orders.sparkSession)
+    dated = complete_rows(orders).withColumnRenamed("order_date", "date")
+    customers = splittable(customers, "customer_id")
+    standing.append(_STANDING_ORDERS, dated.join(customers, "customer_id"))
+    view, products = standing.view(), measured(products)
+
+    def lines_of(items: DataFrame) -> DataFrame:
+        own_orders = matching_rows(view, _STANDING_ORDERS, items)
+        lines = items.join(own_orders, "order_id").join(products, "product_id")
+        return weigh(lines.withColumn("amount", line_amount()))
+
+    return lines_of

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.joins import measured
+from tillhouse.plans.compaction import compact
 from tillhouse.schemas import Table
 from tillhouse.sources.store import Load, TableStore
+from tillhouse.workspace import short_lived_scratch
+
+BATCHES_PER_COMPACTION = 50
 
 
 def into_store(
@@ -19,6 +23,7 @@ def into_store(
     job: str,
     apply: Callable[[Load, DataFrame], None],
     stateful: bool = False,
+    own_tables: Sequence[Table] = (),
 ) -> DataStreamWriter:
     """A writer that turns each micro-batch into one load. The caller picks a trigger and starts it.
 
@@ -28,20 +33,30 @@ def into_store(
 
     Spark runs a ``stateful`` stream without adaptive execution. Its batches are therefore computed
     once and handed to the store's own session, where joins can split hot keys.
+
+    A batch's scratch tables are removed when it ends. ``own_tables`` are those that only this job
+    appends to; they are compacted now and then, so that their files stay few.
     """
-    bookmark = f"streams/{job}"
 
     def deliver(batch: DataFrame, number: int) -> None:
-        with store.load() as load:
-            if number > load.notes.get(bookmark, -1):
+        with short_lived_scratch(store.spark), store.load() as load:
+            if number > load.notes.get(bookmark(job), -1):
+                load.notes[bookmark(job)] = number
                 apply(load, measured(batch, store.spark) if stateful else batch)
-                load.notes[bookmark] = number
             else:
                 # Stateful operators only save their state once the batch has been read.
                 batch.write.format("noop").mode("append").save()
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in own_tables:
+                compact(store, table)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
-    return writer.option("checkpointLocation", f"{store.root}/{bookmark}")
+    return writer.option("checkpointLocation", f"{store.root}/{bookmark(job)}")
+
+
+def bookmark(job: str) -> str:
+    """The store's note with the number of the job's latest batch, and its checkpoint's folder."""
+    return f"streams/{job}"
 
 
 def drain(writer: DataStreamWriter) -> None:

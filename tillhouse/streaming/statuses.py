@@ -9,9 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.dates import hour_start
 from tillhouse.functions.missing import is_marker
 from tillhouse.functions.text import status_key
-from tillhouse.operators.joins import within_key_range
+from tillhouse.operators.joins import measured, within_key_range
 from tillhouse.schemas import COUNT, ID, INSTANT, TEXT, Table, schema
-from tillhouse.session import materialize
 from tillhouse.sources.store import Load, TableStore
 from tillhouse.streaming.sink import add_to_totals, into_store
 
@@ -45,7 +44,7 @@ def status_counts_writer(
     keys = ["hour_start", "status"]
 
     def apply(load: Load, batch: DataFrame) -> None:
-        batch = materialize(batch.distinct())
+        batch = measured(batch.distinct())
         counted = within_key_range(load.read(COUNTED_UPDATES), batch, "update_id")
         new = batch.join(counted, "update_id", "left_anti")
         counts = new.groupBy(*keys).agg(
@@ -54,7 +53,7 @@ def status_counts_writer(
         load.append(COUNTED_UPDATES, new)
         add_to_totals(load, STATUS_COUNTS, keys, counts)
 
-    return into_store(classified, store, "status_counts", apply)
+    return into_store(classified, store, "status_counts", apply, own_tables=[COUNTED_UPDATES])
 
 
 def unshipped_alerts_writer(

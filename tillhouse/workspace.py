@@ -9,7 +9,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import shared_folder
+from tillhouse.session import scratch_root, shared_folder
 from tillhouse.sources.folders import Folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -52,6 +52,17 @@ class Workspace:
         Folder(self._spark, self._shared).remove(f"{self._name}/{self._tables.pop(stored)}")
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block, once it ends."""
+    with Workspace(spark) as work:
+        outer = scratch_root.set(work.location("scratch"))
+        try:
+            yield
+        finally:
+            scratch_root.reset(outer)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Spark otherwise keeps them until its next garbage collection. A user's setting wins."""
