@@ -3,9 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
-from tests.support import customer, day, frame, item, order, product, rows_of, small_shop, update
+from tests.support import (
+    bag,
+    customer,
+    data_folder,
+    day,
+    frame,
+    item,
+    order,
+    product,
+    rows_of,
+    small_shop,
+    update,
+)
+from tillhouse.catalog import QUERIES
 from tillhouse.plans.sales import sales_lines
 from tillhouse.quality import monitors
 from tillhouse.schemas import PRODUCT, PRODUCT_UPDATES
@@ -23,26 +37,29 @@ def test_repeated_ids_multiply_a_sale_in_the_fact_and_again_in_the_charts(spark)
     assert rows_of(report) == [(day("2022-01-31"), 1, 6, 36, 10, 60, 360)]
 
 
-def test_a_lost_and_a_tripled_day_stand_out_once_there_is_enough_history(spark):
-    dates = [day("2022-01-01") + dt.timedelta(days=offset) for offset in range(80)]
-    counts = dict.fromkeys(dates, 10) | {dates[20]: 99, dates[62]: 30, dates[63]: 20}
-    del counts[dates[70]]
-    lines = spark.createDataFrame(list(counts.items()), "date date, line_count long")
-    assert sorted(rows_of(monitors.unusual_days(lines))) == [
-        (dates[62], 30, 10, "high"),
-        (dates[70], 0, 10, "low"),
+def test_lost_doubled_and_busy_days_stand_out_from_noise(spark):
+    dates, draws = [day("2022-01-01") + dt.timedelta(days=n) for n in range(83)], random.Random(1)
+    items = {date: range(draws.randint(14, 26)) for date in dates}
+    items |= {dates[20]: range(99), dates[62]: range(60), dates[63]: [*range(14)] * 2}
+    items |= {dates[70]: [], dates[79]: [], dates[80]: [], dates[82]: range(500)}
+    rows = [(date, 1, number, 1) for date, numbers in items.items() for number in numbers]
+    lines = spark.createDataFrame(rows, ["date", "order_id", "order_item_id", "line_count"])
+    report = monitors.unusual_days(lines, as_of=dates[80]).drop("usual_lines")
+    assert sorted(rows_of(report)) == [
+        (dates[62], 60, 60, "high"),
+        (dates[63], 28, 14, "doubled"),
+        *((dates[n], 0, 0, "low") for n in (70, 79, 80)),
     ]
 
 
-def test_only_the_latest_logged_state_is_compared_with_the_catalogue(spark):
-    changed = product(2, product_brand=None, product_price=Decimal(11))
-    catalogue = [product(1, product_quantity=0), changed, changed, product(3), product(None)]
-    log = [
-        update(1, "2021-02-01", product(1)),
-        update(2, "2021-01-01", product(1, product_name="Old")),
-        update(3, "2021-01-01", product(2)),
-        update(4, "2021-01-01", product(4)),
-    ]
+def test_drift_lists_the_products_on_which_the_build_and_the_stream_differ(spark):
+    changed = product(2, product_brand="Zed", product_price=Decimal(11))
+    catalogue = [product(1, product_quantity=0), changed, product(2), product(3), product(None)]
+    catalogue += [product(5, product_description="NA"), product(6), product(7), product(7)]
+    catalogue.append(product(8, product_quantity=None))
+    log = [update(n, "2021-02-01", product(n)) for n in (1, 2, 4, 5, 7)]
+    log.append(update(6, "2021-02-01", product(6, product_quantity=None)))
+    log.append(update(9, "2021-01-01", product(1, product_name="Old")))
     differences = monitors.catalogue_differences(
         frame(spark, PRODUCT, catalogue), frame(spark, PRODUCT_UPDATES, log)
     )
@@ -50,4 +67,17 @@ def test_only_the_latest_logged_state_is_compared_with_the_catalogue(spark):
         (2, "differs", "product_brand, product_price"),
         (3, "unlogged", None),
         (4, "delisted", None),
+        (5, "incomplete_listing", None),
+        (6, "incomplete_update", None),
+        (7, "repeated", None),
     ]
+
+
+def test_drift_agrees_with_running_both_jobs(spark):
+    folder = data_folder("sf0.01")
+    built, streamed, drift = (
+        bag(QUERIES[name](spark, folder))
+        for name in ("load_product_dim", "stream_product_dim_upsert", "catalogue_drift")
+    )
+    differing = {row[0] for row in (built - streamed) + (streamed - built)}
+    assert differing and sorted(row[0] for row in drift.elements()) == sorted(differing)

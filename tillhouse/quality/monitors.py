@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import within
+from tillhouse.functions.missing import is_complete
 from tillhouse.functions.money import total
 from tillhouse.operators.changes import latest_changes
 from tillhouse.operators.gaps import fill_days
-from tillhouse.operators.joins import splittable
+from tillhouse.operators.unions import union_labelled
 from tillhouse.plans.sales import month_end
-from tillhouse.schemas import PRODUCT_DIM
+from tillhouse.schemas import PRODUCT, PRODUCT_DIM
 
 
 def inflation(lines: DataFrame) -> DataFrame:
@@ -30,41 +34,59 @@ def inflation(lines: DataFrame) -> DataFrame:
     )
 
 
-def unusual_days(lines: DataFrame, weeks: int = 8, factor: float = 2.0) -> DataFrame:
-    """The days with more than ``factor`` times, or less than one ``factor``-th of, the usual lines.
+def unusual_days(
+    lines: DataFrame, as_of: dt.date, weeks: int = 8, factor: float = 2.0, copies: float = 1.75
+) -> DataFrame:
+    """The days up to ``as_of``, the last that should have been loaded, that look lost or doubled.
 
-    Usual is the median of the same weekday over the preceding ``weeks``, which one odd day does not
-    move. A lost or doubled load shows up here, and so does a sale day.
+    A day is ``doubled`` if it has ``copies`` times as many lines as distinct items, however busy it
+    was. Otherwise it is ``low`` or ``high`` if its lines are over ``factor`` off the median
+    of the same weekday over the preceding ``weeks``. A sale day shows up as high too.
     """
-    daily = fill_days(lines.groupBy("date").agg(F.sum("line_count").alias("line_count")))
+    items = F.count_distinct("order_id", "order_item_id").alias("distinct_items")
+    days = lines.where(within(F.col("date"), None, as_of)).groupBy("date")
+    daily = fill_days(days.agg(F.sum("line_count").alias("line_count"), items), through=as_of)
     earlier = Window.partitionBy(F.weekday("date")).orderBy("date").rowsBetween(-weeks, -1)
     count, usual = F.col("line_count"), F.col("usual_lines")
     median = F.when(F.count("*").over(earlier) == weeks, F.percentile(count, 0.5).over(earlier))
-    verdict = F.when(count > usual * factor, "high").when(count * factor < usual, "low")
+    verdict = (
+        F.when((count > 0) & (count >= F.col("distinct_items") * copies), "doubled")
+        .when(count > usual * factor, "high")
+        .when(count * factor < usual, "low")
+    )
     judged = daily.withColumn("usual_lines", median).withColumn("verdict", verdict)
     return judged.dropna(subset=["verdict"])
 
 
 def catalogue_differences(products: DataFrame, product_updates: DataFrame) -> DataFrame:
-    """Where the catalogue and the end state of its change log disagree.
+    """The products whose rows in ``product_dim`` differ between the daily build and the stream.
 
-    These are the products for which the daily build and the stream keep different rows. ``finding``
-    is ``unlogged``, ``delisted`` (only logged) or ``differs``, with the ``differing_columns``.
+    The build follows the catalogue, and the stream each product's latest update. ``finding`` is
+    ``unlogged`` or ``incomplete_update`` if only the build has the product, and ``delisted`` or
+    ``incomplete_listing`` if only the stream has. If both have, it is ``differs``, with the
+    ``differing_columns``, or ``repeated`` if the catalogue merely has the same row twice.
     """
     key, *compared = PRODUCT_DIM.columns
-    listed = products.dropna(subset=[key])
-    latest = latest_changes(product_updates.select("update_id", "changed_at", key, *compared), key)
-    logged = splittable(latest, key).select(key, F.struct(*compared).alias("logged"))
-
-    is_logged = F.col("logged").isNotNull()
-    names = (F.when(~F.col(name).eqNullSafe(F.col("logged")[name]), name) for name in compared)
-    compared_rows = listed.join(logged, key, "left").select(
-        key,
-        F.when(is_logged, "differs").otherwise("unlogged").alias("finding"),
-        F.when(is_logged, F.concat_ws(", ", *names)).alias("differing_columns"),
-    )
-    delisted = logged.join(listed.select(key).distinct(), key, "left_anti").select(
-        key, F.lit("delisted").alias("finding")
+    latest = latest_changes(product_updates, key).select(*PRODUCT.columns)
+    both = union_labelled("side", {"listed": products.dropna(subset=[key]), "logged": latest})
+    kept = is_complete(PRODUCT.schema)
+
+    def rows(side: str, condition: Column | bool = True) -> Column:
+        return F.count_if((F.col("side") == side) & condition)
+
+    def if_differing(name: str) -> Column:
+        value = F.when(kept, F.col(name))
+        return F.when(F.min(value) != F.max(value), name)
+
+    built, streamed = rows("listed", kept), rows("logged", kept)
+    names = F.nullif(F.concat_ws(", ", *map(if_differing, compared)), F.lit(""))
+    differing = F.when((built > 0) & (streamed > 0), names)
+    finding = (
+        F.when(built + streamed == 0, None)
+        .when(streamed == 0, F.when(rows("logged") > 0, "incomplete_update").otherwise("unlogged"))
+        .when(built == 0, F.when(rows("listed") > 0, "incomplete_listing").otherwise("delisted"))
+        .when(differing.isNotNull(), "differs")
+        .when(built > 1, "repeated")
     )
-    disagreeing = compared_rows.where(~F.col("differing_columns").eqNullSafe("")).distinct()
-    return disagreeing.unionByName(delisted, allowMissingColumns=True)
+    found = both.groupBy(key).agg(finding.alias("finding"), differing.alias("differing_columns"))
+    return found.dropna(subset=["finding"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.dimensions import DEFAULT_CALENDAR, customer_dim, order_dim
@@ -57,13 +59,15 @@ def multiplied_sales(spark: SparkSession, folder: str) -> DataFrame:
     return monitors.inflation(sales_lines(read_shop(spark, folder)))
 
 
-def unusual_sales_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The days with over twice or under half their usual lines, as after a doubled or lost load."""
-    return monitors.unusual_days(sales_lines(read_shop(spark, folder)))
+def unusual_sales_days(
+    spark: SparkSession, folder: str, as_of: dt.date = dt.date(2023, 12, 31)
+) -> DataFrame:
+    """The days up to ``as_of`` whose items repeat, or whose lines are far from the usual number."""
+    return monitors.unusual_days(sales_lines(read_shop(spark, folder)), as_of)
 
 
 def catalogue_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The products on which the catalogue and its change log disagree."""
+    """The products whose rows in ``product_dim`` differ between the daily build and the stream."""
     return monitors.catalogue_differences(
         read_snapshot(spark, folder, PRODUCT), read_snapshot(spark, folder, PRODUCT_UPDATES)
     )

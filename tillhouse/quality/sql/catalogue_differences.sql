@@ -1,22 +1,22 @@
-WITH logged AS (
-    SELECT * FROM product_updates WHERE product_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY changed_at DESC, update_id DESC) = 1
-), compared AS (
-    SELECT
-        coalesce(s.product_id, l.product_id) AS product_id,
-        CASE
-            WHEN l.product_id IS NULL THEN 'unlogged'
-            WHEN s.product_id IS NULL THEN 'delisted'
-            ELSE 'differs'
-        END AS finding,
-        CASE WHEN finding = 'differs' THEN concat_ws(
-            ', ',
-            CASE WHEN s.product_name IS DISTINCT FROM l.product_name THEN 'product_name' END,
-            CASE WHEN s.product_brand IS DISTINCT FROM l.product_brand THEN 'product_brand' END,
-            CASE WHEN s.product_category IS DISTINCT FROM l.product_category THEN 'product_category' END,
-            CASE WHEN s.product_price IS DISTINCT FROM l.product_price THEN 'product_price' END
-        ) END AS differing_columns
-    FROM shop_products s FULL JOIN logged l ON s.product_id = l.product_id
+WITH ids AS (
+    SELECT product_id FROM (FROM product_dim EXCEPT ALL FROM latest_product_dim)
+    UNION
+    SELECT product_id FROM (FROM latest_product_dim EXCEPT ALL FROM product_dim)
+), in_both AS (
+    SELECT product_id, nullif(concat_ws(
+        ', ',
+        CASE WHEN bool_or(b.product_name <> s.product_name) THEN 'product_name' END,
+        CASE WHEN bool_or(b.product_brand <> s.product_brand) THEN 'product_brand' END,
+        CASE WHEN bool_or(b.product_category <> s.product_category) THEN 'product_category' END,
+        CASE WHEN bool_or(b.product_price <> s.product_price) THEN 'product_price' END
+    ), '') AS differing_columns
+    FROM product_dim b JOIN latest_product_dim s USING (product_id) GROUP BY product_id
 )
-SELECT DISTINCT * FROM compared
-WHERE product_id IS NOT NULL AND differing_columns IS DISTINCT FROM ''
+SELECT product_id, CASE
+    WHEN differing_columns IS NOT NULL THEN 'differs'
+    WHEN product_id IN (SELECT product_id FROM in_both) THEN 'repeated'
+    WHEN product_id IN (SELECT product_id FROM product_dim) THEN
+        if(product_id IN (SELECT product_id FROM product_updates), 'incomplete_update', 'unlogged')
+    ELSE if(product_id IN (SELECT product_id FROM shop_products), 'incomplete_listing', 'delisted')
+END AS finding, differing_columns
+FROM ids LEFT JOIN in_both USING (product_id)
