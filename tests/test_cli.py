@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, data_folder, day, rows_of
+from tests.support import assert_matches_sql, bag, contents, data_folder, day, rows_of
 from tillhouse.cli import main
 from tillhouse.definitions import definition
 from tillhouse.schemas import CUSTOMER_DIM, DATE_DIM, PRODUCT, PRODUCT_DIM, SALES_FACT
@@ -90,7 +90,10 @@ def test_a_generated_shop_travels_through_a_database(spark, run, tmp_path, store
     run("extract", "--source", database_url, "--target", staging)
     assert StagingArea(spark, str(staging)).read(PRODUCT).count() == 6
 
+    run("refresh", "--staged", "--source", staging, "--target", store.root)
+    from_staging = contents(store)
     run("refresh", "--source", database_url, "--target", store.root)
+    assert contents(store) == from_staging
     for _ in range(2):
         run("export-database", "warehouse", "--source", store.root, "--target", database_url)
     assert bag(Database(spark, database_url).read(SALES_FACT)) == bag(store.read(SALES_FACT))
@@ -118,6 +121,14 @@ def test_daily_runs_streams_and_queries(spark, run, tmp_path):
     folder, store = data_folder("sf0.001"), TableStore(spark, str(tmp_path / "store"))
     run("daily", "--source", folder, "--target", store.root, "--date", "2023-12-31")
     assert_matches_sql(store.read(SALES_FACT), folder, definition("sales_fact"))
+    months = run("compact", "sales_fact", "--target", store.root)["months"]
+    assert bag(months.select("files_before", "files_after")) == {(1, 1): 48}
+    lost = run("check-days", "--source", folder, "--date", "2024-01-07")["days"]
+    assert not lost.where("date > '2023-12-31' AND verdict = 'low'").isEmpty()
+    repaired = run("repair", "--source", folder, "--target", tmp_path / "repaired")["tables"]
+    assert repaired.count() == 5
+
+    store = TableStore(spark, str(tmp_path / "streamed"))
     run("stream", "product_dim", "--source", folder, "--target", store.root)
     assert_matches_sql(store.read(PRODUCT_DIM), folder, definition("latest_product_dim"))
     result = run("query", "date_bounds", "--source", folder)["date_bounds"]

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tillhouse import commands
 from tillhouse.catalog import QUERIES, TABLES
 from tillhouse.dashboard.filters import ALL, FILTERED_COLUMNS
+from tillhouse.plans.compaction import TARGET_FILE_BYTES
 from tillhouse.plans.dimensions import DEFAULT_CALENDAR
 from tillhouse.schemas import SHOP_TABLES, WAREHOUSE_TABLES
 from tillhouse.session import build_session
@@ -73,7 +74,7 @@ def _add_input_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     options = add("ingest", commands.ingest_csv, source="folders of CSV files", target="a store")
     options.add_argument("--table", choices=[table.name for table in SHOP_TABLES])
 
-    add("extract", commands.extract, source="a JDBC URL", target="the staging folder")
+    add("extract", commands.extract, source=_SHOP, target="the staging folder")
 
     options = add("generate", commands.generate, target="a new folder")
     for count in ("customers", "products", "orders"):
@@ -84,10 +85,13 @@ def _add_input_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
 def _add_warehouse_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     options = add("refresh", commands.refresh_warehouse, source=_SHOP, target=_WAREHOUSE)
     _add_calendar_options(options)
+    options.add_argument("--staged", action="store_true", help="the source is what extract wrote")
     options.add_argument("--run-id", help="such as the run date")
     options.add_argument("--retries", type=int, default=3)
     options.add_argument("--retry-delay", type=float, default=60, help="seconds")
 
+    _add_calendar_options(add("repair", commands.repair, source=_SHOP, target="another store"))
+
     options = add("load", commands.load_table, source=_SHOP, target=_WAREHOUSE)
     options.add_argument("table", choices=[table.name for table in WAREHOUSE_TABLES])
     _add_calendar_options(options)
@@ -95,6 +99,7 @@ def _add_warehouse_commands(add: Callable[..., argparse.ArgumentParser]) -> None
     options = add("daily", commands.daily, source=_SHOP, target=_WAREHOUSE)
     options.add_argument("--date", type=_date, required=True, help="the last day to store")
     options.add_argument("--redo-from", type=_date, help="the first day to store again")
+    _add_calendar_options(options)
 
     options = add("merge", commands.merge, source="a Parquet export", target=_WAREHOUSE)
     options.add_argument("log", choices=commands.MERGES)
@@ -107,11 +112,15 @@ def _add_warehouse_commands(add: Callable[..., argparse.ArgumentParser]) -> None
 
     options = add("compact", commands.compact, target="a store")
     options.add_argument("tables", nargs="+", choices=TABLES)
+    options.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="target size")
 
 
 def _add_reading_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     _add_calendar_options(add("check", commands.check_keys, source=_WAREHOUSE))
 
+    options = add("check-days", commands.check_days, source=_SHOP)
+    options.add_argument("--date", type=_date, required=True, help="the last day that is due")
+
     add("options", commands.list_options, source=_WAREHOUSE)
 
     options = add("dashboard", commands.dashboard, source=_WAREHOUSE)

@@ -14,11 +14,17 @@ from tillhouse.dashboard.filters import SalesFilter
 from tillhouse.dashboard.panels import stored_dashboard
 from tillhouse.dashboard.star import StoredStar
 from tillhouse.dashboard.startup import date_limits, option_lists
-from tillhouse.plans import daily_runs, extracts, ingest, loads, merges
+from tillhouse.plans import compaction, daily_runs, ingest, loads, merges
 from tillhouse.plans.dimensions import Calendar
-from tillhouse.plans.refresh import refresh, run_report
+from tillhouse.plans.exports import export_warehouse
+from tillhouse.plans.extracts import ORDER_LINES, Extracts
+from tillhouse.plans.refresh import control_totals, refresh, run_report
+from tillhouse.plans.repairs import repair_keys
+from tillhouse.plans.sales import sales_lines
 from tillhouse.quality.keys import key_report
+from tillhouse.quality.monitors import unusual_days
 from tillhouse.schemas import Shop
+from tillhouse.sources.csv_drop import list_folders
 from tillhouse.sources.database import Database
 from tillhouse.sources.sample_shop import generate_shop
 from tillhouse.sources.snapshots import read_shop, read_snapshot, write_shop
@@ -40,18 +46,20 @@ MERGES = {
 def ingest_csv(spark: SparkSession, args: Namespace) -> Results:
     """Load dropped CSV files into the operational tables and quarantine faulty lines."""
     store = TableStore(spark, args.target)
+    results = {"folders": list_folders(spark, args.source)}
     if args.table:
-        return {"files": ingest.ingest_table(store, args.table, args.source)}
-    files, rejected = ingest.ingest_drop(store, args.source)
-    return {"files": files, "rejected": rejected}
+        results["files"] = ingest.ingest_table(store, args.table, args.source)
+    else:
+        results["files"], results["rejected"] = ingest.ingest_drop(store, args.source)
+    ingest.warn_of_unloaded_files(results["files"])
+    return results
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
-    """Stage a database's customers, products and order lines as CSV."""
-    database, staging = _database(spark, args.source, args), StagingArea(spark, args.target)
-    for table in (schemas.CUSTOMER, schemas.PRODUCT):
-        extracts.extract_table(database, table.name, staging)
-    extracts.extract_order_lines(database, staging)
+    """Stage the shop's customers, products and order lines as CSV."""
+    is_database = args.source.startswith("jdbc:")
+    source = _database(spark, args.source, args) if is_database else _shop(spark, args)
+    Extracts.of(source).stage(StagingArea(spark, args.target))
 
 
 def generate(spark: SparkSession, args: Namespace) -> None:
@@ -63,12 +71,20 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 def refresh_warehouse(spark: SparkSession, args: Namespace) -> Results:
     """Rebuild the warehouse; repeat the run id to resume a build that stopped."""
     store = TableStore(spark, args.target)
-    actions = refresh(
-        _shop(spark, args), store, _calendar(args), args.run_id, args.retries, args.retry_delay
-    )
+    source = Extracts.staged(StagingArea(spark, args.source)) if args.staged else _shop(spark, args)
+    actions = refresh(source, store, _calendar(args), args.run_id, args.retries, args.retry_delay)
     return {"tables": run_report(store.view().warehouse(), actions)}
 
 
+def repair(spark: SparkSession, args: Namespace) -> Results:
+    """Keep one row per id, quarantine the others, and build the warehouse from what is kept."""
+    if args.target.rstrip("/") == args.source.rstrip("/"):
+        raise SystemExit("The repaired tables would replace the source; give another target.")
+    store = TableStore(spark, args.target)
+    repair_keys(_shop(spark, args), store, _calendar(args))
+    return {"tables": control_totals(store.view().warehouse())}
+
+
 def load_table(spark: SparkSession, args: Namespace) -> None:
     """Append to one dimension, or rebuild the fact from the stored dimensions."""
     shop, store = _shop(spark, args), TableStore(spark, args.target)
@@ -86,12 +102,12 @@ def load_table(spark: SparkSession, args: Namespace) -> None:
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
-    """Extend the fact up to a date, or redo the daily runs from an earlier one."""
+    """Bring the whole star up to a date, or redo the daily runs from an earlier one."""
     shop, store = _shop(spark, args), TableStore(spark, args.target)
     if args.redo_from:
-        daily_runs.run_days(shop, store, args.redo_from, args.date)
+        daily_runs.run_days(shop, store, args.redo_from, args.date, _calendar(args))
     else:
-        daily_runs.catch_up(shop, store, args.date)
+        daily_runs.catch_up(shop, store, args.date, _calendar(args))
 
 
 def merge(spark: SparkSession, args: Namespace) -> Results:
@@ -117,11 +133,14 @@ def fill_dates(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> Results:
     """Merge the small files of some tables, and list the folders that they no longer use."""
-    store = TableStore(spark, args.target)
+    store, results = TableStore(spark, args.target), {}
     for name in args.tables:
-        store.compact(TABLES[name])
+        if TABLES[name] == schemas.SALES_FACT:
+            results["months"] = compaction.compact_fact(store, args.file_mb << 20)
+        else:
+            compaction.compact(store, TABLES[name], args.file_mb << 20)
     unused = [(name, path) for name in args.tables for path in store.unused_folders(TABLES[name])]
-    return {"unused": spark.createDataFrame(unused, "table_name string, folder string")}
+    return results | {"unused": spark.createDataFrame(unused, "table_name string, folder string")}
 
 
 def check_keys(spark: SparkSession, args: Namespace) -> Results:
@@ -129,6 +148,11 @@ def check_keys(spark: SparkSession, args: Namespace) -> Results:
     return {"keys": key_report(_warehouse(spark, args.source).view().warehouse(), _calendar(args))}
 
 
+def check_days(spark: SparkSession, args: Namespace) -> Results:
+    """List the days up to a date whose load looks lost or doubled."""
+    return {"days": unusual_days(sales_lines(_shop(spark, args)), args.date).orderBy("date")}
+
+
 def list_options(spark: SparkSession, args: Namespace) -> Results:
     """List the choices and the date limits of the dashboard's filters."""
     star = StoredStar.of(_warehouse(spark, args.source).view().warehouse())
@@ -160,18 +184,19 @@ def export_sql(spark: SparkSession, args: Namespace) -> None:
 def export_database(spark: SparkSession, args: Namespace) -> None:
     """Append the shop's tables to a database, or replace the database's copy of the warehouse."""
     database = _database(spark, args.target, args)
-    if args.tables == "shop":
-        tables, load = _shop(spark, args).tables(), database.append
-    else:
-        tables, load = _warehouse(spark, args.source).view().warehouse().tables(), database.replace
-    for table, rows in tables.items():
-        load(table, rows)
+    if args.tables == "warehouse":
+        export_warehouse(_warehouse(spark, args.source), database)
+        return
+    for table, rows in _shop(spark, args).tables().items():
+        database.append(table, rows)
 
 
 def _shop(spark: SparkSession, args: Namespace) -> Shop:
     if args.source.startswith("jdbc:"):
         return Shop.open(_database(spark, args.source, args).read)
     view = TableStore(spark, args.source).view()
+    if view.has_any([ORDER_LINES]):
+        raise SystemExit(f"{args.source} is a staging area, which only refresh --staged can read.")
     return view.shop() if view.has_any(schemas.SHOP_TABLES) else read_shop(spark, args.source)
 
 
