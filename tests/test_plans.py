@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, day
+from tests.support import bag, data_folder, day, final_plan, rows_of, shop_sales
 from tillhouse.catalog import QUERIES
 from tillhouse.dashboard import charts
 from tillhouse.dashboard.filters import SalesFilter
-from tillhouse.dashboard.star import LiveStar, StoredStar
+from tillhouse.dashboard.star import LiveStar, StoredStar, star_rows
+from tillhouse.models.categories import predict_categories
+from tillhouse.operators import centrality
+from tillhouse.operators.baskets import Baskets
 from tillhouse.plans.refresh import refresh
 from tillhouse.schemas import CSV_LINES, ORDER_UPDATES, SHOP_TABLES, Shop
 from tillhouse.sources.csv_records import faulty_lines, read_layouts
@@ -21,10 +24,34 @@ from tillhouse.sources.snapshots import read_shop, read_snapshot, watch_snapshot
 from tillhouse.streaming.sink import drain, into_store
 
 
-def final_plan(frame: DataFrame) -> str:
-    """The physical plan as adaptive execution ended up running it."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def heated(rows: DataFrame, *keys: str) -> DataFrame:
+    """A third of the rows get the value 1 in each key."""
+    for key in keys:
+        is_hot = F.xxhash64(F.lit(key), rows.columns[0]) % 3 == 0
+        rows = rows.withColumn(key, F.when(is_hot, 1).otherwise(F.col(key)))
+    return rows
+
+
+def split_keys(frame: DataFrame) -> list[str]:
+    return sorted(re.findall(r"Join\(skew=true\) \[(\w+)#", final_plan(frame)))
+
+
+@pytest.fixture
+def small_tasks(settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+        }
+    )
+
+
+@pytest.fixture
+def hot_shop(spark) -> Shop:
+    sample = generate_shop(spark, customers=500, products=500, orders=30_000)
+    items = heated(sample.items, "product_id", "order_id")
+    return Shop(sample.products, sample.customers, heated(sample.orders, "customer_id"), items)
 
 
 @pytest.fixture(autouse=True)
@@ -41,27 +68,51 @@ def test_joins_have_keys_and_rows_stay_in_the_jvm(spark, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
 
 
-def test_a_hot_product_customer_and_order_are_each_split(spark, settings):
-    def heated(rows: DataFrame, *keys: str) -> DataFrame:
-        for key in keys:
-            is_hot = F.xxhash64(F.lit(key), rows.columns[0]) % 3 == 0
-            rows = rows.withColumn(key, F.when(is_hot, 1).otherwise(F.col(key)))
-        return rows
+def test_a_hot_product_customer_and_order_are_each_split(hot_shop, small_tasks):
+    chart = charts.line_counts(LiveStar.of(hot_shop).lines("product_brand"), "product_brand")
+    assert split_keys(chart) == ["customer_id", "order_id", "product_id"]
 
-    sample = generate_shop(spark, customers=500, products=500, orders=30_000)
-    orders = heated(sample.orders, "customer_id")
-    items = heated(sample.items, "product_id", "order_id")
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
-        }
+
+def test_the_fact_build_splits_its_hot_keys(hot_shop, small_tasks):
+    assert split_keys(shop_sales(hot_shop)) == ["customer_id", "order_id", "product_id"]
+
+
+def test_a_word_of_every_product_is_split(hot_shop, small_tasks):
+    products = hot_shop.items.selectExpr(
+        "order_item_id AS product_id",
+        "'gadget' AS product_name",
+        "translate(STRING(order_item_id), '0123456789', 'abcdefghij') AS product_description",
+        "STRING(quantity) AS product_category",
     )
-    star = LiveStar.of(Shop(sample.products, sample.customers, orders, items))
-    plan = final_plan(charts.line_counts(star.lines("product_brand"), "product_brand"))
-    split_keys = re.findall(r"Join\(skew=true\) \[(\w+)#", plan)
-    assert sorted(split_keys) == ["customer_id", "order_id", "product_id"]
+    assert "word" in split_keys(predict_categories(products))
+
+
+def test_a_pass_of_pagerank_moves_the_nodes_and_not_the_edges(spark, spread_out, monkeypatch):
+    respond, plans = centrality._respond, []
+
+    def observed(*arguments) -> DataFrame:
+        plans.append(final_plan(respond(*arguments)))
+        return respond(*arguments)
+
+    monkeypatch.setattr(centrality, "_respond", observed)
+    star = spark.range(1, 30).selectExpr("id AS o", "explode(array(0L, id)) AS p")
+    baskets = Baskets.of(star, "o", "p")
+    scores = centrality.basket_pagerank(baskets.ordinary_ties(), baskets.wide, edges_per_part=5)
+    assert dict(rows_of(scores))[0] == pytest.approx((0.85 * 29 + 1) / (30 * 1.85))
+    for plan in plans:
+        from_join_to_edges = re.search(r"Join \[from_hub.*?InMemoryTableScan", plan, re.DOTALL)[0]
+        assert "Exchange" not in from_join_to_edges
+
+
+def test_a_narrow_product_filter_finds_its_orders_before_their_customers(spark, settings):
+    shop = read_shop(spark, data_folder("sf0.01"))
+    names = LiveStar.of(shop).lines("product_name").groupBy("product_name").count()
+    where = SalesFilter(product_name=names.orderBy("count", "product_name").first()[0])
+    expected = bag(star_rows(LiveStar.of(shop), where))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20KB"})
+    narrowed = star_rows(LiveStar.of(shop), where)
+    assert "shop_orders" not in final_plan(narrowed)
+    assert bag(narrowed) == expected
 
 
 def test_a_narrow_filter_reaches_the_fact_before_any_shuffle(spark, settings, store):
@@ -71,7 +122,8 @@ def test_a_narrow_filter_reaches_the_fact_before_any_shuffle(spark, settings, st
     plan = final_plan(StoredStar.of(store.view().warehouse(where.start_date)).lines(where=where))
     down_to_fact, fact_scan = re.split(r"(FileScan parquet \[date.*total_amount.*)", plan)[:2]
     assert "BroadcastHashJoin [customer_id" in down_to_fact.split("Exchange")[-1]
-    assert "GreaterThanOrEqual(date,2023-11-15)" in fact_scan and "(2 paths)" in fact_scan
+    assert "GreaterThanOrEqual(date,2023-11-15)" in fact_scan
+    assert re.search(r"PartitionFilters: \[[^]]*month_start#\d+ >= 2023-11-01", fact_scan)
 
 
 def test_csv_lines_are_judged_without_being_shuffled(spark, settings):

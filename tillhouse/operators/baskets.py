@@ -59,10 +59,9 @@ class Baskets:
 
     def ordinary_ties(self) -> DataFrame:
         """``item``, ``other`` and their ``shared`` ordinary baskets, in both directions."""
-        pairs = self.ordinary.select("items", F.explode("items").alias("item")).select(
-            "item", F.explode("items").alias("other")
-        )
-        return count_repeats(pairs.where("item != other"), "shared")
+        pairs = _pairs_once(self.ordinary.withColumn("items", F.sort_array("items")))
+        counted = count_repeats(pairs.drop("basket"), "shared")
+        return counted.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
 
     def recurring_pairs(self, at_least: int = 2) -> DataFrame:
         """``item``, ``other`` and their number of ``shared`` baskets, in both directions."""
@@ -96,41 +95,48 @@ class Baskets:
         """
         counts = measured(self.item_counts().where(F.col("baskets") >= at_least))
         common = self._restricted_to(counts)
+        partners = measured(common.recurring_pairs(at_least))
         pairs = measured(
-            common.recurring_pairs(at_least)
-            .join(counts, "item")
+            partners.join(counts, "item")
             .join(counts.toDF("other", "other_baskets"), "other")
             .where("baskets < other_baskets OR (baskets = other_baskets AND item < other)")
             .selectExpr("array(item) AS prefix", "other AS item", "shared")
         )
-        levels, places = [pairs], common._places_of_pairs(pairs)
+        levels, candidates = [pairs], common._places_of_pairs(pairs)
         for _ in range(largest - 2):
-            frequent = places.join(levels[-1], ["prefix", "item"], "left_semi")
-            places = materialize(_join_siblings(frequent))
-            counted = count_repeats(places.select("prefix", "item"), "shared")
+            # Only the places of frequent sets are stored; candidates are counted as they arise.
+            places = measured(candidates.join(self._with_blocks(levels[-1]), ["prefix", "item"]))
+            candidates = _join_siblings(places, partners)
+            counted = count_repeats(candidates.select("prefix", "item"), "shared")
             levels.append(measured(counted.where(F.col("shared") >= at_least)))
         return union_all(levels).select(F.sort_array(_whole_set()).alias("items"), "shared")
 
-    def _restricted_to(self, items: DataFrame) -> Baskets:
-        """The baskets without any other items. Wide ones keep their full ``width``."""
+    def _restricted_to(self, counts: DataFrame) -> Baskets:
+        """The baskets with only the counted items, rarest first. Wide ones keep their ``width``."""
         members = self.ordinary.select("basket", F.explode("items").alias("item"))
-        kept = members.join(items, "item", "left_semi").groupBy("basket")
-        ordinary = kept.agg(F.collect_list("item").alias("items")).where("size(items) > 1")
-        wide = self.wide.join(items, "item", "left_semi")
-        return Baskets(materialize(ordinary), wide, self.block_rows)
+        by_rarity = F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"]
+        ordinary = members.join(counts, "item").groupBy("basket").agg(by_rarity.alias("items"))
+        wide = self.wide.join(counts, "item", "left_semi")
+        return Baskets(materialize(ordinary.where("size(items) > 1")), wide, self.block_rows)
 
     def _places_of_pairs(self, pairs: DataFrame) -> DataFrame:
         """``basket``, ``prefix`` and ``item`` wherever one of ``pairs`` occurs, and some others."""
-        ordinary = self.ordinary.select("*", F.explode("items").alias("first")).select(
-            "basket", F.array("first").alias("prefix"), F.explode("items").alias("item")
+        ordinary = _pairs_once(self.ordinary).selectExpr(
+            "basket", "array(item) AS prefix", "other AS item"
         )
         wide = (
-            self.wide.select("basket", F.array("item").alias("prefix"))
+            spread(self.wide, "basket", "item")
+            .select("basket", F.array("item").alias("prefix"))
             .join(pairs.drop("shared"), "prefix")
             .join(self.wide, ["basket", "item"], "left_semi")
         )
         return ordinary.unionByName(wide)
 
+    def _with_blocks(self, sets: DataFrame) -> DataFrame:
+        """``prefix`` and ``item``, with the number of ``blocks`` that the prefix's items fill."""
+        blocks = sets.groupBy("prefix").agg(F.ceil(F.count("*") / self.block_rows).alias("blocks"))
+        return measured(sets.drop("shared").join(splittable(blocks, "prefix"), "prefix"))
+
     def _widest(self) -> DataFrame:
         """For each ``item`` in a wide basket, the ``widest`` of them and its ``width``."""
         widest = F.max(F.struct("width", F.col("basket").alias("widest")))
@@ -169,8 +175,27 @@ def _whole_set() -> Column:
     return F.concat("prefix", F.array("item"))
 
 
-def _join_siblings(places: DataFrame) -> DataFrame:
-    """The sets one item larger, from every two ``places`` with the same basket and prefix."""
-    siblings = places.withColumnRenamed("item", "sibling")
-    joined = places.join(siblings, ["basket", "prefix"]).where("item < sibling")
-    return joined.select("basket", _whole_set().alias("prefix"), F.col("sibling").alias("item"))
+def _pairs_once(ordinary: DataFrame) -> DataFrame:
+    """``basket``, each ``item``, and every ``other`` that comes after it in the basket's array."""
+    placed = ordinary.select("*", F.posexplode("items").alias("place", "item"))
+    later = "slice(items, place + 2, size(items))"
+    return placed.selectExpr("basket", "item", f"explode({later}) AS other")
+
+
+def _join_siblings(places: DataFrame, partners: DataFrame) -> DataFrame:
+    """The larger sets from two ``places`` of one basket and prefix whose items are ``partners``.
+
+    A place meets its siblings one block at a time, so that a wide basket is shared among tasks.
+    """
+    keys = ["basket", "prefix", "block"]
+    visits = places.selectExpr("basket", "prefix", "item", "explode(sequence(1, blocks)) AS block")
+    siblings = places.selectExpr(
+        "basket", "prefix", "item AS other", "pmod(xxhash64(item), blocks) + 1 AS block"
+    )
+    return (
+        spread(visits, *keys)
+        .join(siblings, keys)
+        .where("item < other")
+        .join(partners, ["item", "other"], "left_semi")
+        .select("basket", _whole_set().alias("prefix"), F.col("other").alias("item"))
+    )

@@ -9,18 +9,26 @@ The ties within a wide basket are not listed. The basket becomes a *hub*, one mo
 equals the sum of its members' flows; each member receives that sum less its own flow. The system
 stays symmetric and positive definite, so conjugate gradients solve it in a fraction of the passes
 that power iteration needs. The form used has one reduction a pass (Chronopoulos and Gear, 1989).
+
+The edges are partitioned by their source once, and stay there while the nodes' state comes to them.
+A source with very many edges is divided into parts, each of which gets a copy of its state.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import measured
+from tillhouse.operators.joins import measured, spread
 from tillhouse.operators.unions import union_all
+from tillhouse.workspace import Workspace
+
+EDGES_PER_PART = 100_000
 
 _MOST_PASSES = 200
 _NODE = ["is_hub", "id"]
+_SOURCE_PART = ["from_hub", "from_id", "part"]
 _REDUCTIONS = (
     "sum(residual * residual / diagonal) AS energy",
     "sum(response * residual / diagonal) AS curvature",
@@ -29,36 +37,53 @@ _REDUCTIONS = (
 
 
 def basket_pagerank(
-    ties: DataFrame, wide: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
+    ties: DataFrame,
+    wide: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-6,
+    edges_per_part: int = EDGES_PER_PART,
 ) -> DataFrame:
     """The ``score`` of each ``item`` that shares a basket.
 
-    ``ties`` and ``wide`` are the ``ordinary_ties`` and ``wide`` of ``Baskets``; each pass reads
-    both, so they should be stored. The right side is scaled to 1 while solving. The residuals then
-    bound the relative error of every score, and the passes stop once that is within ``tolerance``.
+    ``ties`` and ``wide`` are the ``ordinary_ties`` and ``wide`` of ``Baskets``. They should be
+    stored, since the edges of a lost executor are made from them again. The right side is scaled to
+    1 while solving. The residuals then bound the relative error of every score, and the passes stop
+    once that is within ``tolerance``.
     """
     edges = _edges(ties, wide.where("width > 1"))
-    nodes = measured(
-        edges.groupBy(*_NODE).agg(
-            F.sum("ties").cast("double").alias("weight"), F.count_if("from_hub").alias("hubs")
+    with Workspace(ties.sparkSession) as work:
+        nodes = work.store(
+            edges.groupBy(*_NODE).agg(
+                F.sum("ties").cast("double").alias("weight"),
+                F.count_if("from_hub").alias("hubs"),
+                F.ceil(F.count("*") / edges_per_part).alias("parts"),
+            )
         )
-    )
-    items, mean_weight = nodes.where("NOT is_hub").agg(F.count("*"), F.avg("weight")).first()
-    if items == 0:
-        return nodes.selectExpr("id AS item", "0D AS score")
-    # Equal flows whose scores add up to 1 already settle the slowest part of the solution.
+        items, mean_weight = nodes.where("NOT is_hub").agg(F.count("*"), F.avg("weight")).first()
+        if items == 0:
+            return ties.selectExpr("item", "0D AS score").limit(0)
+        edges = _by_source(edges, nodes).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            solved = _solve(_start(nodes, mean_weight, damping), edges, damping, tolerance, work)
+        finally:
+            edges.unpersist()
+        score = f"flow * weight * {(1 - damping) / items}D AS score"
+        return measured(solved.where("NOT is_hub").selectExpr("id AS item", score))
+
+
+def _start(nodes: DataFrame, mean_weight: float, damping: float) -> DataFrame:
+    """Equal flows whose scores add up to 1 already settle the slowest part of the solution."""
     even_flow = 1 / ((1 - damping) * mean_weight)
-    start = nodes.selectExpr(
+    return nodes.selectExpr(
         *_NODE,
         "weight",
+        "parts",
         f"IF(is_hub, {damping}D, weight + {damping}D * hubs) AS diagonal",
         f"IF(is_hub, weight, 1) * {even_flow}D AS flow",
         f"IF(is_hub, 0, 1 - weight / {mean_weight}D) AS residual",
         "0D AS direction",
         "0D AS effect",
     )
-    solved = _solve(start, edges, damping, tolerance).where("NOT is_hub")
-    return solved.selectExpr("id AS item", f"flow * weight * {(1 - damping) / items}D AS score")
 
 
 def _edges(ties: DataFrame, wide: DataFrame) -> DataFrame:
@@ -71,10 +96,24 @@ def _edges(ties: DataFrame, wide: DataFrame) -> DataFrame:
     return union_all(kind.toDF(*_NODE, "from_hub", "from_id", "strength", "ties") for kind in kinds)
 
 
-def _solve(state: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    last_energy, step = float("inf"), 1.0
+def _by_source(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every edge has its reverse, so a node sends along as many edges as it receives."""
+    sources = nodes.selectExpr("is_hub AS from_hub", "id AS from_id", "parts")
+    parted = edges.join(sources, ["from_hub", "from_id"]).selectExpr(
+        "from_hub", "from_id", "pmod(xxhash64(id), parts) AS part", *_NODE, "strength"
+    )
+    return spread(parted, *_SOURCE_PART).sortWithinPartitions(*_SOURCE_PART)
+
+
+def _solve(
+    state: DataFrame, edges: DataFrame, damping: float, tolerance: float, work: Workspace
+) -> DataFrame:
+    last_energy, step, last_stored = float("inf"), 1.0, None
     for _ in range(_MOST_PASSES):
-        state = measured(_respond(state, edges, damping))
+        state = work.store(_respond(state, edges, damping))
+        if last_stored is not None:
+            work.discard(last_stored)
+        last_stored = state
         energy, curvature, error = state.selectExpr(*_REDUCTIONS).first()
         if error <= tolerance:
             return state
@@ -89,8 +128,13 @@ def _respond(state: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
     A node's own row is summed together with what it receives, which saves joining the two.
     """
-    probes = state.selectExpr("is_hub AS from_hub", "id AS from_id", "residual / diagonal AS probe")
-    received = edges.join(probes, ["from_hub", "from_id"]).selectExpr(
+    probes = state.selectExpr(
+        "is_hub AS from_hub",
+        "id AS from_id",
+        "explode(sequence(0, parts - 1)) AS part",
+        "residual / diagonal AS probe",
+    )
+    received = edges.join(probes, _SOURCE_PART).selectExpr(
         *_NODE, f"-{damping}D * strength * probe AS response"
     )
     own = state.withColumn("response", F.col("residual"))
@@ -104,6 +148,7 @@ def _advance(state: DataFrame, keep: float, step: float) -> DataFrame:
     return state.selectExpr(
         *_NODE,
         "weight",
+        "parts",
         "diagonal",
         f"flow + {step}D * {direction} AS flow",
         f"residual - {step}D * {effect} AS residual",
