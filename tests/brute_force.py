@@ -1,9 +1,11 @@
-"""Slow and obvious versions of the graph algorithms."""
+"""Slow and obvious versions of the graph algorithms and of the recommendations."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable
+from itertools import chain, permutations
 
 import numpy as np
 
@@ -34,3 +36,27 @@ def pagerank(ties: dict[tuple[int, int], int], damping: float = 0.85) -> dict[in
     system = np.eye(len(place)) - damping * weights / weights.sum(axis=0)
     restarts = np.full(len(place), (1 - damping) / len(place))
     return dict(zip(place, np.linalg.solve(system, restarts)))
+
+
+def full_rankings(lines: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
+    """Customer, position, product and score of every suggestion, from customer, order, product."""
+    owned, baskets, parts = defaultdict(set), defaultdict(set), 1 << 24
+    for customer, order, product in lines:
+        owned[customer].add(product)
+        baskets[order].add(product)
+    orders, buyers = (Counter(chain(*groups.values())) for groups in (baskets, owned))
+    popular = sorted(buyers, key=lambda product: (-buyers[product], product))
+    shared = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
+    links = defaultdict(Counter)
+    for (product, other), count in shared.items():
+        if count > 1:
+            links[product][other] = math.ceil(count * parts / (orders[product] + 5)) / parts
+    rankings = []
+    for customer, products in sorted(owned.items()):
+        sums = Counter()
+        for product in products:
+            sums.update(links[product])
+        scores = {other: sums[other] or -rank for rank, other in enumerate(popular, 1)}
+        best = sorted(scores.keys() - products, key=lambda other: (-scores[other], other))
+        rankings += [(customer, at, other, scores[other]) for at, other in enumerate(best, 1)]
+    return rankings

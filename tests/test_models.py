@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import full_rankings
 from tests.support import (
     customer,
     data_folder,
@@ -109,15 +110,25 @@ def test_recommendations_beat_the_most_popular_products(spark):
     assert hits > 1.2 * popular_hits
 
 
-def test_purchases_are_linked_all_along_a_long_history(spark):
-    """Customer 0 buys 600 products in turn, and each other customer just one of them."""
-    history = spark.range(1, 601).selectExpr(
-        "0L AS customer_id", "id AS product_id", "DATE '2020-01-01' + INT(id) AS date"
+def test_all_products_of_a_repeated_order_are_linked(spark):
+    """Customer 0 orders the same 20 products twice, and each other customer just one of them."""
+    lines = spark.range(1, 21).selectExpr(
+        "id AS product_id",
+        "stack(3, 0L, -1L, 0L, -2L, id, id) AS (customer_id, order_id)",
+        "DATE '2020-01-01' AS date",
     )
-    lines = history.union(history.withColumn("customer_id", F.col("product_id")))
-    linked = recommend(lines, CUTOFF).where("score > 0").drop("position")
-    nearby = [(n, m) for n in range(1, 601) for m in range(1, 601) if 0 < abs(n - m) <= 4]
-    assert sorted(rows_of(linked)) == [(*pair, 1 / 7) for pair in nearby]
+    found = recommend(lines, CUTOFF, limit=25)
+    linked = sorted(rows_of(found.select("customer_id", "product_id", F.round("score", 6))))
+    assert linked == [(*pair, 2 / (3 + 5)) for pair in permutations(range(1, 21), 2)]
+
+
+@pytest.mark.parametrize("limit", [3, 10])
+def test_recommendations_equal_following_every_link(spark, limit):
+    folder = data_folder("sf0.01")
+    learning = f"SELECT customer_id, order_id, product_id FROM sales_lines WHERE date < '{CUTOFF}'"
+    found = recommend(sales_lines(read_shop(spark, folder)), CUTOFF, limit)
+    rankings = full_rankings(sql_rows(folder, learning))
+    assert sorted(rows_of(found)) == [row for row in rankings if row[1] <= limit]
 
 
 def test_most_categories_are_predicted_right(spark):

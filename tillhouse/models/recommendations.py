@@ -1,29 +1,39 @@
 """Product suggestions by item-to-item collaborative filtering.
 
-Two products are related when customers buy one within a few purchases of the other. Looking at
-nearby purchases, rather than at all pairs in a history, keeps the work linear for any account. The
-model is each product's nearest neighbours by that measure; every other product ranks by popularity.
+Two products are linked if they were ordered together at least twice. A link's strength is the share
+of the first product's orders that hold the second, and a suggestion scores the sum of its links
+from all of the customer's products.
+
+A best seller is linked to most of the catalogue, so following every link would pair every customer
+with every product. The best scores are found exactly without that, in three steps (Cao and Wang,
+"Efficient Top-K Query Calculation in Distributed Networks", 2004):
+
+1. A few strong links give a floor under the last score on the customer's list.
+2. All links are followed except those so weak that, together, they stay well under that floor.
+3. The weak links are looked up only for the products that they could still lift onto the list.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
-from tillhouse.operators.joins import splittable
-from tillhouse.operators.repeats import count_repeats
+from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.joins import measured, splittable
+from tillhouse.operators.repeats import count_repeats, count_up
 from tillhouse.operators.windows import row_position, split_window, top_per_group
-from tillhouse.session import materialize
 
-# How many purchases apart two products can be and still count as bought near each other.
-_REACH = 4
-# The most purchases of one customer that are sorted in one task.
-_BLOCK_TURNS = 256
-# Imagined buyers who bought nothing else, so that a product's few buyers prove little.
-_PRIOR_BUYERS = 5
+# Imagined orders with nothing else on them, so that a product's few orders prove little.
+PRIOR_ORDERS = 5
+# Strengths are whole numbers of these parts, so their sums do not depend on the order of adding.
+STRENGTH_PARTS = 1 << 24
+# The links that step 2 skips add up to less than the floor divided by this.
+_MARGIN = 4
+
+_SUGGESTION = ["customer_id", "other"]
 
 
 def recommend(lines: DataFrame, before: dt.date, limit: int = 10) -> DataFrame:
@@ -31,72 +41,104 @@ def recommend(lines: DataFrame, before: dt.date, limit: int = 10) -> DataFrame:
 
     A positive ``score`` adds up the links from the customer's own products. All other products
     follow by popularity with a negative score, so a list is only short if nothing else is left.
+    Ties go to the lower id, which makes a shorter list the start of a longer one.
     """
-    owned = _purchase_histories(lines.where(F.col("date") < date_literal(before)))
-    buyers = count_repeats(owned.select("product_id"), "buyers")
-    links = splittable(_strongest_links(owned, buyers, limit), "product_id")
-    related = owned.join(links, "product_id").select(
-        "customer_id", F.col("related_id").alias("product_id"), "strength"
+    learning = lines.where(F.col("date") < date_literal(before))
+    learning = measured(learning.selectExpr("customer_id", "order_id", "product_id AS item"))
+    links = _links(Baskets.of(learning, "order_id", "item"))
+    owned = _purchases(learning, links)
+    customers = measured(
+        owned.groupBy("customer_id").agg(
+            F.count("*").alias("products"), F.max_by("item", "degree").alias("best_linked")
+        )
     )
+    related = _exact_contenders(owned, links, _weak_bits(owned, customers, links, limit), limit)
+    score = F.coalesce(F.sum("strength") / STRENGTH_PARTS, -F.min("rank"))
     scored = (
-        related.unionByName(_popular_choices(owned, buyers, limit), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.coalesce(F.sum("strength"), -F.min("rank").cast("double")).alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        related.unionByName(_popular_choices(owned, customers, limit), allowMissingColumns=True)
+        .groupBy(*_SUGGESTION)
+        .agg(score.alias("score"))
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], limit)
-    return best.select("customer_id", "position", "product_id", "score")
+    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "other"], limit)
+    return best.select("customer_id", "position", F.col("other").alias("product_id"), "score")
 
 
-def _purchase_histories(lines: DataFrame) -> DataFrame:
-    """Each customer's distinct products, numbered by ``turn`` in the order first bought."""
-    firsts = lines.groupBy("customer_id", "product_id").agg(F.min("date").alias("date"))
-    order = ["date", F.xxhash64("customer_id", "product_id")]
-    numbered = split_window(firsts, ["customer_id"], order, turn=row_position())
-    return materialize(numbered.drop("date"))
+def _links(baskets: Baskets) -> DataFrame:
+    """The model: ``item``, ``other`` and ``strength``, with its ``bits`` and its ``rank``."""
+    strength = F.ceil(F.col("shared") * STRENGTH_PARTS / (F.col("baskets") + PRIOR_ORDERS))
+    counted = baskets.recurring_pairs().join(splittable(baskets.item_counts(), "item"), "item")
+    links = counted.select("item", "other", strength.alias("strength"))
+    ranked = split_window(links, ["item"], [F.desc("strength"), "other"], rank=row_position())
+    return measured(ranked.withColumn("bits", _bits(F.col("strength"))))
 
 
-def _strongest_links(owned: DataFrame, buyers: DataFrame, limit: int) -> DataFrame:
-    """The model: for each product, those that the largest share of its buyers bought nearby."""
-    both_ways = F.array(
-        F.struct(F.col("lower").alias("product_id"), F.col("higher").alias("related_id")),
-        F.struct(F.col("higher").alias("product_id"), F.col("lower").alias("related_id")),
-    )
-    links = count_repeats(_nearby_pairs(owned), "shared").select(F.inline(both_ways), "shared")
-    strongest = top_per_group(links, ["product_id"], [F.desc("shared"), "related_id"], limit)
-    strength = F.col("shared") / (F.col("buyers") + _PRIOR_BUYERS)
-    return strongest.join(buyers, "product_id").select(
-        "product_id", "related_id", strength.alias("strength")
+def _purchases(learning: DataFrame, links: DataFrame) -> DataFrame:
+    """Each customer's distinct items, with the number and the range of their links."""
+    summaries = links.groupBy("item").agg(
+        F.count("*").alias("degree"), F.min("bits").alias("least"), F.max("bits").alias("most")
     )
+    owned = learning.select("customer_id", "item").distinct()
+    return measured(owned.join(splittable(summaries, "item"), "item", "left"))
 
 
-def _nearby_pairs(owned: DataFrame) -> DataFrame:
-    """The ``lower`` and ``higher`` id of each purchase and of the few that follow it.
+def _weak_bits(owned: DataFrame, customers: DataFrame, links: DataFrame, limit: int) -> DataFrame:
+    """Step 1: for each customer, the ``weak_bits`` up to which a link is skipped at first.
 
-    A long history is cut into blocks, each of which also gets the first rows of the next one.
+    The best-linked item is followed far enough to give ``limit`` new products if any item can. So
+    a customer who gets no floor, and has all links followed, has only few of them.
     """
-    turn = F.col("turn")
-    own_block = F.floor(turn / _BLOCK_TURNS)
-    blocks = F.sequence(F.floor(F.greatest(turn - _REACH, F.lit(0)) / _BLOCK_TURNS), own_block)
-    in_block = Window.partitionBy("customer_id", "block").orderBy(turn)
-    following = (F.lead("product_id", step).over(in_block) for step in range(1, _REACH + 1))
-    return (
-        owned.withColumn("block", F.explode(blocks))
-        .withColumn("following", F.array(*following))
-        .where(F.col("block") == own_block)
-        .select("product_id", F.explode("following").alias("next"))
-        .dropna()
-        .selectExpr("least(product_id, next) AS lower", "greatest(product_id, next) AS higher")
+    each_item = owned.where("degree > 0").withColumn("rank", F.least("degree", F.lit(limit)))
+    one_item = customers.selectExpr("*", "best_linked AS item", f"products + {limit:d} AS rank")
+    columns = ["customer_id", "item", "rank"]
+    deeper = count_up(one_item.select(*columns), "rank").where(F.col("rank") > limit)
+    followed = count_up(each_item.select(*columns), "rank").union(deeper).join(links, columns[1:])
+    floors = customers.join(_floors(_new_sums(followed, owned), limit), "customer_id", "left")
+    weakest = F.expr(f"coalesce(floor, 0) DIV ({_MARGIN} * products)")
+    return measured(floors.select("customer_id", (_bits(weakest) - 1).alias("weak_bits")))
+
+
+def _exact_contenders(owned: DataFrame, links: DataFrame, cuts: DataFrame, limit: int) -> DataFrame:
+    """Steps 2 and 3: all parts of the ``strength`` of every product that can make a list."""
+    cut = owned.join(cuts, "customer_id")
+    strong_bits = F.sequence(F.greatest(F.col("weak_bits") + 1, "least"), "most")
+    strong = cut.where("most > weak_bits").withColumn("bits", F.explode(strong_bits))
+    sums = measured(_new_sums(strong.join(links, ["item", "bits"]), owned))
+
+    unfinished = cut.where("least <= weak_bits").select("customer_id", "item", "weak_bits")
+    slack = unfinished.groupBy("customer_id").agg(F.expr("sum(shiftleft(1L, weak_bits)) AS slack"))
+    bounds = _floors(sums, limit).join(slack, "customer_id", "left")
+    contenders = measured(
+        sums.join(splittable(bounds, "customer_id"), "customer_id", "left")
+        .where("strength + coalesce(slack, 0) >= coalesce(floor, 0)")
+        .select(*_SUGGESTION, "strength")
     )
+    sought = contenders.drop("strength").join(unfinished, "customer_id")
+    weak = sought.join(links, ["item", "other"]).where("bits <= weak_bits")
+    return contenders.union(weak.select(*contenders.columns))
 
 
-def _popular_choices(owned: DataFrame, buyers: DataFrame, limit: int) -> DataFrame:
-    """For each customer, enough of the most popular products to include ``limit`` new ones.
+def _new_sums(followed: DataFrame, owned: DataFrame) -> DataFrame:
+    sums = followed.groupBy(*_SUGGESTION).agg(F.sum("strength").alias("strength"))
+    return _not_owned(sums, owned)
 
-    That is ``limit`` of them, and one more for each product that the customer has.
-    """
-    ranked = split_window(buyers, [], [F.desc("buyers"), "product_id"], rank=row_position())
-    last_rank = F.col("turn") + limit
-    ranks = F.sequence(F.when(F.col("turn") == 1, 1).otherwise(last_rank), last_rank)
-    wanted = owned.select("customer_id", F.explode(ranks).alias("rank"))
-    return wanted.join(ranked, "rank").select("customer_id", "product_id", "rank")
+
+def _not_owned(suggestions: DataFrame, owned: DataFrame) -> DataFrame:
+    return suggestions.join(owned.withColumnRenamed("item", "other"), _SUGGESTION, "left_anti")
+
+
+def _floors(sums: DataFrame, limit: int) -> DataFrame:
+    """The ``floor`` of each customer with enough sums: the one that would end the list."""
+    best = top_per_group(sums, ["customer_id"], [F.desc("strength")], limit)
+    return best.where(F.col("position") == limit).selectExpr("customer_id", "strength AS floor")
+
+
+def _bits(number: Column) -> Column:
+    return F.length(F.bin(number))
+
+
+def _popular_choices(owned: DataFrame, customers: DataFrame, limit: int) -> DataFrame:
+    """For each customer, enough of the most popular products to include ``limit`` new ones."""
+    buyers = count_repeats(owned.selectExpr("item AS other"), "buyers")
+    ranked = split_window(buyers, [], [F.desc("buyers"), "other"], rank=row_position())
+    wanted = count_up(customers.selectExpr("customer_id", f"products + {limit:d} AS rank"), "rank")
+    return _not_owned(wanted.join(ranked, "rank").select(*_SUGGESTION, "rank"), owned)

@@ -30,3 +30,10 @@ def expand_repeats(rows: DataFrame, count: str) -> DataFrame:
         .withColumn(count, F.explode(F.array_repeat(F.lit(True), run_length)))
         .drop(count)
     )
+
+
+def count_up(rows: DataFrame, count: str) -> DataFrame:
+    """Repeat each row with ``count`` running from 1 to its positive value, in the same runs."""
+    runs = F.sequence(F.col(count), F.lit(1), F.lit(-_LONGEST_ARRAY))
+    run = F.sequence(F.greatest(F.col(count) - (_LONGEST_ARRAY - 1), F.lit(1)), F.col(count))
+    return rows.withColumn(count, F.explode(runs)).withColumn(count, F.explode(run))
