@@ -18,7 +18,7 @@ from tillhouse.operators.baskets import BLOCK_ROWS, Baskets
 from tillhouse.operators.centrality import basket_pagerank
 from tillhouse.operators.changes import with_value_at_day_start
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.repeats import expand_repeats
+from tillhouse.operators.repeats import count_up, expand_repeats
 
 
 @pytest.fixture(params=["one task", "many tasks"])
@@ -57,6 +57,21 @@ def test_split_window_equals_a_plain_window(spark, any_layout, by):
     assert bag(split) == bag(plain)
 
 
+def test_a_summary_window_is_the_same_for_few_and_many_rows(spark, any_layout):
+    found = windows.summary_window(
+        spark.range(1, 41, numPartitions=5),
+        [F.desc("id")],
+        position=windows.row_position(),
+        whole=windows.group_sum(F.col("id")),
+    )
+    assert sorted(rows_of(found)) == [(n, 41 - n, 820) for n in range(1, 41)]
+
+
+def test_counting_up_spans_several_runs(spark):
+    counted = count_up(spark.range(250_001, 250_002), "id")
+    assert sorted(rows_of(counted)) == [(n,) for n in range(1, 250_002)]
+
+
 def test_month_gaps_end_on_each_months_last_day(spark):
     totals = spark.createDataFrame(
         [("a", day("2019-11-30"), 5), ("a", day("2020-03-31"), 7), ("b", day("2020-01-31"), 1)],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.gaps import fill_months
-from tillhouse.operators.windows import group_sum, row_position, split_window
+from tillhouse.operators.windows import group_sum, row_position, summary_window
 from tillhouse.plans.sales import amounts, month_end, totals
 
 QUARTERS = (1, 2, 3, 4)
@@ -50,7 +50,7 @@ def quarter_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def quarter_bars(lines: DataFrame) -> DataFrame:
     """The quarter totals, numbered in drawing order."""
     bars = quarter_totals(lines)
-    return split_window(bars, [], ["quarter", "product_category"], position=row_position())
+    return summary_window(bars, ["quarter", "product_category"], position=row_position())
 
 
 def quarter_series(lines: DataFrame) -> DataFrame:
@@ -70,9 +70,8 @@ def line_counts(lines: DataFrame, label: str, by: Sequence[str] = ()) -> DataFra
 def pie_slices(lines: DataFrame, label: str) -> DataFrame:
     """Line counts with each one's ``share`` of the whole and ``position``, largest first."""
     count = F.col("line_count")
-    return split_window(
+    return summary_window(
         line_counts(lines, label),
-        [],
         [count.desc(), label],
         position=row_position(),
         all_lines=group_sum(count),

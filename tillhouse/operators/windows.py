@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import fits_broadcast, measured
 from tillhouse.session import materialize
 
 _GROUP, _RANGE, _ROW = "_group", "_range", "_row"
@@ -93,17 +94,34 @@ def split_window(
     Rows that tie in ``order`` stay in one range, so it should be close to unique within a group.
     The ranges are materialised because their bounds come from a sample and must not move.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumns(
-            {
-                _GROUP: F.struct(*by) if by else F.lit(0),
-                _RANGE: F.spark_partition_id(),
-                _ROW: F.monotonically_increasing_id(),
-            }
-        )
+    ranged = materialize(_numbered(rows.repartitionByRange(*by, *order), by, order))
+    return _calculate(ranged, bool(by), calculations)
+
+
+def summary_window(
+    rows: DataFrame, order: Sequence[Column | str], **calculations: Calculation
+) -> DataFrame:
+    """``split_window`` over all rows of an aggregate, which are usually few, in a unique ``order``.
+
+    Rows that are measured to fit a broadcast form a single range, which saves the range shuffle.
+    """
+    rows = measured(rows)
+    if not fits_broadcast(rows):
+        return split_window(rows, [], order, **calculations)
+    return _calculate(_numbered(rows.coalesce(1), [], order), False, calculations)
+
+
+def _numbered(ranges: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    return ranges.sortWithinPartitions(*by, *order).withColumns(
+        {
+            _GROUP: F.struct(*by) if by else F.lit(0),
+            _RANGE: F.spark_partition_id(),
+            _ROW: F.monotonically_increasing_id(),
+        }
     )
+
+
+def _calculate(ranged: DataFrame, grouped: bool, calculations: dict[str, Calculation]) -> DataFrame:
     steps = calculations.items()
     ranges_of_group = Window.partitionBy(_GROUP).orderBy(_RANGE)
     rows_of_range = Window.partitionBy(_GROUP, _RANGE).orderBy(_ROW)
@@ -115,8 +133,8 @@ def split_window(
         )
     )
     # Without groups there is one summary per shuffle partition, however many rows there are.
-    return ranged.join(carried if by else F.broadcast(carried), [_GROUP, _RANGE]).select(
-        *rows.columns,
+    return ranged.join(carried if grouped else F.broadcast(carried), [_GROUP, _RANGE]).select(
+        *ranged.drop(_GROUP, _RANGE, _ROW).columns,
         *(step.finish(F.col(f"_{name}"), rows_of_range).alias(name) for name, step in steps),
     )
 
