@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.dashboard.summaries import or_all
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.money import as_money
-from tillhouse.operators.joins import splittable
+from tillhouse.operators.joins import measured, splittable
 from tillhouse.operators.repeats import expand_repeats
 from tillhouse.plans.sales import month_end
 from tillhouse.schemas import TEXT, Table, schema
@@ -49,24 +49,34 @@ def amount_percentiles(
 ) -> DataFrame:
     """Per category, the amount of a line that lies close to each percentile.
 
-    The sketch holds doubles, so an amount of more than 15 digits comes back rounded.
+    The sketch holds doubles, which cannot tell very large amounts apart. So it only marks a place,
+    and the exact amount is picked from the few that round to the mark.
     """
-    fractions = [percent / 100 for percent in percentiles]
-    return (
-        expand_repeats(lines.select("product_category", "amount", "line_count"), "line_count")
+    lines = measured(lines.selectExpr("product_category", "amount", "line_count AS copies"))
+    rounded, fractions = F.col("amount").cast("double"), [percent / 100 for percent in percentiles]
+    marks = measured(
+        expand_repeats(lines, "copies")
         .groupBy("product_category")
         .agg(
             F.count("*").alias("line_count"),
-            F.percentile_approx("amount", fractions, _RANK_ACCURACY).alias("estimates"),
-        )
-        .select("*", F.posexplode("estimates").alias("index", "estimate"))
-        .select(
-            "product_category",
-            F.get(F.lit(list(percentiles)), F.col("index")).alias("percentile"),
-            "line_count",
-            as_money(F.col("estimate")).alias("estimate"),
+            F.percentile_approx(rounded, fractions, _RANK_ACCURACY).alias("marks"),
         )
     )
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "marks"))
+    keys, estimate = ["product_category", "percentile", "line_count"], F.col("estimate")
+    # Lines below a mark are counted together, under a null estimate that sorts first.
+    so_far = F.sum("copies").over(Window.partitionBy(*keys).orderBy(estimate))
+    nearest = F.coalesce(F.min(F.when(F.col("reached"), estimate)), F.max(estimate))
+    return (
+        lines.join(marks, "product_category")
+        .select("*", by_percentile.alias("percentile", "mark"))
+        .where(rounded <= F.col("mark"))
+        .groupBy(*keys, F.when(rounded == F.col("mark"), F.col("amount")).alias("estimate"))
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("reached", so_far * 100 >= F.col("line_count") * F.col("percentile"))
+        .groupBy(*keys)
+        .agg(as_money(nearest).alias("estimate"))
+    )
 
 
 def best_sellers(lines: DataFrame, least_share: Fraction = Fraction(1, 200)) -> DataFrame:
