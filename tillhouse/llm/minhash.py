@@ -25,8 +25,8 @@ class Similarity:
     are candidates. Their values are then compared ``step`` at a time, and a pair is dropped once
     the posterior probability that it reaches the threshold is below ``tolerance``.
 
-    With the defaults, a pair exactly at the threshold is missed about 5 times in a million, and
-    one at 0.85 less than once in a hundred million. A lower threshold needs smaller bands.
+    With the defaults, a pair exactly at the threshold is missed up to 9 times in a million, and
+    one at 0.85 twice in a hundred million. A lower threshold needs smaller bands.
     """
 
     threshold: float = 0.8
