@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame
 
 Batches = Iterator[pa.RecordBatch]
 
+# A step holds several copies of its batch, which at Spark's 64 MB of text crowds out the executor.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4MB"
+
 
 def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: str, *args) -> DataFrame:
     """``mapInArrow`` with further arguments. The step's code is sent along to the executors."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return rows.mapInArrow(lambda batches: step(batches, *args), schema)
 
