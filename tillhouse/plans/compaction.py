@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,10 +26,7 @@ def compact(store: TableStore, table: Table, target_bytes: int = TARGET_FILE_BYT
     with store.load() as load:
         # A merged file is smaller than its parts together, and so may have to be merged again.
         while bins := _bins(load, table, target_bytes):
-            members = [{"file": file, "bin": at} for at, files in enumerate(bins) for file in files]
-            plan = store.spark.createDataFrame(pa.Table.from_pylist(members))
-            rows = _with_file(load.take(table, (member["file"] for member in members)))
-            divided = rows.join(plan, "file").repartitionById(len(bins), F.col("bin").cast("int"))
+            divided = _one_task_per_bin(load.take(table, chain(*bins)), bins)
             ordered = divided.sortWithinPartitions(table.dated_by or table.columns[0])
             load.adopt(table, load.paths(table) + store.write_as_divided(table, ordered))
 
@@ -54,6 +52,17 @@ def _with_file(stored: DataFrame) -> DataFrame:
     return stored.withColumn("file", path)
 
 
+def _one_task_per_bin(stored: DataFrame, bins: list[list[str]]) -> DataFrame:
+    """Files are matched by folder and name, since Spark spells the rest of an address variously."""
+    members = [{"file": file, "bin": at} for at, files in enumerate(bins) for file in files]
+    plan = stored.sparkSession.createDataFrame(pa.Table.from_pylist(members))
+    rows, plan = (
+        each.withColumn("file", F.substring_index("file", "/", -2))
+        for each in (_with_file(stored), plan)
+    )
+    return rows.join(plan, "file", "left").repartitionById(len(bins), F.col("bin").cast("int"))
+
+
 def _bins(view: View, table: Table, target_bytes: int) -> list[list[str]]:
     """Groups of two or more small files of one partition that fit into a target-sized file."""
     if not view.paths(table):

@@ -43,7 +43,7 @@ def run_days(
     if last_day < first_day:
         raise ValueError(f"The runs end on {last_day}, before they start on {first_day}.")
     with short_lived_scratch(store.spark), store.load() as load:
-        since = first_day if load.has_any([SALES_FACT]) else None
+        since = first_day if load.notes.get(DAILY_RUNS) or load.paths(SALES_FACT) else None
         customers = _level(load, CUSTOMER_DIM, dimensions.customer_dim(shop.customers))
         products = _level(load, PRODUCT_DIM, dimensions.product_dim(shop.products))
         other_days = load.read(ORDER_DIM).where(~within(F.col("order_date"), since, last_day))
