@@ -133,7 +133,7 @@ def _find_runs(batches: Batches, window: int, anchor_bytes: int) -> Batches:
 def _cut_shared(batches: Batches, window: int, anchor_bytes: int) -> Batches:
     """Cut the stretches of each document that its shared runs make up."""
     for batch in batches:
-        texts = (memoryview(data.as_buffer()) for data in batch["data"])
+        texts = (data.as_py() for data in batch["data"])
         stretches = [
             {"doc_id": doc_id, "start": start, "data": data[start : end + window - 1]}
             for doc_id, data, edges in zip(batch["doc_id"].to_pylist(), texts, batch["edges"])
@@ -147,9 +147,11 @@ def _cut(batches: Batches, window: int, anchor_bytes: int) -> Batches:
     for batch in batches:
         ids, starts = numbers(batch, "doc_id", "start")
         data, offsets = packed_bytes(batch["data"])
+        # PyArrow never releases a memoryview that it has converted, so the pieces are copies.
+        text = data.tobytes()
         for runs in anchored_runs(data, offsets, window, anchor_bytes):
             first, last = offsets[runs.row] + runs.start, offsets[runs.row] + runs.end + window - 1
-            pieces = [data.data[start:end] for start, end in zip(first.tolist(), last.tolist())]
+            pieces = [text[start:end] for start, end in zip(first.tolist(), last.tolist())]
             yield pa.record_batch(
                 {
                     "anchor": runs.anchor,
