@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.constants import constant
 from tillhouse.llm.corpus import sample_documents
-from tillhouse.llm.expressions import WORD, let, matches, phrase, sliding, with_fields
+from tillhouse.llm.expressions import WORD, let, matches, sliding, with_fields
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -92,16 +92,13 @@ def judge_quality(docs: DataFrame, model: LikelihoodRatio, threshold: float = -0
 
 
 def _ngram_buckets(text: Column | str, buckets: int) -> Column:
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.hash(*tokens), F.lit(buckets))
-
     def pair_bucket(first: Column, second: Column) -> Column:
         """All pairs of equal tokens count as one n-gram, so that stuttering shows in any word."""
-        return F.when(first == second, 0).otherwise(bucket(first, second))
+        return F.when(first == second, 0).otherwise((first * 31 + second) % buckets)
 
     return let(
-        F.transform(matches(text, _TOKEN), lambda token: F.xxhash64(token)),
-        lambda tokens: F.concat(sliding(tokens, 1, bucket), sliding(tokens, 2, pair_bucket)),
+        F.transform(matches(text, _TOKEN), lambda token: F.pmod(F.hash(token), F.lit(buckets))),
+        lambda singles: F.concat(singles, sliding(singles, 2, pair_bucket)),
     )
 
 
@@ -119,27 +116,30 @@ def _duplicate_lines(text: Column) -> Column:
 
 def _word_counts(text: Column) -> Column:
     def count(words: Column) -> Column:
-        repeated = let(sliding(words, REPEAT_WIDTH, phrase), _words_in_repeated_windows)
+        hashes = F.transform(words, lambda word: F.xxhash64(word))
+        windows = let(hashes, lambda each: sliding(each, REPEAT_WIDTH, F.xxhash64))
+        repeated = let(windows, _words_in_repeated_windows)
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
             repeated.cast("long").alias("n_repeat_words"),
         )
 
-    return let(matches(text, WORD), count)
+    # Splitting at a single character is much faster than matching each word.
+    return let(F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), ""), count)
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:
-    """Sorting puts equal windows side by side. Most texts have none and skip it."""
+    """Sorting their 64-bit hashes puts equal windows side by side. Most texts have none."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+            before, after = (F.get(ordered, at + step)["hash"] for step in (-1, 1))
+            return (window["hash"] == before) | (window["hash"] == after)
 
         return F.filter(ordered, has_twin)["start"]
 
-    placed = F.transform(windows, lambda each, at: F.struct(each.alias("words"), at.alias("start")))
+    placed = F.transform(windows, lambda each, at: F.struct(each.alias("hash"), at.alias("start")))
     starts = let(F.sort_array(placed), repeated_starts)
     covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (REPEAT_WIDTH - 1))))
     any_twice = F.size(F.array_distinct(windows)) < F.size(windows)
