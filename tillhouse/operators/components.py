@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
         centres = stars.groupBy("node").agg(F.min("centre").alias("component"))
         levels.append(centres)
         edges = materialize(
-            stars.join(centres, "node")
+            stars.join(splittable(centres, "node"), "node")
             .where(F.col("centre") != F.col("component"))
             .select(F.col("centre").alias("node"), F.col("component").alias("neighbour"))
             .distinct()
