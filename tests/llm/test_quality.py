@@ -68,6 +68,13 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_word_pairs(spark):
     )
 
 
+def test_fitting_counts_no_pair_across_texts_and_nothing_for_blank_ones(spark):
+    raw = corpus(spark, {1: "a", 2: "b", 3: None, 4: " ", 5: ""})
+    model = LikelihoodRatio.fit(corpus(spark, {1: "a"}), raw.coalesce(1), buckets=1000, prior=1)
+    telling = sorted(ratio for ratio in model.log_ratios if ratio)
+    assert telling == pytest.approx([math.log(1 / 1.5), math.log(2 / 1.5)], abs=1e-5)
+
+
 def test_limits_are_met_exactly(spark):
     twice = f"{prose(1, 5)} {prose(1, 5)} "
     texts = {1: prose(2, 9), 2: prose(2, 10), 3: twice + prose(3, 39), 4: twice + prose(3, 40)}

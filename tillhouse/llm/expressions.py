@@ -43,6 +43,12 @@ def sliding(items: Column, width: int, combine: Callable[..., Column]) -> Column
     )
 
 
+def neighbours(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of each element and the next. Bind ``items`` with ``let`` first."""
+    pairs = F.greatest(F.size(items) - 1, F.lit(0))
+    return F.zip_with(F.slice(items, 1, pairs), F.slice(items, 2, pairs), combine)
+
+
 def phrase(*words: Column) -> Column:
     """The words with a space between them."""
     return F.concat_ws(" ", *words)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.constants import constant
 from tillhouse.llm.corpus import sample_documents
-from tillhouse.llm.expressions import WORD, let, matches, sliding, with_fields
+from tillhouse.llm.expressions import WORD, let, matches, neighbours, sliding, with_fields
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -91,19 +91,38 @@ def judge_quality(docs: DataFrame, model: LikelihoodRatio, threshold: float = -0
     return counted.withColumns({"base_failed": failed, "kept": ~failed & passed})
 
 
+def _token_bucket(token: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(token), F.lit(buckets))
+
+
+def _pair_bucket(first: Column, second: Column, buckets: int) -> Column:
+    """All pairs of equal tokens count as one n-gram, so that stuttering shows in any word."""
+    return F.when(first == second, 0).otherwise((first * 31 + second) % buckets)
+
+
 def _ngram_buckets(text: Column | str, buckets: int) -> Column:
-    def pair_bucket(first: Column, second: Column) -> Column:
-        """All pairs of equal tokens count as one n-gram, so that stuttering shows in any word."""
-        return F.when(first == second, 0).otherwise((first * 31 + second) % buckets)
+    def with_pairs(singles: Column) -> Column:
+        return F.concat(singles, neighbours(singles, lambda a, b: _pair_bucket(a, b, buckets)))
 
-    return let(
-        F.transform(matches(text, _TOKEN), lambda token: F.pmod(F.hash(token), F.lit(buckets))),
-        lambda singles: F.concat(singles, sliding(singles, 2, pair_bucket)),
-    )
+    tokens = matches(text, _TOKEN)
+    return let(F.transform(tokens, lambda token: _token_bucket(token, buckets)), with_pairs)
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    ngrams = docs.select(F.explode(_ngram_buckets("text", buckets)).alias("bucket"))
+    """Counts the ``_ngram_buckets`` with a row per token, which Spark compiles, unlike lambdas."""
+    tokens = (
+        docs.select(matches("text", _TOKEN).alias("tokens"))
+        # An inner explode would make Spark tokenize again, to filter out the empty arrays first.
+        .select("tokens", F.posexplode_outer("tokens").alias("at", "token"))
+        .where(F.col("at").isNotNull())
+        .select(
+            "at",
+            _token_bucket(F.get("tokens", F.col("at") - 1), buckets).alias("before"),
+            _token_bucket(F.col("token"), buckets).alias("single"),
+        )
+    )
+    pair = F.when(F.col("at") > 0, _pair_bucket(F.col("before"), F.col("single"), buckets))
+    ngrams = tokens.select(F.stack(F.lit(2), F.col("single"), pair).alias("bucket"))
     counts = dict(ngrams.groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
@@ -132,15 +151,24 @@ def _word_counts(text: Column) -> Column:
 def _words_in_repeated_windows(windows: Column) -> Column:
     """Sorting their 64-bit hashes puts equal windows side by side. Most texts have none."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["hash"] for step in (-1, 1))
-            return (window["hash"] == before) | (window["hash"] == after)
+    def twins(ordered: Column) -> Column:
+        return neighbours(ordered, lambda first, second: F.when(first == second, first))
+
+    def covered_words(lone: Column) -> Column:
+        """The ``lone`` windows are in text order, so any but the next of them is repeated."""
+
+        def state(passed: Column, at_last_repeat: Column, words: Column) -> Column:
+            return F.struct(passed.alias("passed"), at_last_repeat.alias("last"), words.alias("n"))
+
+        def step(so_far: Column, window: Column) -> Column:
+            passed, last, words = so_far["passed"], so_far["last"], so_far["n"]
+            newly_covered = F.least(passed - last + 1, F.lit(REPEAT_WIDTH))
+            return F.when(window == F.get(lone, passed), state(passed + 1, last, words)).otherwise(
+                state(passed, passed, words + newly_covered)
+            )
 
-        return F.filter(ordered, has_twin)["start"]
+        return F.aggregate(windows, state(F.lit(0), F.lit(-REPEAT_WIDTH), F.lit(0)), step)["n"]
 
-    placed = F.transform(windows, lambda each, at: F.struct(each.alias("hash"), at.alias("start")))
-    starts = let(F.sort_array(placed), repeated_starts)
-    covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (REPEAT_WIDTH - 1))))
+    lone = F.array_except(windows, let(F.sort_array(windows), twins))
     any_twice = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(any_twice, F.size(F.array_distinct(covered))).otherwise(0)
+    return F.when(any_twice, let(lone, covered_words)).otherwise(0)

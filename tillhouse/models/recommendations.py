@@ -10,6 +10,7 @@ with every product. The best scores are found exactly without that, in three ste
 
 1. A few strong links give a floor under the last score on the customer's list.
 2. All links are followed except those so weak that, together, they stay well under that floor.
+   The products with the most links get the most of that allowance, since it saves the most there.
 3. The weak links are looked up only for the products that they could still lift onto the list.
 """
 
@@ -31,7 +32,7 @@ PRIOR_ORDERS = 5
 # Strengths are whole numbers of these parts, so their sums do not depend on the order of adding.
 STRENGTH_PARTS = 1 << 24
 # The links that step 2 skips add up to less than the floor divided by this.
-_MARGIN = 4
+_MARGIN = 2
 
 _SUGGESTION = ["customer_id", "other"]
 
@@ -49,10 +50,12 @@ def recommend(lines: DataFrame, before: dt.date, limit: int = 10) -> DataFrame:
     owned = _purchases(learning, links)
     customers = measured(
         owned.groupBy("customer_id").agg(
-            F.count("*").alias("products"), F.max_by("item", "degree").alias("best_linked")
+            F.count("*").alias("products"),
+            F.sum("degree").alias("links"),
+            F.max_by("item", "degree").alias("best_linked"),
         )
     )
-    related = _exact_contenders(owned, links, _weak_bits(owned, customers, links, limit), limit)
+    related = _exact_contenders(owned, links, _allowances(owned, customers, links, limit), limit)
     score = F.coalesce(F.sum("strength") / STRENGTH_PARTS, -F.min("rank"))
     scored = (
         related.unionByName(_popular_choices(owned, customers, limit), allowMissingColumns=True)
@@ -81,8 +84,8 @@ def _purchases(learning: DataFrame, links: DataFrame) -> DataFrame:
     return measured(owned.join(splittable(summaries, "item"), "item", "left"))
 
 
-def _weak_bits(owned: DataFrame, customers: DataFrame, links: DataFrame, limit: int) -> DataFrame:
-    """Step 1: for each customer, the ``weak_bits`` up to which a link is skipped at first.
+def _allowances(owned: DataFrame, customers: DataFrame, links: DataFrame, limit: int) -> DataFrame:
+    """Step 1: each customer's ``allowance``. An item skips links weaker than its degree times that.
 
     The best-linked item is followed far enough to give ``limit`` new products if any item can. So
     a customer who gets no floor, and has all links followed, has only few of them.
@@ -93,13 +96,16 @@ def _weak_bits(owned: DataFrame, customers: DataFrame, links: DataFrame, limit:
     deeper = count_up(one_item.select(*columns), "rank").where(F.col("rank") > limit)
     followed = count_up(each_item.select(*columns), "rank").union(deeper).join(links, columns[1:])
     floors = customers.join(_floors(_new_sums(followed, owned), limit), "customer_id", "left")
-    weakest = F.expr(f"coalesce(floor, 0) DIV ({_MARGIN} * products)")
-    return measured(floors.select("customer_id", (_bits(weakest) - 1).alias("weak_bits")))
+    allowance = F.coalesce(F.col("floor") / (_MARGIN * F.col("links")), F.lit(0.0))
+    return measured(floors.select("customer_id", allowance.alias("allowance")))
 
 
-def _exact_contenders(owned: DataFrame, links: DataFrame, cuts: DataFrame, limit: int) -> DataFrame:
+def _exact_contenders(
+    owned: DataFrame, links: DataFrame, allowances: DataFrame, limit: int
+) -> DataFrame:
     """Steps 2 and 3: all parts of the ``strength`` of every product that can make a list."""
-    cut = owned.join(cuts, "customer_id")
+    weak_bits = _bits(F.floor(F.col("allowance") * F.col("degree"))) - 1
+    cut = owned.join(allowances, "customer_id").withColumn("weak_bits", weak_bits)
     strong_bits = F.sequence(F.greatest(F.col("weak_bits") + 1, "least"), "most")
     strong = cut.where("most > weak_bits").withColumn("bits", F.explode(strong_bits))
     sums = measured(_new_sums(strong.join(links, ["item", "bits"]), owned))
