@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_runs_no_python, by_id, corpus, prose, with_clashing_columns
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, final_plan, rows_of
+from tillhouse.llm import mixing
 from tillhouse.llm.mixing import Mixture, mix, rake, vocabulary_topic
 from tillhouse.llm.queries import raked_sample
 
@@ -50,6 +51,35 @@ def test_rates_equal_textbook_fitting(spark, spread_out):
     assert rates == pytest.approx({cell: fitted[at] / tokens[at] for cell, at in cells.items()})
 
 
+def test_cells_too_many_for_one_task_get_the_same_rates(spark, spread_out, monkeypatch):
+    cells = itertools.product(["rare", "a", "b", None], ["en", None])
+    tokens = dict(zip(cells, [2, 1, 400, 90, 250, 300, 70, 20]))
+    mixture = Mixture({"source": 0.5, "lang": 0.5})
+    in_one_task = rates_of(spark, tokens, mixture)
+    assert in_one_task["rare", "en"] == pytest.approx(1, abs=mixture.tolerance)
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", len(tokens) - 1)
+    monkeypatch.delattr(mixing, "_scale_in_one_task")
+    assert rates_of(spark, tokens, mixture) == pytest.approx(in_one_task)
+
+
+def test_a_language_with_a_third_of_the_cells_is_split_among_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+        }
+    )
+    fitted = spark.range(60_000, numPartitions=8).selectExpr(
+        "array(STRING(id), IF(id % 3 = 0, 'en', STRING(id % 1000))) AS cell",
+        "id + 1 AS tokens",
+        "array(1D, 1D) AS targets",
+        "0.5D AS rate",
+    )
+    plan = final_plan(mixing._scale_by_join(fitted, margin=1))
+    assert "skew=true" in plan and "Window" not in plan
+
+
 def test_a_scarce_value_is_taken_whole_and_an_unlisted_one_not_at_all(spark):
     tokens = {("rare",): 10, ("a",): 400, ("b",): 490, ("unlisted",): 50, (None,): 50}
     mixture = Mixture({"source": {"rare": 1, "a": 1, "b": 1, "absent": 1}})

@@ -10,6 +10,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.constants import constant
 from tillhouse.functions.draws import Draws
 from tillhouse.llm.expressions import WORD, matches, with_fields
-from tillhouse.operators.joins import measured
+from tillhouse.operators.joins import measured, splittable
 from tillhouse.operators.windows import running_sum, split_window
 from tillhouse.workspace import Workspace
 
 Target = Mapping[str, float] | float
 
-_SWEEPS_PER_JOB = 4
+_SWEEPS_PER_CHECK = 4
 _CELLS_PER_TASK = 200_000
 # Margins that contradict each other would drive the rates of whole cells up without end.
 _HIGHEST_RATE = 1e9
@@ -86,21 +87,24 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """The sampling ``rate`` of each ``cell`` that has ``tokens``.
 
     A cell is an array with a value for each of the mixture's columns. Margins that cannot hold
-    together give a warning, and the rates after ``max_sweeps``.
+    together give a warning, and the rates after ``max_sweeps``. Cells are fitted in one task only
+    if a count shows that they are few, which changes the plan and not the rates.
     """
-    margins = range(len(mixture.targets))
+    steps = [*range(len(mixture.targets))] * _SWEEPS_PER_CHECK
     with Workspace(cells.sparkSession) as work:
         cells = work.store(cells.where("tokens > 0"))
         count, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
-        budget, tasks = mixture.budget * (tokens or 0), 1 + count // _CELLS_PER_TASK
+        budget = mixture.budget * (tokens or 0)
         fitted = work.store(_with_targets(cells, mixture, budget))
-        for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_JOB):
-            fitted = fitted.coalesce(tasks)
-            for margin in [*margins] * _SWEEPS_PER_JOB:
-                fitted = fitted.withColumn("rate", _scaled_rate(margin))
-            fitted = work.store(fitted)
-            gaps = F.array_max(F.array(*(F.abs(_gap(margin)) for margin in margins))).alias("gap")
-            miss = fitted.coalesce(tasks).select(gaps).agg(F.max("gap")).first()[0] or 0
+        if count <= _CELLS_PER_TASK:
+            jobs = [partial(_scale_in_one_task, margins=steps)]
+        else:
+            jobs = [partial(_scale_by_join, margin=margin) for margin in steps]
+        for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_CHECK):
+            for scale in jobs:
+                earlier, fitted = fitted, work.store(scale(fitted))
+                work.discard(earlier)
+            miss = _widest_gap(fitted)
             if miss <= mixture.tolerance * budget:
                 break
         else:
@@ -156,21 +160,43 @@ def _share_out(values: DataFrame, budget: float) -> DataFrame:
     return values.join(F.broadcast(units), "margin").select("margin", "value", target)
 
 
-def _drawn_tokens(margin: int, condition: Column) -> Column:
-    """The tokens expected from the cells that share a value in this margin and meet a condition."""
-    expected = F.col("tokens") * F.least("rate", F.lit(1.0))
-    return F.sum(F.when(condition, expected)).over(Window.partitionBy(F.col("cell")[margin]))
+def _scale_in_one_task(fitted: DataFrame, margins: list[int]) -> DataFrame:
+    """Fit a few cells to each of the margins in turn, without a shuffle."""
+    fitted = fitted.coalesce(1)
+    for margin in margins:
+        same_value = Window.partitionBy(F.col("cell")[margin])
+        totals = (total.over(same_value) for total in _value_totals())
+        fitted = fitted.withColumn("rate", _scaled_rate(margin, *totals))
+    return fitted
+
+
+def _scale_by_join(fitted: DataFrame, margin: int) -> DataFrame:
+    """Fit any number of cells to one margin. No task has to see all the cells of a value."""
+    keyed = fitted.withColumn("value", F.slice("cell", margin + 1, 1))
+    drawn, unfilled = _value_totals()
+    totals = keyed.groupBy("value").agg(drawn.alias("drawn"), unfilled.alias("unfilled"))
+    rate = _scaled_rate(margin, F.col("drawn"), F.col("unfilled"))
+    joined = keyed.join(splittable(totals, "value"), "value")
+    return joined.withColumn("rate", rate).select(*fitted.columns)
 
 
-def _gap(margin: int) -> Column:
-    return F.col("targets")[margin] - _drawn_tokens(margin, F.lit(True))
+def _value_totals() -> tuple[Column, Column]:
+    """Aggregates: the tokens expected from all cells, and from those not yet taken whole."""
+    expected = F.col("tokens") * F.least("rate", F.lit(1.0))
+    return F.sum(expected), F.sum(F.when(F.col("rate") < 1, expected))
 
 
-def _scaled_rate(margin: int) -> Column:
+def _scaled_rate(margin: int, drawn: Column, unfilled: Column) -> Column:
     """A shortfall has to come from the cells that are not yet taken whole."""
-    gap = _gap(margin)
-    movable = F.when(gap > 0, _drawn_tokens(margin, F.col("rate") < 1)).otherwise(
-        _drawn_tokens(margin, F.lit(True))
-    )
+    gap = F.col("targets")[margin] - drawn
+    movable = F.when(gap > 0, unfilled).otherwise(drawn)
     factor = 1 + F.coalesce(F.try_divide(gap, movable), F.lit(0.0))
     return F.least(F.col("rate") * factor, F.lit(_HIGHEST_RATE))
+
+
+def _widest_gap(fitted: DataFrame) -> float:
+    """By how many tokens the worst value of any margin misses its target."""
+    memberships = fitted.select("*", F.posexplode("cell").alias("margin", "value"))
+    drawn, _ = _value_totals()
+    gap = F.abs(F.max(F.col("targets")[F.col("margin")]) - drawn).alias("gap")
+    return memberships.groupBy("margin", "value").agg(gap).agg(F.max("gap")).first()[0] or 0.0
