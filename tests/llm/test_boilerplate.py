@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from statistics import mean
 from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_runs_no_python, by_id, with_clashing_columns
+from tests.llm.support import assert_runs_no_python, by_id, prose, with_clashing_columns
 from tests.support import data_folder, frame, rows_of
 from tillhouse.llm.boilerplate import host_of, strip_boilerplate, visible_text
 from tillhouse.llm.corpus import PAGES
@@ -24,7 +25,7 @@ def test_the_query_equals_counting_by_hand(spark):
     pages = [(page, urlsplit(url).hostname, text.split("\n")) for page, url, text in rows_of(pages)]
     totals = Counter(host for _, host, _ in pages)
     seen = Counter((host, line) for _, host, lines in pages for line in set(map(str.strip, lines)))
-    common = {key for key, count in seen.items() if count >= 3 and 20 * count > totals[key[0]]}
+    common = {key for key, count in seen.items() if count >= 3 and 100 * count > totals[key[0]]}
     expected = {}
     for page, host, lines in pages:
         kept = [line for line in lines if (host, line.strip()) not in common]
@@ -34,6 +35,36 @@ def test_the_query_equals_counting_by_hand(spark):
     assert_runs_no_python(result)
 
 
+def test_the_largest_site_loses_its_menus_ads_and_footers_and_keeps_its_articles(spark):
+    folder = data_folder("sf0.1")
+    pages = read_snapshot(spark, folder, PAGES)
+    pages = pages.join(pages_without_boilerplate(spark, folder), "page_id")
+    (largest,) = pages.select(F.mode("host")).first()
+
+    def share_dropped(markup: str) -> float:
+        part = visible_text(F.regexp_extract("html", f"(?s){markup}", 0))
+        texts = rows_of(pages.where(F.col("host") == largest).select(part, "text"))
+        lines = [(shown.split("\n"), kept.split("\n")) for shown, kept in texts]
+        return mean(line not in kept for shown, kept in lines for line in shown if line)
+
+    for markup in ("<nav>.*?</nav>", '<div class="ad">.*?</div>', "<footer>.*?</footer>"):
+        assert share_dropped(markup) > 0.9
+    assert share_dropped("<article>.*</article>") < 0.1
+
+
+def test_a_large_site_with_many_templates_keeps_exactly_its_articles(spark, tmp_path):
+    # The pages are made up for the test: 60 templates on ten pages each, and a quotation on six.
+    html = (
+        '<nav><li>Menu {0}</li></nav><div class="ad">Offer {0}</div>'
+        "<article>{1}</article><footer>&copy; Branch {0}</footer>"
+    )
+    articles = {n: prose(n, 20) + ("\nA quotation" if n < 6 else "") for n in range(600)}
+    rows = [(n, "http://a.example/", html.format(n % 60, text)) for n, text in articles.items()]
+    frame(spark, PAGES, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    result = pages_without_boilerplate(spark, str(tmp_path))
+    assert by_id(result, "text", "n_dropped") == {n: (text, 3) for n, text in articles.items()}
+
+
 def test_a_line_is_judged_within_its_own_site(spark, spread_out):
     shop = ["Menu\nHalf\nfirst", " Menu \nHalf\nMenu", "Menu\n\nthird", "Echo\nEcho\nEcho"]
     blog = ["Menu", "Menu", "Menu", "a", "b", "c", "d"]

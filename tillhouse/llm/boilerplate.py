@@ -47,13 +47,14 @@ def visible_text(html: Column | str) -> Column:
     return F.array_join(F.filter(F.transform(F.split(text, "\n"), decoded), _has_content), "\n")
 
 
-def strip_boilerplate(pages: DataFrame, ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
+def strip_boilerplate(pages: DataFrame, ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
     """Drop each line that is on more than ``ratio`` of its host's pages.
 
     ``pages`` has ``page_id``, ``url`` and ``text``; other columns are ignored. The result has
     ``page_id``, ``host``, the remaining ``text``, and ``n_lines`` and ``n_dropped``, which count
     the lines that are not blank. Lines are compared without the spaces at their ends, and count
     once per page. A line must also be on ``min_pages`` pages, or small sites would be emptied.
+    The ratio is low because a large site has many templates, each on a small share of its pages.
 
     Blank lines stay, and so does a line exactly at the ratio. A page without a host keeps all its
     lines. A null text becomes empty and still counts as a page. Ids follow ``one_per_id``.

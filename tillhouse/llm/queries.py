@@ -71,7 +71,7 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's visible text without the lines that are on over 5% of its host's pages."""
+    """Each page's visible text without the lines that are on over 1% of its host's pages."""
     pages = read_snapshot(spark, folder, PAGES)
     return strip_boilerplate(pages.withColumn("text", visible_text("html")))
 
