@@ -10,22 +10,27 @@ with every product. The best scores are found exactly without that, in three ste
 
 1. A few strong links give a floor under the last score on the customer's list.
 2. All links are followed except those so weak that, together, they stay well under that floor.
-   The products with the most links get the most of that allowance, since it saves the most there.
+   The customer's products with many links share that allowance equally.
 3. The weak links are looked up only for the products that they could still lift onto the list.
+
+Links travel to their customers as arrays, and are added up where they arrive. Only the sums that
+can still make a list leave that task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.joins import measured, splittable
+from tillhouse.operators.joins import measured, portioned, splittable
 from tillhouse.operators.repeats import count_repeats, count_up
+from tillhouse.operators.unions import union_all
 from tillhouse.operators.windows import row_position, split_window, top_per_group
+from tillhouse.workspace import Workspace
 
 # Imagined orders with nothing else on them, so that a product's few orders prove little.
 PRIOR_ORDERS = 5
@@ -33,6 +38,12 @@ PRIOR_ORDERS = 5
 STRENGTH_PARTS = 1 << 24
 # The links that step 2 skips add up to less than the floor divided by this.
 _MARGIN = 2
+# Step 2 follows this many links of a product, doubled until the remaining ones are weak enough.
+_LEAST_DEPTH = 16
+# The most links in one array.
+_PAGE_LINKS = 128
+# The sums of a customer with more products than this are shared among tasks.
+_MANY_PRODUCTS = 5_000
 
 _SUGGESTION = ["customer_id", "other"]
 
@@ -45,87 +56,151 @@ def recommend(lines: DataFrame, before: dt.date, limit: int = 10) -> DataFrame:
     Ties go to the lower id, which makes a shorter list the start of a longer one.
     """
     learning = lines.where(F.col("date") < date_literal(before))
-    learning = measured(learning.selectExpr("customer_id", "order_id", "product_id AS item"))
-    links = _links(Baskets.of(learning, "order_id", "item"))
-    owned = _purchases(learning, links)
-    customers = measured(
-        owned.groupBy("customer_id").agg(
-            F.count("*").alias("products"),
-            F.sum("degree").alias("links"),
-            F.max_by("item", "degree").alias("best_linked"),
-        )
-    )
-    related = _exact_contenders(owned, links, _allowances(owned, customers, links, limit), limit)
-    score = F.coalesce(F.sum("strength") / STRENGTH_PARTS, -F.min("rank"))
-    scored = (
-        related.unionByName(_popular_choices(owned, customers, limit), allowMissingColumns=True)
-        .groupBy(*_SUGGESTION)
-        .agg(score.alias("score"))
-    )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "other"], limit)
-    return best.select("customer_id", "position", F.col("other").alias("product_id"), "score")
-
-
-def _links(baskets: Baskets) -> DataFrame:
-    """The model: ``item``, ``other`` and ``strength``, with its ``bits`` and its ``rank``."""
+    with Workspace(lines.sparkSession) as work:
+        learning = work.store(learning.selectExpr("customer_id", "order_id", "product_id AS item"))
+        links = work.store(_links(Baskets.of(learning, "order_id", "item"), work))
+        pages = work.store(_pages(links))
+        owned = work.store(_purchases(learning, links))
+        customers = work.store(_with_floors(owned, pages, limit, work))
+        related = _exact_contenders(owned, customers, links, pages, limit, work)
+        popular = _popular_choices(owned, customers.where("floor = 0"), limit)
+        parts = work.store(related.unionByName(popular, allowMissingColumns=True))
+        score = F.coalesce(F.sum("strength") / STRENGTH_PARTS, -F.min("rank")).alias("score")
+        scored = portioned(parts, parts.count(), "customer_id").groupBy(*_SUGGESTION).agg(score)
+        best = top_per_group(scored, ["customer_id"], [F.desc("score"), "other"], limit)
+        return measured(best.selectExpr("customer_id", "position", "other AS product_id", "score"))
+
+
+def _links(baskets: Baskets, work: Workspace) -> DataFrame:
+    """The model: ``item``, ``other`` and ``strength``, with its ``rank`` among the item's links."""
     strength = F.ceil(F.col("shared") * STRENGTH_PARTS / (F.col("baskets") + PRIOR_ORDERS))
     counted = baskets.recurring_pairs().join(splittable(baskets.item_counts(), "item"), "item")
-    links = counted.select("item", "other", strength.alias("strength"))
-    ranked = split_window(links, ["item"], [F.desc("strength"), "other"], rank=row_position())
-    return measured(ranked.withColumn("bits", _bits(F.col("strength"))))
+    links = work.store(counted.select("item", "other", strength.cast("int").alias("strength")))
+    return split_window(links, ["item"], [F.desc("strength"), "other"], rank=row_position())
+
+
+def _pages(links: DataFrame) -> DataFrame:
+    """Each item's links, strongest first, as arrays of ``others`` and ``strengths`` per page."""
+    paged = links.withColumn("page", F.expr(f"(rank - 1) DIV {_PAGE_LINKS}"))
+    return (
+        portioned(paged, links.count(), "item", "page")
+        .groupBy("item", "page")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "other", "strength"))).alias("links"))
+        .selectExpr("item", "page", "links.other AS others", "links.strength AS strengths")
+    )
 
 
 def _purchases(learning: DataFrame, links: DataFrame) -> DataFrame:
-    """Each customer's distinct items, with the number and the range of their links."""
-    summaries = links.groupBy("item").agg(
-        F.count("*").alias("degree"), F.min("bits").alias("least"), F.max("bits").alias("most")
-    )
-    owned = learning.select("customer_id", "item").distinct()
-    return measured(owned.join(splittable(summaries, "item"), "item", "left"))
+    """Each customer's distinct items, with their number of links as ``degree``.
+
+    ``stops`` has the strength of the next link at each depth where step 2 may stop.
+    """
+    is_stop = F.col("rank").isin([(_LEAST_DEPTH << doublings) + 1 for doublings in range(48)])
+    stops = F.sort_array(F.collect_list(F.when(is_stop, F.col("strength"))), asc=False)
+    summaries = links.groupBy("item").agg(F.count("*").alias("degree"), stops.alias("stops"))
+    bought = learning.select("customer_id", "item")
+    owned = portioned(bought, bought.count(), *bought.columns).distinct()
+    return owned.join(splittable(summaries, "item"), "item", "left").fillna(0, ["degree"])
 
 
-def _allowances(owned: DataFrame, customers: DataFrame, links: DataFrame, limit: int) -> DataFrame:
-    """Step 1: each customer's ``allowance``. An item skips links weaker than its degree times that.
+def _with_floors(owned: DataFrame, pages: DataFrame, limit: int, work: Workspace) -> DataFrame:
+    """Step 1: each customer's ``floor``, number of ``products`` and number of ``long_lists``.
 
     The best-linked item is followed far enough to give ``limit`` new products if any item can. So
-    a customer who gets no floor, and has all links followed, has only few of them.
+    a customer whose floor is 0, and who has all links followed, has only few of them.
     """
-    each_item = owned.where("degree > 0").withColumn("rank", F.least("degree", F.lit(limit)))
-    one_item = customers.selectExpr("*", "best_linked AS item", f"products + {limit:d} AS rank")
-    columns = ["customer_id", "item", "rank"]
-    deeper = count_up(one_item.select(*columns), "rank").where(F.col("rank") > limit)
-    followed = count_up(each_item.select(*columns), "rank").union(deeper).join(links, columns[1:])
-    floors = customers.join(_floors(_new_sums(followed, owned), limit), "customer_id", "left")
-    allowance = F.coalesce(F.col("floor") / (_MARGIN * F.col("links")), F.lit(0.0))
-    return measured(floors.select("customer_id", allowance.alias("allowance")))
+    customers = work.store(
+        owned.groupBy("customer_id").agg(
+            F.count("*").alias("products"),
+            F.count_if(F.col("degree") > _LEAST_DEPTH).alias("long_lists"),
+            F.max_by("item", "degree").alias("best_linked"),
+        )
+    )
+    depth = f"least(degree, IF(item = best_linked, products, 0) + {limit:d}) AS depth"
+    visits = owned.join(customers, "customer_id").selectExpr(
+        "customer_id", "products", "item", depth, "0L AS needed"
+    )
+    floors = union_all(_floors(sums, limit) for sums in _new_sums(work.store(visits), pages))
+    return customers.join(floors, "customer_id", "left").fillna(0, ["floor"])
 
 
 def _exact_contenders(
-    owned: DataFrame, links: DataFrame, allowances: DataFrame, limit: int
+    owned: DataFrame,
+    customers: DataFrame,
+    links: DataFrame,
+    pages: DataFrame,
+    limit: int,
+    work: Workspace,
 ) -> DataFrame:
     """Steps 2 and 3: all parts of the ``strength`` of every product that can make a list."""
-    weak_bits = _bits(F.floor(F.col("allowance") * F.col("degree"))) - 1
-    cut = owned.join(allowances, "customer_id").withColumn("weak_bits", weak_bits)
-    strong_bits = F.sequence(F.greatest(F.col("weak_bits") + 1, "least"), "most")
-    strong = cut.where("most > weak_bits").withColumn("bits", F.explode(strong_bits))
-    sums = measured(_new_sums(strong.join(links, ["item", "bits"]), owned))
-
-    unfinished = cut.where("least <= weak_bits").select("customer_id", "item", "weak_bits")
-    slack = unfinished.groupBy("customer_id").agg(F.expr("sum(shiftleft(1L, weak_bits)) AS slack"))
+    passed = F.expr(f"array_size(filter(stops, next -> next * long_lists * {_MARGIN} > floor))")
+    visits = work.store(
+        owned.join(customers, "customer_id")
+        .withColumn("passed", F.coalesce(passed, F.lit(0)))
+        .selectExpr(
+            "customer_id",
+            "products",
+            "item",
+            f"least(degree, shiftleft({_LEAST_DEPTH}L, passed)) AS depth",
+            f"floor - floor DIV {_MARGIN} AS needed",
+            "get(stops, passed) AS skipped",
+        )
+    )
+    sums = work.store(union_all(_new_sums(visits, pages)))
+
+    unfinished = visits.where("skipped IS NOT NULL")
+    slack = unfinished.groupBy("customer_id").agg(F.sum("skipped").alias("slack"))
     bounds = _floors(sums, limit).join(slack, "customer_id", "left")
-    contenders = measured(
+    contenders = work.store(
         sums.join(splittable(bounds, "customer_id"), "customer_id", "left")
         .where("strength + coalesce(slack, 0) >= coalesce(floor, 0)")
         .select(*_SUGGESTION, "strength")
     )
     sought = contenders.drop("strength").join(unfinished, "customer_id")
-    weak = sought.join(links, ["item", "other"]).where("bits <= weak_bits")
+    tails = links.where(F.col("rank") > _LEAST_DEPTH)
+    weak = sought.join(tails, ["item", "other"]).where("rank > depth")
     return contenders.union(weak.select(*contenders.columns))
 
 
-def _new_sums(followed: DataFrame, owned: DataFrame) -> DataFrame:
-    sums = followed.groupBy(*_SUGGESTION).agg(F.sum("strength").alias("strength"))
-    return _not_owned(sums, owned)
+def _new_sums(visits: DataFrame, pages: DataFrame) -> list[DataFrame]:
+    """Follow ``depth`` links of each purchase, and keep the sums that reach what is ``needed``.
+
+    Each customer is in one of the returned tables. The first is partitioned by customer.
+    """
+    few = F.col("products") <= _MANY_PRODUCTS
+    followed, shared = visits.agg(F.sum(F.when(few, F.col("depth") + 1)), F.count_if(~few)).first()
+    lists = [portioned(_link_lists(visits.where(few), pages), followed or 0, "customer_id")]
+    if shared:
+        lists.append(_link_lists(visits.where(~few), pages))
+    return list(map(_add_up, lists))
+
+
+def _link_lists(visits: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages that each visit follows, and an empty one for an item without links."""
+    page = F.expr(f"explode(sequence(0L, greatest(depth - 1, 0) DIV {_PAGE_LINKS}))")
+    taken = f"INT(least(depth - page * {_PAGE_LINKS}, {_PAGE_LINKS}))"
+    return (
+        visits.withColumn("page", page)
+        .join(pages, ["item", "page"], "left")
+        .selectExpr(
+            "customer_id",
+            "needed",
+            "item",
+            f"coalesce(slice(others, 1, {taken}), array()) AS others",
+            f"slice(strengths, 1, {taken}) AS strengths",
+        )
+    )
+
+
+def _add_up(lists: DataFrame) -> DataFrame:
+    """An item stands at place 0 before its own links, which marks it as already bought."""
+    return (
+        lists.selectExpr("*", "posexplode(concat(array(item), others)) AS (place, other)")
+        .groupBy(*_SUGGESTION, "needed")
+        .agg(F.expr("sum(get(strengths, place - 1)) AS strength"), F.min("place").alias("place"))
+        .where("place > 0 AND strength >= needed")
+        .select(*_SUGGESTION, "strength")
+    )
 
 
 def _not_owned(suggestions: DataFrame, owned: DataFrame) -> DataFrame:
@@ -138,10 +213,6 @@ def _floors(sums: DataFrame, limit: int) -> DataFrame:
     return best.where(F.col("position") == limit).selectExpr("customer_id", "strength AS floor")
 
 
-def _bits(number: Column) -> Column:
-    return F.length(F.bin(number))
-
-
 def _popular_choices(owned: DataFrame, customers: DataFrame, limit: int) -> DataFrame:
     """For each customer, enough of the most popular products to include ``limit`` new ones."""
     buyers = count_repeats(owned.selectExpr("item AS other"), "buyers")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import scratch_location
 
+# The rows that ``portioned`` gives to one task.
+ROWS_PER_TASK = 1_000_000
+
 
 def measured(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Store rows that may be few as Parquet in the shared folder, and read them back.
@@ -47,6 +52,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def portioned(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition rows by ``keys`` for an aggregate over ``count`` rows that mostly stay apart.
+
+    Such an aggregate holds nearly all of a task's rows in memory, and adaptive execution sizes
+    tasks by compressed bytes. Here more rows make more tasks instead of larger ones.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(count / ROWS_PER_TASK)), *keys)
+
+
 def within_key_range(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``history`` from the lowest to the highest ``key`` in ``batch``.
 
