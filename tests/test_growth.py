@@ -8,8 +8,11 @@ from pyarrow.dataset import dataset
 from pyspark.sql import DataFrameWriter
 
 from tests.brute_force import full_rankings
-from tests.support import day, rows_of
+from tests.support import bag, day, final_plan, frame, item, rows_of
+from tillhouse.functions.missing import complete_rows
 from tillhouse.models import recommendations
+from tillhouse.schemas import ORDER_ITEM
+from tillhouse.sources.staging import StagingArea
 
 
 def test_recommendations_store_no_sums_that_cannot_make_a_list(spark, monkeypatch):
@@ -47,3 +50,11 @@ def suggestions(spark, rows: list[tuple], limit: int) -> list[tuple]:
     lines = spark.createDataFrame(rows, "customer_id long, order_id long, product_id long")
     dated = lines.selectExpr("*", "DATE '2020-01-01' AS date")
     return sorted(rows_of(recommendations.recommend(dated, day("2021-01-01"), limit)))
+
+
+def test_a_filter_does_not_repeat_the_conversion_of_staged_values(spark):
+    staging = StagingArea.scratch(spark)
+    staging.replace(ORDER_ITEM, frame(spark, ORDER_ITEM, [item(1), item(2, product_name="NA")]))
+    complete = complete_rows(staging.read(ORDER_ITEM))
+    assert final_plan(complete).count("Unreadable order_item_id") == 1
+    assert bag(complete) == bag(frame(spark, ORDER_ITEM, [item(1)]))
