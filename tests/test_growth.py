@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyarrow.dataset import dataset
 from pyspark.sql import DataFrameWriter
@@ -11,6 +12,8 @@ from tests.brute_force import full_rankings
 from tests.support import bag, day, final_plan, frame, item, rows_of
 from tillhouse.functions.missing import complete_rows
 from tillhouse.models import recommendations
+from tillhouse.operators import joins
+from tillhouse.quality.monitors import unusual_days
 from tillhouse.schemas import ORDER_ITEM
 from tillhouse.sources.staging import StagingArea
 
@@ -58,3 +61,14 @@ def test_a_filter_does_not_repeat_the_conversion_of_staged_values(spark):
     complete = complete_rows(staging.read(ORDER_ITEM))
     assert final_plan(complete).count("Unreadable order_item_id") == 1
     assert bag(complete) == bag(frame(spark, ORDER_ITEM, [item(1)]))
+
+
+def test_more_items_are_told_apart_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    lines = spark.range(100 * tasks).selectExpr(
+        "DATE '2020-01-01' AS date", "1L AS order_id", "id DIV 2 AS order_item_id", "1L line_count"
+    )
+    days = unusual_days(lines, day("2020-01-01"))
+    assert re.search(rf"hashpartitioning\(date.*order_item_id#\w+, {tasks}\)", final_plan(days))
+    assert rows_of(days.select("distinct_items", "verdict")) == [(50 * tasks, "doubled")]

@@ -12,6 +12,7 @@ from tillhouse.functions.missing import is_complete
 from tillhouse.functions.money import total
 from tillhouse.operators.changes import latest_changes
 from tillhouse.operators.gaps import fill_days
+from tillhouse.operators.joins import measured, portioned
 from tillhouse.operators.unions import union_labelled
 from tillhouse.plans.sales import month_end
 from tillhouse.schemas import PRODUCT, PRODUCT_DIM
@@ -43,8 +44,11 @@ def unusual_days(
     was. Otherwise it is ``low`` or ``high`` if its lines are over ``factor`` off the median
     of the same weekday over the preceding ``weeks``. A sale day shows up as high too.
     """
-    items = F.count_distinct("order_id", "order_item_id").alias("distinct_items")
-    days = lines.where(within(F.col("date"), None, as_of)).groupBy("date")
+    item = ["order_id", "order_item_id"]
+    items = F.count_distinct(*item).alias("distinct_items")
+    due = lines.where(within(F.col("date"), None, as_of))
+    due = measured(due.select("date", *item, "line_count"))
+    days = portioned(due, due.count(), "date", *item).groupBy("date")
     daily = fill_days(days.agg(F.sum("line_count").alias("line_count"), items), through=as_of)
     earlier = Window.partitionBy(F.weekday("date")).orderBy("date").rowsBetween(-weeks, -1)
     count, usual = F.col("line_count"), F.col("usual_lines")
