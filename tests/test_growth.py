@@ -6,7 +6,7 @@ import random
 import re
 
 from pyarrow.dataset import dataset
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.brute_force import full_rankings
 from tests.support import bag, day, final_plan, frame, item, rows_of
@@ -14,7 +14,7 @@ from tillhouse.functions.missing import complete_rows
 from tillhouse.models import recommendations
 from tillhouse.operators import joins
 from tillhouse.quality.monitors import unusual_days
-from tillhouse.schemas import ORDER_ITEM
+from tillhouse.schemas import ID, ORDER_ITEM, Table, schema
 from tillhouse.sources.staging import StagingArea
 
 
@@ -72,3 +72,20 @@ def test_more_items_are_told_apart_by_more_tasks(spark, monkeypatch):
     days = unusual_days(lines, day("2020-01-01"))
     assert re.search(rf"hashpartitioning\(date.*order_item_id#\w+, {tasks}\)", final_plan(days))
     assert rows_of(days.select("distinct_items", "verdict")) == [(50 * tasks, "doubled")]
+
+
+def test_the_search_for_files_to_rewrite_carries_no_paths(spark, store, spread_out):
+    numbers, searched = Table("numbers", schema(id=ID)), []
+    for start in (0, 10):
+        store.append(numbers, spark.range(start, start + 2, numPartitions=1))
+    untouched, _ = store.view().paths(numbers)
+
+    def find(stored: DataFrame) -> DataFrame:
+        searched.extend(kind for _, kind in stored.dtypes)
+        return stored.join(spark.range(11, 15), "id")
+
+    with store.load() as load:
+        load.rewrite(numbers, find, revise=lambda rows: rows.selectExpr("-id AS id"))
+    assert set(searched) == {"bigint"}
+    assert untouched in store.view().paths(numbers)
+    assert sorted(rows_of(store.read(numbers))) == [(-11,), (-10,), (0,), (1,)]

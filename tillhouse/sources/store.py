@@ -254,12 +254,18 @@ class Load(View):
         return self._store.scan(table, sorted(taken))
 
     def _files_with(self, table: Table, stored: DataFrame, find: Transform) -> list[str]:
-        """The files in which ``find`` selects one of the ``stored`` rows."""
+        """The files in which ``find`` selects one of the ``stored`` rows.
+
+        A path is longer than most rows, so only its hash goes through the joins of ``find``. Two
+        paths with one hash would merely have an unchanged file rewritten.
+        """
         if not self.paths(table):
             return []
-        found = find(stored.withColumn("file", F.col("_metadata.file_path")))
+        path = F.col("_metadata.file_path")
+        found = find(stored.withColumn("file", F.xxhash64(path))).select("file").distinct()
+        files = stored.select(path.alias("path")).distinct().withColumn("file", F.xxhash64("path"))
         # Only file names are collected, and never more than Spark has listed for the scan.
-        return [row.file for row in found.select("file").distinct().collect()]
+        return [row.path for row in files.join(found, "file", "left_semi").collect()]
 
 
 def _clustered(table: Table, rows: DataFrame) -> DataFrame:
