@@ -5,14 +5,16 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.brute_force import full_rankings
-from tests.support import bag, day, final_plan, frame, item, rows_of
+from tests.support import bag, day, final_plan, frame, item, order, rows_of, small_shop
 from tillhouse.functions.missing import complete_rows
 from tillhouse.models import recommendations
 from tillhouse.operators import joins
+from tillhouse.plans import repairs
 from tillhouse.quality.monitors import unusual_days
 from tillhouse.schemas import ID, ORDER_ITEM, Table, schema
 from tillhouse.sources.staging import StagingArea
@@ -89,3 +91,25 @@ def test_the_search_for_files_to_rewrite_carries_no_paths(spark, store, spread_o
     assert set(searched) == {"bigint"}
     assert untouched in store.view().paths(numbers)
     assert sorted(rows_of(store.read(numbers))) == [(-11,), (-10,), (0,), (1,)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_a_repair_compares_only_the_rows_of_repeated_ids(
+    spark, store, settings, monkeypatch, broadcast_limit
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    kept = [item(1, order_item_id=n) for n in range(100)]
+    others = [item(1), item(1, quantity=2), item(1, order_item_id=None)]
+    count_repeats, compared = repairs.count_repeats, []
+
+    def observed(rows: DataFrame, count: str) -> DataFrame:
+        if rows.columns == ORDER_ITEM.columns:
+            compared.append(rows.count())
+        return count_repeats(rows, count)
+
+    monkeypatch.setattr(repairs, "count_repeats", observed)
+    repairs.repair_keys(small_shop(spark, orders=[order(1)], items=kept + others), store)
+    assert compared == [3]
+    assert bag(store.read(ORDER_ITEM)) == bag(frame(spark, ORDER_ITEM, kept))
+    reasons = rows_of(store.read(repairs.QUARANTINES[ORDER_ITEM]).select("reason"))
+    assert sorted(reasons) == [("conflict",), ("copy",), ("incomplete",)]

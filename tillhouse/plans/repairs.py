@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.missing import complete_rows, is_complete
+from tillhouse.operators.joins import fits_broadcast, measured, portioned
 from tillhouse.operators.repeats import count_repeats, expand_repeats
 from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar
 from tillhouse.plans.refresh import refresh
@@ -37,16 +38,21 @@ def repair_keys(shop: Shop, store: TableStore, calendar: Calendar = DEFAULT_CALE
 
 
 def _repair(load: Load, table: ShopTable, rows: DataFrame) -> None:
-    """Both steps aggregate before they join, so an id on very many rows burdens no single task."""
+    """Only the rows of repeated ids are compared; the others are shuffled once at most.
+
+    Whole rows are aggregated before they meet their id's kept row, so that an id on very many of
+    them burdens no single task.
+    """
+    marked = _mark_repeated(rows, table.key)
+    contested = measured(count_repeats(marked.where("repeated").select(*table.columns), "rows"))
     whole_row = F.struct(*table.columns)
-    firsts = complete_rows(rows).groupBy(table.key).agg(F.min(whole_row).alias("kept"))
-    load.replace(table, firsts.select("kept.*"))
+    kept = measured(contested.groupBy(table.key).agg(F.min(whole_row).alias("kept")))
+    single = marked.where("repeated IS NULL").select(*table.columns)
+    load.replace(table, single.unionByName(kept.select("kept.*")))
 
-    kept = load.read(table).select(table.key, whole_row.alias("kept"))
     is_copy = whole_row == F.col("kept")
     surplus = (
-        count_repeats(complete_rows(rows), "rows")
-        .join(kept, table.key)
+        contested.join(kept, table.key)
         .withColumn("reason", F.when(is_copy, "copy").otherwise("conflict"))
         .withColumn("rows", F.col("rows") - is_copy.cast("int"))
         .where("rows > 0")
@@ -55,3 +61,12 @@ def _repair(load: Load, table: ShopTable, rows: DataFrame) -> None:
     incomplete = rows.where(~is_complete(rows.schema)).withColumn("reason", F.lit("incomplete"))
     rejected = expand_repeats(surplus, "rows").unionByName(incomplete)
     load.replace(QUARANTINES[table], rejected.withColumn("table_name", F.lit(table.name)))
+
+
+def _mark_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The complete rows, with ``repeated`` true where their id occurs again and null elsewhere."""
+    ids = rows.select(key).dropna()
+    counted = count_repeats(portioned(ids, rows.count(), key), "rows")
+    repeated = measured(counted.where("rows > 1").select(key, F.lit(True).alias("repeated")))
+    marked = complete_rows(rows).join(repeated, key, "left")
+    return marked if fits_broadcast(repeated) else measured(marked)
