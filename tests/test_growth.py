@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from itertools import permutations
 
 import pytest
 from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.brute_force import full_rankings
+from tests.brute_force import full_rankings, pagerank
 from tests.support import bag, day, final_plan, frame, item, order, rows_of, small_shop
 from tillhouse.functions.missing import complete_rows
 from tillhouse.models import recommendations
-from tillhouse.operators import joins
+from tillhouse.operators import centrality, joins
+from tillhouse.operators.baskets import Baskets
 from tillhouse.plans import repairs
 from tillhouse.quality.monitors import unusual_days
 from tillhouse.schemas import ID, ORDER_ITEM, Table, schema
@@ -113,3 +117,21 @@ def test_a_repair_compares_only_the_rows_of_repeated_ids(
     assert bag(store.read(ORDER_ITEM)) == bag(frame(spark, ORDER_ITEM, kept))
     reasons = rows_of(store.read(repairs.QUARANTINES[ORDER_ITEM]).select("reason"))
     assert sorted(reasons) == [("conflict",), ("copy",), ("incomplete",)]
+
+
+def test_a_pass_of_pagerank_sends_few_sums_to_a_node_with_many_ties(spark, monkeypatch):
+    respond, senders = centrality._respond, []
+
+    def observed(state: DataFrame, edges: DataFrame, *others) -> DataFrame:
+        tasks = edges.select("id", F.spark_partition_id()).distinct().groupBy("id").count()
+        senders.append(tasks.agg(F.max("count")).first()[0])
+        return respond(state, edges, *others)
+
+    monkeypatch.setattr(centrality, "_respond", observed)
+    orders = [range(60), range(10), range(5, 30)]
+    rows = [(number, bought) for number, items in enumerate(orders) for bought in items]
+    baskets = Baskets.of(spark.createDataFrame(rows, "o long, p long"), "o", "p")
+    scores = centrality.basket_pagerank(baskets.ordinary_ties(), baskets.wide, edges_per_part=400)
+    ties = Counter(pair for items in orders for pair in permutations(items, 2))
+    assert dict(rows_of(scores)) == pytest.approx(pagerank(ties), rel=1e-6)
+    assert max(senders) <= 3

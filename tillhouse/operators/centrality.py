@@ -10,25 +10,31 @@ equals the sum of its members' flows; each member receives that sum less its own
 stays symmetric and positive definite, so conjugate gradients solve it in a fraction of the passes
 that power iteration needs. The form used has one reduction a pass (Chronopoulos and Gear, 1989).
 
-The edges are partitioned by their source once, and stay there while the nodes' state comes to them.
-A source with very many edges is divided into parts, each of which gets a copy of its state.
+The edges are cut into tiles once, by the *block* of their source and the *part* of their target,
+and stay there. A pass sends each tile one array with the state of its block. A node is then sent
+once per part and receives one sum per block, however many edges it has.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import measured, spread
+from tillhouse.operators.joins import measured
 from tillhouse.operators.unions import union_all
 from tillhouse.workspace import Workspace
 
+# Tiles are made smaller to keep all cores busy, but not smaller than this.
 EDGES_PER_PART = 100_000
 
+_MOST_TILE_EDGES = 8_000_000
+_MOST_BLOCK_NODES = 500_000
 _MOST_PASSES = 200
 _NODE = ["is_hub", "id"]
-_SOURCE_PART = ["from_hub", "from_id", "part"]
+_TILE = ["from_hub", "block", "part"]
 _REDUCTIONS = (
     "sum(residual * residual / diagonal) AS energy",
     "sum(response * residual / diagonal) AS curvature",
@@ -56,15 +62,18 @@ def basket_pagerank(
             edges.groupBy(*_NODE).agg(
                 F.sum("ties").cast("double").alias("weight"),
                 F.count_if("from_hub").alias("hubs"),
-                F.ceil(F.count("*") / edges_per_part).alias("parts"),
+                F.count("*").alias("edges"),
             )
         )
         items, mean_weight = nodes.where("NOT is_hub").agg(F.count("*"), F.avg("weight")).first()
         if items == 0:
             return ties.selectExpr("item", "0D AS score").limit(0)
-        edges = _by_source(edges, nodes).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        blocks, parts = _grid(nodes, edges_per_part)
+        nodes = work.store(_in_blocks(nodes, blocks))
+        edges = _in_tiles(edges, nodes, blocks, parts).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            solved = _solve(_start(nodes, mean_weight, damping), edges, damping, tolerance, work)
+            start = _start(nodes, mean_weight, damping)
+            solved = _solve(start, edges, parts, damping, tolerance, work)
         finally:
             edges.unpersist()
         score = f"flow * weight * {(1 - damping) / items}D AS score"
@@ -77,7 +86,7 @@ def _start(nodes: DataFrame, mean_weight: float, damping: float) -> DataFrame:
     return nodes.selectExpr(
         *_NODE,
         "weight",
-        "parts",
+        "block",
         f"IF(is_hub, {damping}D, weight + {damping}D * hubs) AS diagonal",
         f"IF(is_hub, weight, 1) * {even_flow}D AS flow",
         f"IF(is_hub, 0, 1 - weight / {mean_weight}D) AS residual",
@@ -96,21 +105,41 @@ def _edges(ties: DataFrame, wide: DataFrame) -> DataFrame:
     return union_all(kind.toDF(*_NODE, "from_hub", "from_id", "strength", "ties") for kind in kinds)
 
 
-def _by_source(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every edge has its reverse, so a node sends along as many edges as it receives."""
-    sources = nodes.selectExpr("is_hub AS from_hub", "id AS from_id", "parts")
-    parted = edges.join(sources, ["from_hub", "from_id"]).selectExpr(
-        "from_hub", "from_id", "pmod(xxhash64(id), parts) AS part", *_NODE, "strength"
+def _grid(nodes: DataFrame, least_edges: int) -> tuple[int, int]:
+    """The numbers of blocks and parts. A pass moves least when they are about equal."""
+    count, edges = nodes.agg(F.count("*"), F.sum("edges")).first()
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    tiles = max(edges / _MOST_TILE_EDGES, min(edges / least_edges, 2 * cores))
+    blocks = math.ceil(max(math.sqrt(tiles), count / _MOST_BLOCK_NODES))
+    return blocks, math.ceil(tiles / blocks)
+
+
+def _in_blocks(nodes: DataFrame, blocks: int) -> DataFrame:
+    """Add each node's ``block``, and its ``slot`` there in the order of the ids."""
+    slot = F.row_number().over(Window.partitionBy("is_hub", "block").orderBy("id")) - 1
+    return nodes.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("slot", slot)
+
+
+def _in_tiles(edges: DataFrame, nodes: DataFrame, blocks: int, parts: int) -> DataFrame:
+    sources = nodes.selectExpr("is_hub AS from_hub", "id AS from_id", "block", "slot")
+    tiled = sources.join(edges, ["from_hub", "from_id"]).selectExpr(
+        "from_hub", "block", f"pmod(xxhash64(id), {parts}) AS part", "slot", *_NODE, "strength"
     )
-    return spread(parted, *_SOURCE_PART).sortWithinPartitions(*_SOURCE_PART)
+    # Spark would shuffle a single partition again for every join.
+    return tiled.repartition(max(blocks * parts, 2), *_TILE)
 
 
 def _solve(
-    state: DataFrame, edges: DataFrame, damping: float, tolerance: float, work: Workspace
+    state: DataFrame,
+    edges: DataFrame,
+    parts: int,
+    damping: float,
+    tolerance: float,
+    work: Workspace,
 ) -> DataFrame:
     last_energy, step, last_stored = float("inf"), 1.0, None
     for _ in range(_MOST_PASSES):
-        state = work.store(_respond(state, edges, damping))
+        state = work.store(_respond(state, edges, parts, damping))
         if last_stored is not None:
             work.discard(last_stored)
         last_stored = state
@@ -123,19 +152,19 @@ def _solve(
     raise RuntimeError(f"PageRank did not reach {tolerance} in {_MOST_PASSES} passes.")
 
 
-def _respond(state: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+def _respond(state: DataFrame, edges: DataFrame, parts: int, damping: float) -> DataFrame:
     """Add the system's ``response`` to the residuals, each scaled by its node's diagonal.
 
     A node's own row is summed together with what it receives, which saves joining the two.
     """
-    probes = state.selectExpr(
-        "is_hub AS from_hub",
-        "id AS from_id",
-        "explode(sequence(0, parts - 1)) AS part",
-        "residual / diagonal AS probe",
+    probe = F.struct("id", F.expr("residual / diagonal AS probe"))
+    probes = (
+        state.groupBy(F.col("is_hub").alias("from_hub"), "block")
+        .agg(F.sort_array(F.collect_list(probe))["probe"].alias("probes"))
+        .selectExpr("*", f"explode(sequence(0L, {parts - 1})) AS part")
     )
-    received = edges.join(probes, _SOURCE_PART).selectExpr(
-        *_NODE, f"-{damping}D * strength * probe AS response"
+    received = edges.join(probes.hint("shuffle_hash"), _TILE).selectExpr(
+        *_NODE, f"-{damping}D * strength * probes[slot] AS response"
     )
     own = state.withColumn("response", F.col("residual"))
     sums = (F.expr(f"sum({name}) AS {name}") for name in own.columns if name not in _NODE)
@@ -148,7 +177,7 @@ def _advance(state: DataFrame, keep: float, step: float) -> DataFrame:
     return state.selectExpr(
         *_NODE,
         "weight",
-        "parts",
+        "block",
         "diagonal",
         f"flow + {step}D * {direction} AS flow",
         f"residual - {step}D * {effect} AS residual",
