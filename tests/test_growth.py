@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
+from dataclasses import replace
 from itertools import permutations
 
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.brute_force import full_rankings, pagerank
-from tests.support import bag, day, final_plan, frame, item, order, rows_of, small_shop
+from tests.support import arrow_table, bag, day, final_plan, frame, item, order, rows_of, small_shop
 from tillhouse.functions.missing import complete_rows
 from tillhouse.models import recommendations
 from tillhouse.operators import centrality, joins
@@ -21,6 +23,7 @@ from tillhouse.operators.baskets import Baskets
 from tillhouse.plans import repairs
 from tillhouse.quality.monitors import unusual_days
 from tillhouse.schemas import ID, ORDER_ITEM, Table, schema
+from tillhouse.sources.sql_script import read_script, write_script
 from tillhouse.sources.staging import StagingArea
 
 
@@ -135,3 +138,21 @@ def test_a_pass_of_pagerank_sends_few_sums_to_a_node_with_many_ties(spark, monke
     ties = Counter(pair for items in orders for pair in permutations(items, 2))
     assert dict(rows_of(scores)) == pytest.approx(pagerank(ties), rel=1e-6)
     assert max(senders) <= 3
+
+
+def test_statements_are_written_while_their_rows_still_arrive(spark, tmp_path):
+    (batch,) = arrow_table(ORDER_ITEM, [item(1)] * 5000).to_batches()
+    script = tmp_path / "script"
+
+    def arriving(_):
+        yield from [batch] * 10
+        deadline = time.monotonic() + 20
+        while not any(script.rglob("table_name=order-item/*.txt")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("The statements are being held in memory.")
+            time.sleep(0.1)
+
+    items = spark.range(1, numPartitions=1).mapInArrow(arriving, ORDER_ITEM.schema)
+    write_script(replace(small_shop(spark), items=items), str(script))
+    written = read_script(spark, str(script)).groupBy("table_name").count()
+    assert dict(rows_of(written)) == {"product": 1, "customer": 1, "order-item": 50_000}

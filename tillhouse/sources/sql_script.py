@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sql_text import insert_statement
 from tillhouse.operators.unions import union_all
 from tillhouse.schemas import Shop
+from tillhouse.session import temporary_default
+
+# Without this, Spark sorts each task's statements by their folder, although they all share one.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def write_script(shop: Shop, location: str) -> None:
@@ -24,7 +28,8 @@ def write_script(shop: Shop, location: str) -> None:
         )
         for step, (table, rows) in enumerate(shop.tables().items(), start=1)
     )
-    statements.write.partitionBy("step", "table_name").text(location, lineSep="\n")
+    with temporary_default(statements.sparkSession, _OPEN_FILES, str(len(shop.tables()))):
+        statements.write.partitionBy("step", "table_name").text(location, lineSep="\n")
 
 
 def read_script(spark: SparkSession, location: str) -> DataFrame:

@@ -9,9 +9,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import scratch_root, shared_folder
+from tillhouse.session import scratch_root, shared_folder, temporary_default
 from tillhouse.sources.folders import Folder
 
+# Spark otherwise keeps shuffle files until its next garbage collection.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,7 +42,7 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, free the shuffle files that this took, and read them back."""
         name = uuid.uuid4().hex
-        with _freeing_shuffles(rows.sparkSession):
+        with temporary_default(rows.sparkSession, _FREE_SHUFFLES, "true"):
             rows.write.parquet(self.location(name))
         stored = self._spark.read.schema(rows.schema).parquet(self.location(name))
         self._tables[stored] = name
@@ -61,16 +62,3 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             scratch_root.reset(outer)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark otherwise keeps them until its next garbage collection. A user's setting wins."""
-    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
-        yield
-        return
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_FREE_SHUFFLES)
