@@ -156,3 +156,13 @@ def test_statements_are_written_while_their_rows_still_arrive(spark, tmp_path):
     write_script(replace(small_shop(spark), items=items), str(script))
     written = read_script(spark, str(script)).groupBy("table_name").count()
     assert dict(rows_of(written)) == {"product": 1, "customer": 1, "order-item": 50_000}
+
+
+def test_pairs_are_counted_once_and_by_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 6)
+    orders = spark.sparkContext.defaultParallelism + 3
+    lines = spark.range(orders).selectExpr("id AS o", "explode(sequence(1L, 4L)) AS p")
+    pairs = Baskets.of(lines, "o", "p").recurring_pairs()
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", final_plan(pairs))
+    assert shuffles == [str(orders)]
+    assert sorted(rows_of(pairs)) == [(*pair, orders) for pair in permutations(range(1, 5), 2)]

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import measured, splittable, spread
+from tillhouse.operators.joins import measured, portioned, splittable, spread
 from tillhouse.operators.repeats import count_repeats
 from tillhouse.operators.unions import union_all
 from tillhouse.session import materialize
@@ -60,7 +60,9 @@ class Baskets:
     def ordinary_ties(self) -> DataFrame:
         """``item``, ``other`` and their ``shared`` ordinary baskets, in both directions."""
         pairs = _pairs_once(self.ordinary.withColumn("items", F.sort_array("items")))
-        counted = count_repeats(pairs.drop("basket"), "shared")
+        (count,) = self.ordinary.selectExpr("sum(size(items) * (size(items) - 1L) DIV 2)").first()
+        pairs = portioned(pairs.drop("basket"), count or 0, "item", "other")
+        counted = count_repeats(pairs, "shared")
         return counted.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
 
     def recurring_pairs(self, at_least: int = 2) -> DataFrame:
@@ -150,10 +152,17 @@ class Baskets:
         widest = splittable(self._widest().drop("width"), "item")
         lesser = self.wide.join(widest, "item").where("basket != widest")
         lookup = self.wide.selectExpr("basket AS widest", "item AS other", "true AS in_widest")
-        return (
-            ordinary_ties.unionByName(self._meetings_in_blocks(lesser))
+        # The ties of an item without a second wide basket are counted in full already.
+        recounted = (
+            ordinary_ties.join(lesser, "item", "left_semi")
+            .unionByName(self._meetings_in_blocks(lesser))
             .groupBy("item", "other")
-            .agg(F.sum("shared").alias("elsewhere"))
+            .agg(F.sum("shared").alias("shared"))
+        )
+        return (
+            ordinary_ties.join(lesser, "item", "left_anti")
+            .unionByName(recounted)
+            .withColumnRenamed("shared", "elsewhere")
             .where(F.col("elsewhere") >= at_least)
             .join(widest, "item", "left")
             .join(lookup, ["widest", "other"], "left")
